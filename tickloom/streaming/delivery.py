@@ -1,0 +1,45 @@
+"""Starting a stream that hands each batch to one or more sinks."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from tickloom.workspace import cached
+
+Sink = Callable[[DataFrame, int], None]
+Trigger = Mapping[str, bool | str]
+
+# Work off what the source holds now, then end.
+DRAIN: Trigger = {"availableNow": True}
+
+
+def every(seconds: float = 0) -> Trigger:
+    """Run until stopped, starting a batch every `seconds`; with 0, as soon as there is something new."""
+    return {"processingTime": f"{round(seconds * 1000)} milliseconds"}
+
+
+def deliver(
+    stream: DataFrame, sinks: Sequence[Sink], checkpoint: str, trigger: Trigger = DRAIN, output_mode: str = "append"
+) -> StreamingQuery:
+    """Give every batch to each sink in turn, computing it once.
+
+    After a failure, the restarted stream gives the same batch to all sinks again under the same
+    number. Stored sinks skip or replace a batch that they have, so all end up with the same rows.
+    """
+
+    def to_all_sinks(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) if len(sinks) > 1 else nullcontext():
+            for sink in sinks:
+                sink(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(to_all_sinks).outputMode(output_mode)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def batch_token(batch: DataFrame, batch_id: int) -> str:
+    """Inside a sink: a name for this batch that a replay shares and no other stream's batch does."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
