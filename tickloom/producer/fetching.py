@@ -89,11 +89,12 @@ def fetch_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     broker = FolderBroker(spark, f"{folder}/topics")
     publisher = Publisher(spark, api, broker, f"{folder}/answers", key=request_key())
     outcomes = publisher.send(api.requests(read_table(spark, data_dir, "feeds")))
+    kind = json_kind("payload")
     return outcomes.join(published_requests(broker), list(REQUEST_ID), "left").select(
         *REQUEST_ID,
         "topic",
         "outcome",
-        json_kind("payload").alias("json_kind"),
+        F.when(kind.isin("array", "object"), kind).when(kind.isNotNull(), "scalar").alias("json_kind"),
         json_array_length("payload").alias("n_elements"),
         "payload",
     )
