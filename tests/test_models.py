@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import at, message, write_tables
-from tickloom.plans.history import read_history
 from tickloom.plans.models import anomalies, exits, move_sizes, segments
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_history, read_table
 
 EXAMPLES = """
     WITH lists AS (

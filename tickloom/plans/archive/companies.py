@@ -10,8 +10,9 @@ from tickloom.operators.components import connected_components
 from tickloom.operators.ordered import merge_adjacent
 from tickloom.operators.picking import first_per
 from tickloom.operators.usable import with_symbol
-from tickloom.plans.history import dated, read_history
+from tickloom.plans.history import dated
 from tickloom.schemas import ARCHIVE_ID
+from tickloom.sources.tables import read_history
 from tickloom.workspace import materialize
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_date, utc_midnight
 from tickloom.operators.bars import BAR, BAR_ENDS, merge_bars, single_quote_bars
-from tickloom.plans.history import dated, distinct_ticks, read_history
+from tickloom.plans.history import dated, distinct_ticks
 from tickloom.schemas import ARCHIVE_ORDER
 from tickloom.sinks.upsert import Sharding, UpsertTable
+from tickloom.sources.tables import read_history
 from tickloom.workspace import scratch_path
 
 _BAR_ID = ("symbol", "quote_date")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.values import is_finite, is_price
 from tickloom.operators.quantiles import medians
-from tickloom.plans.history import dated, read_history, ticks
+from tickloom.plans.history import dated, ticks
 from tickloom.schemas import ARCHIVE_ID, SNAPSHOT_ID
+from tickloom.sources.tables import read_history
 from tickloom.workspace import materialize, scratch_path
 
 PERCENT_TOLERANCE = 0.01

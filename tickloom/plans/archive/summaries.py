@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.values import is_finite
 from tickloom.operators.picking import top_per
 from tickloom.operators.usable import with_symbol
-from tickloom.plans.history import dated, read_history
+from tickloom.plans.history import dated
 from tickloom.schemas import ARCHIVE_FIELDS, ARCHIVE_ID, SNAPSHOT_ID
+from tickloom.sources.tables import read_history
 from tickloom.workspace import materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)

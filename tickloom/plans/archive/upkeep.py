@@ -9,10 +9,10 @@ from tickloom.functions.times import utc_date
 from tickloom.functions.values import sum_of_prices
 from tickloom.operators.picking import last_per
 from tickloom.operators.records import message_quotes
-from tickloom.plans.history import dated, read_history
+from tickloom.plans.history import dated
 from tickloom.schemas import ARCHIVE_FIELDS, ARCHIVE_ID, MESSAGE_ID, OTC_TOPIC, QUOTES_TOPIC, SNAPSHOT_ID, TABLES
 from tickloom.sources.brokers import stored_topics
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_history, read_table
 from tickloom.workspace import materialize, scratch_path
 
 

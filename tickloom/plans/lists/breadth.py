@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.values import is_finite, only_if
 from tickloom.operators.ordered import Running, with_running
-from tickloom.plans.history import dated, poll_order, read_history
+from tickloom.plans.history import dated, poll_order
 from tickloom.schemas import SNAPSHOT_ID
+from tickloom.sources.tables import read_history
 from tickloom.workspace import materialize
 
 

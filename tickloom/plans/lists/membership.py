@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tickloom.operators.ordered import Ordering, Running, merge_runs, with_previous, with_running
 from tickloom.operators.picking import top_per
 from tickloom.operators.usable import with_symbol
-from tickloom.plans.history import dated, list_members, list_snapshots, poll_order, read_history
+from tickloom.plans.history import dated, list_members, list_snapshots, poll_order
 from tickloom.schemas import SNAPSHOT_ID
+from tickloom.sources.tables import read_history
 
 
 def find_movements(history: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tickloom.operators.ordered import Running, with_running
 from tickloom.operators.pairs import frequent_pairs, similar_sets
 from tickloom.operators.usable import with_symbol
-from tickloom.plans.history import list_snapshots, poll_order, read_history
+from tickloom.plans.history import list_snapshots, poll_order
 from tickloom.schemas import SNAPSHOT_ID
+from tickloom.sources.tables import read_history
 from tickloom.workspace import materialize
 
 

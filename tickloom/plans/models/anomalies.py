@@ -17,9 +17,9 @@ from tickloom.functions.values import is_finite, is_price, only_if
 from tickloom.operators.ordered import with_previous
 from tickloom.operators.picking import last_per
 from tickloom.operators.usable import with_price
-from tickloom.plans.history import poll_order, read_history
+from tickloom.plans.history import poll_order
 from tickloom.schemas import ARCHIVE_ID, MESSAGE_ID, SNAPSHOT_ID
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_history, read_table
 from tickloom.streaming.providers import provider_quotes
 from tickloom.workspace import materialize
 

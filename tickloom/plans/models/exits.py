@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, utc_date
 from tickloom.operators.ordered import with_next
-from tickloom.plans.history import dated, list_members, poll_order, read_history
+from tickloom.plans.history import dated, list_members, poll_order
 from tickloom.producer.polling import PAUSE_SECONDS
 from tickloom.schemas import SNAPSHOT_ID
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_history, read_table
 from tickloom.workspace import materialize
 
 TRAINING_END = datetime(2025, 3, 24, tzinfo=UTC)

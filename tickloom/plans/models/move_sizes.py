@@ -10,48 +10,60 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.values import only_if, varies
-from tickloom.plans.history import daily_moves, read_history
+from tickloom.functions.values import varies
+from tickloom.plans.history import daily_moves
+from tickloom.sources.tables import read_history
 from tickloom.workspace import materialize
 
 TRAINING_END = date(2025, 3, 24)
 MIN_EARLIER_DAYS = 3
-# A symbol's own average starts out as if it had had this many typical days.
+RECENT_DAYS = 3
+# A symbol's own record starts out as if it had moved like the market for this many days.
 PRIOR_DAYS = 2
 # In percent. The model learns from larger moves as if they had this size, so one bad value cannot bend it.
 MAX_LEARNED_SIZE = 100.0
 
 
-def forecast_sizes(history: DataFrame, training_end: date = TRAINING_END) -> DataFrame:
-    """Train on the days before `training_end`, and forecast each later day from the symbol's earlier ones.
+def size_examples(history: DataFrame) -> DataFrame:
+    """Each daily move's size and its square `root`, with features from the symbol's earlier days.
 
-    The regression works on square roots of sizes. These are about symmetric, so their mean squared is
-    close to the median size, which is the forecast with the least absolute error.
+    On some days everything moves. What lasts is a symbol's excess over that day's market, so the
+    features are its usual and its recent excess.
     """
     sizes = daily_moves(history).select("symbol", "quote_date", F.abs("move").alias("actual_size"))
-    sizes = materialize(sizes.withColumn("root", F.sqrt(F.least("actual_size", F.lit(MAX_LEARNED_SIZE)))), "move-sizes")
-    is_training = F.col("quote_date") < training_end
-    typical = sizes.agg(F.zeroifnull(F.avg(only_if(is_training, "root")))).first()[0]
-
+    sizes = sizes.withColumn("root", F.sqrt(F.least("actual_size", F.lit(MAX_LEARNED_SIZE))))
+    market = sizes.groupBy("quote_date").agg(F.avg("root").alias("market_root"))
+    excess = F.col("root") - F.col("market_root")
     by_day = Window.partitionBy("symbol").orderBy("quote_date")
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    n_earlier = F.count("*").over(earlier)
     features = {
-        "usual": (F.sum("root").over(earlier) + PRIOR_DAYS * typical) / (n_earlier + PRIOR_DAYS),
-        "latest": F.lag("root").over(by_day),
+        "n_earlier": F.count("*").over(earlier),
+        "own_root": F.avg("root").over(earlier),
+        "usual_excess": F.sum(excess).over(earlier) / (F.count("*").over(earlier) + PRIOR_DAYS),
+        "recent_excess": F.avg(excess).over(by_day.rowsBetween(-RECENT_DAYS, -1)),
     }
-    examples = sizes.withColumns({"n_earlier": n_earlier, **features}).where(F.col("n_earlier") >= MIN_EARLIER_DAYS)
-    training, later = examples.where(is_training), examples.where(~is_training)
+    return sizes.join(market, "quote_date").withColumns(features).where(F.col("n_earlier") >= MIN_EARLIER_DAYS)
+
 
+def forecast_sizes(history: DataFrame, training_end: date = TRAINING_END) -> DataFrame:
+    """Train on the days before `training_end`, and forecast each later day from the symbol's earlier ones.
+
+    A regression finds the mean, but the median has the least absolute error, so forecasts are shifted
+    by the median training error. With nothing to learn from, a symbol's own average is the forecast.
+    """
+    examples = materialize(size_examples(history), "move-sizes")
+    is_training = F.col("quote_date") < training_end
+    training, later = examples.where(is_training), examples.where(~is_training)
+    root = F.col("own_root")
     if training.agg(varies("root")).first()[0]:
         stages = [
-            VectorAssembler(inputCols=list(features), outputCol="features"),
+            VectorAssembler(inputCols=["usual_excess", "recent_excess"], outputCol="features"),
             LinearRegression(labelCol="root", regParam=1e-3, solver="normal"),
         ]
-        later = Pipeline(stages=stages).fit(training).transform(later)
-    else:
-        later = later.withColumn("prediction", F.col("usual"))
-    return later.selectExpr("symbol", "quote_date", "actual_size", "pow(greatest(prediction, 0), 2) AS predicted_size")
+        model = Pipeline(stages=stages).fit(training)
+        shift = model.transform(training).agg(F.expr("percentile_approx(root - prediction, 0.5)")).first()[0]
+        later, root = model.transform(later), F.greatest(F.col("prediction") + shift, F.lit(0.0))
+    return later.select("symbol", "quote_date", "actual_size", (root**2).alias("predicted_size"))
 
 
 def move_size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.usable import with_move
-from tickloom.plans.history import distinct_ticks, read_history
+from tickloom.plans.history import distinct_ticks
+from tickloom.sources.tables import read_history
 from tickloom.workspace import materialize
 
 TRAITS = {

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import is_finite, varies
-from tickloom.plans.history import last_of_day, read_history, ticks
+from tickloom.plans.history import last_of_day, ticks
+from tickloom.sources.tables import read_history
 
 # Overnight, the last close and the one that the next day's quotes imply normally differ by less than this.
 ORDINARY_QUOTIENTS = (0.57, 1.75)

@@ -11,8 +11,9 @@ from tickloom.functions.times import HOUR, shifted, slot_start, time_slot, utc_d
 from tickloom.operators.picking import first_per, last_per
 from tickloom.operators.smoothing import with_exponential_means
 from tickloom.operators.trailing import trailing_stats
-from tickloom.plans.history import dated, distinct_ticks, read_history, ticks
+from tickloom.plans.history import dated, distinct_ticks, ticks
 from tickloom.schemas import ARCHIVE_ORDER
+from tickloom.sources.tables import read_history
 
 
 def trailing_prices(history: DataFrame, seconds: int = HOUR) -> DataFrame:

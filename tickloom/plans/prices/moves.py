@@ -10,8 +10,8 @@ from tickloom.operators.components import connected_components
 from tickloom.operators.ordered import as_of_join
 from tickloom.operators.pairs import side, tiled_join
 from tickloom.operators.usable import with_move
-from tickloom.plans.history import daily_moves, read_history
-from tickloom.sources.tables import read_table
+from tickloom.plans.history import daily_moves
+from tickloom.sources.tables import read_history, read_table
 from tickloom.workspace import materialize
 
 MIN_DAYS = 10

@@ -50,15 +50,18 @@ def poll_feeds(
         # Spark takes files in order of their modification times.
         schedule.add_text(f"poll-{poll_no:09d}", str(poll_no), modified_ms=poll_no * 1000)
 
+    not_before = time.monotonic()
+
     def poll(ticks: DataFrame, batch_id: int) -> None:
+        nonlocal not_before
         due = sorted(int(tick.value) for tick in ticks.take(polls_per_batch))
-        requests = runs.withColumn("poll_no", F.explode(F.lit(due)))
         # Stating the range lets the optimizer skip all other polls of a recording.
-        publisher.send(requests.where(F.col("poll_no").between(due[0], due[-1])), batch_no=due[0])
+        requests = runs.withColumn("poll_no", F.explode(F.lit(due))).where(F.col("poll_no").between(due[0], due[-1]))
+        # The trigger fires on multiples of the pause by the clock, which alone would cut the first one short.
+        time.sleep(max(0, not_before - time.monotonic()))
+        not_before = time.monotonic() + pause_seconds
+        publisher.send(requests, batch_no=due[0])
 
-    if pause_seconds:
-        # The trigger fires on multiples of the pause, so starting in between would cut the first one short.
-        time.sleep(-time.time() % pause_seconds)
     ticks = spark.readStream.option("maxFilesPerTrigger", polls_per_batch).text(schedule.path)
     query = deliver(ticks, [poll], checkpoint, every(pause_seconds))
     try:

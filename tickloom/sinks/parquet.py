@@ -35,12 +35,12 @@ class AppendTable:
     Batch numbers come from a stream's checkpoint, so a table belongs to one checkpoint for life.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.folder = Folder(spark, path)
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.folder.add_table(f"batch_id={batch_id}", batch)
+        self.folder.add_table(f"batch_id={batch_id}", batch.select(*self.schema.names).to(self.schema))
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """All rows, or those of one stored batch."""

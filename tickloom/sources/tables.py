@@ -12,7 +12,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return read_as(spark, table_path(data_dir, name), name)
+
+
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "quote_history")
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet data at any path, with the columns of the table `name`."""
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:

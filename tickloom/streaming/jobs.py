@@ -55,16 +55,16 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, trigger: Trigger = DRAIN) -> StreamingQuery:
         return deliver(self.prepare(source), [self.write], f"{self.path}/checkpoint", trigger, self.output_mode)
 
-    def catch_up(self, source: DataFrame) -> DataFrame:
-        """Work off what the stream `source` holds now, and return the result."""
-        self.start(source).awaitTermination()
+    def run(self, source: DataFrame, trigger: Trigger = DRAIN) -> DataFrame:
+        """Consume the stream `source` until the trigger lets the job end, and return the result."""
+        self.start(source, trigger).awaitTermination()
         return self.read()
 
     @classmethod
     def over_stored_topics(cls, spark: SparkSession, data_dir: str, **settings) -> DataFrame:
         """The result of a fresh run over the `topic_messages` table."""
         job = cls(spark, scratch_path(spark, cls.__name__), **settings)
-        return job.catch_up(stored_topics(spark, data_dir).subscribe(*cls.topics))
+        return job.run(stored_topics(spark, data_dir).subscribe(*cls.topics))
 
     def append_table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.path}/{name}", schema)
@@ -76,6 +76,22 @@ class StreamJob(ABC):
         return UpsertTable(self.spark, f"{self.path}/{name}", schema, Sharding.by_hash(*keys, buckets=self.buckets))
 
 
+class AppendJob(StreamJob):
+    """A job that adds each batch's rows, with the columns of `schema`, to one table and never revises them."""
+
+    schema: ClassVar[str]
+
+    @cached_property
+    def table(self) -> AppendTable:
+        return self.append_table("rows", self.schema)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        self.table(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
 class UpsertJob(StreamJob):
     """A job whose one table is a mergeable summary of everything that it has seen."""
 

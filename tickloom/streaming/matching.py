@@ -15,11 +15,10 @@ from tickloom.operators.picking import first_per, last_per
 from tickloom.operators.records import message_records
 from tickloom.operators.usable import with_price
 from tickloom.schemas import ARCHIVE_ORDER, LIVE_ORDER, PARTNER_TOPIC, PRICE, QUOTES_TOPIC, TABLES
-from tickloom.sinks.parquet import AppendTable
 from tickloom.sinks.upsert import Sharding, UpsertTable
 from tickloom.sources.tables import read_table, stream_files, table_path
 from tickloom.streaming.consumer import ORIGIN
-from tickloom.streaming.jobs import StreamJob, UpsertJob
+from tickloom.streaming.jobs import AppendJob, StreamJob, UpsertJob
 from tickloom.streaming.providers import provider_quotes
 from tickloom.workspace import cached, scratch_path
 
@@ -27,7 +26,7 @@ _ORIGIN = "msg_partition INT, msg_offset BIGINT, list_pos INT, msg_timestamp TIM
 
 
 @dataclass
-class EnrichedQuotes(StreamJob):
+class EnrichedQuotes(AppendJob):
     """Every quote with the venue and sector that `listings` gave its symbol at the quote's own time.
 
     Of versions that start together, the one with the greater `listing_id` is the correction and wins.
@@ -35,9 +34,7 @@ class EnrichedQuotes(StreamJob):
 
     listings: DataFrame
 
-    @cached_property
-    def quotes(self) -> AppendTable:
-        return self.append_table("quotes", f"{_ORIGIN}, {PRICE}, listing_id BIGINT, venue STRING, sector STRING")
+    schema = f"{_ORIGIN}, {PRICE}, listing_id BIGINT, venue STRING, sector STRING"
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return message_records(source, PRICE, ORIGIN)
@@ -46,10 +43,7 @@ class EnrichedQuotes(StreamJob):
         versions = self.listings.select("symbol", "valid_from", "listing_id", "venue", "sector")
         with cached(batch):
             enriched = as_of_join(batch, versions, ["symbol"], "msg_timestamp", "valid_from")
-            self.quotes(enriched.drop("valid_from"), batch_id)
-
-    def read(self) -> DataFrame:
-        return self.quotes.read()
+            self.table(enriched.drop("valid_from"), batch_id)
 
 
 @dataclass
@@ -147,4 +141,4 @@ def partner_price_check_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert that each rule raises when the archive is played as a stream."""
     job = PriceAlerts(spark, scratch_path(spark, "alerts"), read_table(spark, data_dir, "alert_rules"))
-    return job.catch_up(stream_files(spark, table_path(data_dir, "quote_history"), TABLES["quote_history"]))
+    return job.run(stream_files(spark, table_path(data_dir, "quote_history"), TABLES["quote_history"]))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.values import bind, display_number, utf8_text
 from tickloom.operators.records import explode_records, flatten_records
 from tickloom.schemas import MESSAGE_ID, OTC_TOPIC, PARTNER_TOPIC, QUOTE, QUOTES_TOPIC
-from tickloom.sinks.parquet import drained
-from tickloom.sources.brokers import stored_topics
+from tickloom.streaming.jobs import AppendJob
 
 PARTNER_PAYLOAD = (
     "asOf BIGINT, data ARRAY<STRUCT<ticker STRING, company STRING, last STRUCT<px STRING, chg STRING, pct STRING>>>"
@@ -66,7 +65,16 @@ def provider_quotes(messages: DataFrame, formats: Mapping[str, Format] = FORMATS
     return flatten_records(explode_records(timed, "quotes", keep), keep=keep)
 
 
+class MergedQuotes(AppendJob):
+    """All providers' topics consumed by one stream into one table."""
+
+    topics = tuple(FORMATS)
+    schema = f"topic STRING, msg_partition INT, msg_offset BIGINT, list_pos INT, quote_ts TIMESTAMP, {QUOTE}"
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return provider_quotes(source).drop("msg_timestamp")
+
+
 def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes of every provider in a common schema, each with its topic, offset and time."""
-    messages = stored_topics(spark, data_dir).subscribe(*FORMATS)
-    return drained(provider_quotes(messages).drop("msg_timestamp"), "merged")
+    return MergedQuotes.over_stored_topics(spark, data_dir)
