@@ -46,7 +46,8 @@ ODD_PAYLOADS = [
     b'[{"symbol": "AAA"}, 1] , {"symbol": "OUTSIDE"}',
     b"[{'symbol': 'A\"', 'price': NaN}, {\"name\": \"cut }, {} off",
     b'[{"symbol": "AAA", "volume": 1.5, "halted": "no", "tags": "x", "venue": [1], "price": 2}]',
-    b'[{"symbol": "BBB", "volume": 9007199254740993, "halted": true, "tags": ["a", null], "venue": {"code": "V", "lot": 1e2}}]',
+    b'[{"symbol": "BBB", "volume": 9007199254740993, "halted": true, "tags": ["a", null], '
+    b'"venue": {"code": "V", "lot": 1e2}}]',
     b'[{"venue": {"lot": 100, "code": "W", "deep": [[{"": null}]]}, "a.b": 1, "a": {"b": 2}, "": 0, "nil": null}]',
 ]
 
@@ -155,7 +156,8 @@ def _history(random: Random, messages: list):
             seconds = random.choice([0, 48_600, 82_800])
             for _ in range(3):
                 seconds += random.choice(STEPS)
-                snapshots[feed_id, at(seconds, days=day)] = [_quote(random, drift) for _ in range(random.choice([1, 6, 14]))]
+                size = random.choice([1, 6, 14])
+                snapshots[feed_id, at(seconds, days=day)] = [_quote(random, drift) for _ in range(size)]
     snapshots[1, at(days=-2)] = [(None,) * 5]
     for key, value, topic, _, _, time, _ in messages[:60]:
         if key == b"main" and value not in ODD_PAYLOADS:

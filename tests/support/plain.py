@@ -34,7 +34,9 @@ def lenient_value(text: str | None):
     """The first JSON value in the text, which may use single quotes, or INVALID."""
 
     def requote(string: re.Match) -> str:
-        return string[0] if string[1] is None else '"' + re.sub(r'(?<!\\)"', r'\\"', string[1]).replace("\\'", "'") + '"'
+        if string[1] is None:
+            return string[0]
+        return '"' + re.sub(r'(?<!\\)"', r'\\"', string[1]).replace("\\'", "'") + '"'
 
     try:
         return json.JSONDecoder().raw_decode(_ANY_STRING.sub(requote, text or "").lstrip(" \t\r\n"))[0]

@@ -16,7 +16,9 @@ from tickloom.sources.offsets import POSITIONS
 from tickloom.streaming.consumer import consume_quotes
 from tickloom.streaming.delivery import every
 
-KAFKA_RECORD = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+KAFKA_RECORD = (
+    "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+)
 
 
 @pytest.fixture
@@ -75,7 +77,7 @@ def test_a_backlog_can_be_taken_a_few_files_at_a_time(spark, tmp_path):
         write_table(tmp_path / "in" / f"{offset}.parquet", "topic_messages", [message(offset, "[{}]")])
     sizes = []
     broker = FolderBroker(spark, str(tmp_path / "in"), files_per_batch=2)
-    consume_quotes(broker, str(tmp_path / "progress"), [lambda batch, _: sizes.append(batch.count())]).awaitTermination()
+    consume_quotes(broker, f"{tmp_path}/progress", [lambda batch, _: sizes.append(batch.count())]).awaitTermination()
     assert sizes == [2, 2, 1]
 
 

@@ -50,7 +50,7 @@ def test_a_consumer_takes_over_from_a_group_and_feeds_every_sink(spark, tickloom
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rows").drop("batch_id"), expected)
 
 
-PRODUCER = "--feeds {data}/feeds.parquet --recording {data}/api_responses.parquet --broker {tmp}/topics --work {tmp}/work"
+PRODUCER = "--feeds {data}/feeds.parquet --recording {data}/api_responses.parquet --broker {tmp}/topics --work {tmp}"
 TOPICS = "--broker {data}/topic_messages.parquet"
 HISTORY = "--history {data}/quote_history.parquet"
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, grouped
 from tickloom.operators.components import connected_components
+from tickloom.operators.correlation import correlated_pairs
 from tickloom.operators.ordered import Ordering, Running, merge_runs, with_next, with_previous, with_running
 from tickloom.operators.pairs import frequent_pairs, similar_sets, tiled_join
 from tickloom.operators.quantiles import medians
@@ -23,7 +24,8 @@ def series():
     """Rows in order of step: one hot key, a small one and one with a single row."""
     random = Random(2)
     steps = sorted(random.sample(range(-300, 300), 400))
-    return [(random.choice(["hot"] * 9 + ["cold"]), step, random.choice([0, 0, 0, 1, -5])) for step in steps] + [("one", 0, 1)]
+    rows = [(random.choice(["hot"] * 9 + ["cold"]), step, random.choice([0, 0, 0, 1, -5])) for step in steps]
+    return [*rows, ("one", 0, 1)]
 
 
 @pytest.fixture(params=[0, 3, 30], ids=["row slices", "short slices", "long slices"])
@@ -41,7 +43,7 @@ def test_running_aggregates_cross_seams(spark, series, ordering):
         values = [value for *_, value in rows]
         running = zip(accumulate(values), accumulate(values, max), accumulate(values, min))
         expected += [(*row, n, *totals) for n, (row, totals) in enumerate(zip(rows, running), 1)]
-    columns = {"n": Running.count(), "total": Running.sum("value"), "high": Running.max("value"), "low": Running.min("value")}
+    columns = dict(n=Running.count(), total=Running.sum("value"), high=Running.max("value"), low=Running.min("value"))
     assert_same_rows(with_running(spark.createDataFrame(series, SERIES), ordering, **columns), expected)
 
 
@@ -125,6 +127,24 @@ def test_similar_sets_finds_every_pair(spark, threshold):
     assert_same_rows(similar_sets(spark.createDataFrame(members, "owner INT, item INT"), threshold), expected)
 
 
+@pytest.mark.parametrize(("block_edge", "min_correlation"), [(4, None), (100, None), (4, 0.31)])
+def test_correlations_do_not_depend_on_the_blocks(spark, block_edge, min_correlation):
+    random = Random(8)
+    series = {f"S{n:02}": {step: random.gauss(0, 1) for step in random.sample(range(12), 8)} for n in range(24)}
+    series["FLAT WHERE SHARED"] = {**dict.fromkeys(range(12), 0.1), 99: 5.0}
+    series["HIGH"] = {step: 1e6 + random.random() for step in range(12)}
+    owners = [sorted(series)[:18], sorted(series)[12:], ["S00"]]
+    expected = []
+    for a, b in {pair for items in owners for pair in combinations(items, 2)}:
+        x, y = ([series[item][step] for step in series[a].keys() & series[b].keys()] for item in (a, b))
+        correlation = statistics.correlation(x, y) if len(set(x)) > 1 and len(set(y)) > 1 else None
+        if len(x) >= 6 and (min_correlation is None or (correlation or 0) >= min_correlation):
+            expected.append((a, b, len(x), correlation))
+    rows = [(n, item, [*series[item]], [*series[item].values()]) for n, items in enumerate(owners) for item in items]
+    members = spark.createDataFrame(rows, "owner INT, item STRING, steps ARRAY<INT>, values ARRAY<DOUBLE>")
+    assert_same_rows(correlated_pairs(members, 6, min_correlation, block_edge), expected)
+
+
 def test_components_join_up_when_no_task_sees_more_than_a_few_edges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     components = [range(400), range(1000, 1100), range(2000, 2002), range(3000, 3001)]

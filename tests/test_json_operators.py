@@ -104,7 +104,10 @@ def test_paths_can_pass_through_several_arrays(spark):
 
 
 def test_the_inferred_table_has_typed_columns(spark):
-    bodies = ['[{"n": 1, "x": 1, "mixed": 1, "o": {"a": 1}}, {"n": 2, "x": 2.5, "mixed": "a", "o": null}]', '[{"N": true}]']
+    bodies = [
+        '[{"n": 1, "x": 1, "mixed": 1, "o": {"a": 1}}, {"n": 2, "x": 2.5, "mixed": "a", "o": null}]',
+        '[{"N": true}]',
+    ]
     records = json_records(texts_of(spark, *bodies), "body")
     table = typed_table(records, infer_columns(records))
     assert dict(table.dtypes) == {"mixed": "string", "n": "bigint", "x": "double", "N_2": "boolean", "o": "variant"}

@@ -42,7 +42,8 @@ def test_exit_probabilities_beat_the_base_rate(spark, tables):
     if len(scored) >= 5000:
         n_exits = exited.sum()
         area = (probability.rank()[exited].sum() - n_exits * (n_exits + 1) / 2) / n_exits / (~exited).sum()
-        [(base_rate,)] = rows_of(tables.sql(f"{EXAMPLES} SELECT avg(exited::INT) FROM examples WHERE next_ts < {SPLIT}"))
+        trained_on = tables.sql(f"{EXAMPLES} SELECT avg(exited::INT) FROM examples WHERE next_ts < {SPLIT}")
+        [(base_rate,)] = rows_of(trained_on)
         assert area >= 0.75
         assert ((probability - exited) ** 2).mean() < ((base_rate - exited) ** 2).mean()
 
@@ -52,7 +53,8 @@ def test_exit_probabilities_do_not_depend_on_later_rows(spark, small_tables):
     is_known = F.col("snapshot_ts") <= at(hours=16, days=-6)
     other_future = history.withColumn("symbol", F.when(is_known, F.col("symbol")).otherwise(F.reverse("symbol")))
     first, second = (
-        sorted(rows_of(exits.predict_exits(rows, feeds).where(is_known).drop("exited"))) for rows in (history, other_future)
+        sorted(rows_of(exits.predict_exits(rows, feeds).where(is_known).drop("exited")))
+        for rows in (history, other_future)
     )
     assert first and [row[:3] for row in first] == [row[:3] for row in second]
     assert [row[3] for row in first] == pytest.approx([row[3] for row in second], rel=1e-6)
@@ -68,7 +70,8 @@ def test_size_forecasts_beat_the_median(spark, tables):
     actual, predicted = (forecast[name].to_numpy() for name in ("actual_size", "predicted_size"))
     assert (np.isfinite(predicted) & (predicted >= 0)).all()
     if len(forecast) >= 500:
-        [(median,)] = rows_of(tables.sql(f"{SIZES} SELECT median(actual_size) FROM sizes WHERE quote_date < '2025-03-24'"))
+        trained_on = tables.sql(f"{SIZES} SELECT median(actual_size) FROM sizes WHERE quote_date < '2025-03-24'")
+        [(median,)] = rows_of(trained_on)
         assert np.abs(predicted - actual).mean() < 0.95 * np.abs(median - actual).mean()
 
 
@@ -99,7 +102,8 @@ def test_clusters_are_compact_and_settled(spark, tables):
         points = clustered.select(list(segments.TRAITS)).to_pandas().to_numpy()
         points = (points - points.mean(axis=0)) / points.std(axis=0)
         assert len(set(cluster)) == 4
-        distances = ((points[:, None] - [points[cluster == number].mean(axis=0) for number in range(4)]) ** 2).sum(axis=2)
+        means = [points[cluster == number].mean(axis=0) for number in range(4)]
+        distances = ((points[:, None] - means) ** 2).sum(axis=2)
         assert (distances.argmin(axis=1) == cluster).mean() >= 0.98
         assert distances[np.arange(len(points)), cluster].sum() <= (points**2).sum() / 2
 

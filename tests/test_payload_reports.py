@@ -92,7 +92,8 @@ def test_nested_partner_records_flatten_to_columns(spark, tables):
     for m in tables.messages("quotes_partner"):
         for list_pos, record in enumerate(only(list, dig(lenient_value(text_of(m.msg_value)), "data")) or []):
             paths = [["ticker"], ["company"], ["last", "px"], ["last", "chg"], ["last", "pct"]]
-            expected.append((m.topic, m.msg_partition, m.msg_offset, list_pos, *(as_text(dig(record, *p)) for p in paths)))
+            texts = (as_text(dig(record, *path)) for path in paths)
+            expected.append((m.topic, m.msg_partition, m.msg_offset, list_pos, *texts))
     flat = reading.partner_records(spark, tables.path)
     assert flat.columns[4:] == ["ticker", "company", "last_px", "last_chg", "last_pct"]
     assert_same_rows(flat, expected)
@@ -143,7 +144,8 @@ def test_reconciliation_accounts_for_every_fetch_and_message(spark, tables):
     calls = tables["api_responses"]
     times = sorted(call.requested_at for call in calls)
     fetched = Counter((*names[c.feed_id], c.requested_at) for c in calls if c.status == 200 and c.feed_id in names)
-    keyed = [m for m in tables.messages() if m.msg_key is not None and times and times[0] <= m.msg_timestamp <= times[-1]]
+    audited = [m for m in tables.messages() if times and times[0] <= m.msg_timestamp <= times[-1]]
+    keyed = [m for m in audited if m.msg_key is not None]
     found = Counter((m.topic, text_of(m.msg_key), m.msg_timestamp) for m in keyed)
     surplus = found - fetched
     extra = Counter({identity: n for identity, n in surplus.items() if identity in fetched})

@@ -134,11 +134,15 @@ def test_a_late_main_quote_revises_a_pair_in_the_next_shard(spark, tmp_path, bro
     ]
     job = matching.PartnerPriceCheck(spark, str(tmp_path / "job"))
     ratios = []
-    through_crashes(waves, lambda: ratios.append(rows_of(job.run(broker.subscribe()).sort("msg_offset")[["price_ratio"]])))
+
+    def run():
+        ratios.append(rows_of(job.run(broker.subscribe()).orderBy("msg_offset").select("price_ratio")))
+
+    through_crashes(waves, run)
     assert ratios == [[(None,)], [(1.2,)], [(1.2,), (None,)]]
 
 
-def test_heavy_symbols_stay_within_bounds_with_far_more_symbols_than_counters(spark, tmp_path, through_crashes, restarted):
+def test_heavy_symbols_keep_their_bounds_with_few_counters(spark, tmp_path, through_crashes, restarted):
     random = Random(5)
     symbols = [[f"S{int(random.paretovariate(0.4))}" for _ in range(1500)] for _ in range(3)]
     symbols[2] += ["LATE"] * 230

@@ -1,17 +1,24 @@
 """The stored sinks, and the shared folder for intermediate results."""
 
 import math
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
-from tests.support.tables import at
+from tests.support.tables import at, message, write_table
+from tickloom.schemas import QUOTE
 from tickloom.sinks.console import Console
 from tickloom.sinks.database import DatabaseTable
+from tickloom.sinks.parquet import AppendTable
 from tickloom.sinks.upsert import Sharding, UpsertTable
-from tickloom.workspace import broadcast_if_small, materialize, shared_root, spread
+from tickloom.sources.brokers import FolderBroker
+from tickloom.streaming.consumer import ORIGIN, consume_quotes
+from tickloom.streaming.dashboards import LatestQuotes
+from tickloom.workspace import broadcast_if_small, materialize, shared_root, short_lived_tables, spread
 
 
 def counts_table(spark, path, **options):
@@ -58,7 +65,12 @@ def database(spark, tmp_path):
 
 @pytest.fixture
 def batch(spark):
-    rows = [(at(), None, None), (at(1e-6), "", math.nan), (at(days=9), " é\U0001f4c8 ", -math.inf), (at(), "x" * 70_000, 1.5)]
+    rows = [
+        (at(), None, None),
+        (at(1e-6), "", math.nan),
+        (at(days=9), " é\U0001f4c8 ", -math.inf),
+        (at(), "x" * 70_000, 1.5),
+    ]
     return spark.createDataFrame(rows, "msg_timestamp TIMESTAMP, name STRING, price DOUBLE")
 
 
@@ -114,3 +126,22 @@ def test_only_a_counted_small_side_is_broadcast(spark, settings, capsys, max_row
 def test_only_inputs_with_few_splits_are_spread(spark):
     wide = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide
+
+
+def test_short_lived_tables_take_nothing_else_with_them(spark):
+    lasting = materialize(spark.range(3), "lasting")
+    with short_lived_tables(spark):
+        assert materialize(spark.range(3), "passing").count() == 3
+    assert lasting.count() == 3
+    assert not list(Path(shared_root(spark)).glob("passing-*"))
+
+
+def test_a_new_checkpoint_cannot_pass_its_batches_off_as_replays(spark, database, tmp_path):
+    for offset in range(2):
+        write_table(tmp_path / "in" / f"{offset}.parquet", "topic_messages", [message(offset, '{"symbol": "A"}')])
+    broker = FolderBroker(spark, str(tmp_path / "in"), files_per_batch=1)
+    sinks = [AppendTable(spark, f"{tmp_path}/rows", QUOTE), LatestQuotes(spark, f"{tmp_path}/latest").write, database]
+    consume_quotes(broker, f"{tmp_path}/progress", sinks, keep=ORIGIN).awaitTermination()
+    for number, sink in enumerate(sinks):
+        with pytest.raises(StreamingQueryException, match="not written from this checkpoint"):
+            consume_quotes(broker, f"{tmp_path}/other-{number}", [sink], keep=ORIGIN).awaitTermination()

@@ -73,7 +73,8 @@ def test_quarantine_gives_each_lost_message_a_reason(spark, tables):
 
 
 def test_resent_messages_pass_once(spark, tables):
-    expected = [(topic, text_of(key), time, text_of(value)) for topic, key, time, value in live.distinct_messages(tables)]
+    distinct = live.distinct_messages(tables)
+    expected = [(topic, text_of(key), time, text_of(value)) for topic, key, time, value in distinct]
     assert_same_rows(cleaning.drop_resent_stream(spark, tables.path), expected)
 
 
@@ -84,7 +85,7 @@ def test_a_mirror_holds_every_message(spark, tables):
 
 def test_rekeyed_quotes_survive_and_share_a_partition_per_symbol(spark, tables):
     rows = rows_of(forwarding.rekey_by_symbol_stream(spark, tables.path))
-    expected = [(*quote.place, quote.msg_timestamp, quote.symbol, *quote.fields) for quote in named(live_quotes(tables))]
+    expected = [(*q.place, q.msg_timestamp, q.symbol, *q.fields) for q in named(live_quotes(tables))]
     assert_same_rows((row[:-1] for row in rows), expected)
     assert len({(row[4], row[-1]) for row in rows}) == len({row[4] for row in rows})
 

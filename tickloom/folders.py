@@ -48,8 +48,8 @@ class Folder:
         rows.write.partitionBy(*partition_by).parquet(draft)
         self._reveal(draft, name)
 
-    def add_text(self, name: str, text: str, modified_ms: int) -> None:
-        """Write a small text file with the given modification time, unless it exists."""
+    def add_text(self, name: str, text: str, modified_ms: int | None = None) -> None:
+        """Write a small text file, optionally with a chosen modification time, unless it exists."""
         if self.holds(name):
             return
         draft = self._draft()
@@ -58,7 +58,8 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._files.setTimes(self._hadoop_path(draft), modified_ms, -1)
+        if modified_ms is not None:
+            self._files.setTimes(self._hadoop_path(draft), modified_ms, -1)
         self._reveal(draft, name)
 
     def discard(self, name: str) -> None:

@@ -19,12 +19,12 @@ def encode_objects(rows: DataFrame, fields: Sequence[str], keep: Sequence[Column
 
 
 def encode_arrays(rows: DataFrame, fields: Sequence[str], by: Sequence[str], position: str) -> DataFrame:
-    """One payload per `by` group: a JSON array of objects in `position` order.
+    """One payload per `by` group: a JSON array of objects in `position` order. Copies of a row count once.
 
     A group becomes a single message, so `by` must name something that fits in one, such as a snapshot.
     """
     placed = F.struct(position, F.struct(*fields).alias("record"))
-    return rows.groupBy(*by).agg(_payload(F.sort_array(F.collect_list(placed))["record"]))
+    return rows.groupBy(*by).agg(_payload(F.sort_array(F.collect_set(placed))["record"]))
 
 
 def with_json_value(rows: DataFrame, text: Column | str, name: str = "payload") -> DataFrame:

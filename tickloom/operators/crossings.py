@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import DAY, MINUTE, time_slot
 from tickloom.operators.picking import first_per, top_per
 from tickloom.schemas import ARCHIVE_ORDER
+from tickloom.workspace import materialize
 
 SEARCH_SECONDS = (DAY, 5 * MINUTE, 1)
 
@@ -20,8 +21,8 @@ def first_crossings(quotes: DataFrame, rules: DataFrame, slot_seconds: Sequence[
     The search narrows through ever shorter time slots, each length dividing the one before, and looks
     only at a slot's lowest and highest price. A promising slot can disappoint only if it straddles an
     end of the rule's active period, so the earliest match lies in one of the first two. Each rule thus
-    meets a few hundred summaries and the quotes of two of the shortest slots. `quotes` is read once
-    per length and once more.
+    meets a few hundred summaries and the quotes of two of the shortest slots. `quotes` is read twice:
+    after the first step, only those in a slot that some rule still wants are kept.
     """
     candidates = rules.withColumn("within", F.lit(0))
     within = F.lit(0)
@@ -36,6 +37,10 @@ def first_crossings(quotes: DataFrame, rules: DataFrame, slot_seconds: Sequence[
         promising = candidates.join(summaries, ["symbol", "within"]).where(_meets("low", "high", "first_ts", "last_ts"))
         candidates = top_per(promising, ["rule_id"], ["slot"], 2).selectExpr(*rules.columns, "slot AS within")
         within = slot
+        if seconds == slot_seconds[0]:
+            candidates = materialize(candidates, "candidate-slots")
+            wanted = quotes.withColumn("within", within).join(candidates, ["symbol", "within"], "left_semi")
+            quotes = materialize(wanted.drop("within"), "candidate-quotes")
 
     ticks = first_per(quotes, ["symbol", "snapshot_ts", "price"], ARCHIVE_ORDER).withColumn("within", within)
     matches = candidates.join(ticks, ["symbol", "within"]).where(_meets("price", "price", "snapshot_ts", "snapshot_ts"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE, time_slot
 
-SLICE_SECONDS = 15 * MINUTE
+SLICE_SECONDS = MINUTE
 SLICE_NUMBERS_LOG2 = 14
 
 Aggregate = Callable[[Column | str], Column]
@@ -96,7 +96,10 @@ def _with_neighbour(
     rows: DataFrame, ordering: Ordering, look: Aggregate, at_seam: str, columns: Mapping[str, str]
 ) -> DataFrame:
     in_slice, in_lane = ordering.window("_slice"), ordering.window("_lane")
-    edges = {"_is_first": F.isnull(F.lag(F.lit(1)).over(in_slice)), "_is_last": F.isnull(F.lead(F.lit(1)).over(in_slice))}
+    edges = {
+        "_is_first": F.isnull(F.lag(F.lit(1)).over(in_slice)),
+        "_is_last": F.isnull(F.lead(F.lit(1)).over(in_slice)),
+    }
     inside = {name: look(source).over(in_slice) for name, source in columns.items()}
     across = {
         name: F.when(F.col(at_seam), look(source).over(in_lane)).otherwise(F.col(name))

@@ -26,7 +26,8 @@ def name_versions(history: DataFrame) -> DataFrame:
         return F.lag("name").over(window) == F.col("name")
 
     day = ["symbol", "quote_date"]
-    spellings = dated(with_symbol(history).select(*ARCHIVE_ID, "symbol", "name").distinct()).groupBy(*day, "name").count()
+    rows = with_symbol(history).select(*ARCHIVE_ID, "symbol", "name").distinct()
+    spellings = dated(rows).groupBy(*day, "name").count()
     names = spellings.groupBy(*day, tidy_spaces("name").alias("name")).agg((-F.sum("count")).alias("rarity"))
     days = first_per(names.where("name IS NOT NULL"), day, ["rarity", "name"])
     versions = merge_adjacent(
@@ -55,7 +56,9 @@ def link_companies(history: DataFrame) -> DataFrame:
     links = carried.join(anchors, "name", "left").selectExpr("symbol", "coalesce(anchor, symbol)")
     companies = connected_components(links)
     name_counts = (
-        anchors.join(companies, F.col("anchor") == F.col("node")).groupBy("component").agg(F.count("*").alias("n_names"))
+        anchors.join(companies, F.col("anchor") == F.col("node"))
+        .groupBy("component")
+        .agg(F.count("*").alias("n_names"))
     )
     return companies.join(name_counts, "component", "left").selectExpr(
         "node AS symbol", "component AS company_key", "size AS n_symbols", "zeroifnull(n_names) AS n_names"

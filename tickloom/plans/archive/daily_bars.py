@@ -30,7 +30,8 @@ class DailyBars:
         """Upsert one load of archive rows. Load numbers must rise; one that is not new changes nothing."""
         bars = merge_bars(single_quote_bars(dated(distinct_ticks(load)), _BAR_ID, ARCHIVE_ORDER), _BAR_ID)
         n_loads = F.expr("int(sum(n_loads)) AS n_loads")
-        self.table.upsert(bars.withColumn("n_loads", F.lit(1)), load_no, lambda rows: merge_bars(rows, _BAR_ID, n_loads))
+        loaded = bars.withColumn("n_loads", F.lit(1))
+        self.table.upsert(loaded, load_no, lambda rows: merge_bars(rows, _BAR_ID, n_loads))
 
     def catch_up(self, history: DataFrame, before: date | None = None) -> None:
         """Apply the rows stored in each UTC week as one load, from the first week that is still to do.
@@ -43,7 +44,8 @@ class DailyBars:
             start = datetime.combine(monday, time(), UTC)
             end = start + timedelta(weeks=1)
             if before is None or end.date() <= before:
-                self.apply(history.where((F.col("stored_at") >= start) & (F.col("stored_at") < end)), monday.toordinal())
+                load = history.where((F.col("stored_at") >= start) & (F.col("stored_at") < end))
+                self.apply(load, monday.toordinal())
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*BAR_ENDS)

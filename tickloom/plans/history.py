@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, utc_date
+from tickloom.functions.times import utc_date
 from tickloom.operators.ordered import Ordering
 from tickloom.operators.picking import last_per
 from tickloom.operators.usable import with_move, with_price, with_symbol
@@ -47,6 +47,23 @@ def list_snapshots(history: DataFrame) -> DataFrame:
     return with_symbol(history).select(*SNAPSHOT_ID).distinct()
 
 
+def compare_lists(history: DataFrame, steps: DataFrame, earlier: str, later: str) -> DataFrame:
+    """For `steps` between a feed's snapshots at the times `earlier` and `later`: every symbol on either list.
+
+    `earlier_pos` and `later_pos` are its best positions, and null for a list that lacks it.
+    """
+    ends = steps.withColumn("listed_at", F.explode(F.array(earlier, later)))
+    listed = with_symbol(history).selectExpr("feed_id", "snapshot_ts AS listed_at", "symbol", "list_pos")
+    return (
+        listed.join(ends, ["feed_id", "listed_at"])
+        .groupBy(*steps.columns, "symbol")
+        .agg(
+            F.expr(f"min(list_pos) FILTER (WHERE listed_at = {earlier}) AS earlier_pos"),
+            F.expr(f"min(list_pos) FILTER (WHERE listed_at = {later}) AS later_pos"),
+        )
+    )
+
+
 def poll_order(*further_keys: str) -> Ordering:
     """The order of each feed's snapshots, for tables with one row per snapshot."""
-    return Ordering.by_time(["feed_id", *further_keys], "snapshot_ts", seconds=HOUR)
+    return Ordering.by_time(["feed_id", *further_keys], "snapshot_ts")

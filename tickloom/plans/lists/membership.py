@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.ordered import Ordering, Running, merge_runs, with_previous, with_running
 from tickloom.operators.picking import top_per
-from tickloom.operators.usable import with_symbol
-from tickloom.plans.history import dated, list_members, list_snapshots, poll_order
+from tickloom.plans.history import compare_lists, dated, list_members, list_snapshots, poll_order
 from tickloom.schemas import SNAPSHOT_ID
 from tickloom.sources.tables import read_history
 
@@ -16,19 +15,13 @@ from tickloom.sources.tables import read_history
 def find_movements(history: DataFrame) -> DataFrame:
     """The symbols that are in just one of two consecutive snapshots of a feed."""
     steps = with_previous(list_snapshots(history), poll_order(), previous_ts="snapshot_ts").dropna()
-    # Each step from one snapshot to the next looks at the symbols on both of its ends.
-    ends = steps.withColumn("listed_at", F.explode(F.array("previous_ts", "snapshot_ts")))
-    listed = with_symbol(history).withColumnRenamed("snapshot_ts", "listed_at")
-    return (
-        listed.join(ends, ["feed_id", "listed_at"])
-        .groupBy(*SNAPSHOT_ID, "symbol", "previous_ts")
-        .agg(
-            F.expr("bool_or(listed_at = previous_ts) AS was_listed"),
-            F.expr("bool_or(listed_at = snapshot_ts) AS is_listed"),
-            F.min("list_pos").alias("list_pos"),
-        )
-        .where("was_listed != is_listed")
-        .selectExpr(*SNAPSHOT_ID, "symbol", "previous_ts", "IF(is_listed, 'entered', 'left') AS movement", "list_pos")
+    compared = compare_lists(history, steps, "previous_ts", "snapshot_ts")
+    return compared.where("earlier_pos IS NULL OR later_pos IS NULL").selectExpr(
+        *SNAPSHOT_ID,
+        "symbol",
+        "previous_ts",
+        "IF(earlier_pos IS NULL, 'entered', 'left') AS movement",
+        "coalesce(earlier_pos, later_pos) AS list_pos",
     )
 
 

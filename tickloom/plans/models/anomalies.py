@@ -17,11 +17,10 @@ from tickloom.functions.values import is_finite, is_price, only_if
 from tickloom.operators.ordered import with_previous
 from tickloom.operators.picking import last_per
 from tickloom.operators.usable import with_price
-from tickloom.plans.history import poll_order
-from tickloom.schemas import ARCHIVE_ID, MESSAGE_ID, SNAPSHOT_ID
+from tickloom.plans.history import dated, poll_order
+from tickloom.schemas import MESSAGE_ID, SNAPSHOT_ID
 from tickloom.sources.tables import read_history, read_table
 from tickloom.streaming.providers import provider_quotes
-from tickloom.workspace import materialize
 
 UNUSUAL_SCORE = 4.0
 # The trading day in seconds after midnight UTC. Outside it, unchanged prices are to be expected.
@@ -43,19 +42,28 @@ class Habits:
 
 def learn_habits(history: DataFrame) -> Habits:
     """Quantiles stand in for means and deviations, so the archive's own faults do not become normal."""
-    quotes = history.select(*ARCHIVE_ID, "symbol", "price", "changes_percentage").distinct()
-    feeds = _snapshots(quotes).groupBy("feed_id").agg(
-        F.percentile_approx("size", _SPREAD_QUANTILES, 1000).alias("usual_size"),
-        F.percentile_approx("move", _SPREAD_QUANTILES, 1000).alias("usual_move"),
-        F.expr("(count_if(repeats) + 0.01D) / (count(repeats) + 0.02D) AS repeat_rate"),
+    feeds = (
+        _snapshots(history)
+        .groupBy("feed_id")
+        .agg(
+            F.percentile_approx("size", _SPREAD_QUANTILES, 1000).alias("usual_size"),
+            F.percentile_approx("move", _SPREAD_QUANTILES, 1000).alias("usual_move"),
+            F.expr("(count_if(repeats) + 0.01D) / (count(repeats) + 0.02D) AS repeat_rate"),
+        )
     )
-    prices = with_price(quotes).groupBy("feed_id", "symbol").agg(
-        F.percentile_approx(F.log("price"), _SPREAD_QUANTILES, 100).alias("usual_price")
+    prices = (
+        dated(with_price(history))
+        .groupBy("feed_id", "symbol", "quote_date")
+        .agg(F.avg(F.log("price")).alias("day_price"))
+        .groupBy("feed_id", "symbol")
+        .agg(F.percentile_approx("day_price", _SPREAD_QUANTILES, 1000).alias("usual_price"))
     )
     return Habits(feeds, prices)
 
 
-def score_snapshots(messages: DataFrame, feeds: DataFrame, habits: Habits, threshold: float = UNUSUAL_SCORE) -> DataFrame:
+def score_snapshots(
+    messages: DataFrame, feeds: DataFrame, habits: Habits, threshold: float = UNUSUAL_SCORE
+) -> DataFrame:
     """One row per live snapshot with quotes: a score per kind of oddity, the greatest, and its `reason` if unusual.
 
     `frozen`: it repeats the previous snapshot while the market is open. `partial`: it has too few usable
@@ -91,16 +99,22 @@ def score_snapshots(messages: DataFrame, feeds: DataFrame, habits: Habits, thres
 
 
 def _snapshots(quotes: DataFrame, *further: Column) -> DataFrame:
-    """Each snapshot's measures. `repeats` is null outside market hours and for a feed's first snapshot."""
+    """Each snapshot's measures. `repeats` is null outside market hours and for a feed's first snapshot.
+
+    All are built from means and the last position, which replays of a snapshot leave as they are.
+    """
+    n_quotes = F.max("list_pos").cast("bigint") + 1
+    usable_share = F.count_if(F.isnotnull("symbol") & is_price("price")) / F.count("*")
     usable_move = only_if(is_finite("changes_percentage"), F.abs("changes_percentage"))
     measures = quotes.groupBy(*SNAPSHOT_ID).agg(
-        F.count("*").alias("n_quotes"),
-        F.log1p(F.count_if(F.isnotnull("symbol") & is_price("price"))).alias("size"),
+        n_quotes.alias("n_quotes"),
+        F.log1p(n_quotes * usable_share).alias("size"),
         F.log(F.avg(usable_move) + _LEAST_MOVE).alias("move"),
-        F.bit_xor(F.xxhash64("list_pos", "symbol", "price")).alias("content"),
+        F.avg(F.hash("list_pos", "symbol", "price")).alias("content"),
         *further,
     )
-    is_open = (F.weekday(utc_date("snapshot_ts")) < 5) & F.pmod(F.unix_seconds("snapshot_ts"), DAY).between(*MARKET_HOURS)
+    second_of_day = F.pmod(F.unix_seconds("snapshot_ts"), DAY)
+    is_open = (F.weekday(utc_date("snapshot_ts")) < 5) & second_of_day.between(*MARKET_HOURS)
     compared = with_previous(measures, poll_order(), previous_content="content")
     return compared.withColumn("repeats", only_if(is_open, F.col("content") == F.col("previous_content")))
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, utc_date
 from tickloom.operators.ordered import with_next
-from tickloom.plans.history import dated, list_members, poll_order
+from tickloom.operators.usable import with_symbol
+from tickloom.plans.history import compare_lists, dated, poll_order
 from tickloom.producer.polling import PAUSE_SECONDS
 from tickloom.schemas import SNAPSHOT_ID
 from tickloom.sources.tables import read_history, read_table
@@ -32,24 +33,20 @@ FEATURES = {
     "time_of_day": f"pmod(unix_seconds(snapshot_ts), {DAY}) / {DAY}",
     "earlier_exit_rate": "ln((earlier_exits + 0.25D) / (earlier_polls + 2))",
 }
+# For training, features are rounded to this many steps per unit.
+FEATURE_STEPS = 12
 
 
 def exit_examples(history: DataFrame, feeds: DataFrame) -> DataFrame:
     """One row per symbol in a snapshot that has a successor: its features, `next_ts`, and whether it `exited`."""
-    members = materialize(list_members(history), "list-members")
-    snapshots = members.groupBy(*SNAPSHOT_ID).agg(
+    snapshots = with_symbol(history).groupBy(*SNAPSHOT_ID).agg(
         F.expr("bigint(min(list_pos)) AS top_pos"), F.expr("bigint(max(list_pos)) AS bottom_pos")
     )
     steps = with_next(snapshots, poll_order(), next_ts="snapshot_ts").where("next_ts IS NOT NULL")
     paced = steps.join(feeds.select("feed_id", "pause_seconds"), "feed_id", "left")
-    stayers = members.selectExpr("feed_id", "snapshot_ts AS next_ts", "symbol", "true AS stayed")
-    labelled = (
-        dated(members)
-        .join(paced, list(SNAPSHOT_ID))
-        .join(stayers, ["feed_id", "next_ts", "symbol"], "left")
-        .withColumn("exited", F.isnull("stayed"))
-    )
-    labelled = materialize(labelled, "labelled-members")
+    compared = compare_lists(history, paced, "snapshot_ts", "next_ts").where("earlier_pos IS NOT NULL")
+    labelled = compared.selectExpr(*paced.columns, "symbol", "earlier_pos AS list_pos", "later_pos IS NULL AS exited")
+    labelled = dated(materialize(labelled, "labelled-members"))
     return labelled.join(_track_records(labelled), ["feed_id", "symbol", "quote_date"]).selectExpr(
         *SNAPSHOT_ID, "symbol", "next_ts", "exited", *(f"{formula} AS {name}" for name, formula in FEATURES.items())
     )
@@ -65,12 +62,15 @@ def _track_records(labelled: DataFrame) -> DataFrame:
     return days.withColumns({f"earlier_{name}": F.zeroifnull(F.sum(name).over(earlier)) for name in ("polls", "exits")})
 
 
-def train_exit_model(examples: DataFrame) -> PipelineModel:
+def train_exit_model(examples: DataFrame) -> PipelineModel | None:
+    """A logistic regression on all examples, if there are any. Alike ones become one weighted row first."""
+    rounded = (F.expr(f"rint({name} * {FEATURE_STEPS}) / {FEATURE_STEPS} AS {name}") for name in FEATURES)
+    cells = materialize(examples.groupBy(F.expr("double(exited) AS label"), *rounded).count(), "exit-training")
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(maxIter=30, regParam=1e-4, tol=1e-4),
+        LogisticRegression(family="binomial", weightCol="count", maxIter=30, regParam=1e-4, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("exited").cast("double")))
+    return None if cells.isEmpty() else Pipeline(stages=stages).fit(cells)
 
 
 def predict_exits(history: DataFrame, feeds: DataFrame, training_end: datetime = TRAINING_END) -> DataFrame:
@@ -78,14 +78,11 @@ def predict_exits(history: DataFrame, feeds: DataFrame, training_end: datetime =
 
     With nothing to learn from, every probability is one half.
     """
-    examples = materialize(exit_examples(history, feeds), "exit-examples")
-    earlier = examples.where(F.col("next_ts") < training_end)
-    later = examples.where(F.col("snapshot_ts") >= training_end)
-    if earlier.isEmpty():
-        probability = F.lit(0.5)
-    else:
-        later = train_exit_model(earlier).transform(later)
-        probability = vector_to_array(F.col("probability"))[1]
+    examples = exit_examples(history, feeds)
+    model = train_exit_model(examples.where(F.col("next_ts") < training_end))
+    later, probability = examples.where(F.col("snapshot_ts") >= training_end), F.lit(0.5)
+    if model is not None:
+        later, probability = model.transform(later), vector_to_array(F.col("probability"))[1]
     return later.select(*SNAPSHOT_ID, "symbol", "exited", probability.alias("exit_probability"))
 
 

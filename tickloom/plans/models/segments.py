@@ -35,7 +35,8 @@ def symbol_traits(history: DataFrame, min_quotes: int = 20) -> DataFrame:
 def segment_symbols(history: DataFrame, kinds: int = 4, seed: int = 1) -> DataFrame:
     """Each symbol's traits and its `cluster_no`, found by k-means on the standardised traits."""
     traits = materialize(symbol_traits(history), "symbol-traits")
-    scales = traits.agg(*(F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("spread")) for name in TRAITS)).first()
+    moments = (F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("spread")) for name in TRAITS)
+    scales = traits.agg(*moments).first()
     if scales[0].mean is None:
         return traits.withColumn("cluster_no", F.lit(0))
     points = traits.withColumn("features", array_to_vector(F.array(*map(_standardised, TRAITS, scales))))

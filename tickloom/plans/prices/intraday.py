@@ -49,8 +49,10 @@ def find_trends(history: DataFrame, fast_span: int = 12, slow_span: int = 26, ma
     The trend is `up` or `down` once the fast mean is more than `margin` away from the slow one.
     """
     hourly = ticks(history).withColumn("hour_start", slot_start("snapshot_ts", HOUR))
-    closes = last_per(hourly, ["symbol", "hour_start"], ARCHIVE_ORDER).selectExpr("symbol", "hour_start", "price AS close_price")
-    smoothed = with_exponential_means(closes, "symbol", "hour_start", "close_price", ema_fast=fast_span, ema_slow=slow_span)
+    last_ticks = last_per(hourly, ["symbol", "hour_start"], ARCHIVE_ORDER)
+    closes = last_ticks.selectExpr("symbol", "hour_start", "price AS close_price")
+    spans = {"ema_fast": fast_span, "ema_slow": slow_span}
+    smoothed = with_exponential_means(closes, "symbol", "hour_start", "close_price", **spans)
     trend = (
         F.when(F.col("ema_fast") > F.col("ema_slow") * (1 + margin), "up")
         .when(F.col("ema_fast") < F.col("ema_slow") * (1 - margin), "down")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import varies
 from tickloom.operators.components import connected_components
+from tickloom.operators.correlation import correlated_pairs
 from tickloom.operators.ordered import as_of_join
-from tickloom.operators.pairs import side, tiled_join
 from tickloom.operators.usable import with_move
 from tickloom.plans.history import daily_moves
 from tickloom.sources.tables import read_history, read_table
@@ -20,13 +20,14 @@ MIN_DAYS = 10
 def roll_up_sectors(history: DataFrame, listings: DataFrame) -> DataFrame:
     """Daily moves per sector, per venue and per day, under the listing valid when each move was quoted."""
     versions = listings.select("symbol", "valid_from", "listing_id", "venue", "sector")
-    moves = as_of_join(materialize(daily_moves(history), "daily-moves"), versions, ["symbol"], "snapshot_ts", "valid_from")
+    moves = materialize(daily_moves(history), "daily-moves")
     levels = ["quote_date", "venue", "sector"]
     return (
-        moves.fillna("unknown", ["venue", "sector"])
+        as_of_join(moves, versions, ["symbol"], "snapshot_ts", "valid_from")
+        .fillna("unknown", ["venue", "sector"])
         .groupingSets([levels, levels[:2], levels[:1]], *levels)
         .agg(
-            F.expr("CASE grouping(venue) + grouping(sector) WHEN 0 THEN 'sector' WHEN 1 THEN 'venue' ELSE 'day' END AS grain"),
+            F.expr("CASE grouping_id() WHEN 0 THEN 'sector' WHEN 1 THEN 'venue' ELSE 'day' END AS grain"),
             F.expr("count(*) AS n_symbols"),
             F.expr("count_if(move > 0) AS advancers"),
             F.expr("count_if(move < 0) AS decliners"),
@@ -43,6 +44,7 @@ def fit_betas(history: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     market = moves.groupBy("quote_date").agg(F.avg("move").alias("market"))
     slope = F.when(varies("move"), F.try_divide(F.covar_pop("move", "market"), F.var_pop("market"))).otherwise(0.0)
     beta = F.when(varies("market"), slope)
+    explained = F.when(varies("move"), F.try_divide(beta * F.covar_pop("move", "market"), F.var_pop("move")))
     return (
         moves.join(market, "quote_date")
         .groupBy("symbol")
@@ -50,44 +52,31 @@ def fit_betas(history: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
             F.expr("int(count(*)) AS n_days"),
             beta.alias("beta"),
             (F.avg("move") - beta * F.avg("market")).alias("alpha"),
-            (_correlation("move", "market") ** 2).alias("r_squared"),
+            explained.alias("r_squared"),
         )
         .where(F.col("n_days") >= min_days)
     )
 
 
-def correlate_within_feeds(history: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
-    """The correlation of every two symbols that share a feed and have moves on at least `min_days` common days.
-
-    The pairs are the result, so the work follows its size: symbols with too few days are dropped before
-    pairing, a wide feed is shared among tasks, and a pair found on several feeds is calculated once.
-    """
-    by_day = F.map_from_entries(F.collect_list(F.struct("quote_date", "move")))
-    all_series = daily_moves(history).groupBy("symbol").agg(by_day.alias("moves"))
-    series = materialize(all_series.where(F.size("moves") >= min_days), "move-series")
-    followed = with_move(history).select("feed_id", "symbol").distinct().join(series, "symbol", "left_semi")
-    followed = materialize(followed, "followed-symbols")
-    pairs = (
-        tiled_join(side(followed, "a", ["feed_id"]), side(followed, "b", ["feed_id"]), ["feed_id"])
-        .where("symbol_a < symbol_b")
-        .select("symbol_a", "symbol_b")
-        .distinct()
-    )
-    return (
-        pairs.join(side(series, "a"), "symbol_a")
-        .join(side(series, "b"), "symbol_b")
-        .select("*", F.explode("moves_a").alias("quote_date", "move_a"))
-        .withColumn("move_b", F.try_element_at("moves_b", "quote_date"))
-        .where("move_b IS NOT NULL")
-        .groupBy("symbol_a", "symbol_b")
-        .agg(F.expr("int(count(*)) AS n_days"), _correlation("move_a", "move_b").alias("correlation"))
-        .where(F.col("n_days") >= min_days)
+def correlate_within_feeds(
+    history: DataFrame, min_days: int = MIN_DAYS, min_correlation: float | None = None
+) -> DataFrame:
+    """The correlation of symbols that share a feed, over the days on which both moved, if those are `min_days`."""
+    series = (
+        daily_moves(history)
+        .groupBy("symbol")
+        .agg(F.collect_list(F.struct(F.unix_date("quote_date").alias("day"), "move")).alias("days"))
+        .where(F.array_size("days") >= min_days)
     )
+    followed = with_move(history).select("feed_id", "symbol").distinct().join(series, "symbol")
+    members = followed.selectExpr("feed_id AS owner", "symbol AS item", "days.day AS steps", "days.move AS values")
+    pairs = correlated_pairs(materialize(members, "followed-series"), min_days, min_correlation)
+    return pairs.toDF("symbol_a", "symbol_b", "n_days", "correlation")
 
 
 def group_comoving(history: DataFrame, min_correlation: float = 0.7) -> DataFrame:
     """Each symbol with a strongly correlated partner, and the group that chains of such links put it in."""
-    strong = correlate_within_feeds(history).where(F.col("correlation") >= min_correlation)
+    strong = correlate_within_feeds(history, min_correlation=min_correlation)
     links = materialize(strong.select("symbol_a", "symbol_b"), "strong-links")
     degrees = links.selectExpr("explode(array(symbol_a, symbol_b)) AS node").groupBy("node").count()
     return (
@@ -97,12 +86,6 @@ def group_comoving(history: DataFrame, min_correlation: float = 0.7) -> DataFram
     )
 
 
-def _correlation(left: str, right: str) -> Column:
-    """Aggregate: Pearson's correlation, or null where either side is constant and `corr` would fail."""
-    spreads = F.stddev_pop(left) * F.stddev_pop(right)
-    return F.when(varies(left) & varies(right), F.try_divide(F.covar_pop(left, right), spreads))
-
-
 def sector_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily moves rolled up by venue and sector, with subtotals."""
     return roll_up_sectors(read_history(spark, data_dir), read_table(spark, data_dir, "symbol_listings"))

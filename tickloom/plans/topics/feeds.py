@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, seconds_between, time_slot
+from tickloom.functions.times import seconds_between, time_slot
 from tickloom.functions.values import digest, utf8_text
-from tickloom.operators.ordered import SLICE_SECONDS, Ordering, Running, merge_runs, with_next, with_running
+from tickloom.operators.ordered import (
+    SLICE_NUMBERS_LOG2,
+    SLICE_SECONDS,
+    Ordering,
+    merge_adjacent,
+    merge_runs,
+    with_next,
+)
 from tickloom.producer.polling import PAUSE_SECONDS
 from tickloom.schemas import MESSAGE_ID, MESSAGE_ORDER
 from tickloom.sources.http import OK
 from tickloom.sources.tables import read_table
-from tickloom.workspace import materialize, scratch_path
+from tickloom.workspace import scratch_path
 
 
 def reconcile(calls: DataFrame, feeds: DataFrame, messages: DataFrame) -> DataFrame:
@@ -58,10 +65,9 @@ def find_silences(messages: DataFrame, feeds: DataFrame, missed_polls: int = 3)
         .withColumn("silent_seconds", seconds_between("last_seen", F.coalesce("resumed_at", now)))
         .where("last_seen IS NULL OR silent_seconds > patience")
     )
-    # Silences are seconds apart at the least, so much longer slices are still small.
-    in_order = Ordering.by_time(["feed_id"], "last_seen", seconds=240 * HOUR)
-    numbered = with_running(materialize(silences, "silences"), in_order, silence_no=Running.count())
-    return numbered.select("feed_id", "silence_no", "last_seen", "resumed_at", "silent_seconds")
+    # A feed's silences start at least three seconds apart, so the clock bounds this window.
+    silence_no = F.row_number().over(Window.partitionBy("feed_id").orderBy("last_seen")).cast("bigint")
+    return silences.select("feed_id", silence_no.alias("silence_no"), "last_seen", "resumed_at", "silent_seconds")
 
 
 def without_repeats(messages: DataFrame) -> DataFrame:
@@ -81,8 +87,12 @@ def without_repeats(messages: DataFrame) -> DataFrame:
         F.expr("msg_timestamp AS last_seen"),
         F.expr("1L AS n_polls"),
     )
-    in_order = Ordering(["topic", "msg_key"], ["first"], time_slot("last_seen", SLICE_SECONDS))
-    runs = merge_runs(polls, in_order, same_payload, {"first": F.min, "digest": F.min, "last_seen": F.max, "n_polls": F.sum})
+    merge = {"first": F.min, "digest": F.min, "last_seen": F.max, "n_polls": F.sum}
+    feed = ["topic", "msg_key"]
+    # Resent copies share one instant, which no slice of time can split, so they are merged by offset first.
+    burst = F.struct("last_seen", "first.msg_partition", F.shiftright("first.msg_offset", SLICE_NUMBERS_LOG2))
+    bursts = merge_adjacent(polls.withColumn("burst", burst), [*feed, "burst"], ["first"], same_payload, merge)
+    runs = merge_runs(bursts, Ordering(feed, ["first"], time_slot("last_seen", SLICE_SECONDS)), same_payload, merge)
     kept = runs.selectExpr("topic", "first.msg_partition", "first.msg_offset", "n_polls - 1 AS repeats", "last_seen")
     keyless = messages.where("msg_key IS NULL").selectExpr("*", "0L AS repeats", "msg_timestamp AS last_seen")
     return keyless.unionByName(messages.join(kept, list(MESSAGE_ID)))

@@ -44,7 +44,11 @@ def measure_lateness(messages: DataFrame, wait_seconds: Sequence[int] = WAIT_SEC
     return (
         with_running(messages, arrival, newest=Running.max("msg_timestamp"))
         .groupBy("topic")
-        .agg(F.count("*").alias("n_messages"), F.max(lateness).alias("max_late_seconds"), F.array(*missed).alias("waits"))
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.max(lateness).alias("max_late_seconds"),
+            F.array(*missed).alias("waits"),
+        )
         .select("*", F.inline("waits"))
         .selectExpr(
             "topic", "wait_seconds", "n_messages", "too_late", "too_late / n_messages AS late_share", "max_late_seconds"
@@ -67,7 +71,7 @@ def measure_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         n_beyond=Running.sum(F.expr("int(NOT is_mark)")),
         oldest_beyond=Running.min("msg_timestamp"),
     )
-    backlogs = from_end.where("is_mark").selectExpr(*PARTITION_ID, "msg_offset AS next_offset", "n_beyond", "oldest_beyond")
+    backlogs = from_end.where("is_mark").withColumnRenamed("msg_offset", "next_offset")
     partitions = messages.groupBy(*PARTITION_ID).agg(
         F.expr("min(msg_offset) AS start_offset"),
         F.expr("max(msg_offset) + 1 AS end_offset"),

@@ -59,8 +59,9 @@ def salvage_quotes(messages: DataFrame) -> DataFrame:
     is_broken = "transform(elements, element -> from_json('[' || element || ']', 'ARRAY<STRING>') IS NULL)"
     intact = F.expr(f"slice(elements, 1, array_position(array_append({is_broken}, true), true) - 1)")
     keep = [*origin, "list_pos"]
-    objects = explode_records(rejected.withColumn("elements", split("json_string")), intact, keep).where("data LIKE '{%'")
-    return flatten_records(objects.withColumn("data", F.explode(F.from_json("data", f"ARRAY<STRUCT<{QUOTE}>>"))), keep=keep)
+    elements = explode_records(rejected.withColumn("elements", split("json_string")), intact, keep)
+    quote = F.explode(F.from_json("data", f"ARRAY<STRUCT<{QUOTE}>>"))
+    return flatten_records(elements.where("data LIKE '{%'").withColumn("data", quote), keep=keep)
 
 
 def salvage_rejected_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

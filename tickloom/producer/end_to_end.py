@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.producer.fetching import Publisher
+from tickloom.producer.fetching import Publisher, delivery_token
 from tickloom.producer.polling import PAUSE_SECONDS, POLLS, poll_feeds
 from tickloom.schemas import QUOTE, QUOTES_TOPIC
 from tickloom.sinks.parquet import AppendTable
@@ -46,11 +46,11 @@ def run_feeds(
     closing = runs.select(F.col("feed_name").alias("msg_key"), F.lit(CLOSING_MESSAGE).alias("msg_value"))
     publisher = Publisher(runs.sparkSession, api, broker, f"{folder}/answers")
 
-    publisher.send(first_requests)
+    first_answers = publisher.send(first_requests)
     consumer = consume_quotes(broker, f"{folder}/consumer", sinks, topic=topic, trigger=every())
     try:
         poll_feeds(runs, publisher, f"{folder}/poller", polls, pause_seconds, polls_per_batch)
-        broker.publish(closing, topic, publisher.token("closing"))
+        broker.publish(closing, topic, delivery_token(first_answers, "closing"))
         consumer.processAllAvailable()
     finally:
         consumer.stop()

@@ -31,7 +31,9 @@ class Publisher:
     Messages are keyed by `key`, stamped with the time of the call, and hold the body unchanged.
     """
 
-    def __init__(self, spark: SparkSession, api: QuoteApi, broker: Broker, log_path: str, key: Column | str = "feed_name"):
+    def __init__(
+        self, spark: SparkSession, api: QuoteApi, broker: Broker, log_path: str, key: Column | str = "feed_name"
+    ):
         self.api = api
         self.broker = broker
         self.key = key
@@ -50,16 +52,18 @@ class Publisher:
             .when(is_json("body"), "published")
             .otherwise("bad_body")
         )
-        self.log(self.api.fetch(requests).withColumn("outcome", outcome), batch_no)
+        self.log.append(self.api.fetch(requests).withColumn("outcome", outcome), batch_no)
         answers = self.log.read(batch_no)
         messages = answers.where("outcome = 'published'").withColumn("msg_key", as_column(self.key))
         renamed = messages.withColumnsRenamed({"body": "msg_value", "requested_at": "msg_timestamp"})
-        self.broker.publish(renamed, token=self.token(str(batch_no)))
+        self.broker.publish(renamed, token=delivery_token(answers, str(batch_no)))
         return answers
 
-    def token(self, step: str) -> str:
-        """Names one step of the work that is logged here, so that a resumed run does not publish it twice."""
-        return f"{hashlib.sha256(self.log.folder.path.encode()).hexdigest()[:32]}-{step}"
+
+def delivery_token(answers: DataFrame, step: str) -> str:
+    """Names a step after the uniquely named files of its logged answers, so a resumed run does not repeat it."""
+    names = sorted(file.rpartition("/")[2] for file in answers.inputFiles())
+    return f"{hashlib.sha256(' '.join(names).encode()).hexdigest()[:32]}-{step}"
 
 
 def request_key() -> Column:

@@ -88,8 +88,7 @@ def poll_report(log: DataFrame, published: DataFrame) -> DataFrame:
 def poll_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded run polled ten times, in two sittings with a stop between them, and what each published."""
     folder = scratch_path(spark, "polls")
-    recording = materialize(read_table(spark, data_dir, "api_responses"), "recording", partition_by=["poll_no"])
-    api = RecordedApi(recording)
+    api = RecordedApi(read_table(spark, data_dir, "api_responses"), stored_by_poll=True)
     runs = materialize(api.runs(read_table(spark, data_dir, "feeds").drop("api_key")), "runs")
     broker = FolderBroker(spark, f"{folder}/topics")
     publisher = Publisher(spark, api, broker, f"{folder}/answers", key=request_key())

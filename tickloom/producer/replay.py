@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.values import utf8_text
 from tickloom.operators.codec import encode_arrays, encode_objects
 from tickloom.operators.records import message_records, parse_records, payload_text
-from tickloom.schemas import ARCHIVE_ID, QUOTE_FIELDS, QUOTES_TOPIC, SNAPSHOT_ID, TABLES
+from tickloom.schemas import QUOTE_FIELDS, QUOTES_TOPIC, SNAPSHOT_ID, TABLES
 from tickloom.sources.brokers import Broker, FolderBroker
 from tickloom.sources.tables import read_table
 from tickloom.workspace import scratch_path
@@ -18,9 +18,10 @@ LISTINGS_TOPIC = "listings"
 
 def replay_archive(history: DataFrame, broker: Broker, topic: str = QUOTES_TOPIC) -> None:
     """Publish one message per archived snapshot, keyed by its feed's id and stamped with its own time."""
-    quotes = history.dropDuplicates(list(ARCHIVE_ID)).withColumnRenamed("changes_percentage", "changesPercentage")
+    quotes = history.withColumnRenamed("changes_percentage", "changesPercentage")
     snapshots = encode_arrays(quotes, QUOTE_FIELDS, by=SNAPSHOT_ID, position="list_pos")
-    broker.publish(snapshots.selectExpr("string(feed_id) AS msg_key", "msg_value", "snapshot_ts AS msg_timestamp"), topic)
+    messages = snapshots.selectExpr("string(feed_id) AS msg_key", "msg_value", "snapshot_ts AS msg_timestamp")
+    broker.publish(messages, topic)
 
 
 def publish_rows(rows: DataFrame, key: str, broker: Broker, topic: str) -> None:

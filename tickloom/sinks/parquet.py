@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.folders import Folder
-from tickloom.streaming.delivery import DRAIN, Trigger
+from tickloom.streaming.delivery import DRAIN, Trigger, claim_for_stream
 from tickloom.workspace import scratch_path
 
 
@@ -40,6 +40,11 @@ class AppendTable:
         self.schema = StructType.fromDDL(schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        claim_for_stream(self.folder)
+        self.append(batch, batch_id)
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch under a number of the caller's own, unless that number is stored already."""
         self.folder.add_table(f"batch_id={batch_id}", batch.select(*self.schema.names).to(self.schema))
 
     def read(self, batch_id: int | None = None) -> DataFrame:

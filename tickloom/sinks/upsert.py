@@ -19,6 +19,8 @@ class Sharding:
 
     name: str
     shard: Column
+    # Whether every task is likely to hold rows of every shard, and would write a small file for each.
+    scattered: bool = False
 
     @classmethod
     def by_time(cls, time: Column | str, hours: int) -> Sharding:
@@ -26,7 +28,7 @@ class Sharding:
 
     @classmethod
     def by_hash(cls, *keys: str, buckets: int) -> Sharding:
-        return cls(f"bucket_of_{buckets}", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+        return cls(f"bucket_of_{buckets}", F.pmod(F.xxhash64(*keys), F.lit(buckets)), scattered=True)
 
     def shards_of(self, rows: DataFrame) -> set[int]:
         return set(rows.agg(F.collect_set(self.shard)).first()[0])
@@ -76,7 +78,9 @@ class UpsertTable:
         if self.has_applied(version):
             return
         shard = self.sharding.name
-        sharded = rows.withColumn(shard, self.sharding.shard).hint("rebalance", shard)
+        sharded = rows.withColumn(shard, self.sharding.shard)
+        if self.sharding.scattered:
+            sharded = sharded.hint("rebalance", shard)
         self.folder.add_table(f"version={version}", sharded, partition_by=[shard])
         self._written_here.add(version)
         self._discard_obsolete()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.picking import first_per, top_per
 from tickloom.schemas import REQUEST_ID, RUN_ID
 from tickloom.sources.http import RETRIED_STATUSES
+from tickloom.workspace import materialize
 
 _TRY_ORDER = ("attempt", "response_id")
 
@@ -23,20 +25,21 @@ class QuoteApi(Protocol):
         """
 
 
-@dataclass(frozen=True)
+@dataclass
 class RecordedApi:
     """Answers each (`feed_id`, `run_id`, `poll_no`) from recorded calls, one call per try.
 
     With `max_tries`, the tries follow the live client's retry rule. Without it they go as they did
     when recorded, so the last one is the answer. A request that was never recorded has 0 tries.
+    `stored_by_poll` works out all answers once, so that fetching one poll reads only its own.
     """
 
     responses: DataFrame
     max_tries: int | None = None
+    stored_by_poll: bool = False
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        answers = self._as_recorded() if self.max_tries is None else self._retried(self.max_tries)
-        return requests.drop("api_key").join(answers, list(REQUEST_ID), "left").fillna({"tries": 0})
+        return requests.drop("api_key").join(self._answers, list(REQUEST_ID), "left").fillna({"tries": 0})
 
     def requests(self, feeds: DataFrame) -> DataFrame:
         """Every recorded request of the given feeds, with the feed's columns."""
@@ -46,6 +49,14 @@ class RecordedApi:
         """Every recorded run of the given feeds, with the feed's columns."""
         return self.responses.select(*RUN_ID).distinct().join(feeds, "feed_id")
 
+    @cached_property
+    def _answers(self) -> DataFrame:
+        answers = self._as_recorded() if self.max_tries is None else self._retried(self.max_tries)
+        if self.stored_by_poll:
+            answers = materialize(answers, "recorded-answers", partition_by=["poll_no"])
+        # Bodies compress so well that their size on disk could tempt the planner to broadcast them.
+        return answers.hint("merge")
+
     def _as_recorded(self) -> DataFrame:
         last_try = F.max_by(F.struct("requested_at", "status", "body"), F.struct(*_TRY_ORDER))
         answers = self.responses.groupBy(*REQUEST_ID).agg(F.expr("int(count(*)) AS tries"), last_try.alias("answer"))

@@ -10,15 +10,15 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tickloom.folders import Folder
 from tickloom.schemas import MESSAGE
 from tickloom.sources.offsets import POSITIONS, between_positions, end_positions, positions_at
 from tickloom.sources.tables import stream_files, table_path
-from tickloom.streaming.delivery import DRAIN, Trigger, batch_token, deliver
+from tickloom.streaming.delivery import DRAIN, Trigger, current_stream, deliver
 from tickloom.workspace import spread
 
 Start = Literal["earliest", "latest"] | DataFrame
@@ -68,7 +68,7 @@ class Broker(ABC):
         self, messages: DataFrame, checkpoint: str, topic: str | None = None, trigger: Trigger = DRAIN
     ) -> StreamingQuery:
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
-            self.publish(batch, topic, batch_token(batch, batch_id))
+            self.publish(batch, topic, f"{current_stream(batch.sparkSession)}-{batch_id}")
 
         return deliver(messages, [publish_batch], checkpoint, trigger)
 
@@ -89,8 +89,11 @@ class FolderBroker(Broker):
 
     def scan(self, *topics: str, start: Bound = None, end: Bound = None) -> DataFrame:
         messages = _on_topics(self._read(self.path), topics)
-        start, end = (positions_at(messages, bound) if isinstance(bound, datetime) else bound for bound in (start, end))
-        return between_positions(messages, start, end)
+        first, stop = (positions_at(messages, at) if isinstance(at, datetime) else at for at in (start, end))
+        if isinstance(end, datetime):
+            # This follows from the offsets, but in this form it lets Parquet skip all later days.
+            messages = messages.where(F.col("msg_timestamp") < end)
+        return between_positions(messages, first, stop)
 
     def subscribe(self, *topics: str, start: Start = "earliest", checkpoint: str | None = None) -> DataFrame:
         _check_start(start)
@@ -127,8 +130,8 @@ class FolderBroker(Broker):
         firsts = {name: int(name[:19]) for name in entries if name[:19].isdigit() and name[19:20] == "-"}
         newest = max(firsts.values(), default=0)
         paths = [folder / name for name in entries if firsts.get(name, newest) == newest]
-        highest = self._read(*paths).agg(F.max("msg_offset")).first()[0]
-        return newest if highest is None else max(newest, highest + 1)
+        highest = self._read(*paths).select("msg_offset").orderBy(F.desc("msg_offset")).first()
+        return newest if highest is None else max(newest, highest.msg_offset + 1)
 
     def _end_at_first_start(self, backlog: DataFrame, checkpoint: str | None) -> DataFrame:
         if checkpoint is None:
@@ -169,7 +172,13 @@ class KafkaBroker(Broker):
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", **self.options}
         records.write.format("kafka").options(**options).mode("append").save()
 
-    def _load(self, reader, topics: Sequence[str], bounds: Mapping[str, Bound], options: Mapping[str, str]) -> DataFrame:
+    def _load(
+        self,
+        reader: DataFrameReader | DataStreamReader,
+        topics: Sequence[str],
+        bounds: Mapping[str, Bound],
+        options: Mapping[str, str],
+    ) -> DataFrame:
         selection = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "[^_].*"}
         options = {"kafka.bootstrap.servers": self.servers, **selection, **options}
         can_seek = bool(topics) and all(topic in self.partition_counts for topic in topics)
@@ -189,7 +198,8 @@ class KafkaBroker(Broker):
     def _offsets_option(self, topics: Sequence[str], positions: DataFrame, otherwise: int) -> str:
         offsets = {topic: dict.fromkeys(range(self.partition_counts[topic]), otherwise) for topic in topics}
         for topic, by_partition in offsets.items():
-            known = positions.where((F.col("topic") == topic) & F.col("msg_partition").between(0, len(by_partition) - 1))
+            exists = F.col("msg_partition").between(0, len(by_partition) - 1)
+            known = positions.where((F.col("topic") == topic) & exists)
             by_partition.update(known.select("msg_partition", "next_offset").take(len(by_partition)))
         return json.dumps(offsets)
 

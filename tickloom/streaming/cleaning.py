@@ -11,7 +11,7 @@ from tickloom.functions.json_values import first_character
 from tickloom.functions.values import digest, utf8_text
 from tickloom.operators.picking import first_per
 from tickloom.operators.records import explode_records, flatten_records, parse_records, payload_text
-from tickloom.schemas import MESSAGE, QUOTE
+from tickloom.schemas import MESSAGE, QUOTE, QUOTE_FIELDS
 from tickloom.sinks.parquet import AppendTable
 from tickloom.sinks.upsert import UpsertTable
 from tickloom.streaming.consumer import ORIGIN, TRACED_QUOTE
@@ -35,7 +35,7 @@ class Quarantine(StreamJob):
         return self.append_table("rejects", f"{origin}, n_bytes INT, reason STRING, msg_key BINARY, msg_value BINARY")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        has_field = "coalesce(q.symbol, q.name) IS NOT NULL OR coalesce(q.change, q.price, q.changesPercentage) IS NOT NULL"
+        has_field = " OR ".join(f"q.{field} IS NOT NULL" for field in QUOTE_FIELDS)
         reason = (
             F.when(F.expr(f"exists(records, q -> {has_field})"), None)
             .when(F.isnull("msg_value"), "no_value")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.folders import Folder
 from tickloom.workspace import cached
 
 Sink = Callable[[DataFrame, int], None]
@@ -40,6 +41,16 @@ def deliver(
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def batch_token(batch: DataFrame, batch_id: int) -> str:
-    """Inside a sink: a name for this batch that a replay shares and no other stream's batch does."""
-    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+def current_stream(spark: SparkSession) -> str | None:
+    """Inside a sink: the id that the stream's checkpoint gave it, which a restart keeps. None elsewhere."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def claim_for_stream(folder: Folder) -> None:
+    """Refuse a folder that another checkpoint has written, whose batch numbers would pass for replays."""
+    stream = current_stream(folder.spark)
+    if stream is None or folder.holds(f"_stream-{stream}"):
+        return
+    if folder.names():
+        raise RuntimeError(f"{folder.path} was not written from this checkpoint. Use its own, or a new folder.")
+    folder.add_text(f"_stream-{stream}", "")

@@ -37,7 +37,8 @@ def rekey_by_symbol_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     target = FolderBroker(spark, f"{folder}/topics")
     snapshots = stored_topics(spark, data_dir).subscribe(QUOTES_TOPIC)
     rekey_by_symbol(snapshots, target, f"{folder}/checkpoint").awaitTermination()
-    received = message_records(target.scan(BY_SYMBOL_TOPIC), SINGLE_QUOTE, ["msg_key", "msg_timestamp", "msg_partition"])
+    keep = ["msg_key", "msg_timestamp", "msg_partition"]
+    received = message_records(target.scan(BY_SYMBOL_TOPIC), SINGLE_QUOTE, keep)
     return received.select(
         *_SOURCE,
         "msg_timestamp",

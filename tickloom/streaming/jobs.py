@@ -19,8 +19,8 @@ from tickloom.schemas import QUOTES_TOPIC
 from tickloom.sinks.parquet import AppendTable
 from tickloom.sinks.upsert import Sharding, UpsertTable
 from tickloom.sources.brokers import stored_topics
-from tickloom.streaming.delivery import DRAIN, Trigger, deliver
-from tickloom.workspace import scratch_path
+from tickloom.streaming.delivery import DRAIN, Trigger, claim_for_stream, deliver
+from tickloom.workspace import scratch_path, short_lived_tables
 
 
 @dataclass
@@ -111,7 +111,10 @@ class UpsertJob(StreamJob):
         return self.open_table()
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(self.summarise(batch), batch_id, self.combine)
+        claim_for_stream(self.table.folder)
+        if not self.table.has_applied(batch_id):
+            with short_lived_tables(self.spark):
+                self.table.upsert(self.summarise(batch), batch_id, self.combine)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,7 +77,8 @@ class PartnerPriceCheck(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             main, partner = (batch.where(batch["topic"] == topic).drop("topic") for topic in self.topics)
-            self.main_prices.upsert(main, batch_id, lambda rows: last_per(rows, ["symbol", "msg_timestamp"], LIVE_ORDER))
+            last_of_instant = partial(last_per, keys=["symbol", "msg_timestamp"], order=LIVE_ORDER)
+            self.main_prices.upsert(main, batch_id, last_of_instant)
             expiry = Sharding.by_time(shifted("msg_timestamp", self.max_age_seconds), self.shard_hours)
             affected = self.pairs.sharding.shards_of(batch) | expiry.shards_of(main)
             to_match = partner.unionByName(self.pairs.read(affected).select(*partner.columns))
@@ -120,10 +121,6 @@ class PriceAlerts(UpsertJob):
     def combine(self, rows: DataFrame) -> DataFrame:
         return first_per(rows, ["rule_id"], ARCHIVE_ORDER)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            super().write(batch, batch_id)
-
     def read(self) -> DataFrame:
         return self.table.read().withColumnRenamed("snapshot_ts", "fired_at").drop("list_pos")
 

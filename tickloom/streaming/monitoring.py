@@ -95,7 +95,10 @@ class HeavySymbols(UpsertJob):
         return (
             largest.withColumn("cut", F.zeroifnull(smallest_kept.over(Window.partitionBy("quote_date"))))
             .selectExpr(
-                "quote_date", "symbol", "IF(symbol IS NULL, n, n - cut) AS n", "IF(symbol IS NULL, slack + cut, 0) AS slack"
+                "quote_date",
+                "symbol",
+                "IF(symbol IS NULL, n, n - cut) AS n",
+                "IF(symbol IS NULL, slack + cut, 0) AS slack",
             )
             .where("n > 0")
         )

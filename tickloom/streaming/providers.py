@@ -51,7 +51,9 @@ def partner_format(text: Column) -> Column:
 FORMATS: Mapping[str, Format] = {QUOTES_TOPIC: list_format, OTC_TOPIC: list_format, PARTNER_TOPIC: partner_format}
 
 
-def provider_quotes(messages: DataFrame, formats: Mapping[str, Format] = FORMATS, keep: Sequence[str] = ()) -> DataFrame:
+def provider_quotes(
+    messages: DataFrame, formats: Mapping[str, Format] = FORMATS, keep: Sequence[str] = ()
+) -> DataFrame:
     """The quotes of all topics in `formats`, each read in its own format, in one pass over the messages.
 
     Rows keep their origin. `quote_ts` is the provider's own time where it sends one, else the message's.

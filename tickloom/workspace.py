@@ -8,12 +8,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.folders import Folder
+
 MAX_BROADCAST_ROWS = 500_000
 
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -38,9 +43,23 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     """Compute `rows` once into a table. That cuts their lineage and tells the planner their real size."""
     path = scratch_path(rows.sparkSession, label)
     rows.write.partitionBy(*partition_by).parquet(path)
+    _made_in_block.get([]).append(path.rpartition("/")[2])
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` makes in this block when it ends, so that a stream leaves no trail."""
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for name in made:
+            Folder(spark, shared_root(spark)).discard(name)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark narrow `rows` for broadcast if a count shows that they are few; otherwise the join shuffles."""
     stored = materialize(rows, "lookup")
