@@ -33,6 +33,7 @@ from tickloom.streaming import changes, cleaning, dashboards, matching, monitori
 from tickloom.streaming.consumer import ORIGIN, TRACED_QUOTE, archive_quotes, consume_quotes
 from tickloom.streaming.delivery import DRAIN, every
 from tickloom.streaming.forwarding import rekey_by_symbol
+from tickloom.streaming.jobs import StreamJob
 
 LIVE_TABLES = {
     "latest": dashboards.LatestQuotes,
@@ -193,10 +194,18 @@ def _store(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
-@command("maintain", option("table", choices=LIVE_TABLES), BROKER, OUT, FOLLOW)
+@command(
+    "maintain",
+    option("table", choices=LIVE_TABLES),
+    BROKER,
+    OUT,
+    FOLLOW,
+    option("--shard-hours", type=int, default=StreamJob.shard_hours, help="shard length of tables cut by time"),
+    option("--buckets", type=int, default=StreamJob.buckets, help="shard count of tables cut by key"),
+)
 def _maintain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep one of the live tables up to date from the topics."""
-    job = LIVE_TABLES[args.table](spark, args.out)
+    job = LIVE_TABLES[args.table](spark, args.out, shard_hours=args.shard_hours, buckets=args.buckets)
     return job.run(open_broker(spark, args.broker).subscribe(*job.topics), args.trigger)
 
 
