@@ -136,7 +136,7 @@ def _messages(random: Random, calls: list):
 
 def _typed_files():
     lines = [payload.decode(errors="replace") for payload in ODD_PAYLOADS if payload]
-    contents = [None, "", "\n", "\r", "a", "a\n\n", " a \r\nb\rc\n\r", "x y\x0bz\x85", "\n".join(lines)]
+    contents = [None, "\ufeffa", "", "\n", "\r", "a", "a\n\n", " a \r\nb\rc\n\r", "x y\x0bz\x85", "\n".join(lines)]
     return [(file_id, "same name.txt", content) for file_id, content in enumerate(contents)]
 
 
@@ -159,6 +159,9 @@ def _history(random: Random, messages: list):
                 size = random.choice([1, 6, 14])
                 snapshots[feed_id, at(seconds, days=day)] = [_quote(random, drift) for _ in range(size)]
     snapshots[1, at(days=-2)] = [(None,) * 5]
+    # A clock that is centuries off, and the two hours that read alike in the tests' time zone.
+    for time in (at(-1e-6, days=-200_000), at(hours=13, days=4), at(hours=14, days=4)):
+        snapshots[2, time] = [("HOT", "HOT plc", -0.0, 10.0, -0.0)]
     for key, value, topic, _, _, time, _ in messages[:60]:
         if key == b"main" and value not in ODD_PAYLOADS:
             quotes = [tuple(record.values()) for record in json.loads(value)]
@@ -173,7 +176,7 @@ def _history(random: Random, messages: list):
 
 
 def _listings(random: Random):
-    times = [at(days=-400), at(48_600, days=-20), at(days=-10), at(), at(50_400), at(50_760), at(days=400)]
+    times = [at(1e-6, days=-400), at(48_600, days=-20), at(days=-10), at(), at(50_400), at(50_760), at(days=400)]
     for listing_id in random.sample(range(1000), 40):
         venue, sector = random.choice(["X", "ALL", "unknown", None]), random.choice(["Energy", "", None])
         yield listing_id, random.choice(SYMBOLS[:-3]), random.choice(times), venue, sector

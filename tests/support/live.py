@@ -7,16 +7,7 @@ from collections import Counter
 from datetime import UTC, datetime, timedelta
 
 from tests.support.compare import grouped
-from tests.support.plain import (
-    is_finite,
-    lenient_value,
-    live_quotes,
-    named,
-    priced,
-    quote_fields,
-    records_of,
-    text_of,
-)
+from tests.support.plain import is_finite, lenient_value, live_quotes, named, priced, quote_fields, records_of, text_of
 from tests.support.tables import Tables
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)

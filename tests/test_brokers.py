@@ -10,11 +10,11 @@ from pyspark.sql import DataFrameWriter
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import at, message, write_table
 from tickloom.schemas import MESSAGE, QUOTE
+from tickloom.sinks.delivery import every
 from tickloom.sinks.parquet import AppendTable
 from tickloom.sources.brokers import FolderBroker, KafkaBroker, open_broker
 from tickloom.sources.offsets import POSITIONS
 from tickloom.streaming.consumer import consume_quotes
-from tickloom.streaming.delivery import every
 
 KAFKA_RECORD = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"

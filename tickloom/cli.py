@@ -17,21 +17,21 @@ from tickloom.plans.topics.reading import describe_messages
 from tickloom.producer.end_to_end import run_feeds
 from tickloom.producer.fetching import Publisher
 from tickloom.producer.lines import publish_lines
-from tickloom.producer.polling import PAUSE_SECONDS, POLLS, poll_feeds, quota_pause
+from tickloom.producer.polling import POLLS, poll_feeds, quota_pause
 from tickloom.producer.replay import replay_archive
 from tickloom.schemas import OTC_TOPIC, QUOTES_TOPIC, TABLES
 from tickloom.session import build_session
 from tickloom.sinks.console import Console
 from tickloom.sinks.database import DatabaseTable
+from tickloom.sinks.delivery import DRAIN, every
 from tickloom.sinks.parquet import AppendTable
-from tickloom.sources.api import QuoteApi, RecordedApi
+from tickloom.sources.api import PAUSE_SECONDS, QuoteApi, RecordedApi
 from tickloom.sources.brokers import open_broker
 from tickloom.sources.http import HttpApi
 from tickloom.sources.offsets import committed_positions
 from tickloom.sources.tables import read_as, stream_files
 from tickloom.streaming import changes, cleaning, dashboards, matching, monitoring, providers, windows
 from tickloom.streaming.consumer import ORIGIN, TRACED_QUOTE, archive_quotes, consume_quotes
-from tickloom.streaming.delivery import DRAIN, every
 from tickloom.streaming.forwarding import rekey_by_symbol
 from tickloom.streaming.jobs import StreamJob
 

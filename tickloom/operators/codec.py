@@ -11,6 +11,8 @@ from tickloom.functions.json_values import json_kind, single_value
 from tickloom.schemas import MESSAGE_ID
 
 UNDECODABLE = ("bad_utf8", "bad_json")
+# By default Spark leaves out nulls and cuts times to milliseconds.
+_LOSSLESS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def encode_objects(rows: DataFrame, fields: Sequence[str], keep: Sequence[Column | str] = ()) -> DataFrame:
@@ -58,4 +60,4 @@ def decode_messages(messages: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def _payload(value: Column) -> Column:
-    return F.to_json(value, {"ignoreNullFields": "false"}).cast("binary").alias("msg_value")
+    return F.to_json(value, _LOSSLESS).cast("binary").alias("msg_value")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -13,20 +14,23 @@ def with_exponential_means(rows: DataFrame, key: str, order: str, value: str, **
     """Add one mean per `name=span`. It starts at a key's first value, and each later one weighs 2 / (span + 1).
 
     Meant for resampled series, whose length the calendar bounds. Sorted rows stream through in batches
-    that hold many keys at once, and only the last means are carried from one batch to the next.
+    that hold many keys at once, and only the last means are carried from one batch to the next. The
+    other columns stay in Arrow, because pandas would blur the hour that daylight saving repeats.
     """
 
-    def smooth(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def smooth(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = None
-        for frame in frames:
+        for batch in batches:
+            keys = batch[key].to_pandas()
             for name, span in spans.items():
                 weight = 2 / (span + 1)
-                values = frame[value].astype(float)
-                if carried is not None and carried[key] == frame[key].iloc[0]:
-                    values.iloc[0] = weight * values.iloc[0] + (1 - weight) * carried[name]
-                frame[name] = values.groupby(frame[key], sort=False).ewm(alpha=weight, adjust=False).mean().droplevel(0)
-            carried = frame.iloc[-1]
-            yield frame
+                values = pd.Series(batch[value].to_numpy().astype(float))
+                if carried and carried[key] == keys[0]:
+                    values[0] = weight * values[0] + (1 - weight) * carried[name]
+                means = values.groupby(keys, sort=False).ewm(alpha=weight, adjust=False).mean()
+                batch = batch.append_column(name, pa.array(means.droplevel(0).sort_index()))
+            [carried] = batch.select([key, *spans])[-1:].to_pylist()
+            yield batch
 
     schema = StructType(rows.schema.fields + [StructField(name, DoubleType()) for name in spans])
-    return rows.repartition(key).sortWithinPartitions(key, order).mapInPandas(smooth, schema)
+    return rows.repartition(key).sortWithinPartitions(key, order).mapInArrow(smooth, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import DAY, shifted, utc_date
 from tickloom.operators.ordered import Ordering, Running, with_running
 from tickloom.operators.quantiles import values_at_ranks
-from tickloom.producer.polling import CALLS_PER_DAY
+from tickloom.sources.api import CALLS_PER_DAY
 from tickloom.sources.http import OK, TOO_MANY_REQUESTS
 from tickloom.sources.tables import read_table
 

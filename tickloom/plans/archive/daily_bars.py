@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import utc_date, utc_midnight
+from tickloom.functions.times import DAY, utc_date, utc_midnight
 from tickloom.operators.bars import BAR, BAR_ENDS, merge_bars, single_quote_bars
 from tickloom.plans.history import dated, distinct_ticks
 from tickloom.schemas import ARCHIVE_ORDER
@@ -39,13 +39,11 @@ class DailyBars:
         A week is loaded only once. While the archive is still being written, pass today's date as
         `before`, which leaves out the unfinished week.
         """
-        mondays = history.agg(F.collect_set(F.trunc(utc_date("stored_at"), "week"))).first()[0]
-        for monday in sorted(mondays):
-            start = datetime.combine(monday, time(), UTC)
-            end = start + timedelta(weeks=1)
-            if before is None or end.date() <= before:
-                load = history.where((F.col("stored_at") >= start) & (F.col("stored_at") < end))
-                self.apply(load, monday.toordinal())
+        week_start = F.unix_date(F.trunc(utc_date("stored_at"), "week"))
+        finished = history if before is None else history.where(week_start + 7 <= F.unix_date(F.lit(before)))
+        for monday in sorted(finished.agg(F.collect_set(week_start)).first()[0]):
+            start, end = (F.timestamp_seconds(F.lit(day * DAY)) for day in (monday, monday + 7))
+            self.apply(history.where((F.col("stored_at") >= start) & (F.col("stored_at") < end)), load_no=monday)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*BAR_ENDS)

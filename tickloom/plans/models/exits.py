@@ -15,8 +15,8 @@ from tickloom.functions.times import DAY, utc_date
 from tickloom.operators.ordered import with_next
 from tickloom.operators.usable import with_symbol
 from tickloom.plans.history import compare_lists, dated, poll_order
-from tickloom.producer.polling import PAUSE_SECONDS
 from tickloom.schemas import SNAPSHOT_ID
+from tickloom.sources.api import PAUSE_SECONDS
 from tickloom.sources.tables import read_history, read_table
 from tickloom.workspace import materialize
 

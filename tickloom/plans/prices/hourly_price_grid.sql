@@ -1,11 +1,10 @@
 WITH ticks AS (
-    SELECT DISTINCT *, make_timestamp(epoch_us(snapshot_ts))::DATE AS quote_date
+    SELECT DISTINCT *, make_timestamp(epoch_us(snapshot_ts))::DATE AS quote_date,
+           epoch(date_trunc('hour', make_timestamp(epoch_us(snapshot_ts))))::BIGINT // 3600 AS tick_hour
     FROM quote_history
     WHERE symbol IS NOT NULL AND isfinite(price) AND price > 0
 ), grid AS (
-    SELECT symbol, quote_date,
-           unnest(generate_series(floor(epoch(min(snapshot_ts)) / 3600)::BIGINT,
-                                  floor(epoch(max(snapshot_ts)) / 3600)::BIGINT)) AS hour_no
+    SELECT symbol, quote_date, unnest(generate_series(min(tick_hour), max(tick_hour))) AS hour_no
     FROM ticks
     GROUP BY symbol, quote_date
 )

@@ -1,5 +1,5 @@
 WITH RECURSIVE closes AS (
-    SELECT symbol, to_timestamp(floor(epoch(snapshot_ts) / 3600) * 3600) AS hour_start,
+    SELECT symbol, to_timestamp(epoch(date_trunc('hour', make_timestamp(epoch_us(snapshot_ts))))) AS hour_start,
            last(price ORDER BY snapshot_ts, feed_id, list_pos) AS close_price,
            row_number() OVER (PARTITION BY symbol ORDER BY hour_start) AS step
     FROM quote_history

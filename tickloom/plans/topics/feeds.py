@@ -15,8 +15,8 @@ from tickloom.operators.ordered import (
     merge_runs,
     with_next,
 )
-from tickloom.producer.polling import PAUSE_SECONDS
 from tickloom.schemas import MESSAGE_ID, MESSAGE_ORDER
+from tickloom.sources.api import PAUSE_SECONDS
 from tickloom.sources.http import OK
 from tickloom.sources.tables import read_table
 from tickloom.workspace import scratch_path

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.producer.fetching import Publisher, delivery_token
-from tickloom.producer.polling import PAUSE_SECONDS, POLLS, poll_feeds
+from tickloom.producer.polling import POLLS, poll_feeds
 from tickloom.schemas import QUOTE, QUOTES_TOPIC
+from tickloom.sinks.delivery import Sink, every
 from tickloom.sinks.parquet import AppendTable
-from tickloom.sources.api import QuoteApi, RecordedApi
+from tickloom.sources.api import PAUSE_SECONDS, QuoteApi, RecordedApi
 from tickloom.sources.brokers import Broker, FolderBroker
 from tickloom.sources.tables import read_table
 from tickloom.streaming.consumer import consume_quotes
-from tickloom.streaming.delivery import Sink, every
 from tickloom.workspace import scratch_path
 
 # Sent when a run ends. It has no quote members, so consumers show it as one all-null row.

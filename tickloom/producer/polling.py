@@ -12,15 +12,13 @@ from tickloom.functions.json_values import json_array_length
 from tickloom.functions.times import DAY
 from tickloom.producer.fetching import Publisher, published_requests, request_key
 from tickloom.schemas import REQUEST_ID, RUN_ID
-from tickloom.sources.api import RecordedApi
+from tickloom.sinks.delivery import deliver, every
+from tickloom.sources.api import CALLS_PER_DAY, PAUSE_SECONDS, RecordedApi
 from tickloom.sources.brokers import FolderBroker
 from tickloom.sources.tables import read_table
-from tickloom.streaming.delivery import deliver, every
 from tickloom.workspace import materialize, scratch_path
 
 POLLS = 10
-PAUSE_SECONDS = 5
-CALLS_PER_DAY = 250
 
 
 def quota_pause(feeds: DataFrame, calls_per_day: int = CALLS_PER_DAY) -> float:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.values import utf8_text
 from tickloom.operators.codec import encode_arrays, encode_objects
 from tickloom.operators.records import message_records, parse_records, payload_text
-from tickloom.schemas import QUOTE_FIELDS, QUOTES_TOPIC, SNAPSHOT_ID, TABLES
+from tickloom.schemas import QUOTES_TOPIC, QUOTE_FIELDS, SNAPSHOT_ID, TABLES
 from tickloom.sources.brokers import Broker, FolderBroker
 from tickloom.sources.tables import read_table
 from tickloom.workspace import scratch_path

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.folders import Folder
-from tickloom.streaming.delivery import DRAIN, Trigger, claim_for_stream
+from tickloom.sinks.delivery import DRAIN, Trigger, claim_for_stream
 from tickloom.workspace import scratch_path
 
 

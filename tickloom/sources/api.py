@@ -14,6 +14,10 @@ from tickloom.schemas import REQUEST_ID, RUN_ID
 from tickloom.sources.http import RETRIED_STATUSES
 from tickloom.workspace import materialize
 
+# The usual pause between polls, and the calls that one key may make in 24 hours.
+PAUSE_SECONDS = 5
+CALLS_PER_DAY = 250
+
 _TRY_ORDER = ("attempt", "response_id")
 
 

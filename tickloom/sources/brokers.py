@@ -16,9 +16,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tickloom.folders import Folder
 from tickloom.schemas import MESSAGE
+from tickloom.sinks.delivery import DRAIN, Trigger, current_stream, deliver
 from tickloom.sources.offsets import POSITIONS, between_positions, end_positions, positions_at
 from tickloom.sources.tables import stream_files, table_path
-from tickloom.streaming.delivery import DRAIN, Trigger, current_stream, deliver
 from tickloom.workspace import spread
 
 Start = Literal["earliest", "latest"] | DataFrame

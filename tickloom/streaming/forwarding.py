@@ -10,10 +10,10 @@ from tickloom.functions.values import utf8_text
 from tickloom.operators.codec import encode_objects
 from tickloom.operators.records import message_quotes, message_records, payload_text
 from tickloom.operators.usable import with_symbol
-from tickloom.schemas import QUOTE, QUOTE_FIELDS, QUOTES_TOPIC
+from tickloom.schemas import QUOTE, QUOTES_TOPIC, QUOTE_FIELDS
+from tickloom.sinks.delivery import DRAIN, Trigger
 from tickloom.sources.brokers import Broker, FolderBroker, stored_topics
 from tickloom.streaming.consumer import ORIGIN
-from tickloom.streaming.delivery import DRAIN, Trigger
 from tickloom.workspace import scratch_path
 
 BY_SYMBOL_TOPIC = "quotes_by_symbol"

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.schemas import QUOTES_TOPIC
+from tickloom.sinks.delivery import DRAIN, Trigger, claim_for_stream, deliver
 from tickloom.sinks.parquet import AppendTable
 from tickloom.sinks.upsert import Sharding, UpsertTable
 from tickloom.sources.brokers import stored_topics
-from tickloom.streaming.delivery import DRAIN, Trigger, claim_for_stream, deliver
 from tickloom.workspace import scratch_path, short_lived_tables
 
 
