@@ -2,7 +2,9 @@
 
 import json
 import re
+import statistics
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 from tests.support import live
 from tests.support.compare import assert_same_rows, grouped, rows_of
@@ -21,7 +23,7 @@ from tests.support.plain import (
 )
 from tests.support.tables import at
 from tickloom.plans.api import answers
-from tickloom.plans.topics import drift, feeds, reading, salvage
+from tickloom.plans.topics import drift, feeds, reading, salvage, senders
 from tickloom.schemas import MESSAGE_ID
 
 
@@ -157,6 +159,30 @@ def test_reconciliation_accounts_for_every_fetch_and_message(spark, tables):
     assert_same_rows(feeds.publish_reconciliation(spark, tables.path), expected)
 
 
+def test_key_placement_counts_keyless_messages_too(spark, tables):
+    placed = Counter((m.topic, m.msg_partition, m.msg_key) for m in tables.messages())
+    sizes = Counter((m.topic, m.msg_partition) for m in tables.messages())
+    spread = Counter((topic, key) for topic, _, key in placed)
+    expected = [
+        (topic, partition, text_of(key), n, n / sizes[topic, partition], spread[topic, key])
+        for (topic, partition, key), n in placed.items()
+    ]
+    assert_same_rows(senders.key_placement(spark, tables.path), expected)
+
+
+def test_partner_delays_compare_its_own_time_with_the_calls(spark, tables):
+    delays = defaultdict(list)
+    for m in tables.messages("quotes_partner"):
+        as_of = as_integer(dig(lenient_value(text_of(m.msg_value)), "asOf"))
+        if m.msg_key is not None and as_of is not None:
+            delays[text_of(m.msg_key)].append((m.msg_timestamp - datetime.fromtimestamp(as_of, UTC)).total_seconds())
+    expected = [
+        (feed, len(seconds), statistics.median(seconds), max(seconds), statistics.median(seconds) > 60)
+        for feed, seconds in delays.items()
+    ]
+    assert_same_rows(senders.partner_feed_delays(spark, tables.path), expected)
+
+
 def test_inferred_columns_are_judged_on_all_records(spark, tables):
     def type_of(value):
         names = {bool: "boolean", dict: "struct", list: "array", str: "string"}

@@ -97,6 +97,11 @@ def test_an_error_status_is_an_answer_and_a_slow_body_is_not(monkeypatch):
         http_get("https://api.invalid", -1)
 
 
+def test_an_error_page_cannot_leak_the_key():
+    api = HttpApi(get=lambda url, timeout_seconds: (403, f"{KEY} may not get {url}"))
+    assert api.call("https://api.invalid", KEY).body == "*** may not get https://api.invalid?apikey=***"
+
+
 def test_an_address_in_the_feeds_table_cannot_read_local_files():
     assert HttpApi(max_tries=1).call(f"file://{__file__}", None).body is None
 

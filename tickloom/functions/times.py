@@ -9,6 +9,9 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
+# The trading session on weekdays, in seconds after midnight UTC.
+MARKET_OPENS = 13 * HOUR + 30 * MINUTE
+MARKET_CLOSES = 20 * HOUR
 
 
 def time_slot(time: Column | str, seconds: int) -> Column:
@@ -37,3 +40,8 @@ def shifted(time: Column | str, seconds: Column | int) -> Column:
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Seconds from `earlier` to `later`, with fractions."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND
+
+
+def is_market_open(time: Column | str) -> Column:
+    second_of_day = F.pmod(F.unix_seconds(time), DAY)
+    return (F.weekday(utc_date(time)) < 5) & second_of_day.between(MARKET_OPENS, MARKET_CLOSES - 1)

@@ -39,6 +39,8 @@ def correlated_pairs(
         .withColumn("band", F.pmod(F.xxhash64("item"), "n_bands"))
         .withColumn("other_band", F.expr("explode(sequence(0, n_bands - 1))"))
         .withColumns({"low_band": F.least("band", "other_band"), "high_band": F.greatest("band", "other_band")})
+        # Without this, Spark would find the join's partitioning good enough and leave an owner in one task.
+        .repartition("owner", "low_band", "high_band")
         .groupBy("owner", "low_band", "high_band")
         .applyInArrow(correlate, "item_a STRING, item_b STRING, n_steps INT, correlation DOUBLE")
         .groupBy("item_a", "item_b", "n_steps")

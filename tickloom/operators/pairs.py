@@ -28,7 +28,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     tiles = right.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
     placed = right.join(tiles, list(keys)).withColumn("_tile", F.pmod(F.xxhash64(*right.columns), "_tiles"))
     visiting = left.join(tiles, list(keys)).withColumn("_tile", F.expr("explode(sequence(0, _tiles - 1))"))
-    return visiting.drop("_tiles").join(placed.drop("_tiles"), [*keys, "_tile"]).drop("_tile")
+    tile_id = [*keys, "_tile"]
+    return visiting.drop("_tiles").repartition(*tile_id).join(placed.drop("_tiles"), tile_id).drop("_tile")
 
 
 def frequent_pairs(

@@ -20,11 +20,11 @@ def measure_quota(calls: DataFrame, feeds: DataFrame, calls_per_day: int = CALLS
     its key's load and takes it off a day later, which turns the sliding count into a running sum.
     """
     keys = feeds.where("api_key IS NOT NULL").select("feed_id", F.sha2("api_key", 256).alias("key_hash"))
-    charged = calls.join(keys, "feed_id")
     made = F.struct(F.col("requested_at").alias("moment"), F.lit(1).alias("step"))
     expired = F.struct(shifted("requested_at", DAY).alias("moment"), F.lit(-1).alias("step"))
     moments = (
-        charged.select("key_hash", F.inline(F.array(made, expired)))
+        calls.join(keys, "feed_id")
+        .select("key_hash", F.inline(F.array(made, expired)))
         .groupBy("key_hash", "moment")
         .agg(F.sum("step").alias("step"), F.expr("count_if(step > 0) AS n_calls"))
     )
@@ -38,9 +38,8 @@ def measure_quota(calls: DataFrame, feeds: DataFrame, calls_per_day: int = CALLS
             F.sum(F.when(F.col("load") > calls_per_day, F.col("n_calls")).otherwise(0)).alias("calls_over"),
         )
     )
-    sharing = charged.groupBy("key_hash", utc_date("requested_at").alias("call_date")).agg(
-        F.count_distinct("feed_id").alias("n_feeds")
-    )
+    called = calls.select("feed_id", utc_date("requested_at").alias("call_date")).distinct()
+    sharing = called.join(keys, "feed_id").groupBy("key_hash", "call_date").agg(F.count("*").alias("n_feeds"))
     pause = (F.col("n_feeds") * (DAY / calls_per_day)).alias("min_pause_seconds")
     return loads.join(sharing, ["key_hash", "call_date"]).select(
         "key_hash", "call_date", "n_calls", "n_feeds", "peak_load", "calls_over", pause

@@ -57,7 +57,8 @@ def find_spikes(history: DataFrame, factor: float = 2.0, min_quotes: int = 5) ->
     day = ["symbol", "quote_date"]
     quotes = dated(ticks(history))
     ranges = quotes.groupBy(*day).agg((F.max("price") > F.min("price") * factor).alias("is_wide"))
-    suspects = materialize(quotes.join(ranges.where("is_wide"), day, "left_semi").distinct(), "suspect-days")
+    # Removing replays straight after the join would inherit its partitioning, and keep a hot day in one task.
+    suspects = materialize(quotes.join(ranges.where("is_wide"), day, "left_semi"), "suspect-days").distinct()
     typical = medians(suspects, day, "price").where(F.col("n_values") >= min_quotes)
     return (
         suspects.join(typical, day)

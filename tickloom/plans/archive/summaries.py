@@ -12,8 +12,9 @@ from tickloom.operators.picking import top_per
 from tickloom.operators.usable import with_symbol
 from tickloom.plans.history import dated
 from tickloom.schemas import ARCHIVE_FIELDS, ARCHIVE_ID, SNAPSHOT_ID
+from tickloom.sinks.parquet import replace_partitions
 from tickloom.sources.tables import read_history
-from tickloom.workspace import materialize
+from tickloom.workspace import materialize, scratch_path
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # 2^14 registers: about 16 kB per day, with a standard error of 0.8 percent.
@@ -32,14 +33,19 @@ def sample_snapshots(history: DataFrame, per_feed: int = 3) -> DataFrame:
     weights = snapshots.groupBy("feed_id").agg((F.count("*") / F.least(F.count("*"), F.lit(per_feed))).alias("weight"))
     chosen = materialize(top_per(snapshots, ["feed_id"], [lot], per_feed).join(weights, "feed_id"), "chosen-snapshots")
     rows = history.join(chosen, list(SNAPSHOT_ID)).select(*ARCHIVE_ID, *ARCHIVE_FIELDS, "weight")
-    return rows.dropDuplicates(list(ARCHIVE_ID))
+    return materialize(rows, "sampled-rows").dropDuplicates(list(ARCHIVE_ID))
 
 
-def daily_symbol_sketches(history: DataFrame) -> DataFrame:
-    """One row per day: its number of rows and a mergeable HyperLogLog `sketch` of its symbols."""
+def store_symbol_sketches(history: DataFrame, path: str) -> DataFrame:
+    """Store each day's number of rows and a mergeable HyperLogLog `sketch` of its symbols, and return all stored.
+
+    The days of `history` replace their earlier sketches; other days at `path` stay.
+    """
     # The sketch would skip the empty symbol, but counts its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("symbol"), SKETCH_SIZE_LOG2)
-    return dated(with_symbol(history)).groupBy("quote_date").agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+    days = dated(with_symbol(history)).groupBy("quote_date").agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+    replace_partitions(days, path, "quote_date")
+    return history.sparkSession.read.schema(days.schema).parquet(path)
 
 
 def symbols_covered(daily_sketches: DataFrame) -> DataFrame:
@@ -76,7 +82,7 @@ def preview_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_symbols_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different symbols the feeds covered per day, per week and overall."""
-    return symbols_covered(materialize(daily_symbol_sketches(read_history(spark, data_dir)), "daily-sketches"))
+    return symbols_covered(store_symbol_sketches(read_history(spark, data_dir), scratch_path(spark, "sketches")))
 
 
 def move_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

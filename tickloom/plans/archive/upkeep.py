@@ -11,6 +11,7 @@ from tickloom.operators.picking import last_per
 from tickloom.operators.records import message_quotes
 from tickloom.plans.history import dated
 from tickloom.schemas import ARCHIVE_FIELDS, ARCHIVE_ID, MESSAGE_ID, OTC_TOPIC, QUOTES_TOPIC, SNAPSHOT_ID, TABLES
+from tickloom.sinks.parquet import replace_partitions
 from tickloom.sources.brokers import stored_topics
 from tickloom.sources.tables import read_history, read_table
 from tickloom.workspace import materialize, scratch_path
@@ -95,7 +96,7 @@ def _on_dates_of(wanted: DataFrame, rows: DataFrame) -> DataFrame:
 def _replace_dates(rows: DataFrame, path: str) -> None:
     """Rebalancing gives a quiet day one file and shares a busy one among tasks; sorting helps compression."""
     laid_out = rows.hint("rebalance", "quote_date").sortWithinPartitions("quote_date", *ARCHIVE_ID)
-    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("quote_date").parquet(path)
+    replace_partitions(laid_out, path, "quote_date")
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, HOUR, MINUTE, utc_date
+from tickloom.functions.times import is_market_open
 from tickloom.functions.values import is_finite, is_price, only_if
 from tickloom.operators.ordered import with_previous
 from tickloom.operators.picking import last_per
@@ -23,8 +23,6 @@ from tickloom.sources.tables import read_history, read_table
 from tickloom.streaming.providers import provider_quotes
 
 UNUSUAL_SCORE = 4.0
-# The trading day in seconds after midnight UTC. Outside it, unchanged prices are to be expected.
-MARKET_HOURS = (13 * HOUR + 30 * MINUTE, 20 * HOUR)
 # The median and the points one standard deviation to either side of it in a normal distribution.
 _SPREAD_QUANTILES = [0.16, 0.5, 0.84]
 # The least spread assumed for each measure (all are logarithms), so that a steady feed is allowed some change.
@@ -113,10 +111,8 @@ def _snapshots(quotes: DataFrame, *further: Column) -> DataFrame:
         F.avg(F.hash("list_pos", "symbol", "price")).alias("content"),
         *further,
     )
-    second_of_day = F.pmod(F.unix_seconds("snapshot_ts"), DAY)
-    is_open = (F.weekday(utc_date("snapshot_ts")) < 5) & second_of_day.between(*MARKET_HOURS)
     compared = with_previous(measures, poll_order(), previous_content="content")
-    return compared.withColumn("repeats", only_if(is_open, F.col("content") == F.col("previous_content")))
+    return compared.withColumn("repeats", only_if(is_market_open("snapshot_ts"), F.expr("content = previous_content")))
 
 
 def _deviation(value: Column, measure: str) -> Column:

@@ -57,8 +57,11 @@ def find_silences(messages: DataFrame, feeds: DataFrame, missed_polls: int = 3)
     expected = feeds.select(
         "feed_id", "topic", F.col("feed_name").cast("binary").alias("msg_key"), (pause * missed_polls).alias("patience")
     )
-    heard = messages.selectExpr("topic", "msg_key", "msg_timestamp AS last_seen").distinct()
-    beats = expected.join(heard, ["topic", "msg_key"], "left").select("feed_id", "patience", "last_seen")
+    sender = ["topic", "msg_key"]
+    heard = messages.selectExpr(*sender, "msg_timestamp AS last_seen").join(expected, sender).drop(*sender).distinct()
+    # One outer join would do for both, but Spark cannot split a hot key on an outer join's optional side.
+    unheard = expected.join(messages.select(*sender).distinct(), sender, "left_anti").drop(*sender)
+    beats = heard.unionByName(unheard, allowMissingColumns=True)
     now = messages.agg(F.max("msg_timestamp")).scalar()
     silences = (
         with_next(beats, Ordering.by_time(["feed_id"], "last_seen"), resumed_at="last_seen")

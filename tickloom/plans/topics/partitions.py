@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR, MINUTE, seconds_between
 from tickloom.operators.ordered import Ordering, Running, with_previous, with_running
+from tickloom.operators.pairs import tiled_join
 from tickloom.schemas import MESSAGE_ID, PARTITION_ID
 from tickloom.sources.offsets import latest_commits
 from tickloom.sources.tables import read_table
@@ -64,7 +65,8 @@ def measure_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """
     positions = latest_commits(commits)
     marks = positions.selectExpr(*PARTITION_ID, "next_offset AS msg_offset", "true AS is_mark").distinct()
-    line = messages.selectExpr(*MESSAGE_ID, "msg_timestamp", "false AS is_mark").unionByName(marks, True)
+    waiting = messages.selectExpr(*MESSAGE_ID, "msg_timestamp", "false AS is_mark")
+    line = waiting.unionByName(marks, allowMissingColumns=True)
     from_end = with_running(
         line.withColumn("backwards", F.bitwise_not("msg_offset")),
         Ordering.by_number(PARTITION_ID, "backwards", "is_mark"),
@@ -79,9 +81,7 @@ def measure_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         F.expr("min(msg_timestamp) AS oldest"),
     )
     return (
-        commits.select("consumer_group", "topic")
-        .distinct()
-        .join(partitions, "topic")
+        tiled_join(commits.select("consumer_group", "topic").distinct(), partitions, ["topic"])
         .join(positions.join(backlogs, [*PARTITION_ID, "next_offset"]), ["consumer_group", *PARTITION_ID], "left")
         .selectExpr(
             "consumer_group",

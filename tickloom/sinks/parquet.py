@@ -1,4 +1,4 @@
-"""Append-only Parquet folders that hold every row of a stream exactly once."""
+"""Parquet folders that hold every row exactly once, however often a stream or a job is run again."""
 
 from __future__ import annotations
 
@@ -29,6 +29,11 @@ def drained(stream: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(f"{folder}/rows")
 
 
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write a batch to a partitioned folder, replacing the partitions that it has rows for and no others."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
 class AppendTable:
     """A Parquet folder with one subfolder per batch, for streams that write to more than one place.
 

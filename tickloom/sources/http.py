@@ -11,7 +11,7 @@ from http.client import HTTPException
 from typing import NamedTuple
 from urllib import request
 from urllib.error import HTTPError
-from urllib.parse import urlencode, urlsplit
+from urllib.parse import quote_plus, urlencode, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +29,7 @@ MAX_TRIES = 3
 _ANSWER = "requested_at TIMESTAMP, tries INT, status INT, body STRING"
 _ANSWER_TYPES = (pa.timestamp("us", "UTC"), pa.int32(), pa.int32(), pa.string())
 _REQUESTS_PER_BATCH = 256
+_HIDDEN_KEY = "***"
 _READ_BYTES = 1 << 16
 
 
@@ -104,6 +105,9 @@ class HttpApi:
             if tries == self.max_tries or not (status is None or status in RETRIED_STATUSES):
                 break
             time.sleep(self.backoff_seconds * 2 ** (tries - 1))
+        if status != OK and body and api_key:
+            # Error pages tend to repeat the address that was asked for.
+            body = body.replace(quote_plus(api_key), _HIDDEN_KEY).replace(api_key, _HIDDEN_KEY)
         return Answer(requested_at, tries, status, body)
 
     def _answer_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
