@@ -134,6 +134,7 @@ def test_planted_faults_are_found_and_ordinary_snapshots_are_not(spark, tmp_path
         for place, (symbol, price, move) in enumerate(quotes)
     ]
     repeated = snapshot(20)
+    # On the second day one of feed 1's symbols has split, and on the third it quotes everything in cents.
     live = [
         (1, 14, snapshot(20), None),
         (1, 14.1, snapshot(5), "partial"),
@@ -142,6 +143,8 @@ def test_planted_faults_are_found_and_ordinary_snapshots_are_not(spark, tmp_path
         (1, 14.4, repeated, None),
         (1, 14.5, repeated, "frozen"),
         (1, 22, repeated, None),
+        *((1, 38 + step / 10, snapshot(20, price_factor=1 / 3), None) for step in range(3)),
+        (1, 62, [(symbol, 100 * price, move) for symbol, price, move in snapshot(20)], "price"),
         (2, 14, still, None),
         (2, 14.1, still, None),
     ]

@@ -12,15 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import is_market_open
+from tickloom.functions.times import is_market_open, seconds_between
 from tickloom.functions.values import is_finite, is_price, only_if
-from tickloom.operators.ordered import with_previous
+from tickloom.operators.ordered import Running, with_previous, with_running
 from tickloom.operators.picking import last_per
 from tickloom.operators.usable import with_price
 from tickloom.plans.history import dated, poll_order
-from tickloom.schemas import MESSAGE_ID, SNAPSHOT_ID
+from tickloom.schemas import ARCHIVE_ID, MESSAGE_ID, SNAPSHOT_ID
 from tickloom.sources.tables import read_history, read_table
 from tickloom.streaming.providers import provider_quotes
+from tickloom.workspace import materialize
 
 UNUSUAL_SCORE = 4.0
 # The median and the points one standard deviation to either side of it in a normal distribution.
@@ -47,6 +48,7 @@ def learn_habits(history: DataFrame) -> Habits:
             F.percentile_approx("size", _SPREAD_QUANTILES, 1000).alias("usual_size"),
             F.percentile_approx("move", _SPREAD_QUANTILES, 1000).alias("usual_move"),
             F.expr("(count_if(repeats) + 0.01D) / (count(repeats) + 0.02D) AS repeat_rate"),
+            F.expr("percentile_approx(pause, 0.5, 1000) AS usual_pause"),
         )
     )
     prices = (
@@ -64,27 +66,32 @@ def score_snapshots(
 ) -> DataFrame:
     """One row per live snapshot with quotes: a score per kind of oddity, the greatest, and its `reason` if unusual.
 
-    `frozen`: it repeats the previous snapshot while the market is open. `partial`: it has too few usable
-    quotes. `price`: a price is far from its symbol's usual one. `move`: the moves as a whole are too large.
+    - `frozen`: it has stood unchanged in trading hours for longer than chance explains for this feed.
+    - `partial`: it has too few usable quotes.
+    - `price`: one price is far from its symbol's level, or all are far from theirs in the archive.
+    - `move`: the moves as a whole are too large.
+
     A score is null where the archive has nothing to compare with.
     """
     keys = feeds.select("feed_id", "topic", F.col("feed_name").cast("binary").alias("msg_key"))
     live = last_per(messages.join(keys, ["topic", "msg_key"]), ["feed_id", "msg_timestamp"], MESSAGE_ID)
-    quotes = (
-        provider_quotes(live, keep=["feed_id"])
-        .withColumnsRenamed({"msg_timestamp": "snapshot_ts", "changesPercentage": "changes_percentage"})
-        .join(habits.prices, ["feed_id", "symbol"], "left")
-    )
-    price_score = F.max(F.abs(_deviation(F.log(only_if(is_price("price"), "price")), "price"))).alias("price_score")
+    as_archived = {"msg_timestamp": "snapshot_ts", "changesPercentage": "changes_percentage"}
+    quotes = provider_quotes(live, keep=["feed_id"]).withColumnsRenamed(as_archived)
+    quotes = materialize(quotes.select(*ARCHIVE_ID, "symbol", "price", "changes_percentage"), "live-quotes")
+
+    price_score = F.expr("greatest(max(off_both), min(off_archive)) AS price_score")
+    snapshots = materialize(_snapshots(_with_price_deviations(quotes, habits), price_score), "live-snapshots")
+    changed_at = Running.max(F.expr("IF(repeats, NULL, snapshot_ts)"))
+    polls_unchanged = seconds_between("changed_at", "snapshot_ts") / F.col("usual_pause")
     scores = {
-        "frozen": F.expr("sqrt(-2 * ln(repeat_rate)) * int(repeats IS TRUE)"),
+        "frozen": F.sqrt(-2 * F.log("repeat_rate") * polls_unchanged),
         "partial": _positive_part(-_deviation(F.col("size"), "size")),
         "price": F.col("price_score"),
         "move": _positive_part(_deviation(F.col("move"), "move")),
     }
     worst = F.greatest(*(F.struct(score.alias("score"), F.lit(kind).alias("kind")) for kind, score in scores.items()))
     return (
-        _snapshots(quotes, price_score)
+        with_running(snapshots, poll_order(), changed_at=changed_at)
         .join(habits.feeds, "feed_id", "left")
         .select(
             *SNAPSHOT_ID,
@@ -96,6 +103,24 @@ def score_snapshots(
     )
 
 
+def _with_price_deviations(quotes: DataFrame, habits: Habits) -> DataFrame:
+    """Add how far each price is from the archive's, and how far it is at least from both that and its day's.
+
+    After a share split one symbol stays at a new level, which must not mark every later snapshot.
+    """
+    day = ["feed_id", "symbol", "quote_date"]
+    logged = dated(quotes).withColumn("log_price", F.log(only_if(is_price("price"), "price")))
+    levels = logged.groupBy(*day).agg(F.expr("percentile_approx(log_price, 0.5, 1000) AS day_level"))
+    off_archive = F.abs(_deviation(F.col("log_price"), "price"))
+    off_day = F.expr("abs(log_price - day_level)") / _LEAST_SPREAD["price"]
+    return (
+        logged.join(levels, day, "left")
+        .join(habits.prices, ["feed_id", "symbol"], "left")
+        .withColumn("off_archive", off_archive)
+        .withColumn("off_both", only_if(F.isnotnull("off_archive"), F.least("off_archive", off_day)))
+    )
+
+
 def _snapshots(quotes: DataFrame, *further: Column) -> DataFrame:
     """Each snapshot's measures. `repeats` is null outside market hours and for a feed's first snapshot.
 
@@ -111,8 +136,12 @@ def _snapshots(quotes: DataFrame, *further: Column) -> DataFrame:
         F.avg(F.hash("list_pos", "symbol", "price")).alias("content"),
         *further,
     )
-    compared = with_previous(measures, poll_order(), previous_content="content")
-    return compared.withColumn("repeats", only_if(is_market_open("snapshot_ts"), F.expr("content = previous_content")))
+    return with_previous(measures, poll_order(), previous_content="content", previous_ts="snapshot_ts").withColumns(
+        {
+            "repeats": only_if(is_market_open("snapshot_ts"), F.expr("content = previous_content")),
+            "pause": seconds_between("previous_ts", "snapshot_ts"),
+        }
+    )
 
 
 def _deviation(value: Column, measure: str) -> Column:
