@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain import INVALID, strict_value
-from tests.support.tables import message
+from tests.support.tables import at, message
 from tickloom.functions.json_values import is_json
 from tickloom.operators.codec import decode_messages, encode_arrays
 from tickloom.operators.inference import infer_columns, json_records, typed_table
@@ -18,6 +18,7 @@ from tickloom.operators.paths import JsonPath, extract_paths
 from tickloom.operators.records import flatten_records, message_quotes, message_records
 from tickloom.plans.topics.salvage import salvage_quotes
 from tickloom.schemas import MESSAGE, PRICE, QUOTE, QUOTE_FIELDS
+from tickloom.streaming.providers import provider_quotes
 
 FEW_LARGE_EXAMPLES = example_settings(
     max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -51,6 +52,24 @@ def test_lenient_parsing_of_odd_payloads(spark):
     assert_same_rows(parsed, expected)
 
 
+def test_odd_partner_payloads(spark):
+    entry = '{"ticker": "A", "last": {"px": "1,204.50", "chg": "n/a", "pct": "+0.40%"}}'
+    quote = ("A", None, None, 1204.5, 0.4)
+    cases = {
+        f'{{"asOf": 1743465660, "data": [{entry}, null]}} tail': [(at(60), *quote), (at(60), *[None] * 5)],
+        f'{{"asOf": 99999999999999999, "data": [{entry}]}}': [(at(), *quote)],
+        f'{{"asOf": 1.5, "data": [{entry}]}}'.replace('"', "'"): [(at(), *quote)],
+        f'{{"data": [{entry}]': [],
+        f'{{"data": [{entry}], "note": "cut': [],
+        f'{{"data": [{entry}, 5, {entry}]}}': [],
+        f'{{"data": {entry}}}': [],
+        f'[{{"data": [{entry}]}}]': [],
+    }
+    messages = [message(offset, text, topic="quotes_partner") for offset, text in enumerate(cases)]
+    quotes = provider_quotes(spark.createDataFrame(messages, MESSAGE)).select("msg_offset", "quote_ts", *QUOTE_FIELDS)
+    assert_same_rows(quotes, [(offset, *row) for offset, rows in enumerate(cases.values()) for row in rows])
+
+
 @FEW_LARGE_EXAMPLES
 @given(st.lists(st.tuples(*[st.none() | st.text()] * 2, *[st.none() | st.floats()] * 3), min_size=40))
 def test_parsing_undoes_encoding(spark, quotes):

@@ -1,11 +1,15 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from tickloom.catalog import reports
+from tickloom.producer.polling import poll_feeds
+from tickloom.sources.api import RecordedApi
 from tickloom.sources.brokers import stored_topics
+from tickloom.sources.tables import read_table
 from tickloom.streaming import cleaning, dashboards, windows
 
 
@@ -64,3 +68,12 @@ def test_reports_read_no_bulky_column_and_join_on_keys(spark, small_tables, plan
 @pytest.mark.parametrize("name", ["most_listed_daily", "http_scan"])
 def test_leaders_are_picked_before_the_shuffle(spark, small_tables, plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(reports()[name](spark, small_tables.path)))
+
+
+def test_each_poll_reads_only_its_own_part_of_a_recording(spark, small_tables, plan_of, tmp_path):
+    api = RecordedApi(read_table(spark, small_tables.path, "api_responses"), stored_by_poll=True)
+    plans = {}
+    planner = SimpleNamespace(send=lambda requests, batch_no: plans.update({batch_no: plan_of(api.fetch(requests))}))
+    runs = api.runs(read_table(spark, small_tables.path, "feeds"))
+    poll_feeds(runs, planner, str(tmp_path), polls=2, pause_seconds=0)
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2[^]]*<= 2", plans[2])

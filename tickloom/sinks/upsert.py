@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.folders import Folder
 from tickloom.functions.times import HOUR, time_slot
-from tickloom.workspace import cached
+from tickloom.workspace import materialize, short_lived_tables
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,8 @@ class UpsertTable:
         if not self._versions():
             self.replace(combine(rows), version)
             return
-        with cached(combine(rows)) as changes:
+        with short_lived_tables(self.folder.spark):
+            changes = materialize(combine(rows), "changes")
             stored = self.read(self.sharding.shards_of(changes))
             self.replace(combine(stored.unionByName(changes)), version)
 
@@ -99,9 +100,11 @@ class UpsertTable:
         return [int(shard) for _, shard in entries]
 
     def _discard_obsolete(self) -> None:
-        versions = list(self._versions().items())
-        settled = dict(versions[: max(0, len(versions) - self.grace_versions)])
-        for version in self._written_here & settled.keys() - set(_newest_copies(settled).values()) - {versions[-1][0]}:
+        versions = self._versions()
+        settled = dict(list(versions.items())[: max(0, len(versions) - self.grace_versions)])
+        # The newest version stays even if it is empty, as the record of how far the table has come.
+        needed = {*_newest_copies(settled).values(), max(versions)}
+        for version in self._written_here.intersection(settled) - needed:
             self.folder.discard(f"version={version}")
             self._written_here.remove(version)
 

@@ -6,15 +6,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import MINUTE, utc_date, utc_midnight
 from tickloom.functions.values import utf8_text
 from tickloom.operators.picking import top_per
 from tickloom.operators.records import message_records, parse_records
 from tickloom.operators.usable import with_symbol
+from tickloom.sinks.delivery import DRAIN, Trigger
 from tickloom.sinks.upsert import UpsertTable
 from tickloom.streaming.jobs import UpsertJob
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _LOAD = {
     "n_messages": "count(*)",
     "n_keyless": "count_if(msg_key IS NULL)",
@@ -55,6 +58,16 @@ class TopicThroughput(UpsertJob):
             .selectExpr("topic", "msg_partition", "window.start AS window_start", *_LOAD)
         )
 
+    def start(self, source: DataFrame, trigger: Trigger = DRAIN) -> StreamingQuery:
+        """Keeps the state in `buckets` stores, not one per shuffle partition: each writes files in every batch."""
+        settings = source.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.buckets)
+        try:
+            return super().start(source, trigger)
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
+
     def combine(self, rows: DataFrame) -> DataFrame:
         """Each update is a window's new total and totals only grow, so the greatest is the newest."""
         return rows.groupBy("topic", "msg_partition", "window_start").agg(*(F.max(name).alias(name) for name in _LOAD))
