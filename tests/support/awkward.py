@@ -123,6 +123,7 @@ def _messages(random: Random, calls: list):
                 sent.append((key, topic, at(seconds)))
     arrivals = [(key, _payload(random, topic), topic, time) for key, topic, time in sent]
     arrivals += [(b"second", payload, "quotes", at(3600 * random.randrange(30))) for payload in ODD_PAYLOADS]
+    arrivals.append((b"partner", b'{"asOf": 1, "data": [{"ticker": "CUT", "last": ', "quotes_partner", at()))
     arrivals += [(key, value, topic, at(hours=random.randrange(30))) for key, value, topic, _ in arrivals[:3] * 8]
     arrivals += random.choices(arrivals, k=40) + [arrivals[0]] * 20
     arrivals.sort(key=lambda arrival: arrival[3].timestamp() + random.choice([0, 0, 0, 400, 90_000]))

@@ -173,8 +173,9 @@ def test_key_placement_counts_keyless_messages_too(spark, tables):
 def test_partner_delays_compare_its_own_time_with_the_calls(spark, tables):
     delays = defaultdict(list)
     for m in tables.messages("quotes_partner"):
-        as_of = as_integer(dig(lenient_value(text_of(m.msg_value)), "asOf"))
-        if m.msg_key is not None and as_of is not None:
+        payload = lenient_value(text_of(m.msg_value))
+        as_of = as_integer(dig(payload, "asOf"))
+        if m.msg_key is not None and as_of is not None and isinstance(dig(payload, "data"), list):
             delays[text_of(m.msg_key)].append((m.msg_timestamp - datetime.fromtimestamp(as_of, UTC)).total_seconds())
     expected = [
         (feed, len(seconds), statistics.median(seconds), max(seconds), statistics.median(seconds) > 60)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE, seconds_between
-from tickloom.functions.values import utf8_text
+from tickloom.functions.values import bind, only_if, utf8_text
 from tickloom.operators.quantiles import medians
 from tickloom.schemas import PARTITION_ID, PARTNER_TOPIC
 from tickloom.sources.brokers import stored_topics
@@ -39,10 +39,14 @@ def place_keys(messages: DataFrame) -> DataFrame:
 
 
 def measure_delays(partner_messages: DataFrame, tolerated_seconds: int = MINUTE) -> DataFrame:
-    """Per partner feed: how much older than the call its answers say they are, and whether that is usual for it."""
-    delay = seconds_between(partner_format(utf8_text("msg_value"))["as_of"], "msg_timestamp")
-    answers = partner_messages.select(utf8_text("msg_key").alias("feed_name"), delay.alias("delay"))
-    delays = materialize(answers, "delays").dropna()
+    """Per partner feed: how much older than the call its answers say they are, and whether that is usual for it.
+
+    Only readable snapshots count. One that is cut off may still show its time, but delivers no prices.
+    """
+    snapshot = partner_format(utf8_text("msg_value"))
+    as_of = bind(snapshot, lambda read: only_if(read["quotes"].isNotNull(), read["as_of"]))
+    delay = seconds_between(as_of, "msg_timestamp").alias("delay")
+    delays = materialize(partner_messages.select(utf8_text("msg_key").alias("feed_name"), delay), "delays").dropna()
     worst = delays.groupBy("feed_name").agg(F.max("delay").alias("max_delay_seconds"))
     return (
         medians(delays, ["feed_name"], "delay")
