@@ -39,6 +39,11 @@ class Tables:
     def messages(self, *topics: str) -> list[SimpleNamespace]:
         return [message for message in self["topic_messages"] if not topics or message.topic in topics]
 
+    def distinct_history(self) -> list[tuple]:
+        """The archive's rows without replays, in order of feed, time and position."""
+        rows = {(row.feed_id, row.snapshot_ts, row.list_pos): row for row in self["quote_history"]}
+        return [tuple(vars(rows[key]).values()) for key in sorted(rows)]
+
     def sql(self, query: str) -> pa.Table:
         with duckdb.connect() as database:
             for name in TABLES:

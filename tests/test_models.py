@@ -10,40 +10,24 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import at, message, write_tables
+from tickloom.catalog import expected_sql
 from tickloom.plans.models import anomalies, exits, move_sizes, segments
 from tickloom.sources.tables import read_history, read_table
 
-EXAMPLES = """
-    WITH lists AS (
-        SELECT feed_id, snapshot_ts, list(DISTINCT symbol) AS symbols
-        FROM quote_history WHERE symbol IS NOT NULL GROUP BY feed_id, snapshot_ts
-    ), steps AS (
-        SELECT *, lead(snapshot_ts) OVER polls AS next_ts, lead(symbols) OVER polls AS next_symbols
-        FROM lists WINDOW polls AS (PARTITION BY feed_id ORDER BY snapshot_ts)
-    ), examples AS (
-        SELECT feed_id, snapshot_ts, symbol, NOT list_contains(next_symbols, symbol) AS exited, next_ts
-        FROM (SELECT *, unnest(symbols) AS symbol FROM steps WHERE next_ts IS NOT NULL)
-    )"""
-SIZES = """
-    WITH sizes AS (
-        SELECT symbol, make_timestamp(epoch_us(snapshot_ts))::DATE AS quote_date,
-               abs(last(changes_percentage ORDER BY snapshot_ts, feed_id, list_pos)) AS actual_size
-        FROM quote_history WHERE symbol IS NOT NULL AND isfinite(changes_percentage) GROUP BY symbol, quote_date
-    )"""
-SPLIT = "TIMESTAMPTZ '2025-03-24 00:00:00+00'"
+SPLIT = datetime(2025, 3, 24, tzinfo=UTC)
 
 
 def test_exit_probabilities_beat_the_base_rate(spark, tables):
     scored = exits.list_exit_model(spark, tables.path).toArrow()
-    held_out = tables.sql(f"{EXAMPLES} SELECT * EXCLUDE (next_ts) FROM examples WHERE snapshot_ts >= {SPLIT}")
+    examples = rows_of(tables.sql(expected_sql(exits.list_exit_model, "actual_exits")))
+    held_out = [example[:4] for example in examples if example[1] >= SPLIT]
     assert_same_rows(scored.drop_columns("exit_probability"), held_out)
     exited, probability = (scored[name].to_pandas() for name in ("exited", "exit_probability"))
     assert probability.between(0, 1).all()
     if len(scored) >= 5000:
         n_exits = exited.sum()
         area = (probability.rank()[exited].sum() - n_exits * (n_exits + 1) / 2) / n_exits / (~exited).sum()
-        trained_on = tables.sql(f"{EXAMPLES} SELECT avg(exited::INT) FROM examples WHERE next_ts < {SPLIT}")
-        [(base_rate,)] = rows_of(trained_on)
+        base_rate = np.mean([left for *_, left, next_ts in examples if next_ts < SPLIT])
         assert area >= 0.75
         assert ((probability - exited) ** 2).mean() < ((base_rate - exited) ** 2).mean()
 
@@ -62,16 +46,13 @@ def test_exit_probabilities_do_not_depend_on_later_rows(spark, small_tables):
 
 def test_size_forecasts_beat_the_median(spark, tables):
     forecast = move_sizes.move_size_forecast(spark, tables.path).toArrow()
-    held_out = tables.sql(
-        f"""{SIZES} SELECT * FROM sizes
-            QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY quote_date) > 3 AND quote_date >= '2025-03-24'"""
-    )
+    sizes = rows_of(tables.sql(expected_sql(move_sizes.move_size_forecast, "actual_move_sizes")))
+    held_out = [(symbol, day, size) for symbol, day, size, n_earlier in sizes if n_earlier >= 3 and day >= SPLIT.date()]
     assert_same_rows(forecast.drop_columns("predicted_size"), held_out)
     actual, predicted = (forecast[name].to_numpy() for name in ("actual_size", "predicted_size"))
     assert (np.isfinite(predicted) & (predicted >= 0)).all()
     if len(forecast) >= 500:
-        trained_on = tables.sql(f"{SIZES} SELECT median(actual_size) FROM sizes WHERE quote_date < '2025-03-24'")
-        [(median,)] = rows_of(trained_on)
+        median = np.median([size for _, day, size, _ in sizes if day < SPLIT.date()])
         assert np.abs(predicted - actual).mean() < 0.95 * np.abs(median - actual).mean()
 
 
@@ -89,12 +70,7 @@ def test_size_forecasts_do_not_depend_on_their_own_day_or_later(spark, small_tab
 
 def test_clusters_are_compact_and_settled(spark, tables):
     clustered = segments.symbol_clusters(spark, tables.path).toArrow()
-    traits = tables.sql(
-        """SELECT symbol, avg(ln(price)), ln(1 + avg(abs(changes_percentage))), ln(count(*))
-           FROM (SELECT DISTINCT * FROM quote_history)
-           WHERE symbol IS NOT NULL AND isfinite(price) AND price > 0 AND isfinite(changes_percentage)
-           GROUP BY symbol HAVING count(*) >= 20"""
-    )
+    traits = tables.sql(expected_sql(segments.symbol_traits))
     assert_same_rows(clustered.drop_columns("cluster_no"), traits)
     cluster = clustered["cluster_no"].to_numpy()
     assert set(cluster) <= {0, 1, 2, 3}

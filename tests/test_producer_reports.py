@@ -69,11 +69,10 @@ def test_a_replayed_archive_decodes_to_itself(spark, tables):
         assert symbols == [record["symbol"] for record in records]
         assert all(tuple(record) == QUOTE_FIELDS for record in records)
         decoded += [(feed_id, snapshot_ts, place, *quote_fields(record)) for place, record in enumerate(records, 1)]
-    stored = """SELECT feed_id, snapshot_ts, row_number() OVER (PARTITION BY feed_id, snapshot_ts ORDER BY list_pos),
-                       symbol, name, change, price, changes_percentage FROM (SELECT DISTINCT * FROM quote_history)"""
-    assert_same_rows(decoded, tables.sql(stored))
+    snapshots = grouped(tables.distinct_history(), lambda row: row[:2]).values()
+    assert_same_rows(decoded, [(*row[:2], place, *row[3:8]) for rows in snapshots for place, row in enumerate(rows, 1)])
 
 
 def test_published_rows_decode_to_themselves(spark, tables):
-    expected = tables.sql("SELECT symbol AS key_text, * FROM symbol_listings")
+    expected = [(listing.symbol, *vars(listing).values()) for listing in tables["symbol_listings"]]
     assert_same_rows(replay.published_listings(spark, tables.path), expected)

@@ -26,7 +26,7 @@ def reports() -> dict[str, Report]:
     return found
 
 
-def expected_sql(report: Report) -> str | None:
-    """The report's result stated plainly in DuckDB SQL, if a file of its name lies beside its code."""
-    path = Path(inspect.getfile(report)).with_name(f"{report.__name__}.sql")
+def expected_sql(function: Callable, name: str | None = None) -> str | None:
+    """The DuckDB SQL that lies beside a function's code under `name`, by default its own, if there is any."""
+    path = Path(inspect.getfile(function)).with_name(f"{name or function.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -18,6 +18,7 @@ from tickloom.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 BLOCK_EDGE = 512
+_VALUES_AT_ONCE = 1 << 14
 
 
 def correlated_pairs(
@@ -53,26 +54,33 @@ def _correlate_block(block: pa.Table, min_steps: int, min_correlation: float | N
     series = np.full((len(block), len(steps)), np.nan)
     series[pc.list_parent_indices(block["steps"]).to_numpy(), columns] = pc.list_flatten(block["values"]).to_numpy()
 
-    in_block = np.triu(block["other_band"].to_numpy()[:, None] == block["band"].to_numpy(), k=1)
-    n_steps, correlation = np.zeros(in_block.shape, np.int32), np.full(in_block.shape, np.nan)
-    for row in np.flatnonzero(in_block.any(axis=1)):
-        partners = in_block[row]
-        n_steps[row, partners], correlation[row, partners] = _pearson(series[row], series[partners])
-
-    wanted = in_block & (n_steps >= min_steps)
-    a, b = np.nonzero(wanted if min_correlation is None else wanted & (correlation >= min_correlation))
-    items = {"item_a": block["item"].take(a), "item_b": block["item"].take(b)}
-    return pa.table({**items, "n_steps": n_steps[a, b], "correlation": pa.array(correlation[a, b], from_pandas=True)})
+    a, b = np.nonzero(np.triu(block["other_band"].to_numpy()[:, None] == block["band"].to_numpy(), k=1))
+    n_steps, correlation = np.empty(len(a), np.int32), np.empty(len(a))
+    for part in np.array_split(np.arange(len(a)), len(a) * len(steps) // _VALUES_AT_ONCE + 1):
+        n_steps[part], correlation[part] = _pearson(series[a[part]], series[b[part]])
+
+    wanted = n_steps >= min_steps
+    if min_correlation is not None:
+        wanted &= correlation >= min_correlation
+    pairs = {
+        "item_a": block["item"].take(a[wanted]),
+        "item_b": block["item"].take(b[wanted]),
+        "n_steps": n_steps[wanted],
+        "correlation": pa.array(correlation[wanted], mask=np.isnan(correlation[wanted])),
+    }
+    return pa.table(pairs)
+
+
+def _pearson(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of common steps and the correlation of each left row with its right row. NaN is a gap."""
+    common = ~np.isnan(left) & ~np.isnan(right)
+    n = common.sum(axis=1)
 
+    def centred(values: np.ndarray) -> np.ndarray:
+        # Measuring from a common step's value makes a constant series exactly zero, and its correlation 0 / 0.
+        shifted = np.where(common, values - np.take_along_axis(values, common.argmax(axis=1)[:, None], axis=1), 0)
+        return (shifted - (shifted.sum(axis=1) / n)[:, None]) * common
 
-def _pearson(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of common steps and the correlation of one series with each of the others. NaN is a gap."""
-    common = ~np.isnan(one) & ~np.isnan(others)
-    n = common.sum(axis=1)
-    pair = np.stack(np.broadcast_arrays(one, others))
-    # Measuring from a common step's value makes a constant series exactly zero, and its correlation 0 / 0.
-    first = np.take_along_axis(pair, common.argmax(axis=1)[None, :, None], axis=2)
     with np.errstate(all="ignore"):
-        shifted = np.where(common, pair - first, 0)
-        x, y = np.where(common, shifted - shifted.sum(axis=2, keepdims=True) / n[:, None], 0)
+        x, y = centred(left), centred(right)
         return n, np.clip((x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1)), -1, 1)

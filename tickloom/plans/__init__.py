@@ -1 +1 @@
-"""Batch jobs over the stored tables. Each `.sql` file states what the job of that name returns."""
+"""Batch jobs over the stored tables. The `.sql` files restate their results for DuckDB, to test against."""

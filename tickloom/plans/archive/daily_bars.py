@@ -13,8 +13,9 @@ from tickloom.plans.history import dated, distinct_ticks
 from tickloom.schemas import ARCHIVE_ORDER
 from tickloom.sinks.upsert import Sharding, UpsertTable
 from tickloom.sources.tables import read_history
-from tickloom.workspace import scratch_path
+from tickloom.workspace import materialize, scratch_path, short_lived_tables
 
+_DAYS_PER_LOAD = 7
 _BAR_ID = ("symbol", "quote_date")
 _PLACE = "STRUCT<snapshot_ts TIMESTAMP, feed_id BIGINT, list_pos INT>"
 _SCHEMA = f"symbol STRING, quote_date DATE, {BAR}, n_loads INT, opened_by {_PLACE}, closed_by {_PLACE}"
@@ -26,28 +27,37 @@ class DailyBars:
     def __init__(self, spark: SparkSession, path: str, shard_days: int = 7):
         self.table = UpsertTable(spark, path, _SCHEMA, Sharding.by_time(utc_midnight("quote_date"), shard_days * 24))
 
-    def apply(self, load: DataFrame, load_no: int) -> None:
-        """Upsert one load of archive rows. Load numbers must rise; one that is not new changes nothing."""
-        bars = merge_bars(single_quote_bars(dated(distinct_ticks(load)), _BAR_ID, ARCHIVE_ORDER), _BAR_ID)
-        n_loads = F.expr("int(sum(n_loads)) AS n_loads")
-        loaded = bars.withColumn("n_loads", F.lit(1))
-        self.table.upsert(loaded, load_no, lambda rows: merge_bars(rows, _BAR_ID, n_loads))
-
     def catch_up(self, history: DataFrame, before: date | None = None) -> None:
         """Apply the rows stored in each UTC week as one load, from the first week that is still to do.
 
         A week is loaded only once. While the archive is still being written, pass today's date as
         `before`, which leaves out the unfinished week.
         """
-        week_start = F.unix_date(F.trunc(utc_date("stored_at"), "week"))
-        finished = history if before is None else history.where(week_start + 7 <= F.unix_date(F.lit(before)))
-        for monday in sorted(finished.agg(F.collect_set(week_start)).first()[0]):
-            start, end = (F.timestamp_seconds(F.lit(day * DAY)) for day in (monday, monday + 7))
-            self.apply(history.where((F.col("stored_at") >= start) & (F.col("stored_at") < end)), load_no=monday)
+        pending = history.withColumn("load_no", F.unix_date(F.trunc(utc_date("stored_at"), "week")))
+        if before is not None:
+            pending = pending.where(F.col("load_no") + _DAYS_PER_LOAD <= F.unix_date(F.lit(before)))
+        if (last_monday := self.table.latest_version()) is not None:
+            loaded_until = F.timestamp_seconds(F.lit((last_monday + _DAYS_PER_LOAD) * DAY))
+            pending = pending.where(F.col("stored_at") >= loaded_until)
+        # One pass over the archive summarises all pending weeks, however many there are.
+        with short_lived_tables(history.sparkSession):
+            bars = materialize(_bars_per_load(pending), "weekly-bars", partition_by=["load_no"])
+            for load_no in sorted(bars.agg(F.collect_set("load_no")).first()[0]):
+                self._upsert(bars.where(F.col("load_no") == load_no), load_no)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*BAR_ENDS)
 
+    def _upsert(self, bars: DataFrame, load_no: int) -> None:
+        loaded = bars.drop("load_no").withColumn("n_loads", F.lit(1))
+        n_loads = F.expr("int(sum(n_loads)) AS n_loads")
+        self.table.merge(loaded, load_no, lambda rows: merge_bars(rows, _BAR_ID, n_loads))
+
+
+def _bars_per_load(history: DataFrame) -> DataFrame:
+    keys = [*_BAR_ID, "load_no"]
+    return merge_bars(single_quote_bars(dated(distinct_ticks(history, "load_no")), keys, ARCHIVE_ORDER), keys)
+
 
 def daily_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars built up from the archive one week of storage at a time."""

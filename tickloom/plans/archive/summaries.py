@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import is_finite
-from tickloom.operators.picking import top_per
+from tickloom.operators.picking import last_per, top_per
 from tickloom.operators.usable import with_symbol
 from tickloom.plans.history import dated
 from tickloom.schemas import ARCHIVE_FIELDS, ARCHIVE_ID, SNAPSHOT_ID
-from tickloom.sinks.parquet import replace_partitions
 from tickloom.sources.tables import read_history
 from tickloom.workspace import materialize, scratch_path
 
@@ -39,13 +38,17 @@ def sample_snapshots(history: DataFrame, per_feed: int = 3) -> DataFrame:
 def store_symbol_sketches(history: DataFrame, path: str) -> DataFrame:
     """Store each day's number of rows and a mergeable HyperLogLog `sketch` of its symbols, and return all stored.
 
-    The days of `history` replace their earlier sketches; other days at `path` stay.
+    Sketches are only ever added to `path`, and the newest of each day counts.
     """
     # The sketch would skip the empty symbol, but counts its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("symbol"), SKETCH_SIZE_LOG2)
-    days = dated(with_symbol(history)).groupBy("quote_date").agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
-    replace_partitions(days, path, "quote_date")
-    return history.sparkSession.read.schema(days.schema).parquet(path)
+    days = (
+        dated(with_symbol(history))
+        .groupBy("quote_date")
+        .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"), F.current_timestamp().alias("made_at"))
+    )
+    days.write.mode("append").parquet(path)
+    return last_per(history.sparkSession.read.schema(days.schema).parquet(path), ["quote_date"], ["made_at"])
 
 
 def symbols_covered(daily_sketches: DataFrame) -> DataFrame:

@@ -50,8 +50,12 @@ class UpsertTable:
         self._listed: dict[int, list[int]] = {}
         self._written_here: set[int] = set()
 
+    def latest_version(self) -> int | None:
+        return max(self._versions(), default=None)
+
     def has_applied(self, version: int) -> bool:
-        return any(stored >= version for stored in self._versions())
+        latest = self.latest_version()
+        return latest is not None and version <= latest
 
     def read(self, shards: Collection[int] | None = None) -> DataFrame:
         """The current rows of all shards, or of the given ones."""
@@ -70,9 +74,12 @@ class UpsertTable:
             self.replace(combine(rows), version)
             return
         with short_lived_tables(self.folder.spark):
-            changes = materialize(combine(rows), "changes")
-            stored = self.read(self.sharding.shards_of(changes))
-            self.replace(combine(stored.unionByName(changes)), version)
+            self.merge(materialize(combine(rows), "changes"), version, combine)
+
+    def merge(self, changes: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """`upsert` for `changes` that are already stored, and so cheap to read twice."""
+        stored = self.read(self.sharding.shards_of(changes))
+        self.replace(combine(stored.unionByName(changes)), version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole content of the shards that they fall in."""
