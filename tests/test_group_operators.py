@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, grouped
 from tickloom.operators.components import connected_components
 from tickloom.operators.correlation import correlated_pairs
-from tickloom.operators.ordered import Ordering, Running, merge_runs, with_next, with_previous, with_running
+from tickloom.operators.ordered import Ordering, Running, as_of_join, merge_runs, with_next, with_previous, with_running
 from tickloom.operators.pairs import frequent_pairs, similar_sets, tiled_join
 from tickloom.operators.quantiles import medians
 from tickloom.operators.smoothing import with_exponential_means
@@ -37,6 +37,10 @@ def by_key(rows):
     return grouped(rows, lambda row: row[0]).values()
 
 
+def same_value(window):
+    return F.lag("value").over(window) == F.col("value")
+
+
 def test_running_aggregates_cross_seams(spark, series, ordering):
     expected = []
     for rows in by_key(series):
@@ -62,12 +66,29 @@ def test_runs_are_merged_across_seams_but_not_across_other_runs(spark, series, o
     merged = merge_runs(
         spark.createDataFrame(series, SERIES).withColumn("n", F.lit(1)),
         ordering,
-        lambda window: F.lag("value").over(window) == F.col("value"),
+        same_value,
         {"step": F.min, "value": F.min, "n": F.sum},
     )
     assert_same_rows(merged, [(*run[0], len(run)) for run in runs])
 
 
+@pytest.mark.parametrize("operator", ["running", "previous", "runs", "as of", "tiled"])
+def test_one_key_with_all_the_rows_is_shared_among_tasks(spark, settings, operator):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(20_000).selectExpr("'hot' AS key", "timestamp_seconds(id) AS time", "id DIV 2 AS value")
+    by_time = Ordering.by_time(["key"], "time")
+    versions = rows.toDF("key", "since", "version")
+    result = {
+        "running": with_running(rows, by_time, total=Running.sum("value")),
+        "previous": with_previous(rows, by_time, before="value"),
+        "runs": merge_runs(rows, by_time, same_value, {"time": F.min, "value": F.min}),
+        "as of": as_of_join(rows, versions, ["key"], "time", "since"),
+        "tiled": tiled_join(rows.where("value < 2"), versions, ["key"]),
+    }[operator]
+    tasks = Counter(result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    assert max(tasks.values()) < tasks.total() / 4
+
+
 def test_medians_are_exact_for_any_sign_and_size(spark):
     random = Random(4)
     values = [-1e300, -2.0, -1e-9, 0.0, 1e-300, 1.0, 1.0000001, 1.0000002, 7.0, 1e300]
