@@ -4,7 +4,9 @@ import io
 import json
 import time
 from collections import Counter
+from http.client import HTTPResponse
 from itertools import pairwise
+from types import SimpleNamespace
 from urllib import request
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
@@ -87,6 +89,15 @@ def test_retries_are_bounded_and_back_off(monkeypatch, statuses, tries):
     assert waits == [1, 2][: tries - 1]
 
 
+def test_a_chunked_answer_is_read_whole(monkeypatch):
+    chunks = b"".join(b"%x\r\n%s\r\n" % (len(chunk), chunk) for chunk in (b'["\xc3', b'\xa9"]', b""))
+    wire = io.BytesIO(b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunks)
+    response = HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
+    response.begin()
+    monkeypatch.setattr(request, "urlopen", lambda url, timeout: response)
+    assert http_get("https://api.invalid", 5) == (200, '["é"]')
+
+
 def test_an_error_status_is_an_answer_and_a_slow_body_is_not(monkeypatch):
     def refuse(url, timeout):
         raise HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO(b"slow down \xff"))

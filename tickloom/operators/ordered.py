@@ -41,6 +41,11 @@ class Ordering:
         return Window.partitionBy(*self.keys, lane).orderBy(*self.order)
 
 
+def burst_of(*order: str) -> Column:
+    """Names a stretch of an order in which only the last column, a whole number, varies, and only a little."""
+    return F.struct(*order[:-1], F.shiftright(order[-1], SLICE_NUMBERS_LOG2))
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate over a row and all earlier rows of its group. Null values are skipped."""
@@ -138,17 +143,26 @@ def merge_adjacent(
 
 
 def merge_runs(
-    rows: DataFrame, ordering: Ordering, continues: Callable[[WindowSpec], Column], merge: Mapping[str, Aggregate]
+    rows: DataFrame,
+    ordering: Ordering,
+    continues: Callable[[WindowSpec], Column],
+    merge: Mapping[str, Aggregate],
+    burst: Column | None = None,
 ) -> DataFrame:
     """`merge_adjacent` for groups of any size, without run numbers.
 
     Runs are merged twice, first within slices and then across seams, so the order and `continues`
     may use only `merge` columns, and the aggregates must give the same result when applied in steps.
+    No slice of time can split a flood of rows at one instant. Where those occur, give a `burst` that
+    cuts the order more finely, and runs are merged within bursts first.
     """
 
     def continues_across_seam(window: WindowSpec) -> Column:
         return continues(window) & (F.lag("_slice").over(window) != F.col("_slice"))
 
+    if burst is not None:
+        in_bursts = rows.withColumn("_burst", burst)
+        rows = merge_adjacent(in_bursts, [*ordering.keys, "_burst"], ordering.order, continues, merge)
     slice_id = [*ordering.keys, "_slice"]
     pieces = merge_adjacent(rows.withColumn("_slice", ordering.slice), slice_id, ordering.order, continues, merge)
     is_interior = F.col("run_no").between(2, F.max("run_no").over(Window.partitionBy(*slice_id)) - 1)

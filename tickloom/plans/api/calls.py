@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, shifted, utc_date
-from tickloom.operators.ordered import Ordering, Running, with_running
+from tickloom.functions.values import only_if
+from tickloom.operators.ordered import Ordering, Running, burst_of, merge_runs, with_running
 from tickloom.operators.quantiles import values_at_ranks
 from tickloom.sources.api import CALLS_PER_DAY
 from tickloom.sources.http import OK, TOO_MANY_REQUESTS
@@ -70,21 +71,27 @@ def measure_health(calls: DataFrame) -> DataFrame:
 
 def find_outages(calls: DataFrame, min_failures: int = 3) -> DataFrame:
     """Each stretch of at least `min_failures` failed calls in a row of one feed, and when it recovered."""
-    marked = calls.withColumn("ok", F.col("status").eqNullSafe(OK))
-    in_order = Ordering.by_time(["feed_id"], "requested_at", "response_id")
-    counted = with_running(marked, in_order, successes=Running.sum(F.col("ok").cast("int")))
-    # Failures in a row, and the success that ends them, all come after the same number of successes.
-    stretches = counted.groupBy("feed_id", F.expr("successes - int(ok)")).agg(
-        F.expr("min(struct(requested_at, response_id, status)) AS first_call"),
-        F.expr("max(requested_at) FILTER (WHERE NOT ok) AS last_failed_at"),
-        F.expr("count_if(NOT ok) AS failed_calls"),
-        F.expr("max(requested_at) FILTER (WHERE ok) AS recovered_at"),
+
+    def still_failing(window: WindowSpec) -> Column:
+        return F.lag("recovered_at").over(window).isNull()
+
+    # A stretch is any number of failures and the success that ends them. Each call starts as one of its own.
+    ok = F.col("status").eqNullSafe(OK)
+    singles = calls.select(
+        "feed_id",
+        F.struct("requested_at", "response_id", "status").alias("first"),
+        only_if(~ok, "requested_at").alias("last_failed_at"),
+        (~ok).cast("bigint").alias("failed_calls"),
+        only_if(ok, "requested_at").alias("recovered_at"),
     )
+    merge = {"first": F.min, "last_failed_at": F.max, "failed_calls": F.sum, "recovered_at": F.max}
+    order = ("first.requested_at", "first.response_id")
+    stretches = merge_runs(singles, Ordering.by_time(["feed_id"], *order), still_failing, merge, burst_of(*order))
     return stretches.where(F.col("failed_calls") >= min_failures).selectExpr(
         "feed_id",
-        "first_call.response_id AS first_response_id",
-        "first_call.requested_at AS started_at",
-        "first_call.status AS first_status",
+        "first.response_id AS first_response_id",
+        "first.requested_at AS started_at",
+        "first.status AS first_status",
         "last_failed_at",
         "failed_calls",
         "recovered_at",

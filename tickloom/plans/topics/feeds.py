@@ -5,16 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import seconds_between, time_slot
+from tickloom.functions.times import seconds_between
 from tickloom.functions.values import digest, utf8_text
-from tickloom.operators.ordered import (
-    SLICE_NUMBERS_LOG2,
-    SLICE_SECONDS,
-    Ordering,
-    merge_adjacent,
-    merge_runs,
-    with_next,
-)
+from tickloom.operators.ordered import Ordering, burst_of, merge_runs, with_next
 from tickloom.schemas import MESSAGE_ID, MESSAGE_ORDER
 from tickloom.sources.api import PAUSE_SECONDS
 from tickloom.sources.http import OK
@@ -91,11 +84,9 @@ def without_repeats(messages: DataFrame) -> DataFrame:
         F.expr("1L AS n_polls"),
     )
     merge = {"first": F.min, "digest": F.min, "last_seen": F.max, "n_polls": F.sum}
-    feed = ["topic", "msg_key"]
-    # Resent copies share one instant, which no slice of time can split, so they are merged by offset first.
-    burst = F.struct("last_seen", "first.msg_partition", F.shiftright("first.msg_offset", SLICE_NUMBERS_LOG2))
-    bursts = merge_adjacent(polls.withColumn("burst", burst), [*feed, "burst"], ["first"], same_payload, merge)
-    runs = merge_runs(bursts, Ordering(feed, ["first"], time_slot("last_seen", SLICE_SECONDS)), same_payload, merge)
+    resent_copies = burst_of("last_seen", "first.msg_partition", "first.msg_offset")
+    in_order = Ordering.by_time(["topic", "msg_key"], "last_seen", "first")
+    runs = merge_runs(polls, in_order, same_payload, merge, burst=resent_copies)
     kept = runs.selectExpr("topic", "first.msg_partition", "first.msg_offset", "n_polls - 1 AS repeats", "last_seen")
     keyless = messages.where("msg_key IS NULL").selectExpr("*", "0L AS repeats", "msg_timestamp AS last_seen")
     return keyless.unionByName(messages.join(kept, list(MESSAGE_ID)))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.folders import Folder
+from tickloom.sinks.console import Console
 from tickloom.workspace import cached
 
 Sink = Callable[[DataFrame, int], None]
@@ -31,9 +32,11 @@ def deliver(
     After a failure, the restarted stream gives the same batch to all sinks again under the same
     number. Stored sinks skip or replace a batch that they have, so all end up with the same rows.
     """
+    # The console looks at a few rows only, which is no reason to hold a whole batch.
+    is_read_twice = sum(not isinstance(sink, Console) for sink in sinks) > 1
 
     def to_all_sinks(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) if len(sinks) > 1 else nullcontext():
+        with cached(batch) if is_read_twice else nullcontext():
             for sink in sinks:
                 sink(batch, batch_id)
 

@@ -66,6 +66,10 @@ class UpsertTable:
         ]
         return self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
+    def touched_by(self, rows: DataFrame) -> DataFrame:
+        """The current content of the shards that `rows` fall in."""
+        return self.read(self.sharding.shards_of(rows) if self._versions() else ())
+
     def upsert(self, rows: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge `rows` into the table. `combine` reduces rows of the table's shape to one per key."""
         if self.has_applied(version):
@@ -78,8 +82,7 @@ class UpsertTable:
 
     def merge(self, changes: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """`upsert` for `changes` that are already stored, and so cheap to read twice."""
-        stored = self.read(self.sharding.shards_of(changes))
-        self.replace(combine(stored.unionByName(changes)), version)
+        self.replace(combine(self.touched_by(changes).unionByName(changes)), version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole content of the shards that they fall in."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -35,7 +36,10 @@ _KAFKA_COLUMNS = {
 }
 # The offsets by which Spark's Kafka connector means a partition's start and end.
 _KAFKA_OPEN_OFFSET = {"starting": -2, "ending": -1}
+# Kafka's own topics start with an underscore.
+_KAFKA_USER_TOPICS = "[^_].*"
 _CREATION_TIME = 0
+_DELIVERY = re.compile(r"(?P<first_offset>[0-9]{19})-(?P<token>.+)")
 
 
 class Broker(ABC):
@@ -109,7 +113,7 @@ class FolderBroker(Broker):
         folder = Folder(self.spark, self.path)
         entries = folder.names()
         token = token or uuid.uuid4().hex
-        if any(name.partition("-")[2] == token for name in entries):
+        if any(found and found["token"] == token for found in map(_DELIVERY.fullmatch, entries)):
             return
         first_offset = self._next_offset(folder, entries)
         # Keyless messages stay with their task, which keeps the lines of one file in order.
@@ -127,7 +131,7 @@ class FolderBroker(Broker):
         """Deliveries are named after their first offset, so only the newest and any foreign files are read."""
         if not entries:
             return 0
-        firsts = {name: int(name[:19]) for name in entries if name[:19].isdigit() and name[19:20] == "-"}
+        firsts = {found.string: int(found["first_offset"]) for found in map(_DELIVERY.fullmatch, entries) if found}
         newest = max(firsts.values(), default=0)
         paths = [folder / name for name in entries if firsts.get(name, newest) == newest]
         highest = self._read(*paths).select("msg_offset").orderBy(F.desc("msg_offset")).first()
@@ -179,7 +183,7 @@ class KafkaBroker(Broker):
         bounds: Mapping[str, Bound],
         options: Mapping[str, str],
     ) -> DataFrame:
-        selection = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "[^_].*"}
+        selection = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": _KAFKA_USER_TOPICS}
         options = {"kafka.bootstrap.servers": self.servers, **selection, **options}
         can_seek = bool(topics) and all(topic in self.partition_counts for topic in topics)
         to_filter = {}

@@ -47,7 +47,7 @@ class PriceChanges(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            remembered = self.last_prices.read(self.last_prices.sharding.shards_of(batch))
+            remembered = self.last_prices.touched_by(batch)
             # Output comes before memory, so that a replay never compares the batch with itself.
             self.changes(_changes_since(remembered, batch), batch_id)
             self.last_prices.replace(_last_fresh(batch.unionByName(remembered)), batch_id)

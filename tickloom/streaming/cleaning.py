@@ -89,7 +89,7 @@ class ResentFilter(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         identity = ["msg_timestamp", "digest"]
         with cached(batch):
-            known = self.seen.read(self.seen.sharding.shards_of(batch))
+            known = self.seen.touched_by(batch)
             originals = first_per(batch, identity, ["msg_partition", "msg_offset"])
             # Output comes before memory: the other way, a crash in between would lose the batch as "seen".
             self.passed(originals.join(known, identity, "left_anti"), batch_id)
