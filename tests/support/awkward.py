@@ -163,6 +163,7 @@ def _history(random: Random, messages: list):
     for minutes in (-10, 0, 5, 10, 20, 30, 31, 32, 380, 385, 389, 390):
         price = {20: 11.0, 380: 12.0, 385: 12.0, 389: 12.0, 390: 12.0}.get(minutes, 10.0)
         snapshots[78, at(48_600 + 60 * minutes, days=-5)] = [("AAA", None, 0.0, price, 0.0)]
+    snapshots[3, at(days=-2)] = [(f"NUL\0{end}", end, 0.0, price, 0.0) for end, price in (("A", 1.0), ("B", 9.0))]
     # A clock that is centuries off, and the two hours that read alike in the tests' time zone.
     for time in (at(-1e-6, days=-200_000), at(hours=13, days=4), at(hours=14, days=4)):
         snapshots[2, time] = [("HOT", "HOT plc", -0.0, 10.0, -0.0)]

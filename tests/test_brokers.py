@@ -72,6 +72,14 @@ def test_latest_skips_the_backlog_and_nothing_after_it(spark, broker, send, tmp_
     assert_same_rows(received.read().select("symbol"), [("WHILE RUNNING",), ("WHILE STOPPED",), ("NEW PARTITION",)])
 
 
+def test_the_start_matters_only_in_the_first_run(spark, broker, send, tmp_path):
+    received = AppendTable(spark, str(tmp_path / "out"), QUOTE)
+    for start in ("earliest", "latest"):
+        send(start)
+        consume_quotes(broker, str(tmp_path / "progress"), [received], start=start).awaitTermination()
+    assert_same_rows(received.read().select("symbol"), [("earliest",), ("latest",)])
+
+
 def test_a_backlog_can_be_taken_a_few_files_at_a_time(spark, tmp_path):
     for offset in range(5):
         write_table(tmp_path / "in" / f"{offset}.parquet", "topic_messages", [message(offset, "[{}]")])

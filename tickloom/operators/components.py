@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,40 +46,42 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
 def _merge_within_tasks(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
     """(`node`, `root`) rows, one for every group of edges in which a node appears."""
 
-    def merge(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(_local_roots, _gathered(frames, edges_in_memory))
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_local_roots, _gathered(batches, edges_in_memory))
 
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
     # Rebalancing keeps a node's neighbours together, but splits a hub that would overload one task.
     neighbourhoods = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
     ranked = neighbourhoods.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
     node_type = edges.schema["a"].dataType.simpleString()
-    return ranked.mapInPandas(merge, f"node {node_type}, root {node_type}")
+    return ranked.mapInArrow(merge, f"node {node_type}, root {node_type}")
 
 
-def _gathered(frames: Iterable[pd.DataFrame], max_rows: int) -> Iterator[pd.DataFrame]:
+def _gathered(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.Table]:
     held, n_rows = [], 0
-    for frame in frames:
-        for start in range(0, len(frame), max_rows):
-            held.append(frame.iloc[start : start + max_rows])
+    for batch in batches:
+        for start in range(0, len(batch), max_rows):
+            held.append(batch.slice(start, max_rows))
             n_rows += len(held[-1])
             if n_rows >= max_rows:
-                yield pd.concat(held)
+                yield pa.Table.from_batches(held)
                 held, n_rows = [], 0
     if held:
-        yield pd.concat(held)
+        yield pa.Table.from_batches(held)
 
 
-def _local_roots(edges: pd.DataFrame) -> pd.DataFrame:
-    ends = pd.concat([edges["a"], edges["b"]]).to_numpy()
-    by_rank = np.argsort(pd.concat([edges["rank_a"], edges["rank_b"]]).to_numpy(), kind="stable")
-    codes = np.empty(len(ends), dtype=np.int64)
-    codes[by_rank], nodes = pd.factorize(ends[by_rank])
-    a, b = np.split(codes, 2)
+def _local_roots(edges: pa.Table) -> pa.RecordBatch:
+    """Nodes are numbered in order of rank, and each ends up pointing at the lowest number that it can reach."""
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks)
+    by_rank = np.argsort(np.concatenate([edges["rank_a"].to_numpy(), edges["rank_b"].to_numpy()]))
+    numbered = ends.take(by_rank).dictionary_encode()
+    nodes, numbers = numbered.dictionary, np.empty(len(ends), dtype=np.int64)
+    numbers[by_rank] = numbered.indices.to_numpy()
+    a, b = np.split(numbers, 2)
 
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    return pd.DataFrame({"node": nodes, "root": nodes[root]})
+    return pa.record_batch({"node": nodes, "root": nodes.take(root)})

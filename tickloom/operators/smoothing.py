@@ -22,13 +22,14 @@ def with_exponential_means(rows: DataFrame, key: str, order: str, value: str, **
         carried = None
         for batch in batches:
             keys = batch[key].to_pandas()
+            series_no = keys.ne(keys.shift()).cumsum()
             for name, span in spans.items():
                 weight = 2 / (span + 1)
                 values = pd.Series(batch[value].to_numpy().astype(float))
                 if carried and carried[key] == keys[0]:
                     values[0] = weight * values[0] + (1 - weight) * carried[name]
-                means = values.groupby(keys, sort=False).ewm(alpha=weight, adjust=False).mean()
-                batch = batch.append_column(name, pa.array(means.droplevel(0).sort_index()))
+                means = values.groupby(series_no).ewm(alpha=weight, adjust=False).mean()
+                batch = batch.append_column(name, pa.array(means.to_numpy()))
             [carried] = batch.select([key, *spans])[-1:].to_pylist()
             yield batch
 

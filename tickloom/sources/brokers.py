@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from tickloom.folders import Folder
 from tickloom.schemas import MESSAGE
 from tickloom.sinks.delivery import DRAIN, Trigger, current_stream, deliver
-from tickloom.sources.offsets import POSITIONS, between_positions, end_positions, positions_at
+from tickloom.sources.offsets import between_positions, end_positions, positions_at
 from tickloom.sources.tables import stream_files, table_path
 from tickloom.workspace import spread
 
@@ -72,7 +72,8 @@ class Broker(ABC):
         self, messages: DataFrame, checkpoint: str, topic: str | None = None, trigger: Trigger = DRAIN
     ) -> StreamingQuery:
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
-            self.publish(batch, topic, f"{current_stream(batch.sparkSession)}-{batch_id}")
+            stream = current_stream(batch.sparkSession)
+            self.publish(batch, topic, token=stream and f"{stream}-{batch_id}")
 
         return deliver(messages, [publish_batch], checkpoint, trigger)
 
@@ -103,11 +104,7 @@ class FolderBroker(Broker):
         _check_start(start)
         backlog = self.scan(*topics)
         messages = _on_topics(stream_files(self.spark, self.path, MESSAGE, self.files_per_batch), topics)
-        if isinstance(start, DataFrame):
-            messages = between_positions(messages, start)
-        elif start == "latest":
-            messages = between_positions(messages, self._end_at_first_start(backlog, checkpoint))
-        return spread(messages, like=backlog)
+        return spread(between_positions(messages, self._first_start(start, backlog, checkpoint)), like=backlog)
 
     def publish(self, messages: DataFrame, topic: str | None = None, token: str | None = None) -> None:
         folder = Folder(self.spark, self.path)
@@ -137,12 +134,18 @@ class FolderBroker(Broker):
         highest = self._read(*paths).select("msg_offset").orderBy(F.desc("msg_offset")).first()
         return newest if highest is None else max(newest, highest.msg_offset + 1)
 
-    def _end_at_first_start(self, backlog: DataFrame, checkpoint: str | None) -> DataFrame:
+    def _first_start(self, start: Start, backlog: DataFrame, checkpoint: str | None) -> DataFrame | None:
+        """The positions at which this checkpoint's first run started, or None for the beginning."""
+        if isinstance(start, str):
+            if start == "latest" and checkpoint is None:
+                raise ValueError("Starting at the latest position needs the consumer's checkpoint.")
+            start = end_positions(backlog) if start == "latest" else None
         if checkpoint is None:
-            raise ValueError("Starting at the latest position needs the consumer's checkpoint.")
+            return start
         progress = Folder(self.spark, checkpoint)
-        progress.add_table("start_positions", end_positions(backlog))
-        return self.spark.read.schema(POSITIONS).parquet(progress / "start_positions")
+        if start is not None and not progress.names():
+            progress.add_table("start_positions", start)
+        return self.spark.read.parquet(progress / "start_positions") if progress.holds("start_positions") else None
 
     def _read(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(*paths)
