@@ -99,9 +99,11 @@ class UpsertTable:
     def _versions(self) -> dict[int, list[int]]:
         """The shards of every stored version. A version never changes, so each is listed only once."""
         numbers = sorted(int(name.removeprefix("version=")) for name in self.folder.names())
-        listed = self._listed
-        self._listed = {number: listed[number] if number in listed else self._shards_in(number) for number in numbers}
-        return self._listed
+        known = self._listed
+        versions = {number: known[number] if number in known else self._shards_in(number) for number in numbers}
+        # A reader's thread may replace the cache at any moment, so each caller keeps its own listing.
+        self._listed = versions
+        return versions
 
     def _shards_in(self, version: int) -> list[int]:
         entries = [name.split("=") for name in self.folder.names(f"version={version}")]
