@@ -13,7 +13,7 @@ from tickloom.operators.usable import with_symbol
 from tickloom.plans.history import dated
 from tickloom.schemas import ARCHIVE_ID
 from tickloom.sources.tables import read_history
-from tickloom.workspace import materialize
+from tickloom.workspace import materialize, scratch_path, store
 
 
 def name_versions(history: DataFrame) -> DataFrame:
@@ -65,9 +65,9 @@ def link_companies(history: DataFrame) -> DataFrame:
     )
 
 
-def name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored, versioned table of the company name that each symbol carried."""
-    return materialize(name_versions(read_history(spark, data_dir)), "name-versions")
+def name_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """A versioned table of the company name that each symbol carried, written to `path` or to the shared folder."""
+    return store(name_versions(read_history(spark, data_dir)), path or scratch_path(spark, "name-versions"))
 
 
 def company_identity(spark: SparkSession, data_dir: str) -> DataFrame:

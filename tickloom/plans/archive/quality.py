@@ -10,7 +10,7 @@ from tickloom.operators.quantiles import medians
 from tickloom.plans.history import dated, ticks
 from tickloom.schemas import ARCHIVE_ID, SNAPSHOT_ID
 from tickloom.sources.tables import read_history
-from tickloom.workspace import materialize, scratch_path
+from tickloom.workspace import materialize, scratch_path, store
 
 PERCENT_TOLERANCE = 0.01
 _SYMBOL = r"\A[A-Z0-9.-]+\z"
@@ -43,8 +43,7 @@ def with_faults(history: DataFrame) -> DataFrame:
 def validate(history: DataFrame, path: str) -> DataFrame:
     """Write the tables `path/verdict=clean` and `path/verdict=quarantined` in one pass, and list the faults."""
     judged = with_faults(history).withColumn("verdict", F.expr("IF(array_size(faults) = 0, 'clean', 'quarantined')"))
-    judged.write.partitionBy("verdict").parquet(path)
-    quarantined = history.sparkSession.read.schema(judged.schema).parquet(path).where("verdict = 'quarantined'")
+    quarantined = store(judged, path, partition_by=["verdict"]).where("verdict = 'quarantined'")
     return quarantined.select(*ARCHIVE_ID, F.explode("faults").alias("fault"), "symbol")
 
 

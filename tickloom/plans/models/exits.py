@@ -18,7 +18,7 @@ from tickloom.plans.history import compare_lists, dated, poll_order
 from tickloom.schemas import SNAPSHOT_ID
 from tickloom.sources.api import PAUSE_SECONDS
 from tickloom.sources.tables import read_history, read_table
-from tickloom.workspace import materialize
+from tickloom.workspace import materialize, never_broadcast
 
 TRAINING_END = datetime(2025, 3, 24, tzinfo=UTC)
 
@@ -47,7 +47,7 @@ def exit_examples(history: DataFrame, feeds: DataFrame) -> DataFrame:
     compared = compare_lists(history, paced, "snapshot_ts", "next_ts").where("earlier_pos IS NOT NULL")
     labelled = compared.selectExpr(*paced.columns, "symbol", "earlier_pos AS list_pos", "later_pos IS NULL AS exited")
     labelled = dated(materialize(labelled, "labelled-members"))
-    return labelled.join(_track_records(labelled), ["feed_id", "symbol", "quote_date"]).selectExpr(
+    return never_broadcast(labelled).join(_track_records(labelled), ["feed_id", "symbol", "quote_date"]).selectExpr(
         *SNAPSHOT_ID, "symbol", "next_ts", "exited", *(f"{formula} AS {name}" for name, formula in FEATURES.items())
     )
 

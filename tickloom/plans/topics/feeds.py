@@ -12,7 +12,7 @@ from tickloom.schemas import MESSAGE_ID, MESSAGE_ORDER
 from tickloom.sources.api import PAUSE_SECONDS
 from tickloom.sources.http import OK
 from tickloom.sources.tables import read_table
-from tickloom.workspace import scratch_path
+from tickloom.workspace import never_broadcast, scratch_path, store
 
 
 def reconcile(calls: DataFrame, feeds: DataFrame, messages: DataFrame) -> DataFrame:
@@ -89,14 +89,12 @@ def without_repeats(messages: DataFrame) -> DataFrame:
     runs = merge_runs(polls, in_order, same_payload, merge, burst=resent_copies)
     kept = runs.selectExpr("topic", "first.msg_partition", "first.msg_offset", "n_polls - 1 AS repeats", "last_seen")
     keyless = messages.where("msg_key IS NULL").selectExpr("*", "0L AS repeats", "msg_timestamp AS last_seen")
-    return keyless.unionByName(messages.join(kept, list(MESSAGE_ID)))
+    return keyless.unionByName(never_broadcast(messages).join(kept, list(MESSAGE_ID)))
 
 
 def shrink_log(messages: DataFrame, path: str) -> DataFrame:
     """Write `without_repeats` to `path`, which can then be opened as a folder broker, and return it."""
-    kept = without_repeats(messages)
-    kept.write.parquet(path)
-    return messages.sparkSession.read.schema(kept.schema).parquet(path)
+    return store(without_repeats(messages), path)
 
 
 def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

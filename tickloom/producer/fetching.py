@@ -15,7 +15,7 @@ from tickloom.sources.api import QuoteApi, RecordedApi
 from tickloom.sources.brokers import Broker, FolderBroker
 from tickloom.sources.http import MAX_TRIES, OK
 from tickloom.sources.tables import read_table
-from tickloom.workspace import scratch_path
+from tickloom.workspace import never_broadcast, scratch_path
 
 ANSWER_LOG = (
     "feed_id BIGINT, run_id BIGINT, poll_no INT, feed_name STRING, topic STRING, url STRING, "
@@ -94,7 +94,7 @@ def fetch_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     publisher = Publisher(spark, api, broker, f"{folder}/answers", key=request_key())
     outcomes = publisher.send(api.requests(read_table(spark, data_dir, "feeds")))
     kind = json_kind("payload")
-    return outcomes.join(published_requests(broker), list(REQUEST_ID), "left").select(
+    return outcomes.join(never_broadcast(published_requests(broker)), list(REQUEST_ID), "left").select(
         *REQUEST_ID,
         "topic",
         "outcome",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.picking import first_per, top_per
 from tickloom.schemas import REQUEST_ID, RUN_ID
 from tickloom.sources.http import RETRIED_STATUSES
-from tickloom.workspace import materialize
+from tickloom.workspace import materialize, never_broadcast
 
 # The usual pause between polls, and the calls that one key may make in 24 hours.
 PAUSE_SECONDS = 5
@@ -58,8 +58,7 @@ class RecordedApi:
         answers = self._as_recorded() if self.max_tries is None else self._retried(self.max_tries)
         if self.stored_by_poll:
             answers = materialize(answers, "recorded-answers", partition_by=["poll_no"])
-        # Bodies compress so well that their size on disk could tempt the planner to broadcast them.
-        return answers.hint("merge")
+        return never_broadcast(answers)
 
     def _as_recorded(self) -> DataFrame:
         last_try = F.max_by(F.struct("requested_at", "status", "body"), F.struct(*_TRY_ORDER))

@@ -39,12 +39,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` as a new Parquet table, and return that table."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a table. That cuts their lineage and tells the planner their real size."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    stored = store(rows, path, partition_by)
     _made_in_block.get([]).append(path.rpartition("/")[2])
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored
 
 
 @contextmanager
@@ -66,6 +72,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that compresses so well that its size on disk could tempt the planner to broadcast it."""
+    return rows.hint("merge")
+
+
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Give every core work when the input has too few splits. Large inputs are left unshuffled.
 
