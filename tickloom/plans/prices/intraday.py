@@ -14,6 +14,7 @@ from tickloom.operators.trailing import trailing_stats
 from tickloom.plans.history import dated, distinct_ticks, ticks
 from tickloom.schemas import ARCHIVE_ORDER
 from tickloom.sources.tables import read_history
+from tickloom.workspace import materialize
 
 
 def trailing_prices(history: DataFrame, seconds: int = HOUR) -> DataFrame:
@@ -69,11 +70,9 @@ def returns_after_entry(history: DataFrame, horizons: Sequence[int] = (1, 24)) -
     """
     entry_id = ["symbol", "quote_date", "horizon_hours"]
     quotes = ticks(history)
-    entries = (
-        first_per(dated(quotes), ["symbol", "quote_date"], ARCHIVE_ORDER)
-        .withColumn("horizon_hours", F.explode(F.lit(list(horizons))))
-        .selectExpr(*entry_id, "snapshot_ts AS entry_ts", "price AS entry_price")
-    )
+    firsts = materialize(first_per(dated(quotes), ["symbol", "quote_date"], ARCHIVE_ORDER), "first-quotes")
+    per_horizon = firsts.withColumn("horizon_hours", F.explode(F.lit(list(horizons))))
+    entries = per_horizon.selectExpr(*entry_id, "snapshot_ts AS entry_ts", "price AS entry_price")
     horizon = F.col("horizon_hours") * HOUR
     searches = entries.withColumns({"opens": shifted("entry_ts", horizon), "closes": shifted("entry_ts", horizon * 2)})
     by_day = searches.withColumn("day", F.explode(F.sequence(utc_date("opens"), utc_date("closes"))))
