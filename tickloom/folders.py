@@ -40,6 +40,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(parent))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def add_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write `rows` as the Parquet folder `name`. If that exists, `rows` is not even computed."""
         if self.holds(name):

@@ -77,11 +77,15 @@ def _local_roots(edges: pa.Table) -> pa.RecordBatch:
     numbered = ends.take(by_rank).dictionary_encode()
     nodes, numbers = numbered.dictionary, np.empty(len(ends), dtype=np.int64)
     numbers[by_rank] = numbered.indices.to_numpy()
-    a, b = np.split(numbers, 2)
-
     root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    unite(root, *np.split(numbers, 2))
     return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Add the edges from `a` to `b` to a forest in which every node points at the lowest one that it can reach."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root[:] = root[root]
