@@ -4,10 +4,12 @@ In each pass, every task merges the part of the graph that it holds, and only no
 tasks merged differently make edges for the next pass. Each merged group is named after a randomly
 ranked member, so the graph shrinks by a constant share per pass and even a long chain needs only
 logarithmically many (Boegeholz et al., "In-database connected component analysis", 2020).
+Tasks are filled up to a fixed number of edges, so a pass takes fewer of them as the graph shrinks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,16 +27,20 @@ EDGES_IN_MEMORY = 1_000_000
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """One row per `node` of the two-column `edges`: its `component` (the least node in it) and its `size`."""
-    remaining = edges.toDF("a", "b")
+    remaining = materialize(edges.toDF("a", "b"), "edges")
     passes = []
-    while not passes or not remaining.isEmpty():
-        merged = materialize(_merge_within_tasks(remaining, len(passes), edges_in_memory), "merged-nodes")
+    while (n_tasks := math.ceil(2 * remaining.count() / edges_in_memory)) > 1:
+        both_ways = remaining.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+        # Rebalancing keeps a node's neighbours together, but splits a hub that would overload one task.
+        neighbourhoods = both_ways.hint("rebalance", "a").coalesce(n_tasks).sortWithinPartitions("a")
+        merged = materialize(_merge_within_tasks(neighbourhoods, len(passes), edges_in_memory), "merged-nodes")
         chosen = merged.groupBy("node").agg(F.min("root").alias("label"))
         disputed = merged.join(chosen, "node").where("root != label").selectExpr("root AS a", "label AS b")
         remaining = materialize(disputed.distinct(), "remaining-edges")
         passes.append(chosen)
 
-    labels = passes.pop()
+    last_pass = _merge_within_tasks(remaining.coalesce(1), len(passes), edges_in_memory)
+    labels = materialize(last_pass.toDF("node", "label"), "labels")
     while passes:
         later = labels.toDF("label", "final_label")
         resolved = passes.pop().join(later, "label", "left").selectExpr("node", "coalesce(final_label, label) AS label")
@@ -49,10 +55,7 @@ def _merge_within_tasks(edges: DataFrame, seed: int, edges_in_memory: int) -> Da
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_local_roots, _gathered(batches, edges_in_memory))
 
-    both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    # Rebalancing keeps a node's neighbours together, but splits a hub that would overload one task.
-    neighbourhoods = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
-    ranked = neighbourhoods.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
     node_type = edges.schema["a"].dataType.simpleString()
     return ranked.mapInArrow(merge, f"node {node_type}, root {node_type}")
 
