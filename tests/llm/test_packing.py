@@ -17,7 +17,7 @@ from tickloom.llm.packing import decompose, into_buckets
 from tickloom.llm.reports import packed_sequences
 from tickloom.llm.tokens import BatchTokenizer, tokenizer_definition
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0  　'a1.é£€あ", "  ", "\n\n", "'s", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0  　'a1.é£€あ", "  ", "\n\n", "'s", "'l", "word", "a,", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

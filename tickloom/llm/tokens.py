@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import itertools
 import os
+import string
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tickloom.llm.arrays import cut_at, offsets_of, text_bytes
+from tickloom.llm.arrays import cut_at, offsets_of, portions, text_bytes
 from tickloom.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 4096
+_WORDS_PER_STRING = 128
+_BYTES_PER_CALL = 1 << 16
 # The first UTF-8 bytes of all white space beyond ASCII.
 _MAY_START_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -31,63 +32,101 @@ def tokenizer_definition(path: str | None = None) -> str:
 class BatchTokenizer:
     """Gives the ids that the tokenizer gives for each whole text, with no special tokens added.
 
-    A byte-level tokenizer never merges across the white space between two words, so texts can be cut
-    there and the words remembered. Any other tokenizer is handed whole texts.
+    A byte-level tokenizer never merges across the white space or punctuation after a word, so texts
+    can be cut there and the words remembered. Any other tokenizer is handed whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _splits_at_spaces(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer)
+        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._is_punctuation = np.isin(np.arange(256), [ord(mark) for mark in set(string.punctuation) - set(special)])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text starts and the last one ends."""
-        if not self._by_words or len(self._words) > REMEMBERED_WORDS:
+        if self._token_bytes is None:
+            ids = self._encode_whole(texts)
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
+        if len(self._words) > REMEMBERED_WORDS:
             self._forget()
         data, offsets = text_bytes(texts)
-        is_cut = _between_words(data) if self._by_words else np.zeros(len(data) + 1, bool)
+        is_cut = self._between_words(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_at(data, cuts).dictionary_encode()
         places = self._places_of(words.dictionary)
-        ids = self._ids.take(places[words.indices.to_numpy()])
+        ids = self._ids.take(places).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _places_of(self, words: pa.Array) -> np.ndarray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        """Where each of the distinct `words` is remembered, after adding those that are new."""
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words, ids = words.take(unknown), [self._ids]
-        strings = iter(new_words.cast(pa.large_string()).to_numpy(zero_copy_only=False))
-        while some := list(itertools.islice(strings, _WORDS_PER_CALL)):
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays(ids)
+        self._words = pa.concat_arrays([self._words, new_words := words.take(unknown)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
         return places
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word, so words go in together wherever the joint is a safe place to cut."""
+        data, offsets = text_bytes(words)
+        is_joint = self._between_words(data)[offsets]
+        # Whether a cut is safe depends on two bytes to either side, which must belong to its own two words.
+        is_long = np.pad(np.diff(offsets) > 1, 1)
+        is_joint &= is_long[:-1] & is_long[1:]
+        is_joint[::_WORDS_PER_STRING] = False
+        ids = self._encode_whole(cut_at(data, offsets[~is_joint])).values
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        ids = []
+        for some in portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
+            strings = texts[some].cast(pa.large_string()).to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            ids.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+        return pa.chunked_array(ids, self._ids.type).combine_chunks()
+
+    def _between_words(self, data: np.ndarray) -> np.ndarray:
+        """Marks places where a token ends for certain, judging only by bytes whose meaning is plain."""
+        is_space, is_line_feed, is_visible = data == ord(" "), data == ord("\n"), data > ord(" ")
+        is_letter = (data | 32) - np.uint8(ord("a")) < 26
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (is_space | is_line_feed)[1:] & (is_visible & (data < 0x7F))[:-1]
+        for byte in _MAY_START_SPACE:
+            is_visible &= data != byte
+        # A lone line feed is a token of its own, while the last space of a run belongs to the next word.
+        is_cut[1:-1] |= is_cut[:-2] & is_line_feed[:-1] & is_visible[1:]
+        is_cut[:-2] |= is_space[:-1] & is_visible[1:]
+        after_letter = np.flatnonzero(is_letter[:-1] & (is_visible & ~is_letter)[1:]) + 1
+        is_cut[after_letter] = self._is_punctuation[data[after_letter]]
+        return is_cut
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for; None unless the tokenizer is a plain byte-level one."""
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder()
+    vocabulary = tokenizer.get_vocab()
+    is_plain = (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or any(map(str.isspace, token.content)) for token in added)
+        and isinstance(model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(byte in vocabulary for byte in splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or any(map(str.isspace, token.content)) for token in added.values())
     )
-
-
-def _between_words(data: np.ndarray) -> np.ndarray:
-    """Marks a space or line feed that follows visible ASCII, and a space that is surely the last of its run."""
-    is_space, is_visible = data == ord(" "), data > ord(" ")
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (is_space | (data == ord("\n")))[1:] & (is_visible & (data < 0x7F))[:-1]
-    for byte in _MAY_START_SPACE:
-        is_visible &= data != byte
-    is_cut[:-2] |= is_space[:-1] & is_visible[1:]
-    return is_cut
+    if not is_plain:
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return sizes
