@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookups import lookup_join
 from tickloom.shipping import ship_with_tasks
 from tickloom.workspace import materialize
 
@@ -43,10 +44,10 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     labels = materialize(last_pass.toDF("node", "label"), "labels")
     while passes:
         later = labels.toDF("label", "final_label")
-        resolved = passes.pop().join(later, "label", "left").selectExpr("node", "coalesce(final_label, label) AS label")
-        labels = materialize(resolved, "labels")
+        resolved = lookup_join(passes.pop(), later, ["label"], salt=["node"], how="left")
+        labels = materialize(resolved.selectExpr("node", "coalesce(final_label, label) AS label"), "labels")
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(components, "label").drop("label")
+    return lookup_join(labels, components, ["label"], salt=["node"]).drop("label")
 
 
 def _merge_within_tasks(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
