@@ -17,7 +17,7 @@ from tickloom.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 _WORDS_PER_STRING = 128
 _BYTES_PER_CALL = 1 << 16
 # The first UTF-8 bytes of all white space beyond ASCII.
@@ -37,10 +37,15 @@ class BatchTokenizer:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and every further thread would keep memory of its own for the worker's life.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
+        if self._token_bytes is not None:
+            # The model's own cache would only repeat ours, and outlives the model.
+            self._tokenizer.model._resize_cache(0)
         special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         self._is_punctuation = np.isin(np.arange(256), [ord(mark) for mark in set(string.punctuation) - set(special)])
         self._forget()
