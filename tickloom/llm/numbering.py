@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import unused_name
-from tickloom.workspace import materialize
+from tickloom.workspace import broadcast_if_small, materialize
 
 # `monotonically_increasing_id` counts a task's rows in this many low bits, below the task's number.
 _ROW_BITS = 33
@@ -31,5 +31,5 @@ def numbered(rows: DataFrame, name: str, order: Sequence[Column | str], within:
         .agg(F.count("*").alias("n"), F.min(place).alias("first"))
         .select(task, group, (F.zeroifnull(F.sum("n").over(earlier)) - F.col("first")).alias(shift))
     )
-    joined = placed.join(shifts, [task, group])
+    joined = placed.join(broadcast_if_small(shifts), [task, group])
     return joined.withColumn(name, F.col(place) + F.col(shift)).drop(place, task, group, shift)

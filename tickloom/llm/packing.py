@@ -79,6 +79,9 @@ def into_buckets(pieces: DataFrame, seed: int = 0) -> DataFrame:
     each, so a loader takes a batch of equal lengths as a range of ids. All given columns are carried.
     """
     order = [F.desc("length"), F.xxhash64("doc_id", "start", F.lit(seed)), "doc_id", "start"]
-    return numbered(materialize(pieces, "pieces"), "sequence_id", order).withColumns(
+    stored = materialize(pieces, "pieces")
+    # Only the pieces' names are sorted, so the token ids are shuffled just once.
+    numbers = numbered(stored.select("doc_id", "start", "length"), "sequence_id", order).drop("length")
+    return stored.join(numbers.hint("shuffle_hash"), ["doc_id", "start"]).withColumns(
         {"offset": F.lit(0).cast("bigint"), "bucket": F.bit_count(F.col("length") - 1)}
     )
