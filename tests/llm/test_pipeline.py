@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import documents_of, odd_rows, prose, texts_in, write, write_documents
+from tests.llm.test_simhash import brute_force as simhash_by_brute_force
 from tests.support.compare import grouped, rows_of
 from tests.test_shipping import LOAD_WITHOUT_PACKAGE
 from tickloom.llm import hamming, passages, repeats, resampling, subspace_join, token_automata, tokens
@@ -55,7 +56,7 @@ def test_a_stage_takes_odd_rows(spark, side_tables, name, stage):
     else:
         assert result.dtypes == documents.dtypes and set(rows_of(result)) <= set(rows_of(documents))
     if name == "near_duplicates":
-        expected -= {1002, 1003, 2**63 - 1}
+        expected = {component_id for *_, component_id in simhash_by_brute_force(odd_rows())}
     assert sorted(doc_id for doc_id, in rows_of(result.select("doc_id"))) == sorted(expected)
 
 

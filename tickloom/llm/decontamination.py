@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import or_empty, shingles, texts_of
+from tickloom.operators.lookups import lookup_join
 from tickloom.workspace import broadcast_if_small, materialize
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 # A containing document shares at least this many sketch values, so one common phrase makes no candidate.
 SPARE_HASHES = 3
+# Up to this many bare hashes are sent to every executor, which keeps the corpus's shingles out of any shuffle.
+MAX_BROADCAST_HASHES = 8_000_000
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -67,38 +70,43 @@ def find_contamination(
         )
     )
     texts = texts_of(documents)
-    candidates = materialize(_candidates(texts, broadcast_if_small(sketches), shingle_words), "candidates")
+    candidates = materialize(_candidates(texts, materialize(sketches, "sketches"), shingle_words), "candidates")
 
     suspects = texts.join(broadcast_if_small(candidates.select("doc_id").distinct()), "doc_id")
     present = shingles(suspects.select("doc_id", _words()), shingle_words).join(
-        broadcast_if_small(item_shingles.selectExpr("xxhash64(shingle) AS hash").distinct()),
+        broadcast_if_small(item_shingles.selectExpr("xxhash64(shingle) AS hash").distinct(), MAX_BROADCAST_HASHES),
         F.xxhash64("shingle") == F.col("hash"),
         "left_semi",
     )
-    return (
-        candidates.join(item_shingles, "item")
+    verified = (
+        lookup_join(candidates, item_shingles, ["item"], salt=["doc_id"])
         .join(present, ["doc_id", "shingle"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("n_shared"))
         .where("n_shared >= min_shared")
-        .join(items.select("item", "item_id").distinct(), "item")
-        .selectExpr("doc_id", "item_id", "n_shared", "n_shingles", "n_shared / n_shingles AS containment")
     )
+    ids = items.select("item", "item_id").distinct()
+    leaks = lookup_join(materialize(verified, "verified"), ids, ["item"], salt=["doc_id"])
+    return leaks.selectExpr("doc_id", "item_id", "n_shared", "n_shingles", "n_shared / n_shingles AS containment")
 
 
 def _candidates(texts: DataFrame, sketches: DataFrame, shingle_words: int) -> DataFrame:
     """The pairs whose sketches share enough values, and whose document is long enough for the item."""
     highest = sketches.agg(F.max("hash")).first()[0]
     sized = texts.select("doc_id", _words()).withColumn("n_words", F.size("words"))
-    return (
+    hits = (
         shingles(sized, shingle_words)
         # A generator keeps the filters below from hashing every shingle again.
         .select("doc_id", "n_words", F.explode(F.array(F.xxhash64("shingle"))).alias("hash"))
         .where(F.col("hash") <= F.lit(highest))
-        .join(sketches, "hash")
+        .join(broadcast_if_small(sketches.select("hash").distinct(), MAX_BROADCAST_HASHES), "hash", "left_semi")
+        .distinct()
+    )
+    return (
+        lookup_join(materialize(hits, "hits"), sketches, ["hash"], salt=["doc_id"])
         .where("n_words >= min_shared")
         .groupBy("doc_id", "item", "n_shingles", "min_shared", "min_hits")
-        .agg(F.size(F.collect_set("hash")).alias("n_hits"))
+        .agg(F.count("*").alias("n_hits"))
         .where("n_hits >= min_hits")
         .drop("n_hits", "min_hits")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.corpus import shingles, texts_of
 from tickloom.llm.hamming import hamming_links
 from tickloom.operators.components import connected_components
+from tickloom.operators.lookups import lookup_join
 from tickloom.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -30,10 +31,16 @@ def simhash_duplicates(
     ignored, and no documents give no rows.
     """
     prints = materialize(fingerprints(documents, shingle_words), "fingerprints")
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    components = connected_components(hamming_links(nodes, max_distance))
-    classes = nodes.join(components, "node", "left").selectExpr("fingerprint", "nvl(component, node) AS component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    nodes = materialize(nodes, "distinct-fingerprints")
+    components = connected_components(hamming_links(nodes.drop("copies"), max_distance))
+    classes = (
+        nodes.join(components, "node", "left")
+        .where("copies > 1 OR component IS NOT NULL")
+        .selectExpr("fingerprint", "coalesce(component, node) AS component")
+    )
+    members = lookup_join(prints, classes, ["fingerprint"], salt=["doc_id"], how="left")
+    return members.selectExpr("doc_id", "fingerprint", "coalesce(component, doc_id) AS component_id")
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

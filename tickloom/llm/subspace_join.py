@@ -27,6 +27,7 @@ from tickloom.llm.arrays import lists_of, mixed
 from tickloom.llm.corpus import one_per_id
 from tickloom.llm.tiles import in_tiles
 from tickloom.operators.components import connected_components, unite
+from tickloom.operators.lookups import lookup_join
 from tickloom.shipping import ship_with_tasks
 from tickloom.workspace import materialize
 
@@ -80,7 +81,7 @@ def embedding_duplicates(
         .selectExpr("digest", "copies - 1 + zeroifnull(n) AS n", "coalesce(component, node) AS component")
     )
     return (
-        keyed.join(results, "digest", "left")
+        lookup_join(keyed, results.where("n > 0"), ["digest"], salt=["vec_id"], how="left")
         .selectExpr("vec_id", "zeroifnull(n) AS n_links", "coalesce(component, vec_id) AS component_id")
         .withColumn("kept", F.expr("vec_id = component_id"))
     )
