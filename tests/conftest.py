@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.awkward import write_awkward_tables
 from tests.support.tables import Tables, write_tables
@@ -76,3 +77,18 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def sent_to_kafka(monkeypatch):
+    """Stands in for the Kafka connector's writer, and notes the options and records of each delivery."""
+    deliveries, choose_format = [], DataFrameWriter.format
+
+    def choose(writer, name):
+        if name == "kafka":
+            writer.options = lambda **options: deliveries.append((options, writer._df)) or writer
+            writer.save = lambda: None
+        return choose_format(writer, name)
+
+    monkeypatch.setattr(DataFrameWriter, "format", choose)
+    return deliveries

@@ -1,20 +1,22 @@
 """Topics in a folder, and what is asked of Spark's Kafka connector."""
 
 import json
+from random import Random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import at, message, write_table
 from tickloom.schemas import MESSAGE, QUOTE
 from tickloom.sinks.delivery import every
 from tickloom.sinks.parquet import AppendTable
-from tickloom.sources.brokers import FolderBroker, KafkaBroker, open_broker
+from tickloom.sources.brokers import SOURCE_TIME_HEADER, FolderBroker, KafkaBroker, open_broker
 from tickloom.sources.offsets import POSITIONS
+from tickloom.streaming.changes import PriceChanges
 from tickloom.streaming.consumer import consume_quotes
+from tickloom.streaming.forwarding import rekey_by_symbol
 
 KAFKA_RECORD = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
@@ -110,7 +112,9 @@ class FakeReader:
     """Notes the options that the connector would get, and returns three messages in its columns."""
 
     def __init__(self, spark):
-        self.records = spark.createDataFrame([message(offset, "[]") for offset in range(3)], KAFKA_RECORD)
+        records = spark.createDataFrame([message(offset, "[]") for offset in range(3)], KAFKA_RECORD)
+        header = f"struct('{SOURCE_TIME_HEADER}' AS key, binary(IF(offset = 1, '1743465599999999', 'x')) AS value)"
+        self.records = records.selectExpr("*", f"IF(offset > 0, array({header}), NULL) AS headers")
 
     def format(self, name):
         assert name == "kafka"
@@ -134,6 +138,7 @@ def test_kafka_subscription(spark, connector):
     assert kafka.subscribe("a", "b", start="latest").dtypes == spark.createDataFrame([], MESSAGE).dtypes
     assert connector.readStream.given == {
         "kafka.bootstrap.servers": "host:9092",
+        "includeHeaders": "true",
         "subscribe": "a,b",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "1000",
@@ -160,11 +165,45 @@ def test_kafka_turns_times_into_offsets_itself(connector):
     assert connector.read.given["endingTimestamp"] == "1743465601500"
 
 
-def test_kafka_gets_binary_records_and_must_acknowledge_them(spark, monkeypatch):
-    seen = {}
-    monkeypatch.setattr(DataFrameWriter, "options", lambda writer, **options: seen.update(options) or writer)
-    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: seen.update(records=writer._df))
-    KafkaBroker(spark, "host:9092").publish(spark.sql("SELECT 'é' AS msg_value"), "quotes")
-    assert seen["kafka.acks"] == "all"
-    assert seen["records"].columns == ["key", "value", "topic"]
-    assert rows_of(seen["records"]) == [(None, "é".encode(), "quotes")]
+def test_a_kafka_message_gets_its_own_time_back_from_its_header(connector):
+    times = KafkaBroker(connector, "host:9092").scan("quotes").select("msg_offset", "msg_timestamp")
+    assert_same_rows(times, [(0, at()), (1, at(-1e-6)), (2, at())])
+
+
+def test_kafka_gets_binary_records_and_must_acknowledge_them(spark, sent_to_kafka):
+    messages = spark.sql("SELECT 'é' AS msg_value, timestamp_micros(7) AS msg_timestamp")
+    KafkaBroker(spark, "host:9092").publish(messages, "quotes")
+    [(options, records)] = sent_to_kafka
+    assert options["kafka.acks"] == "all"
+    assert records.columns == ["key", "value", "topic", "headers"]
+    assert rows_of(records) == [(None, "é".encode(), "quotes", [{"key": SOURCE_TIME_HEADER, "value": b"7"}])]
+
+
+def test_kafka_gets_a_keys_messages_in_order_from_one_task(spark, sent_to_kafka):
+    messages = spark.range(200).repartition(8).selectExpr("id", "'feed' AS msg_key", "string(id) AS msg_value")
+    KafkaBroker(spark, "host:9092").publish(messages, "quotes", order=["id"])
+    values, tasks = zip(*rows_of(sent_to_kafka[0][1].selectExpr("int(string(value))", "spark_partition_id()")))
+    assert values == tuple(range(200)) and len(set(tasks)) == 1
+
+
+@pytest.mark.parametrize("n_files", [1, 12])
+def test_forwarding_keeps_the_order_of_a_partition(spark, settings, tmp_path, n_files):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    snapshots = [json.dumps([{"symbol": "A", "price": 2 * n + step} for step in (1, 2)]) for n in range(200)]
+    shuffled = Random(0).sample([message(n, text, seconds=n, partition=3) for n, text in enumerate(snapshots)], 200)
+    for number in range(n_files):
+        write_table(tmp_path / "source" / f"{number}.parquet", "topic_messages", shuffled[number::n_files])
+    source, mirror, by_symbol = (FolderBroker(spark, f"{tmp_path}/{name}") for name in ("source", "mirror", "symbols"))
+    mirror.publish_stream(source.subscribe(), f"{tmp_path}/mirroring").awaitTermination()
+    rekey_by_symbol(source.subscribe(), by_symbol, f"{tmp_path}/rekeying").awaitTermination()
+
+    def payloads(broker):
+        assert len(broker.scan().inputFiles()) > 4
+        return [value.decode() for value, in rows_of(broker.scan().orderBy("msg_offset").select("msg_value"))]
+
+    def price_changes(broker):
+        return PriceChanges(spark, f"{broker.path}-changes").run(broker.subscribe()).drop("msg_offset")
+
+    assert payloads(mirror) == snapshots
+    assert [json.loads(payload)["price"] for payload in payloads(by_symbol)] == list(range(1, 401))
+    assert_same_rows(price_changes(mirror), price_changes(source))

@@ -16,7 +16,7 @@ from tickloom.sources.api import PAUSE_SECONDS, QuoteApi, RecordedApi
 from tickloom.sources.brokers import Broker, FolderBroker
 from tickloom.sources.tables import read_table
 from tickloom.streaming.consumer import consume_quotes
-from tickloom.workspace import scratch_path
+from tickloom.workspace import materialize, scratch_path
 
 # Sent when a run ends. It has no quote members, so consumers show it as one all-null row.
 CLOSING_MESSAGE = '{"test": "end of run"}'
@@ -43,14 +43,14 @@ def run_feeds(
     on_topic = F.col("topic") == topic
     runs = runs.where(on_topic)
     first_requests = runs.withColumn("poll_no", F.lit(0)) if first_requests is None else first_requests.where(on_topic)
-    closing = runs.select(F.col("feed_name").alias("msg_key"), F.lit(CLOSING_MESSAGE).alias("msg_value"))
+    closing = runs.select("topic", F.col("feed_name").alias("msg_key"), F.lit(CLOSING_MESSAGE).alias("msg_value"))
     publisher = Publisher(runs.sparkSession, api, broker, f"{folder}/answers")
 
     first_answers = publisher.send(first_requests)
     consumer = consume_quotes(broker, f"{folder}/consumer", sinks, topic=topic, trigger=every())
     try:
         poll_feeds(runs, publisher, f"{folder}/poller", polls, pause_seconds, polls_per_batch)
-        broker.publish(closing, topic, delivery_token(first_answers, "closing"))
+        publisher.publish_once(closing, delivery_token(first_answers, "closing"))
         consumer.processAllAvailable()
     finally:
         consumer.stop()
@@ -60,15 +60,15 @@ def feed_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote rows that come out when all recorded runs of the quote topic's feeds pass through a topic."""
     folder = scratch_path(spark, "end-to-end")
     api = RecordedApi(read_table(spark, data_dir, "api_responses"))
-    feeds = read_table(spark, data_dir, "feeds")
+    requests = materialize(api.requests(read_table(spark, data_dir, "feeds").drop("api_key")), "requests")
     received = AppendTable(spark, f"{folder}/quotes", QUOTE)
     run_feeds(
-        api.runs(feeds),
+        requests.drop("poll_no").distinct(),
         api,
         FolderBroker(spark, f"{folder}/topics"),
         [received],
         folder,
-        first_requests=api.requests(feeds).where(~F.col("poll_no").between(1, POLLS)),
+        first_requests=requests.where(~F.col("poll_no").between(1, POLLS)),
         pause_seconds=0,
         polls_per_batch=POLLS,
     )

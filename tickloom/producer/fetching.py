@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +29,23 @@ class Publisher:
 
     A request is a row of the feeds table with a `run_id` and a `poll_no`. A live call spends quota and
     cannot be repeated with the same result, so answers are stored first and published from the log.
-    Messages are keyed by `key`, stamped with the time of the call, and hold the body unchanged.
+    Messages are keyed by `key`, stamped with the time of the call, and hold the body unchanged. Those
+    of one key are sent in `order`, which keys that never repeat can do without.
     """
 
     def __init__(
-        self, spark: SparkSession, api: QuoteApi, broker: Broker, log_path: str, key: Column | str = "feed_name"
+        self,
+        spark: SparkSession,
+        api: QuoteApi,
+        broker: Broker,
+        log_path: str,
+        key: Column | str = "feed_name",
+        order: Sequence[str] = ("msg_timestamp", *REQUEST_ID),
     ):
         self.api = api
         self.broker = broker
         self.key = key
+        self.order = order
         self.log = AppendTable(spark, log_path, ANSWER_LOG)
 
     def send(self, requests: DataFrame, batch_no: int = 0) -> DataFrame:
@@ -56,9 +65,15 @@ class Publisher:
         answers = self.log.read(batch_no)
         messages = answers.where("outcome = 'published'").withColumn("msg_key", as_column(self.key))
         renamed = messages.withColumnsRenamed({"body": "msg_value", "requested_at": "msg_timestamp"})
-        self.broker.publish(renamed, token=delivery_token(answers, str(batch_no)))
+        self.publish_once(renamed, delivery_token(answers, str(batch_no)), self.order)
         return answers
 
+    def publish_once(self, messages: DataFrame, token: str, order: Sequence[str] = ()) -> None:
+        """Publish unless the log records this delivery as finished, since not every broker can tell a repeat."""
+        if not self.log.folder.holds(f"_published-{token}"):
+            self.broker.publish(messages, token=token, order=order)
+            self.log.folder.add_text(f"_published-{token}", "")
+
 
 def delivery_token(answers: DataFrame, step: str) -> str:
     """Names a step after the uniquely named files of its logged answers, so a resumed run does not repeat it."""
@@ -91,7 +106,7 @@ def fetch_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "fetch")
     api = RecordedApi(read_table(spark, data_dir, "api_responses"))
     broker = FolderBroker(spark, f"{folder}/topics")
-    publisher = Publisher(spark, api, broker, f"{folder}/answers", key=request_key())
+    publisher = Publisher(spark, api, broker, f"{folder}/answers", key=request_key(), order=())
     outcomes = publisher.send(api.requests(read_table(spark, data_dir, "feeds")))
     kind = json_kind("payload")
     return outcomes.join(never_broadcast(published_requests(broker)), list(REQUEST_ID), "left").select(

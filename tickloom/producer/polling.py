@@ -89,7 +89,7 @@ def poll_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     api = RecordedApi(read_table(spark, data_dir, "api_responses"), stored_by_poll=True)
     runs = materialize(api.runs(read_table(spark, data_dir, "feeds").drop("api_key")), "runs")
     broker = FolderBroker(spark, f"{folder}/topics")
-    publisher = Publisher(spark, api, broker, f"{folder}/answers", key=request_key())
+    publisher = Publisher(spark, api, broker, f"{folder}/answers", key=request_key(), order=())
     for polls in (POLLS // 2, POLLS):
         poll_feeds(runs, publisher, f"{folder}/checkpoint", polls, pause_seconds=0)
     return poll_report(publisher.log.read(), published_requests(broker))

@@ -17,11 +17,11 @@ LISTINGS_TOPIC = "listings"
 
 
 def replay_archive(history: DataFrame, broker: Broker, topic: str = QUOTES_TOPIC) -> None:
-    """Publish one message per archived snapshot, keyed by its feed's id and stamped with its own time."""
+    """Publish one message per archived snapshot, oldest first, keyed by its feed's id and with its own time."""
     quotes = history.withColumnRenamed("changes_percentage", "changesPercentage")
     snapshots = encode_arrays(quotes, QUOTE_FIELDS, by=SNAPSHOT_ID, position="list_pos")
     messages = snapshots.selectExpr("string(feed_id) AS msg_key", "msg_value", "snapshot_ts AS msg_timestamp")
-    broker.publish(messages, topic)
+    broker.publish(messages, topic, order=["msg_timestamp", "msg_key"])
 
 
 def publish_rows(rows: DataFrame, key: str, broker: Broker, topic: str) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tickloom.folders import Folder
-from tickloom.schemas import MESSAGE
+from tickloom.schemas import MESSAGE, MESSAGE_ID
 from tickloom.sinks.delivery import DRAIN, Trigger, current_stream, deliver
 from tickloom.sources.offsets import between_positions, end_positions, positions_at
 from tickloom.sources.tables import stream_files, table_path
@@ -38,7 +38,12 @@ _KAFKA_COLUMNS = {
 _KAFKA_OPEN_OFFSET = {"starting": -2, "ending": -1}
 # Kafka's own topics start with an underscore.
 _KAFKA_USER_TOPICS = "[^_].*"
+# The connector stamps a record when it sends it, so the message's own time travels in this header.
+SOURCE_TIME_HEADER = "source-time-micros"
 _CREATION_TIME = 0
+# `monotonically_increasing_id` counts a task's rows in this many low bits, below the task's number.
+_ROW_BITS = 33
+_TASK_OF_FILE = re.compile(r"part-([0-9]+)-")
 _DELIVERY = re.compile(r"(?P<first_offset>[0-9]{19})-(?P<token>.+)")
 
 
@@ -61,19 +66,30 @@ class Broker(ABC):
         """
 
     @abstractmethod
-    def publish(self, messages: DataFrame, topic: str | None = None, token: str | None = None) -> None:
+    def publish(
+        self, messages: DataFrame, topic: str | None = None, token: str | None = None, order: Sequence[str] = ()
+    ) -> None:
         """Send every row's `msg_value` to `topic`, or to the row's own, and return once all are durable.
 
         `msg_key` and `msg_timestamp` are optional. `token` names this delivery, for brokers that can
-        recognise one that is repeated.
+        recognise one that is repeated. Messages with the same key arrive in the `order` of the named columns.
         """
 
     def publish_stream(
-        self, messages: DataFrame, checkpoint: str, topic: str | None = None, trigger: Trigger = DRAIN
+        self,
+        messages: DataFrame,
+        checkpoint: str,
+        topic: str | None = None,
+        trigger: Trigger = DRAIN,
+        order: Sequence[str] | None = None,
     ) -> StreamingQuery:
+        """Publish each batch. Messages that come from a broker keep their order there, unless given another."""
+        if order is None:
+            order = [name for name in MESSAGE_ID if name in messages.columns and "msg_offset" in messages.columns]
+
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
             stream = current_stream(batch.sparkSession)
-            self.publish(batch, topic, token=stream and f"{stream}-{batch_id}")
+            self.publish(batch, topic, stream and f"{stream}-{batch_id}", order)
 
         return deliver(messages, [publish_batch], checkpoint, trigger)
 
@@ -83,8 +99,9 @@ class FolderBroker(Broker):
     """Topics kept as Parquet files under `path`: a stored copy of a broker, or a stand-in for one.
 
     Each delivery appears atomically as one subfolder, and a repeated token adds nothing. There may be
-    one publisher at a time. Publishing needs no shuffle, because every task numbers its messages from
-    a range of its own: offsets are unique and rise from delivery to delivery, but leave gaps.
+    one publisher at a time. Every task numbers its messages from a range of its own: offsets are unique
+    and rise from delivery to delivery, but leave gaps. So publishing needs a shuffle only to keep an
+    order, and even then a hot key is shared among tasks. A message that has a `msg_partition` keeps it.
     """
 
     spark: SparkSession
@@ -106,33 +123,38 @@ class FolderBroker(Broker):
         messages = _on_topics(stream_files(self.spark, self.path, MESSAGE, self.files_per_batch), topics)
         return spread(between_positions(messages, self._first_start(start, backlog, checkpoint)), like=backlog)
 
-    def publish(self, messages: DataFrame, topic: str | None = None, token: str | None = None) -> None:
+    def publish(
+        self, messages: DataFrame, topic: str | None = None, token: str | None = None, order: Sequence[str] = ()
+    ) -> None:
         folder = Folder(self.spark, self.path)
         entries = folder.names()
         token = token or uuid.uuid4().hex
         if any(found and found["token"] == token for found in map(_DELIVERY.fullmatch, entries)):
             return
         first_offset = self._next_offset(folder, entries)
+        if order:
+            messages = messages.repartitionByRange(*order).sortWithinPartitions(*order)
         # Keyless messages stay with their task, which keeps the lines of one file in order.
         lane = F.when(F.isnull("msg_key"), F.spark_partition_id()).otherwise(F.xxhash64("msg_key"))
-        numbered = _addressed(messages, topic).withColumns(
-            {
-                "msg_partition": F.pmod(lane, F.lit(self.partitions)).cast("int"),
-                "msg_offset": F.monotonically_increasing_id() + first_offset,
-                "msg_timestamp_type": F.lit(_CREATION_TIME),
-            }
+        partition = _given(messages, "msg_partition", F.pmod(lane, F.lit(self.partitions)))
+        numbered = _addressed(messages, topic).select(
+            *("msg_key", "msg_value", "topic", "msg_timestamp"),
+            partition.cast("int").alias("msg_partition"),
+            (F.monotonically_increasing_id() + first_offset).alias("msg_offset"),
+            F.lit(_CREATION_TIME).alias("msg_timestamp_type"),
         )
         folder.add_table(f"{first_offset:019d}-{token}", numbered)
 
     def _next_offset(self, folder: Folder, entries: Sequence[str]) -> int:
-        """Deliveries are named after their first offset, so only the newest and any foreign files are read."""
-        if not entries:
-            return 0
+        """The names of the newest delivery and of its files tell where it ends, so only foreign files are read."""
         firsts = {found.string: int(found["first_offset"]) for found in map(_DELIVERY.fullmatch, entries) if found}
-        newest = max(firsts.values(), default=0)
-        paths = [folder / name for name in entries if firsts.get(name, newest) == newest]
-        highest = self._read(*paths).select("msg_offset").orderBy(F.desc("msg_offset")).first()
-        return newest if highest is None else max(newest, highest.msg_offset + 1)
+        end = 0
+        if newest := max(firsts, default=None):
+            last_task = max((int(_TASK_OF_FILE.match(name)[1]) for name in folder.names(newest)), default=0)
+            end = firsts[newest] + (last_task + 1 << _ROW_BITS)
+        if foreign := [folder / name for name in entries if name not in firsts]:
+            end = max(end, self._read(*foreign).agg(F.max("msg_offset") + 1).first()[0] or 0)
+        return end
 
     def _first_start(self, start: Start, backlog: DataFrame, checkpoint: str | None) -> DataFrame | None:
         """The positions at which this checkpoint's first run started, or None for the beginning."""
@@ -155,9 +177,10 @@ class FolderBroker(Broker):
 class KafkaBroker(Broker):
     """Kafka, through Spark's connector, which is given any further `options`.
 
-    The connector delivers at least once and stamps messages itself. It can seek to positions only if
-    it is told about every partition, so give `partition_counts` by topic where positions are used;
-    without them the topics are read from the start and filtered.
+    The connector delivers at least once. It can seek to positions only if it is told about every
+    partition, so give `partition_counts` by topic where positions are used; without them the topics are
+    read from the start and filtered. Kafka numbers messages as they arrive, so to keep an order each
+    key's share of a batch goes through one task.
     """
 
     spark: SparkSession
@@ -174,8 +197,14 @@ class KafkaBroker(Broker):
             return self._load(self.spark.readStream, topics, {"starting": start}, {"startingOffsets": "earliest"})
         return self._load(self.spark.readStream, topics, {}, {"startingOffsets": start})
 
-    def publish(self, messages: DataFrame, topic: str | None = None, token: str | None = None) -> None:
-        records = _addressed(messages, topic).selectExpr("msg_key AS key", "msg_value AS value", "topic")
+    def publish(
+        self, messages: DataFrame, topic: str | None = None, token: str | None = None, order: Sequence[str] = ()
+    ) -> None:
+        addressed = _addressed(messages, topic)
+        if order:
+            addressed = addressed.repartition("topic", "msg_key").sortWithinPartitions(*order)
+        header = f"struct('{SOURCE_TIME_HEADER}' AS key, binary(string(unix_micros(msg_timestamp))) AS value)"
+        records = addressed.selectExpr("msg_key AS key", "msg_value AS value", "topic", f"array({header}) AS headers")
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", **self.options}
         records.write.format("kafka").options(**options).mode("append").save()
 
@@ -187,7 +216,7 @@ class KafkaBroker(Broker):
         options: Mapping[str, str],
     ) -> DataFrame:
         selection = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": _KAFKA_USER_TOPICS}
-        options = {"kafka.bootstrap.servers": self.servers, **selection, **options}
+        options = {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true", **selection, **options}
         can_seek = bool(topics) and all(topic in self.partition_counts for topic in topics)
         to_filter = {}
         for edge, bound in bounds.items():
@@ -199,7 +228,9 @@ class KafkaBroker(Broker):
             else:
                 to_filter[edge] = bound
         messages = reader.format("kafka").options(**options | dict(self.options)).load()
-        renamed = messages.withColumnsRenamed(_KAFKA_COLUMNS)
+        header = f"get(filter(headers, header -> header.key = '{SOURCE_TIME_HEADER}'), 0).value"
+        own_time = F.expr(f"coalesce(timestamp_micros(try_cast(string({header}) AS BIGINT)), timestamp)")
+        renamed = messages.withColumn("timestamp", own_time).drop("headers").withColumnsRenamed(_KAFKA_COLUMNS)
         return between_positions(renamed, to_filter.get("starting"), to_filter.get("ending"))
 
     def _offsets_option(self, topics: Sequence[str], positions: DataFrame, otherwise: int) -> str:
@@ -211,11 +242,21 @@ class KafkaBroker(Broker):
         return json.dumps(offsets)
 
 
-def open_broker(spark: SparkSession, address: str) -> Broker:
-    """The broker at `kafka://host:port[,host:port]`, or the folder at any other address."""
-    if address.startswith(KAFKA_SCHEME):
-        return KafkaBroker(spark, address.removeprefix(KAFKA_SCHEME))
-    return FolderBroker(spark, address)
+def open_broker(
+    spark: SparkSession,
+    address: str,
+    options: Mapping[str, str] | None = None,
+    partition_counts: Mapping[str, int] | None = None,
+    batch_size: int | None = None,
+) -> Broker:
+    """The broker at `kafka://host:port[,host:port]`, or the folder at any other address.
+
+    A stream takes at most `batch_size` messages from Kafka, or files from a folder, at a time.
+    """
+    if not address.startswith(KAFKA_SCHEME):
+        return FolderBroker(spark, address, files_per_batch=batch_size)
+    options = {**({"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}), **(options or {})}
+    return KafkaBroker(spark, address.removeprefix(KAFKA_SCHEME), options, partition_counts or {})
 
 
 def stored_topics(spark: SparkSession, data_dir: str) -> FolderBroker:
@@ -233,12 +274,15 @@ def _on_topics(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
 
 
 def _addressed(messages: DataFrame, topic: str | None) -> DataFrame:
-    def given(name: str, default: Column) -> Column:
-        return F.col(name) if name in messages.columns else default
-
-    return messages.select(
-        given("msg_key", F.lit(None)).cast("binary").alias("msg_key"),
-        F.col("msg_value").cast("binary"),
-        (F.col("topic") if topic is None else F.lit(topic)).alias("topic"),
-        given("msg_timestamp", F.current_timestamp()).alias("msg_timestamp"),
+    return messages.withColumns(
+        {
+            "msg_key": _given(messages, "msg_key", F.lit(None)).cast("binary"),
+            "msg_value": F.col("msg_value").cast("binary"),
+            "topic": F.col("topic") if topic is None else F.lit(topic),
+            "msg_timestamp": _given(messages, "msg_timestamp", F.current_timestamp()),
+        }
     )
+
+
+def _given(messages: DataFrame, name: str, default: Column) -> Column:
+    return F.col(name) if name in messages.columns else default

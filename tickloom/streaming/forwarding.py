@@ -24,11 +24,12 @@ _SOURCE = ("source_partition", "source_offset", "list_pos")
 def rekey_by_symbol(
     messages: DataFrame, target: Broker, checkpoint: str, topic: str = BY_SYMBOL_TOPIC, trigger: Trigger = DRAIN
 ) -> StreamingQuery:
-    """Publish each quote as a `SINGLE_QUOTE` message keyed by its symbol, for consumers that follow symbols."""
+    """Publish each quote as a `SINGLE_QUOTE` message keyed by its symbol, in the order of its source partition."""
     quotes = with_symbol(message_quotes(messages, ORIGIN))
     traced = quotes.withColumnsRenamed({"msg_partition": "source_partition", "msg_offset": "source_offset"})
-    keyed = encode_objects(traced, [*QUOTE_FIELDS, *_SOURCE], keep=[F.col("symbol").alias("msg_key"), "msg_timestamp"])
-    return target.publish_stream(keyed, checkpoint, topic, trigger)
+    keep = [F.col("symbol").alias("msg_key"), "msg_timestamp", *_SOURCE]
+    keyed = encode_objects(traced, [*QUOTE_FIELDS, *_SOURCE], keep)
+    return target.publish_stream(keyed, checkpoint, topic, trigger, order=_SOURCE)
 
 
 def rekey_by_symbol_stream(spark: SparkSession, data_dir: str) -> DataFrame:

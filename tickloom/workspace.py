@@ -80,6 +80,7 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Give every core work when the input has too few splits. Large inputs are left unshuffled.
 
+    Only the rows' placement changes, so whatever depends on their order must sort them by their columns.
     A stream has no splits to count, so pass the same files read as a batch in `like`.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
