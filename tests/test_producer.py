@@ -22,7 +22,7 @@ from tickloom.producer.lines import publish_lines, received_lines
 from tickloom.producer.polling import poll_feeds, quota_pause
 from tickloom.schemas import QUOTE, TABLES
 from tickloom.sinks.parquet import AppendTable
-from tickloom.sources.brokers import FolderBroker
+from tickloom.sources.brokers import FolderBroker, KafkaBroker
 from tickloom.sources.http import HttpApi, http_get, with_parameter
 
 KEY = "made up&key=1"
@@ -140,10 +140,10 @@ def test_failures_are_logged_but_not_published_and_no_key_is_stored(spark, api,
 def test_a_poll_that_crashed_before_publishing_is_not_fetched_again(spark, api, broker, tmp_path, monkeypatch):
     publish = FolderBroker.publish
 
-    def fail_third(self, messages, topic=None, token=None):
+    def fail_third(self, messages, topic=None, token=None, order=()):
         if token.endswith("-3"):
             raise ConnectionError("planned outage")
-        publish(self, messages, topic, token)
+        publish(self, messages, topic, token, order)
 
     def poll():
         publisher = Publisher(spark, api, broker, str(tmp_path / "log"))
@@ -180,7 +180,8 @@ def test_a_faultless_run_sends_twelve_messages_once(spark, api, broker, tmp_path
     for _ in range(2):
         run_feeds(runs_of(spark, "ok"), api, broker, [received], str(tmp_path), pause_seconds=0, polls_per_batch=4)
     assert calls_made(tmp_path).total() == 11
-    assert broker.scan().count() == 12
+    times = rows_of(broker.scan().orderBy("msg_offset").select("msg_timestamp"))
+    assert len(times) == 12 and times == sorted(times)
     assert_same_rows(received.read().select("symbol"), [("A",)] * 11 + [(None,)])
 
 
@@ -194,3 +195,19 @@ def test_every_line_is_one_raw_message(spark, broker, tmp_path):
     expected = [(" é ", 4, 0), ("", 0, 0), (snapshot, len(snapshot), 2), ("last", 4, 0), ("last", 4, 0)]
     assert_same_rows(received_lines(broker).select("line", "n_bytes", "n_quotes"), expected)
     assert broker.scan().where("msg_key IS NULL").select("msg_partition", "msg_offset").distinct().count() == 5
+
+
+def test_files_that_spark_would_skip_are_refused_by_name(spark, broker, tmp_path):
+    (tmp_path / "typed" / "more").mkdir(parents=True)
+    for name, content in {"a.txt": "a", "_b.txt": "b", "more/.c.txt": "c", "_SUCCESS": ""}.items():
+        (tmp_path / "typed" / name).write_text(content)
+    with pytest.raises(ValueError, match=r"skipped: _b\.txt, more/\.c\.txt$"):
+        publish_lines(spark, str(tmp_path / "typed"), broker)
+    assert not (tmp_path / "topics").exists()
+
+
+def test_a_resumed_run_sends_nothing_to_kafka_again(spark, api, tmp_path, sent_to_kafka):
+    for _ in range(2):
+        publisher = Publisher(spark, api, KafkaBroker(spark, "host:9092"), str(tmp_path / "log"))
+        publisher.send(runs_of(spark, "ok").withColumn("poll_no", F.lit(0)))
+    assert [records.count() for _, records in sent_to_kafka] == [1]

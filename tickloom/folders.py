@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Folder:
     """A folder in shared storage whose entries appear whole or not at all.
@@ -38,18 +40,30 @@ class Folder:
         if not self._files.exists(parent):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(parent))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def hidden_content(self, under: str = "") -> Iterator[str]:
+        """The entries at any depth that are not empty, but that Spark would skip because of their names."""
+        parent = self._hadoop_path(self / under)
+        for status in self._files.listStatus(parent) if self._files.exists(parent) else ():
+            name = status.getPath().getName()
+            if not name.startswith(_HIDDEN):
+                yield from self.hidden_content(f"{under}{name}/") if status.isDirectory() else ()
+            elif self._files.getContentSummary(status.getPath()).getLength():
+                yield under + name
 
     def size(self) -> int:
         """The bytes of all files at or under this path."""
         return self._files.getContentSummary(self._root).getLength()
 
-    def add_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write `rows` as the Parquet folder `name`. If that exists, `rows` is not even computed."""
+    def add_table(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
+    ) -> None:
+        """Write `rows` as the folder `name`. If that exists, `rows` is not even computed."""
         if self.holds(name):
             return
         draft = self._draft()
-        rows.write.partitionBy(*partition_by).parquet(draft)
+        rows.write.partitionBy(*partition_by).format(file_format).save(draft)
         self._reveal(draft, name)
 
     def add_text(self, name: str, text: str, modified_ms: int | None = None) -> None:

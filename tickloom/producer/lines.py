@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.folders import Folder
 from tickloom.operators.records import parse_records, payload_text
 from tickloom.schemas import MESSAGE_ID, QUOTE, QUOTES_TOPIC
 from tickloom.sources.brokers import Broker
@@ -13,8 +14,11 @@ def publish_lines(spark: SparkSession, folder: str, broker: Broker, topic: str =
     """Publish every line of the text files under `folder` as one keyless message, JSON or not.
 
     Lines end at LF, CRLF or CR. Nothing is trimmed but a file's byte order mark, and a blank line is
-    an empty message.
+    an empty message. Spark cannot read files whose names start with `_` or `.`, so if there are any,
+    nothing is published.
     """
+    if hidden := sorted(Folder(spark, folder).hidden_content()):
+        raise ValueError(f"Rename these in {folder}, or their lines would be skipped: {', '.join(hidden)}")
     lines = spark.read.option("recursiveFileLookup", "true").text(folder)
     broker.publish(lines.toDF("msg_value"), topic)
 

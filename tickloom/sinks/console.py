@@ -2,21 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
+SHOWN_ROWS = 20
+PAGE_ROWS = 1000
+
 
 @dataclass(frozen=True)
 class Console:
-    """Prints each batch's new rows as a table of at most `max_rows`.
+    """Prints each batch's new rows as a table of at most `max_rows`, or with None all of them, page by page.
 
-    Spark's own console format prints as many, but first collects the whole batch in one process,
-    which a backlog would overwhelm. This fetches only what it shows.
+    Spark's own console format first collects the whole batch in one process, which a backlog would
+    overwhelm. This fetches only what it shows, and holds one task's rows at a time. Where only some
+    rows are shown, values longer than a `max_width` above 0 are cut too.
     """
 
-    max_rows: int = 20
+    max_rows: int | None = SHOWN_ROWS
+    max_width: int = 0
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         print(f"Batch: {batch_id}")
-        batch.show(self.max_rows, truncate=False)
+        self.show(batch)
+
+    def show(self, rows: DataFrame) -> None:
+        if self.max_rows is not None:
+            rows.show(self.max_rows, truncate=self.max_width)
+            return
+        remaining = rows.toLocalIterator()
+        while page := list(islice(remaining, PAGE_ROWS)):
+            print(format_table(rows.columns, page))
+
+
+def format_table(header: Sequence[str], rows: Iterable[Sequence]) -> str:
+    """A table in the style of `DataFrame.show`, with nothing shortened."""
+    cells = [["NULL" if value is None else str(value).replace("\n", "\\n") for value in row] for row in (header, *rows)]
+    widths = [max(map(len, column)) for column in zip(*cells)]
+    rule = f"+{'+'.join('-' * width for width in widths)}+"
+    titles, *lines = (f"|{'|'.join(map(str.ljust, row, widths))}|" for row in cells)
+    return "\n".join([rule, titles, rule, *lines, rule])
