@@ -11,11 +11,13 @@ from hypothesis import strategies as st
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain import INVALID, strict_value
 from tests.support.tables import at, message
-from tickloom.functions.json_values import is_json
+from tickloom.functions.json_values import MAX_DECODED_DEPTH, TOO_DEEP, is_json, single_value
 from tickloom.operators.codec import decode_messages, encode_arrays
 from tickloom.operators.inference import infer_columns, json_records, typed_table
 from tickloom.operators.paths import JsonPath, extract_paths
 from tickloom.operators.records import flatten_records, message_quotes, message_records
+from tickloom.plans.topics.drift import profile_payloads
+from tickloom.plans.topics.reading import EXTENDED_QUOTE, describe_messages
 from tickloom.plans.topics.salvage import salvage_quotes
 from tickloom.schemas import MESSAGE, PRICE, QUOTE, QUOTE_FIELDS
 from tickloom.streaming.providers import provider_quotes
@@ -23,6 +25,7 @@ from tickloom.streaming.providers import provider_quotes
 FEW_LARGE_EXAMPLES = example_settings(
     max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
 )
+JSON_FRAGMENTS = [*'[]{},:"\'\\ \n01-+.e', '"a"', "NaN", "null", "INF", "Infinity"]
 LENIENT_CASES = {
     b'[{"symbol": "a", "price": 1.5}, {"symbol": "a", "price": 2}]': [("a", 1.5), ("a", 2.0)],
     b'{"symbol": "a", "price": 1}': [("a", 1.0)],
@@ -32,6 +35,12 @@ LENIENT_CASES = {
     b'[{"symbol": 7, "price": "-Infinity"}]': [("7", -math.inf)],
     b'[{"SYMBOL": "a", "price": NaN}] tail': [(None, math.nan)],
     b"[{'symbol': 'a', 'symbol': '\\u00e9\xff'}]": [("é�", None)],
+    b'{"price": 1, "price": "x"}': [(None, 1.0)],
+    b'{"price": "+INF"}': [(None, math.inf)],
+    b'[{"symbol": "A", "name": "\\u12", "price": 2}]': [("A", 2.0)],
+    b'[{"symbol": "A", "volume": "\\u12", "price": 2}]': [],
+    b'[{"symbol": "A", "tags": ["\\u12", 1], "price": 2}]': [],
+    b'[{"symbol": "A", "tags": %s, "n": %s}]' % (b"[" * 1200 + b"]" * 1200, b"9" * 1200): [("A", None)],
     b'[{"symbol": "a"}, 5]': [],
     b'[{"symbol": "a"}, {"symbol":': [],
     **dict.fromkeys([b"[]", b"42", b"null", b"words", b"", None], []),
@@ -46,8 +55,10 @@ def texts_of(spark, *texts):
     return spark.createDataFrame([(text,) for text in texts], "body STRING")
 
 
-def test_lenient_parsing_of_odd_payloads(spark):
-    parsed = message_records(messages_of(spark, LENIENT_CASES), PRICE, keep=["msg_value", "list_pos"])
+@pytest.mark.parametrize("schema", [PRICE, QUOTE, EXTENDED_QUOTE])
+def test_every_schema_finds_the_same_records_in_odd_payloads(spark, schema):
+    keep = ["msg_value", "list_pos"]
+    parsed = message_records(messages_of(spark, LENIENT_CASES), schema, keep).select(*keep, "symbol", "price")
     expected = [(payload, place, *row) for payload, rows in LENIENT_CASES.items() for place, row in enumerate(rows)]
     assert_same_rows(parsed, expected)
 
@@ -80,11 +91,38 @@ def test_parsing_undoes_encoding(spark, quotes):
 
 
 @FEW_LARGE_EXAMPLES
-@given(st.lists(st.lists(st.sampled_from([*'[]{},:"\'\\ \n01-.e', '"a"', "NaN", "null"]), max_size=7), min_size=300))
+@given(st.lists(st.lists(st.sampled_from(JSON_FRAGMENTS), max_size=7), min_size=300))
 def test_strict_validity_agrees_with_python(spark, token_lists):
     texts = ["".join(tokens) for tokens in token_lists]
-    expected = [(text, strict_value(text) is not INVALID) for text in texts]
-    assert_same_rows(texts_of(spark, *texts).select("body", is_json("body")), expected)
+    texts += ["+INF", "[-INF]", '{"a": +Infinity}', '["+INF", -Infinity, 1e+2]', "1}", "1]"]
+    texts += ['1,"x":2', '1],"x":[2', '1},"x":{"y":2', '1},"value":{"y":2']
+    expected = [(text, *[strict_value(text) is not INVALID] * 2) for text in texts]
+    checked = texts_of(spark, *texts).select("body", is_json("body"), single_value("body", "STRING").isNotNull())
+    assert_same_rows(checked, expected)
+
+
+def test_depth_and_length_never_make_json_invalid(spark):
+    deep = "[" * 20_000 + '"]\\"["' + "]" * 20_000
+    cases = {
+        f'{{"a": {deep}, "b": {"9" * 1200}, "a": 1}}': ("object", 2),
+        f"[{deep}, {deep}, 3]": ("array", 3),
+        "[" + "[], " * 2000 + "[]]": ("array", 2001),
+        "9" * 1200: ("number", None),
+        deep.replace('"]]', '" 1]]'): ("bad_json", None),
+        deep[:-1]: ("bad_json", None),
+    }
+    described = describe_messages(messages_of(spark, cases)).select("msg_offset", "json_kind", "n_children")
+    assert_same_rows(described, [(offset, *expected) for offset, expected in enumerate(cases.values())])
+    decoded = decode_messages(messages_of(spark, [deep])).selectExpr("to_json(payload)").first()[0]
+    assert decoded == "[" * MAX_DECODED_DEPTH + f'"{TOO_DEEP}"' + "]" * MAX_DECODED_DEPTH
+    assert rows_of(texts_of(spark, deep, deep[1:]).select(is_json("body"))) == [(True,), (False,)]
+
+
+def test_drift_is_the_same_on_either_side_of_the_planned_depth(spark, awkward):
+    messages = messages_of(spark, [*(m.msg_value for m in awkward.messages()), b'[[{"\\ud800": [+INF]}]]'])
+    assert_same_rows(profile_payloads(messages, planned_levels=1), profile_payloads(messages))
+    paths = profile_payloads(messages_of(spark, ["[" * 3000 + "]" * 3000])).selectExpr("length(json_path)", "n_values")
+    assert_same_rows(paths, [(1 + 2 * level, 1) for level in range(3000)])
 
 
 def test_strict_decoding_names_the_bad_message(spark):
@@ -136,7 +174,10 @@ def test_the_inferred_table_has_typed_columns(spark):
     )
 
 
-def test_members_beyond_the_column_limit_are_kept_in_a_map(spark):
-    records = json_records(texts_of(spark, '[{"a": 1, "b": 2, "c": 3}, {"b": 4}]'), "body")
-    table = typed_table(records, infer_columns(records), max_columns=1)
-    assert_same_rows(table.selectExpr("b", "to_json(other_members)"), [(2, '{"a":1,"c":3}'), (4, "{}")])
+def test_every_member_gets_a_column_or_none_does(spark):
+    record = {f"m{number}": number for number in range(1001)}
+    records = json_records(texts_of(spark, json.dumps([record])), "body")
+    columns = infer_columns(records)
+    assert typed_table(records, columns).first().asDict() == record
+    with pytest.raises(ValueError, match="more than 1000 member names"):
+        typed_table(records, columns, max_columns=1000)

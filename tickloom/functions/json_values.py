@@ -7,33 +7,99 @@ parsers follows it alone. `parse_json` rejects NaN, and `from_json` ignores trai
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import bind
 
 WHITE_SPACE = " \t\r\n"
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+# By default the parser takes deep nesting, long numbers and long strings for errors.
+NO_SIZE_LIMITS = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+# Spark builds a value by recursion. Anything nested deeper is checked, but decoded as the string `TOO_DEEP`.
+MAX_DECODED_DEPTH = 500
+TOO_DEEP = "(nested too deeply to decode)"
+STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", **NO_SIZE_LIMITS}
 _KIND_BY_FIRST_CHARACTER = {"[": "array", "{": "object", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# The parser also accepts these spellings of infinity, which are not in the dialect.
+_FOREIGN_INFINITY = rf'\A(?:[^"+-]++|{STRING_LITERAL}|\+(?!I)|-(?!INF))*+[+-]'
+_TOKEN = rf'{STRING_LITERAL}?|[\[\]{{}}]|[^"\[\]{{}}]++'
 
 
 def single_value(text: Column | str, as_type: str) -> Column:
     """An array holding the one JSON value in `text` as `as_type`; null if `text` is anything else.
 
-    The text is parsed as the first element of an array whose second element is the text's own hash.
-    Text that holds several values, or closes the array early, does not leave the hash in that place.
+    The text is parsed between two marks made from its own hash, which it cannot contain. Text that
+    holds several values, or closes the wrapping early, does not leave those marks side by side.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    return bind(
-        F.from_json(sealed, f"ARRAY<{as_type}>", _OPTIONS),
-        lambda pair: F.when((F.array_size(pair) == 2) & (F.get(pair, 1).cast("string") == seal), F.slice(pair, 1, 1)),
-    )
+    marks = [F.concat(F.lit(side), _seal_of(text).cast("string")) for side in ("before", "after")]
+
+    def marked(value: Column | str) -> Column:
+        return F.concat(F.lit('"value":{"'), marks[0], F.lit('":'), value, F.lit(',"'), marks[1], F.lit('":null}'))
+
+    def between_marks(parsed: Column) -> Column:
+        return F.when(F.map_keys(parsed.value) == F.array(*marks), F.slice(F.map_values(parsed.value), 1, 1))
+
+    checked_apart = F.concat(_undeclared_members(text), F.lit(","), marked(_shallow(text, MAX_DECODED_DEPTH)))
+    members = F.when(is_deeper_than(text, MAX_DECODED_DEPTH), checked_apart).otherwise(marked(text))
+    return _sealed(text, members, f"value MAP<STRING, {as_type}>,", between_marks)
 
 
 def is_json(text: Column | str) -> Column:
     """Whether `text` is exactly one JSON value. Never null."""
-    return F.isnotnull(single_value(text, "STRING"))
+    return F.isnotnull(_sealed(text, _undeclared_members(text), "", lambda parsed: parsed.seal))
+
+
+def is_deeper_than(text: Column | str, levels: int) -> Column:
+    """Whether more than `levels` arrays and objects are open at some point of `text`."""
+
+    def step(state: Column, bracket: Column) -> Column:
+        return F.when(state > levels, state).otherwise(state + _nesting_change(bracket))
+
+    brackets = F.regexp_replace(text, rf'(?:[^"\[\]{{}}]++|{STRING_LITERAL}?)++', "")
+    n_opening = F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit("[")), F.lit("{")))
+    return F.when(n_opening > levels, F.aggregate(F.split(brackets, ""), F.lit(0), step) > levels).otherwise(False)
+
+
+def _sealed(text: Column | str, members: Column, declared: str, result: Callable[[Column], Column]) -> Column:
+    """`result` of the object with `members`, if the parser gets through all of them and `text` is in the dialect."""
+    seal = _seal_of(text)
+    wrapped = F.concat(F.lit("{"), members, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    is_suspect = F.contains(text, F.lit("+I")) | F.contains(text, F.lit("-I"))
+    is_foreign = is_suspect & F.rlike(text, F.lit(_FOREIGN_INFINITY))
+    parsed = F.from_json(F.when(~is_foreign, wrapped), f"{declared} seal BIGINT", _OPTIONS)
+    return bind(parsed, lambda it: F.when(it.seal == seal, result(it)))
+
+
+def _seal_of(text: Column | str) -> Column:
+    return F.xxhash64(text)
+
+
+def _undeclared_members(text: Column | str) -> Column:
+    """`text` as a member and as an array's content, which only a single value can both be.
+
+    The parser checks members that it is not asked for without recursion, so at any depth.
+    """
+    return F.concat(F.lit('"member":'), text, F.lit(',"elements":['), text, F.lit("]"))
+
+
+def _shallow(text: Column | str, levels: int) -> Column:
+    """`text` with `TOO_DEEP` in place of every array and object below `levels`."""
+
+    def step(state: Column, token: Column) -> Column:
+        depth = state.depth + _nesting_change(token)
+        longer = F.concat(state.text, F.when(depth > levels, f'"{TOO_DEEP}"').otherwise(token))
+        return F.struct(depth.alias("depth"), F.when(state.depth > levels, state.text).otherwise(longer).alias("text"))
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.aggregate(tokens, F.expr("struct(0 AS depth, '' AS text)"), step)["text"]
+
+
+def _nesting_change(token: Column) -> Column:
+    return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
 
 
 def first_character(text: Column | str) -> Column:
@@ -50,7 +116,7 @@ def json_kind(valid_text: Column | str) -> Column:
 
 def json_array_length(valid_text: Column | str) -> Column:
     """The number of elements if the text is an array, else null. Unlike Spark's own, it accepts NaN."""
-    return F.array_size(F.from_json(valid_text, "ARRAY<STRING>", _OPTIONS))
+    return F.array_size(F.get(single_value(valid_text, "ARRAY<STRING>"), 0))
 
 
 def variant_type(value: Column | str) -> Column:
@@ -59,6 +125,19 @@ def variant_type(value: Column | str) -> Column:
     It is `bigint` for integer literals within 64 bits, `double` for all other numbers, and otherwise
     `string`, `boolean`, `struct` or `array`.
     """
-    names = "BIGINT:bigint,DECIMAL:double,DOUBLE:double,STRING:string,BOOLEAN:boolean,OBJECT:struct,ARRAY:array"
-    family = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return F.try_element_at(F.str_to_map(F.lit(names)), family)
+    return type_for_schema(F.schema_of_variant(value))
+
+
+def type_for_schema(schema: Column | str) -> Column:
+    """`variant_type` from a value's `schema_of_variant`, for grouping by that first."""
+    return _by_family(schema, "BIGINT:bigint,DECIMAL:double,DOUBLE:double,OBJECT:struct")
+
+
+def kind_for_schema(schema: Column | str) -> Column:
+    """The `json_kind` of a decoded value, from its `schema_of_variant`."""
+    return _by_family(schema, "BIGINT:number,DECIMAL:number,DOUBLE:number,OBJECT:object,VOID:null")
+
+
+def _by_family(schema: Column | str, names: str) -> Column:
+    family = F.substring_index(F.substring_index(schema, "<", 1), "(", 1)
+    return F.try_element_at(F.str_to_map(F.lit(f"STRING:string,BOOLEAN:boolean,ARRAY:array,{names}")), family)

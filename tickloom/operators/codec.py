@@ -29,13 +29,17 @@ def encode_arrays(rows: DataFrame, fields: Sequence[str], by: Sequence[str], pos
     return rows.groupBy(*by).agg(_payload(F.sort_array(F.collect_set(placed))["record"]))
 
 
-def with_json_value(rows: DataFrame, text: Column | str, name: str = "payload") -> DataFrame:
-    """Add `name`: `text` decoded to a variant, or null unless it is exactly one JSON value.
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let the last of repeated members count in variants.
 
-    Of repeated members the last one counts. Spark offers that only as a session setting, which it
-    reads when the plan runs, so this function turns the setting on and leaves it on.
+    Spark offers that only as a session setting, which it reads when a plan runs, so it stays on.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def with_json_value(rows: DataFrame, text: Column | str, name: str = "payload") -> DataFrame:
+    """Add `name`: `text` decoded to a variant, or null unless it is exactly one JSON value."""
+    allow_repeated_members(rows.sparkSession)
     return rows.withColumn(name, F.get(single_value(text, "VARIANT"), 0))
 
 
@@ -43,7 +47,8 @@ def decode_messages(messages: DataFrame, strict: bool = True) -> DataFrame:
     """Add `payload`, the message as a variant of whatever shape it has, and its `json_kind`.
 
     A message without a payload has kind `no_value`. One that cannot be decoded fails the job if
-    `strict`, and otherwise has kind `bad_utf8` or `bad_json` and a null `payload`.
+    `strict`, and otherwise has kind `bad_utf8` or `bad_json` and a null `payload`. What is nested
+    too deeply for a variant is marked there as `TOO_DEEP`.
     """
     text = F.col("msg_value").cast("string")
     kind = (

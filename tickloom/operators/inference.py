@@ -8,13 +8,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import variant_type
+from tickloom.functions.json_values import type_for_schema
 from tickloom.functions.values import bind
 from tickloom.operators.codec import with_json_value
 from tickloom.workspace import materialize
 
-MAX_COLUMNS = 1000
-OTHER_MEMBERS = "other_members"
+# So many names are data rather than columns, and no table could be planned for them.
+MAX_COLUMNS = 50_000
 
 
 def json_records(rows: DataFrame, text: str) -> DataFrame:
@@ -30,13 +30,13 @@ def infer_columns(records: DataFrame) -> DataFrame:
     Integers mixed with other numbers are `double`. Any other mixture, or no value at all, is `string`.
     """
     members = records.select(F.posexplode_outer("record").alias("place", "column_name", "value"))
-    typed = members.withColumn("value_type", variant_type("value"))
-    by_type = typed.groupBy("column_name", "value_type").agg(
-        F.count("value_type").alias("n_values"),
+    by_schema = members.groupBy("column_name", F.schema_of_variant("value").alias("schema")).agg(
+        F.count("*").alias("n"),
         # Each record is counted at its first member; one without members arrives under a null name.
         F.expr("count_if(coalesce(place, 0) = 0) AS n_records"),
     )
-    profile = materialize(by_type, "members")
+    typed = by_schema.withColumn("value_type", type_for_schema("schema")).drop("schema")
+    profile = materialize(typed.withColumn("n_values", F.expr("IF(value_type IS NULL, 0, n)")), "members")
     n_records = profile.agg(F.sum("n_records")).scalar()
     types = F.collect_set("value_type")
     inferred = (
@@ -55,16 +55,15 @@ def infer_columns(records: DataFrame) -> DataFrame:
 def typed_table(records: DataFrame, columns: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """One row per record, with the `columns` that `infer_columns` found. Nested values stay variants.
 
-    Spark's column names ignore case, so the rarer of `symbol` and `SYMBOL` gets a numeric suffix. If
-    there are more than `max_columns` names, or none, the map `other_members` holds what is left.
+    Spark's column names ignore case, so the rarer of `symbol` and `SYMBOL` gets a numeric suffix.
+    Without any member the one column is the empty `record`. More than `max_columns` names are an error.
     """
     found = columns.orderBy(F.desc("n_values"), "column_name").limit(max_columns + 1).collect()
-    chosen = found[:max_columns]
-    members = [column.column_name for column in chosen]
-    values = [_member(column.column_name, column.inferred_type) for column in chosen]
-    if not 0 < len(found) <= max_columns:
-        values.append(F.map_filter("record", lambda name, _: ~name.isin(members)))
-    return records.select(*values).toDF(*_distinct_names([*members, OTHER_MEMBERS][: len(values)]))
+    if len(found) > max_columns:
+        raise ValueError(f"The records have more than {max_columns} member names. Keep them as maps instead.")
+    values = [_member(column.column_name, column.inferred_type) for column in found]
+    names = _distinct_names([column.column_name for column in found])
+    return records.select(*values).toDF(*names) if found else records
 
 
 def _member(name: str, inferred_type: str) -> Column:

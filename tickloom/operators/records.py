@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tickloom.functions.values import utf8_text
+from tickloom.functions.json_values import NO_SIZE_LIMITS
+from tickloom.functions.values import bind, utf8_text
 from tickloom.schemas import QUOTE
 
 POSITION = "list_pos"
@@ -19,21 +21,45 @@ def payload_text(messages: DataFrame, keep: Sequence[Column | str] = ()) -> Data
     return messages.select(*keep, utf8_text("msg_value").alias("json_string"))
 
 
+def lenient_json(text: Column | str, as_type: str) -> Column:
+    """The first JSON value in `text` as `as_type`. Single quotes, NaN and values of any size pass."""
+    return F.from_json(text, as_type, NO_SIZE_LIMITS)
+
+
 def parse_records(rows: DataFrame, text: Column | str, schema: str) -> DataFrame:
-    """Add `records`: `text` read as a JSON array of objects whose members `schema` lists in DDL.
+    """Add `records`: `text` read as a JSON array of objects, with at least the members that `schema` lists in DDL.
 
     Reading is lenient. A lone object is an array of one; a missing or mistyped member is null;
     single quotes, NaN and trailing text pass. Broken JSON, scalars and arrays holding anything but
     objects and nulls give a null array.
+
+    Spark's parser forgives some damage inside a member that it is asked for, but none elsewhere. So
+    that all jobs see the same records, the text is always read as quotes, and further members apart.
     """
-    return rows.withColumn("records", F.from_json(text, f"ARRAY<STRUCT<{schema}>>"))
+    quotes = lenient_json(text, f"ARRAY<STRUCT<{QUOTE}>>")
+    further = StructType([field for field in _fields(schema) if field not in _fields(QUOTE)])
+    if not further.fields:
+        return rows.withColumn("records", quotes)
+
+    def widened(quote: Column, more: Column) -> Column:
+        return F.struct(*((more if f in further.fields else quote)[f.name].alias(f.name) for f in _fields(schema)))
 
+    def with_further(more: Column) -> Column:
+        return F.transform(quotes, lambda quote, place: F.when(quote.isNotNull(), widened(quote, F.get(more, place))))
 
-def explode_records(rows: DataFrame, array: Column | str = "records", keep: Sequence[str] = ()) -> DataFrame:
-    """One row per array element, as `data`. `keep` may name `list_pos`, the element's position from 0."""
+    return rows.withColumn("records", bind(lenient_json(text, f"ARRAY<STRUCT<{_with_quote(further)}>>"), with_further))
+
+
+def explode_records(
+    rows: DataFrame, array: Column | str = "records", keep: Sequence[str] = (), keep_empty: bool = False
+) -> DataFrame:
+    """One row per array element, as `data`. `keep` may name `list_pos`, the element's position from 0.
+
+    A null or empty array gives no row, or with `keep_empty` one without a position.
+    """
     # A plain explode makes the optimizer add an "is not empty" filter that parses each payload twice more.
     elements = rows.select("*", F.posexplode_outer(array).alias(POSITION, "data"))
-    return elements.where(F.isnotnull(POSITION)).select(*keep, "data")
+    return (elements if keep_empty else elements.where(F.isnotnull(POSITION))).select(*keep, "data")
 
 
 def flatten_records(
@@ -48,7 +74,8 @@ def flatten_records(
 def message_records(messages: DataFrame, schema: str, keep: Sequence[str] = ()) -> DataFrame:
     """One flat row per record in each payload, after the `keep` columns. Nothing is filtered out."""
     parsed = parse_records(messages, utf8_text("msg_value"), schema)
-    return flatten_records(explode_records(parsed, keep=keep), keep=keep)
+    names = [field.name for field in _fields(schema)]
+    return flatten_records(explode_records(parsed, keep=keep), fields=names, keep=keep)
 
 
 def message_quotes(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,6 +83,16 @@ def message_quotes(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return message_records(messages, QUOTE, keep)
 
 
+@cache
+def _fields(schema: str) -> list[StructField]:
+    return StructType.fromDDL(schema).fields
+
+
+def _with_quote(further: StructType) -> str:
+    """The quote's members are declared as well, so that the same damage is forgiven in them."""
+    return StructType([*further, *(field for field in _fields(QUOTE) if field.name not in further.names)]).toDDL()
+
+
 def _leaves(parent: Column, fields: Sequence[StructField], prefix: str) -> Iterator[Column]:
     for field in fields:
         if isinstance(field.dataType, StructType):

@@ -3,67 +3,114 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.json_values import STRING_LITERAL, is_deeper_than, is_json, kind_for_schema
+from tickloom.operators.codec import with_json_value
+from tickloom.schemas import MESSAGE_ID
 from tickloom.shipping import ship_with_tasks
 from tickloom.sources.brokers import stored_topics
 from tickloom.workspace import spread
 
 ship_with_tasks(__name__)
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+# Quotes nest four levels at most. A plan has a step for each level, so deeper payloads go to a Python helper.
+PLANNED_LEVELS = 6
+_PATHS_PER_BATCH = 256
+_TOKEN = re.compile(rf'{STRING_LITERAL}|[\[\]{{}}]|[^"\[\]{{}},: \t\r\n]+')
+_SCHEMA_BY_FIRST_CHARACTER = {"{": "OBJECT", "[": "ARRAY", '"': "STRING", "t": "BOOLEAN", "f": "BOOLEAN", "n": "VOID"}
 
 
-def count_paths(payload: bytes) -> Counter[tuple[str, type]]:
-    """How many values of each type a payload has at each path; none unless it is exactly one JSON value."""
-    try:
-        visited = [("$", json.loads(payload.decode(), parse_int=float))]
-    except (ValueError, RecursionError):
-        return Counter()
-    for path, value in visited:
-        if isinstance(value, dict):
-            visited.extend([(f"{path}.{name}", member) for name, member in value.items()])
-        elif isinstance(value, list):
-            visited.extend([(f"{path}[]", element) for element in value])
-    return Counter([(path, type(value)) for path, value in visited])
-
-
-def profile_payloads(messages: DataFrame) -> DataFrame:
+def profile_payloads(messages: DataFrame, planned_levels: int = PLANNED_LEVELS) -> DataFrame:
     """Per topic, path and JSON type: how often it occurs, in how many messages, and its first and last time.
 
-    No Spark expression can descend to an unknown depth, so a Python helper counts each message's paths.
+    Every payload that is exactly one JSON value counts, to any depth.
     """
-    counted = (
-        messages.where("msg_value IS NOT NULL")
-        .select("topic", "msg_timestamp", "msg_value")
-        .mapInArrow(_path_rows, "topic STRING, msg_timestamp TIMESTAMP, json_path STRING, json_type STRING, n BIGINT")
-    )
-    return counted.groupBy("topic", "json_path", "json_type").agg(
-        F.sum("n").alias("n_values"),
-        F.count("*").alias("n_messages"),
-        F.min("msg_timestamp").alias("first_seen"),
-        F.max("msg_timestamp").alias("last_seen"),
+    origin = [*MESSAGE_ID, "msg_timestamp"]
+    texts = messages.select(*origin, F.try_validate_utf8(F.col("msg_value").cast("string")).alias("text"))
+    is_deep = is_deeper_than("text", planned_levels)
+    shallow = _walk_levels(with_json_value(texts.where(~is_deep), "text", "node").drop("text"), planned_levels)
+    deep = texts.where(F.when(is_deep, is_json("text"))).mapInArrow(_deep_rows, shallow.schema)
+    return (
+        shallow.union(deep)
+        .groupBy(*origin, "json_path", kind_for_schema("schema").alias("json_type"))
+        .agg(F.sum("n").alias("n"))
+        .groupBy("topic", "json_path", "json_type")
+        .agg(
+            F.sum("n").alias("n_values"),
+            F.count("*").alias("n_messages"),
+            F.min("msg_timestamp").alias("first_seen"),
+            F.max("msg_timestamp").alias("last_seen"),
+        )
     )
 
 
-def _path_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _walk_levels(roots: DataFrame, levels: int) -> DataFrame:
+    """One row per value in the variant `node`, with its `json_path` and `schema`, in a single pass.
+
+    Each step replaces a value by its children, of which the first carries along what was seen above it.
+    """
+    origin = roots.drop("node").columns
+    children = roots.sparkSession.tvf.variant_explode_outer(F.col("node").outer())
+    schema = "CASE WHEN pos IS NULL THEN schema_of_variant(node) WHEN key IS NULL THEN 'ARRAY' ELSE 'OBJECT' END"
+    nodes = roots.selectExpr("*", "'$' AS path", "CAST(array() AS ARRAY<STRUCT<json_path STRING, schema STRING>>) seen")
+    for _ in range(levels + 1):
+        nodes = nodes.lateralJoin(children).selectExpr(
+            *origin,
+            "value AS node",
+            "IF(pos IS NULL, NULL, path || coalesce('.' || key, '[]')) AS path",
+            f"""CASE WHEN pos > 0 THEN array() WHEN node IS NULL THEN seen
+                ELSE array_append(seen, struct(path AS json_path, {schema} AS schema)) END AS seen""",
+        )
+    return nodes.selectExpr(*origin, "inline(seen)", "1L AS n")
+
+
+def _deep_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [
-            # JSON can escape half a surrogate pair, which UTF-8 cannot hold.
-            (row, path.encode(errors="backslashreplace"), _JSON_TYPES[kind], n)
-            for row, payload in enumerate(batch["msg_value"].to_pylist())
-            for (path, kind), n in count_paths(payload).items()
+        for row, text in enumerate(batch["text"]):
+            found = count_paths(text.as_py())
+            while some := list(islice(found, _PATHS_PER_BATCH)):
+                origin = batch.drop_columns("text").take([row] * len(some))
+                columns = [*origin.columns, *map(pa.array, zip(*some))]
+                yield pa.record_batch(columns, names=[*origin.column_names, "json_path", "schema", "n"])
+
+
+def count_paths(valid_text: str) -> Iterator[tuple[str, str, int]]:
+    """Level by level, how many values of each schema family a JSON text has at each path. Nothing recurses."""
+    level = [("$", _outline(valid_text))]
+    while level:
+        counts = Counter((path, _SCHEMA_BY_FIRST_CHARACTER.get(first, "DOUBLE")) for path, (first, _) in level)
+        yield from ((*key, n) for key, n in counts.items())
+        level = [
+            (f"{path}.{name}" if first == "{" else f"{path}[]", child)
+            for path, (first, children) in level
+            for name, child in children.items()
         ]
-        if found:
-            rows, paths, types, counts = map(list, zip(*found))
-            origin = batch.drop_columns("msg_value").take(rows)
-            columns = [*origin.columns, pa.array(paths, pa.string()), pa.array(types), pa.array(counts)]
-            yield pa.record_batch(columns, names=[*origin.column_names, "json_path", "json_type", "n"])
+
+
+def _outline(valid_text: str) -> tuple[str, dict]:
+    """A value as its first character and its children by name or position."""
+    open_values, name = [("[", {})], None
+    for token in _TOKEN.findall(valid_text):
+        first, children = open_values[-1]
+        if token in ("]", "}"):
+            open_values.pop()
+        elif first == "{" and name is None:
+            # Half a surrogate pair, which JSON can escape but UTF-8 cannot hold, becomes "?" as it does in Spark.
+            name = json.loads(token).encode(errors="replace").decode()
+        else:
+            children[len(children) if name is None else name] = value = (token[0], {})
+            name = None
+            if token in ("[", "{"):
+                open_values.append(value)
+    return open_values[0][1][0]
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

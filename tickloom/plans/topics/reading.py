@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.values import utf8_text
 from tickloom.operators.codec import decode_messages
-from tickloom.operators.records import explode_records, flatten_records, message_records, parse_records, payload_text
+from tickloom.operators.records import (
+    explode_records,
+    flatten_records,
+    lenient_json,
+    message_records,
+    parse_records,
+    payload_text,
+)
 from tickloom.schemas import MESSAGE_ID, OTC_TOPIC, PARTNER_TOPIC, QUOTE, QUOTES_TOPIC
 from tickloom.sources.brokers import stored_topics
 from tickloom.sources.offsets import committed_positions
@@ -91,5 +98,5 @@ def quote_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner's nested records as flat columns, with their numbers still in the text that was sent."""
     messages = spread(stored_topics(spark, data_dir).scan(PARTNER_TOPIC))
-    records = F.from_json(utf8_text("msg_value"), PARTNER_PAYLOAD)["data"]
+    records = lenient_json(utf8_text("msg_value"), PARTNER_PAYLOAD)["data"]
     return flatten_records(explode_records(messages, records, _RECORD_ID), keep=_RECORD_ID)

@@ -7,7 +7,7 @@ PARTNER_TOPIC = "quotes_partner"
 # The members of one quote, named as the quote API sends them.
 QUOTE = "symbol STRING, name STRING, change DOUBLE, price DOUBLE, changesPercentage DOUBLE"
 QUOTE_FIELDS = tuple(field.split()[0] for field in QUOTE.split(","))
-# For jobs that need nothing else: the parser skips the members that a schema leaves out.
+# For jobs that need nothing else.
 PRICE = "symbol STRING, price DOUBLE"
 
 # What every broker delivers: the columns of Spark's Kafka source, under names that are not SQL keywords.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import bind, display_number, utf8_text
-from tickloom.operators.records import explode_records, flatten_records
+from tickloom.operators.records import explode_records, flatten_records, lenient_json
 from tickloom.schemas import MESSAGE_ID, OTC_TOPIC, PARTNER_TOPIC, QUOTE, QUOTES_TOPIC
 from tickloom.streaming.jobs import AppendJob
 
@@ -16,7 +16,7 @@ PARTNER_PAYLOAD = (
     "asOf BIGINT, data ARRAY<STRUCT<ticker STRING, company STRING, last STRUCT<px STRING, chg STRING, pct STRING>>>"
 )
 # The first and last second of the years 1 to 9999. An `asOf` outside them is not a time.
-_EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
+EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 # A format turns payload text into a struct of `as_of` (null if the provider sends none) and `quotes`.
 Format = Callable[[Column], Column]
@@ -24,11 +24,11 @@ Format = Callable[[Column], Column]
 
 def list_format(text: Column) -> Column:
     """A bare array of quotes."""
-    quotes = F.from_json(text, f"ARRAY<STRUCT<{QUOTE}>>")
+    quotes = lenient_json(text, f"ARRAY<STRUCT<{QUOTE}>>")
     return F.struct(F.lit(None).cast("timestamp").alias("as_of"), quotes.alias("quotes"))
 
 
-def partner_format(text: Column) -> Column:
+def partner_format(text: Column, valid_seconds: tuple[int, int] = EPOCH_SECONDS) -> Column:
     """An object with its own time and a `data` array, whose numbers are formatted for display."""
 
     def quote(entry: Column) -> Column:
@@ -42,21 +42,22 @@ def partner_format(text: Column) -> Column:
         )
 
     def snapshot(payload: Column) -> Column:
-        as_of = F.timestamp_seconds(F.when(payload["asOf"].between(*_EPOCH_SECONDS), payload["asOf"]))
+        as_of = F.timestamp_seconds(F.when(payload["asOf"].between(*valid_seconds), payload["asOf"]))
         return F.struct(as_of.alias("as_of"), F.transform(payload["data"], quote).alias("quotes"))
 
-    return bind(F.from_json(text, PARTNER_PAYLOAD), snapshot)
+    return bind(lenient_json(text, PARTNER_PAYLOAD), snapshot)
 
 
 FORMATS: Mapping[str, Format] = {QUOTES_TOPIC: list_format, OTC_TOPIC: list_format, PARTNER_TOPIC: partner_format}
 
 
 def provider_quotes(
-    messages: DataFrame, formats: Mapping[str, Format] = FORMATS, keep: Sequence[str] = ()
+    messages: DataFrame, formats: Mapping[str, Format] = FORMATS, keep: Sequence[str] = (), keep_empty: bool = False
 ) -> DataFrame:
     """The quotes of all topics in `formats`, each read in its own format, in one pass over the messages.
 
     Rows keep their origin. `quote_ts` is the provider's own time where it sends one, else the message's.
+    With `keep_empty`, a message without quotes gives one row whose `list_pos` is null.
     """
     text = utf8_text("msg_value")
     snapshot = F.coalesce(*(F.when(F.col("topic") == topic, read(text)) for topic, read in formats.items()))
@@ -64,7 +65,7 @@ def provider_quotes(
     snapshots = messages.select("*", F.inline(F.array(snapshot)))
     timed = snapshots.withColumn("quote_ts", F.coalesce("as_of", "msg_timestamp"))
     keep = [*keep, *MESSAGE_ID, "list_pos", "msg_timestamp", "quote_ts"]
-    return flatten_records(explode_records(timed, "quotes", keep), keep=keep)
+    return flatten_records(explode_records(timed, "quotes", keep, keep_empty), keep=keep)
 
 
 class MergedQuotes(AppendJob):
