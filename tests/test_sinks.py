@@ -1,6 +1,7 @@
 """The stored sinks, and the shared folder for intermediate results."""
 
 import math
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -21,16 +22,20 @@ from tickloom.streaming.dashboards import LatestQuotes
 from tickloom.workspace import broadcast_if_small, materialize, shared_root, short_lived_tables, spread
 
 
+def totals(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+
 def counts_table(spark, path, **options):
-    return UpsertTable(spark, str(path), "key BIGINT, n BIGINT", Sharding("tens", F.expr("key DIV 10")), **options)
+    by_tens = Sharding("tens", F.expr("key DIV 10"))
+    return UpsertTable(spark, str(path), "key BIGINT, n BIGINT", by_tens, totals, **options)
 
 
 def add(table, version, *keys):
-    rows = table.folder.spark.createDataFrame([(key, 1) for key in keys], "key BIGINT, n BIGINT")
-    table.upsert(rows, version, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    table.upsert(table.folder.spark.createDataFrame([(key, 1) for key in keys], "key BIGINT, n BIGINT"), version)
 
 
-def test_an_upsert_rewrites_only_touched_shards_and_ignores_replays(spark, tmp_path):
+def test_an_upsert_writes_only_its_changes_and_ignores_replays(spark, tmp_path):
     table = counts_table(spark, tmp_path)
     assert table.read().isEmpty()
     add(table, 0, 1, 2, 11)
@@ -40,22 +45,33 @@ def test_an_upsert_rewrites_only_touched_shards_and_ignores_replays(spark, tmp_p
     add(table, 2)
     assert_same_rows(before, [(1, 1), (2, 1), (11, 1)])
     assert_same_rows(counts_table(spark, tmp_path).read(), [(1, 2), (2, 1), (11, 1)])
-    assert [shard.name for shard in tmp_path.glob("version=1/tens=*")] == ["tens=0"]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/version=1"), [(1, 1, 0, 0)])
+
+
+def test_pieces_are_merged_level_by_level_and_never_count_twice(spark, tmp_path):
+    expected = Counter()
+    for version in range(10):
+        keys = [version % 4] + [11] * (version < 2)
+        add(counts_table(spark, tmp_path, fan_in=3), version, *keys)
+        expected.update(keys)
+        assert_same_rows(counts_table(spark, tmp_path).read(), expected.items())
+    read = {file.split("/")[-4] for file in counts_table(spark, tmp_path).read().inputFiles()}
+    assert read == {"version=2", "version=8", "version=9"}
 
 
 def test_a_writer_removes_only_obsolete_versions_of_its_own(spark, tmp_path):
     add(counts_table(spark, tmp_path), 0, 1)
-    table = counts_table(spark, tmp_path, grace_versions=1)
-    for version, key in enumerate([11, 1, 1, 1], start=1):
+    table = counts_table(spark, tmp_path, fan_in=2, grace_versions=1)
+    for version, key in enumerate([11, 1, 1, 1, 1], start=1):
         add(table, version, key)
-    assert sorted(folder.name[-1] for folder in tmp_path.glob("version=*")) == list("0134")
-    assert_same_rows(table.read(), [(1, 4), (11, 1)])
+    assert sorted(folder.name[-1] for folder in tmp_path.glob("version=*")) == list("02345")
+    assert_same_rows(table.read(), [(1, 5), (11, 1)])
 
 
 def test_a_table_cannot_be_opened_with_another_sharding(spark, tmp_path):
     add(counts_table(spark, tmp_path), 0, 1)
     with pytest.raises(ValueError, match="sharded by tens"):
-        UpsertTable(spark, str(tmp_path), "key BIGINT, n BIGINT", Sharding.by_hash("key", buckets=4)).read()
+        UpsertTable(spark, str(tmp_path), "key BIGINT, n BIGINT", Sharding.by_hash("key", buckets=4), totals).read()
 
 
 @pytest.fixture
@@ -105,6 +121,12 @@ def test_the_console_shows_a_bounded_number_of_rows(spark, capsys):
     assert printed.startswith("Batch: 7") and "top 2 rows" in printed
 
 
+def test_the_console_can_show_every_row(spark, capsys):
+    Console(max_rows=None)(spark.range(2500).selectExpr("'row ' || id AS name", "NULL AS price"), 0)
+    printed = [line.replace(" ", "") for line in capsys.readouterr().out.splitlines() if "row" in line]
+    assert printed == [f"|row{number}|NULL|" for number in range(2500)]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
@@ -136,8 +158,9 @@ def test_short_lived_tables_take_nothing_else_with_them(spark):
     assert not list(Path(shared_root(spark)).glob("passing-*"))
 
 
-def test_a_new_checkpoint_cannot_pass_its_batches_off_as_replays(spark, database, tmp_path):
-    for offset in range(2):
+@pytest.mark.parametrize("n_batches", [1, 2])
+def test_a_new_checkpoint_cannot_pass_its_batches_off_as_replays(spark, database, tmp_path, n_batches):
+    for offset in range(n_batches):
         write_table(tmp_path / "in" / f"{offset}.parquet", "topic_messages", [message(offset, '{"symbol": "A"}')])
     broker = FolderBroker(spark, str(tmp_path / "in"), files_per_batch=1)
     sinks = [AppendTable(spark, f"{tmp_path}/rows", QUOTE), LatestQuotes(spark, f"{tmp_path}/latest").write, database]
@@ -145,3 +168,6 @@ def test_a_new_checkpoint_cannot_pass_its_batches_off_as_replays(spark, database
     for number, sink in enumerate(sinks):
         with pytest.raises(StreamingQueryException, match="not written from this checkpoint"):
             consume_quotes(broker, f"{tmp_path}/other-{number}", [sink], keep=ORIGIN).awaitTermination()
+    with pytest.raises(RuntimeError, match="not written from this checkpoint"):
+        database(database.read().drop("batch_id").limit(0), 0)
+    assert database.read().count() == n_batches

@@ -25,7 +25,8 @@ class DailyBars:
     """Open, high, low and close per symbol and day. A late row revises its own day, the opening price too."""
 
     def __init__(self, spark: SparkSession, path: str, shard_days: int = 7):
-        self.table = UpsertTable(spark, path, _SCHEMA, Sharding.by_time(utc_midnight("quote_date"), shard_days * 24))
+        sharding = Sharding.by_time(utc_midnight("quote_date"), shard_days * 24)
+        self.table = UpsertTable(spark, path, _SCHEMA, sharding, _merge_loads)
 
     def catch_up(self, history: DataFrame, before: date | None = None) -> None:
         """Apply the rows stored in each UTC week as one load, from the first week that is still to do.
@@ -43,15 +44,15 @@ class DailyBars:
         with short_lived_tables(history.sparkSession):
             bars = materialize(_bars_per_load(pending), "weekly-bars", partition_by=["load_no"])
             for load_no in sorted(bars.agg(F.collect_set("load_no")).first()[0]):
-                self._upsert(bars.where(F.col("load_no") == load_no), load_no)
+                loaded = bars.where(F.col("load_no") == load_no).drop("load_no")
+                self.table.upsert(loaded.withColumn("n_loads", F.lit(1)), load_no)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*BAR_ENDS)
 
-    def _upsert(self, bars: DataFrame, load_no: int) -> None:
-        loaded = bars.drop("load_no").withColumn("n_loads", F.lit(1))
-        n_loads = F.expr("int(sum(n_loads)) AS n_loads")
-        self.table.merge(loaded, load_no, lambda rows: merge_bars(rows, _BAR_ID, n_loads))
+
+def _merge_loads(bars: DataFrame) -> DataFrame:
+    return merge_bars(bars, _BAR_ID, F.expr("int(sum(n_loads)) AS n_loads"))
 
 
 def _bars_per_load(history: DataFrame) -> DataFrame:

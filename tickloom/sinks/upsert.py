@@ -1,16 +1,21 @@
-"""Upserts into plain Parquet, rewriting only the part of a table that a batch touches."""
+"""Upserts into plain Parquet whose cost follows the batch: changes are appended, and merged when read."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.folders import Folder
 from tickloom.functions.times import HOUR, time_slot
-from tickloom.workspace import materialize, short_lived_tables
+
+FAN_IN = 8
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -34,20 +39,43 @@ class Sharding:
         return set(rows.agg(F.collect_set(self.shard)).first()[0])
 
 
+class _Piece(NamedTuple):
+    version: int
+    shard: int
+    level: int
+
+
 class UpsertTable:
-    """A table stored as `version=N/<shard>=S` folders, in which each shard's newest copy counts.
+    """A table stored as `version=N/<shard>=S/level=L` pieces, which `combine` reduces to one row per key.
+
+    A batch adds a piece of level 0 to each shard that it touches. When a shard is about to have
+    `fan_in` pieces of one level, they are merged into one of the next, which replaces them. So over n
+    batches a row is rewritten log n times, and a reader meets fewer than `fan_in` pieces per level.
 
     A version appears atomically, so the table is readable at all times and a crash leaves it as it
     was. Versions must rise; writing one that is not new does nothing, which makes replays harmless.
     A writer removes the versions that it wrote itself once they have been obsolete for `grace_versions`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, sharding: Sharding, grace_versions: int = 10):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        sharding: Sharding,
+        combine: Transform,
+        fan_in: int = FAN_IN,
+        grace_versions: int = 10,
+    ):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2.")
         self.folder = Folder(spark, path)
         self.schema = schema
         self.sharding = sharding
+        self.combine = combine
+        self.fan_in = fan_in
         self.grace_versions = grace_versions
-        self._listed: dict[int, list[int]] = {}
+        self._listed: dict[int, list[_Piece]] = {}
         self._written_here: set[int] = set()
 
     def latest_version(self) -> int | None:
@@ -57,69 +85,81 @@ class UpsertTable:
         latest = self.latest_version()
         return latest is not None and version <= latest
 
-    def read(self, shards: Collection[int] | None = None) -> DataFrame:
-        """The current rows of all shards, or of the given ones."""
-        paths = [
-            self.folder / f"version={version}/{self.sharding.name}={shard}"
-            for shard, version in _newest_copies(self._versions()).items()
-            if shards is None or shard in shards
-        ]
-        return self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
+    def read(self, shards: Collection[int] | None = None, wanted: Transform = lambda rows: rows) -> DataFrame:
+        """The current rows of all shards, or of the given ones. `wanted` picks keys before pieces are merged."""
+        current = _current_pieces(self._versions().values())
+        chosen = [pieces for shard, pieces in current.items() if shards is None or shard in shards]
+        settled = wanted(self._rows_of(pieces[0] for pieces in chosen if len(pieces) == 1))
+        changed = [piece for pieces in chosen if len(pieces) > 1 for piece in pieces]
+        return settled.unionByName(self.combine(wanted(self._rows_of(changed)))) if changed else settled
 
-    def touched_by(self, rows: DataFrame) -> DataFrame:
-        """The current content of the shards that `rows` fall in."""
-        return self.read(self.sharding.shards_of(rows) if self._versions() else ())
+    def matching(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """The current rows that share their `keys`, which must decide the shard, with any of `rows`."""
 
-    def upsert(self, rows: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge `rows` into the table. `combine` reduces rows of the table's shape to one per key."""
-        if self.has_applied(version):
-            return
-        if not self._versions():
-            self.replace(combine(rows), version)
-            return
-        with short_lived_tables(self.folder.spark):
-            self.merge(materialize(combine(rows), "changes"), version, combine)
+        def with_those_keys(stored: DataFrame) -> DataFrame:
+            return stored.join(rows.select(*keys).distinct(), list(keys), "left_semi")
 
-    def merge(self, changes: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """`upsert` for `changes` that are already stored, and so cheap to read twice."""
-        self.replace(combine(self.touched_by(changes).unionByName(changes)), version)
+        return self.read(self.sharding.shards_of(rows) if self._versions() else (), with_those_keys)
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make `rows` the whole content of the shards that they fall in."""
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Merge `rows` into the table, reading them once."""
         if self.has_applied(version):
             return
-        shard = self.sharding.name
-        sharded = rows.withColumn(shard, self.sharding.shard)
+        absorbed, levels = [], {}
+        for shard, pieces in _current_pieces(self._versions().values()).items():
+            level, n_due = 0, self.fan_in - 1
+            while len(pieces) >= n_due and pieces[-n_due].level == level:
+                absorbed += pieces[-n_due:]
+                del pieces[-n_due:]
+                levels[shard] = level = level + 1
+        merged = self.combine(rows.unionByName(self._rows_of(absorbed)) if absorbed else rows)
+
+        name = self.sharding.name
+        level_of = F.coalesce(*(F.when(F.col(name) == shard, level) for shard, level in levels.items()), F.lit(0))
+        sharded = merged.withColumn(name, self.sharding.shard).withColumn("level", level_of)
         if self.sharding.scattered:
-            sharded = sharded.hint("rebalance", shard)
-        self.folder.add_table(f"version={version}", sharded, partition_by=[shard])
+            sharded = sharded.hint("rebalance", name)
+        self.folder.add_table(f"version={version}", sharded, partition_by=[name, "level"])
         self._written_here.add(version)
         self._discard_obsolete()
 
-    def _versions(self) -> dict[int, list[int]]:
-        """The shards of every stored version. A version never changes, so each is listed only once."""
+    def _rows_of(self, pieces: Iterable[_Piece]) -> DataFrame:
+        paths = [self.folder / f"version={piece.version}/{self.sharding.name}={piece.shard}" for piece in pieces]
+        return self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
+
+    def _versions(self) -> dict[int, list[_Piece]]:
+        """The pieces of every stored version, oldest first. A version never changes, so each is listed only once."""
         numbers = sorted(int(name.removeprefix("version=")) for name in self.folder.names())
         known = self._listed
-        versions = {number: known[number] if number in known else self._shards_in(number) for number in numbers}
+        versions = {number: known[number] if number in known else self._pieces_in(number) for number in numbers}
         # A reader's thread may replace the cache at any moment, so each caller keeps its own listing.
         self._listed = versions
         return versions
 
-    def _shards_in(self, version: int) -> list[int]:
+    def _pieces_in(self, version: int) -> list[_Piece]:
         entries = [name.split("=") for name in self.folder.names(f"version={version}")]
         if entries and entries[0][0] != self.sharding.name:
             raise ValueError(f"{self.folder.path} is sharded by {entries[0][0]}, not by {self.sharding.name}.")
-        return [int(shard) for _, shard in entries]
+        return [
+            _Piece(version, int(shard), int(level.removeprefix("level=")))
+            for name, shard in entries
+            for level in self.folder.names(f"version={version}/{name}={shard}")
+        ]
 
     def _discard_obsolete(self) -> None:
         versions = self._versions()
         settled = dict(list(versions.items())[: max(0, len(versions) - self.grace_versions)])
+        needed = {piece.version for pieces in _current_pieces(settled.values()).values() for piece in pieces}
         # The newest version stays even if it is empty, as the record of how far the table has come.
-        needed = {*_newest_copies(settled).values(), max(versions)}
-        for version in self._written_here.intersection(settled) - needed:
+        for version in self._written_here.intersection(settled) - needed - {max(versions)}:
             self.folder.discard(f"version={version}")
             self._written_here.remove(version)
 
 
-def _newest_copies(versions: dict[int, list[int]]) -> dict[int, int]:
-    return {shard: version for version, shards in sorted(versions.items()) for shard in shards}
+def _current_pieces(versions: Iterable[list[_Piece]]) -> dict[int, list[_Piece]]:
+    """Each shard's pieces that no later one of a higher level has replaced, oldest first."""
+    current = defaultdict(list)
+    for pieces in versions:
+        for piece in pieces:
+            current[piece.shard] = [*(older for older in current[piece.shard] if older.level >= piece.level), piece]
+    return current

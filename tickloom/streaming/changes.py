@@ -38,7 +38,7 @@ class PriceChanges(StreamJob):
 
     @cached_property
     def last_prices(self) -> UpsertTable:
-        return self.table_by_key("last_prices", _TICK, "feed_name")
+        return self.table_by_key("last_prices", _TICK, "feed_name", _last_fresh)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         keyed = source.where("msg_key IS NOT NULL").withColumn("feed_name", utf8_text("msg_key"))
@@ -47,10 +47,10 @@ class PriceChanges(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            remembered = self.last_prices.touched_by(batch)
+            remembered = self.last_prices.matching(batch, *_SERIES)
             # Output comes before memory, so that a replay never compares the batch with itself.
             self.changes(_changes_since(remembered, batch), batch_id)
-            self.last_prices.replace(_last_fresh(batch.unionByName(remembered)), batch_id)
+            self.last_prices.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.changes.read()

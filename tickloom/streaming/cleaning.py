@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,22 +67,20 @@ class Quarantine(StreamJob):
         return self.rejects.read()
 
 
-class ResentFilter(StreamJob):
-    """Passes each message on once. Copies agree in topic, key, timestamp and payload, wherever they arrive.
+class OncePerMessage(StreamJob):
+    """A job that acts on each message once. Copies agree in topic, key, timestamp and payload, wherever they arrive.
 
     Only a digest of each message is remembered. Copies share their timestamp, so a batch is checked
     against just the shards of its own times, however far apart the copies arrive.
     """
 
-    topics = ()
-
-    @cached_property
-    def passed(self) -> AppendTable:
-        return self.append_table("messages", f"{MESSAGE}, digest BINARY")
+    @abstractmethod
+    def write_originals(self, messages: DataFrame, batch_id: int) -> None:
+        """Store what comes of the batch's messages that are new. Doing so twice changes nothing."""
 
     @cached_property
     def seen(self) -> UpsertTable:
-        return self.table_by_time("seen", "msg_timestamp TIMESTAMP, digest BINARY", "msg_timestamp")
+        return self.table_by_time("seen", "msg_timestamp TIMESTAMP, digest BINARY", "msg_timestamp", lambda rows: rows)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.withColumn("digest", digest("topic", "msg_key", "msg_value"))
@@ -89,14 +88,27 @@ class ResentFilter(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         identity = ["msg_timestamp", "digest"]
         with cached(batch):
-            known = self.seen.touched_by(batch)
-            originals = first_per(batch, identity, ["msg_partition", "msg_offset"])
-            # Output comes before memory: the other way, a crash in between would lose the batch as "seen".
-            self.passed(originals.join(known, identity, "left_anti"), batch_id)
-        self.seen.replace(known.unionByName(self.passed.read(batch_id).select(*identity)), batch_id)
+            firsts = first_per(batch, identity, ["msg_partition", "msg_offset"])
+            with cached(firsts.join(self.seen.matching(batch, *identity), identity, "left_anti")) as originals:
+                # Output comes before memory: the other way, a crash in between would lose the batch as "seen".
+                self.write_originals(originals.drop("digest"), batch_id)
+                self.seen.upsert(originals.select(*identity), batch_id)
+
+
+class ResentFilter(OncePerMessage):
+    """Passes each message of all topics on once."""
+
+    topics = ()
+
+    @cached_property
+    def passed(self) -> AppendTable:
+        return self.append_table("messages", MESSAGE)
+
+    def write_originals(self, messages: DataFrame, batch_id: int) -> None:
+        self.passed(messages, batch_id)
 
     def read(self) -> DataFrame:
-        return self.passed.read().drop("digest")
+        return self.passed.read()
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

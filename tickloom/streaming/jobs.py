@@ -2,7 +2,7 @@
 
 These jobs count a message however late it is, so no watermark could ever release their state.
 They therefore keep it in the tables that they write rather than in the executors' memory, and each
-batch loads only the shards that it touches.
+batch writes only its own changes to them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.schemas import QUOTES_TOPIC
 from tickloom.sinks.delivery import DRAIN, Trigger, claim_for_stream, deliver
 from tickloom.sinks.parquet import AppendTable
-from tickloom.sinks.upsert import Sharding, UpsertTable
+from tickloom.sinks.upsert import Sharding, Transform, UpsertTable
 from tickloom.sources.brokers import stored_topics
 from tickloom.workspace import scratch_path, short_lived_tables
 
@@ -27,7 +27,7 @@ from tickloom.workspace import scratch_path, short_lived_tables
 class StreamJob(ABC):
     """A job whose tables and checkpoint lie together under `path`. Starting it there again resumes it.
 
-    Shorter `shard_hours` and more `buckets` make each batch rewrite less, in more files. Neither can
+    Shorter `shard_hours` and more `buckets` make lookups read less, from more files. Neither can
     change once the job has written.
     """
 
@@ -69,11 +69,12 @@ class StreamJob(ABC):
     def append_table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.path}/{name}", schema)
 
-    def table_by_time(self, name: str, schema: str, time: Column | str) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.path}/{name}", schema, Sharding.by_time(time, self.shard_hours))
+    def table_by_time(self, name: str, schema: str, time: Column | str, combine: Transform) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.path}/{name}", schema, Sharding.by_time(time, self.shard_hours), combine)
 
-    def table_by_key(self, name: str, schema: str, *keys: str) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.path}/{name}", schema, Sharding.by_hash(*keys, buckets=self.buckets))
+    def table_by_key(self, name: str, schema: str, key: str, combine: Transform) -> UpsertTable:
+        sharding = Sharding.by_hash(key, buckets=self.buckets)
+        return UpsertTable(self.spark, f"{self.path}/{name}", schema, sharding, combine)
 
 
 class AppendJob(StreamJob):
@@ -100,7 +101,7 @@ class UpsertJob(StreamJob):
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows of the table's shape to one per key, in a way that does not depend on their order."""
+        """Reduce rows of the table's shape to one per key, whatever their order and however often in turn."""
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         """Turn a prepared batch into rows of the table's shape."""
@@ -114,7 +115,7 @@ class UpsertJob(StreamJob):
         claim_for_stream(self.table.folder)
         if not self.table.has_applied(batch_id):
             with short_lived_tables(self.spark):
-                self.table.upsert(self.summarise(batch), batch_id, self.combine)
+                self.table.upsert(self.summarise(batch), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, MINUTE, seconds_between, shifted
+from tickloom.functions.times import HOUR, MINUTE, seconds_between, time_slot
 from tickloom.functions.values import is_finite, only_if
 from tickloom.operators.crossings import first_crossings
 from tickloom.operators.ordered import as_of_join
@@ -15,7 +16,8 @@ from tickloom.operators.picking import first_per, last_per
 from tickloom.operators.records import message_records
 from tickloom.operators.usable import with_price
 from tickloom.schemas import ARCHIVE_ORDER, LIVE_ORDER, PARTNER_TOPIC, PRICE, QUOTES_TOPIC, TABLES
-from tickloom.sinks.upsert import Sharding, UpsertTable
+from tickloom.sinks.delivery import claim_for_stream
+from tickloom.sinks.upsert import Transform, UpsertTable
 from tickloom.sources.tables import read_table, stream_files, table_path
 from tickloom.streaming.consumer import ORIGIN
 from tickloom.streaming.jobs import AppendJob, StreamJob, UpsertJob
@@ -52,7 +54,7 @@ class PartnerPriceCheck(StreamJob):
 
     Either stream may be late, so a pair is revised when a better main quote arrives afterwards. Spark's
     stream-to-stream join would have to emit every candidate and drop the late ones; this keeps the main
-    prices in a table and matches again only the shards that a batch can affect.
+    prices in a table and matches again only the partner quotes close behind a new one of their symbol.
     """
 
     max_age_seconds: int = 6 * MINUTE
@@ -65,30 +67,39 @@ class PartnerPriceCheck(StreamJob):
 
     @cached_property
     def main_prices(self) -> UpsertTable:
-        return self.table_by_time("main_prices", f"{_ORIGIN}, {PRICE}", "msg_timestamp")
+        last_of_instant = partial(last_per, keys=["symbol", "msg_timestamp"], order=LIVE_ORDER)
+        return self.table_by_time("main_prices", f"{_ORIGIN}, {PRICE}", "msg_timestamp", last_of_instant)
 
     @cached_property
     def pairs(self) -> UpsertTable:
-        return self.table_by_time("pairs", f"{_ORIGIN}, {PRICE}, main_ts TIMESTAMP, main_price DOUBLE", "msg_timestamp")
+        schema = f"{_ORIGIN}, {PRICE}, main_ts TIMESTAMP, main_price DOUBLE, revision BIGINT"
+        return self.table_by_time("pairs", schema, "msg_timestamp", partial(last_per, keys=ORIGIN, order=["revision"]))
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return with_price(provider_quotes(source)).select("topic", *ORIGIN, "symbol", "price")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        claim_for_stream(self.pairs.folder)
         with cached(batch):
             main, partner = (batch.where(batch["topic"] == topic).drop("topic") for topic in self.topics)
-            last_of_instant = partial(last_per, keys=["symbol", "msg_timestamp"], order=LIVE_ORDER)
-            self.main_prices.upsert(main, batch_id, last_of_instant)
-            expiry = Sharding.by_time(shifted("msg_timestamp", self.max_age_seconds), self.shard_hours)
-            affected = self.pairs.sharding.shards_of(batch) | expiry.shards_of(main)
-            to_match = partner.unionByName(self.pairs.read(affected).select(*partner.columns))
-            in_reach = self.main_prices.read(affected | {shard - 1 for shard in affected})
-            self.pairs.replace(self._paired(to_match, in_reach), batch_id)
+            self.main_prices.upsert(main, batch_id)
+            shards = {shard + step for shard in self.pairs.sharding.shards_of(batch) for step in (-1, 0, 1)}
+            outdated = self.pairs.read(shards, self._close_to(main, side=1))
+            with cached(partner.unionByName(outdated.select(*partner.columns))) as to_match:
+                in_reach = self.main_prices.read(shards, self._close_to(to_match, side=-1))
+                revised = self._paired(to_match, in_reach).withColumn("revision", F.lit(batch_id).cast("bigint"))
+                self.pairs.upsert(revised, batch_id)
 
     def read(self) -> DataFrame:
-        pairs = self.pairs.read().withColumnRenamed("price", "partner_price")
+        pairs = self.pairs.read().drop("revision").withColumnRenamed("price", "partner_price")
         return pairs.selectExpr("*", "partner_price / main_price AS price_ratio")
 
+    def _close_to(self, quotes: DataFrame, side: int) -> Transform:
+        """Picks the rows in the same slot of `max_age_seconds` as one of `quotes`, or in the next on one `side`."""
+        slot = time_slot("msg_timestamp", max(self.max_age_seconds, 1))
+        slots = quotes.select("symbol", F.explode(F.array(slot, slot + side)).alias("slot")).distinct()
+        return lambda rows: rows.withColumn("slot", slot).join(slots, ["symbol", "slot"], "left_semi").drop("slot")
+
     def _paired(self, partner: DataFrame, main: DataFrame) -> DataFrame:
         prices = main.selectExpr("symbol", "msg_timestamp AS main_ts", "price AS main_price")
         is_recent = seconds_between("main_ts", "msg_timestamp") <= self.max_age_seconds
@@ -110,7 +121,7 @@ class PriceAlerts(UpsertJob):
             "rule_id BIGINT, symbol STRING, direction STRING, threshold DOUBLE, "
             "snapshot_ts TIMESTAMP, feed_id BIGINT, list_pos INT, price DOUBLE"
         )
-        return self.table_by_key("alerts", schema, "rule_id")
+        return self.table_by_key("alerts", schema, "rule_id", self.combine)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return with_price(source).select("symbol", *ARCHIVE_ORDER, "price")

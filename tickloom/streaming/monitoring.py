@@ -4,26 +4,26 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import MINUTE, utc_date, utc_midnight
+from tickloom.functions.times import MINUTE, slot_start, utc_date, utc_midnight
 from tickloom.functions.values import utf8_text
 from tickloom.operators.picking import top_per
 from tickloom.operators.records import message_records, parse_records
 from tickloom.operators.usable import with_symbol
-from tickloom.sinks.delivery import DRAIN, Trigger
+from tickloom.schemas import QUOTE
 from tickloom.sinks.upsert import UpsertTable
 from tickloom.streaming.jobs import UpsertJob
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_WINDOW_ID = ("topic", "msg_partition", "window_start")
+# What one message adds to each measure, and how those combine.
 _LOAD = {
-    "n_messages": "count(*)",
-    "n_keyless": "count_if(msg_key IS NULL)",
-    "total_bytes": "sum(zeroifnull(length(msg_value)))",
-    "max_bytes": "max(zeroifnull(length(msg_value)))",
-    "n_quotes": "sum(zeroifnull(array_size(records)))",
+    "n_messages": ("1L", F.sum),
+    "n_keyless": ("bigint(msg_key IS NULL)", F.sum),
+    "total_bytes": ("bigint(zeroifnull(length(msg_value)))", F.sum),
+    "max_bytes": ("zeroifnull(length(msg_value))", F.max),
+    "n_quotes": ("bigint(zeroifnull(array_size(records)))", F.sum),
 }
 
 
@@ -31,8 +31,8 @@ _LOAD = {
 class TopicThroughput(UpsertJob):
     """Messages, bytes and quotes per topic partition and window.
 
-    There is one small row per partition and window, so the running totals live in Spark's state
-    store. Setting `max_late_seconds` lets Spark forget old windows, and ignore messages that late.
+    Each batch adds its own totals to the table, so Spark holds no state. With `max_late_seconds`,
+    messages that late are ignored: Spark then keeps the open windows' totals under a watermark.
     """
 
     window_seconds: int = 5 * MINUTE
@@ -46,39 +46,37 @@ class TopicThroughput(UpsertJob):
             "topic STRING, msg_partition INT, window_start TIMESTAMP, "
             "n_messages BIGINT, n_keyless BIGINT, total_bytes BIGINT, max_bytes INT, n_quotes BIGINT"
         )
-        return self.table_by_time("windows", schema, "window_start")
+        return self.table_by_time("windows", schema, "window_start", self.combine)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        if self.max_late_seconds is not None:
-            source = source.withWatermark("msg_timestamp", f"{self.max_late_seconds} seconds")
-        return (
-            parse_records(source, utf8_text("msg_value"), "symbol STRING")
-            .groupBy("topic", "msg_partition", F.window("msg_timestamp", f"{self.window_seconds} seconds"))
-            .agg(*(F.expr(total).alias(name) for name, total in _LOAD.items()))
-            .selectExpr("topic", "msg_partition", "window.start AS window_start", *_LOAD)
+        loads = parse_records(source, utf8_text("msg_value"), QUOTE).selectExpr(
+            "topic", "msg_partition", "msg_timestamp", *(f"{own} AS {name}" for name, (own, _) in _LOAD.items())
         )
-
-    def start(self, source: DataFrame, trigger: Trigger = DRAIN) -> StreamingQuery:
-        """Keeps the state in `buckets` stores, not one per shuffle partition: each writes files in every batch."""
-        settings = source.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.buckets)
-        try:
-            return super().start(source, trigger)
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
+        if self.max_late_seconds is None:
+            timed = loads.withColumn("window_start", slot_start("msg_timestamp", self.window_seconds))
+        else:
+            window = F.window("msg_timestamp", f"{self.window_seconds} seconds")
+            in_time = loads.withWatermark("msg_timestamp", f"{self.max_late_seconds} seconds")
+            timed = _totals(in_time, "topic", "msg_partition", window).withColumn("window_start", F.col("window.start"))
+        return timed.select(*_WINDOW_ID, *_LOAD)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        """Each update is a window's new total and totals only grow, so the greatest is the newest."""
-        return rows.groupBy("topic", "msg_partition", "window_start").agg(*(F.max(name).alias(name) for name in _LOAD))
+        if self.max_late_seconds is None:
+            return _totals(rows, *_WINDOW_ID)
+        # Each update is a window's new total and totals only grow, so the greatest is the newest.
+        return rows.groupBy(*_WINDOW_ID).agg(*(F.max(name).alias(name) for name in _LOAD))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has_applied(batch_id):
+        if self.max_late_seconds is not None and self.table.has_applied(batch_id):
             # The table has this batch, but the state store advances only if it is computed again.
             batch.write.format("noop").mode("append").save()
         super().write(batch, batch_id)
 
 
+def _totals(loads: DataFrame, *keys: Column | str) -> DataFrame:
+    return loads.groupBy(*keys).agg(*(total(name).alias(name) for name, (_, total) in _LOAD.items()))
+
+
 @dataclass
 class HeavySymbols(UpsertJob):
     """The symbols with at least `min_share` of a day's quotes, from fewer than `counters` rows per day.
@@ -94,7 +92,7 @@ class HeavySymbols(UpsertJob):
 
     def open_table(self) -> UpsertTable:
         schema = "quote_date DATE, symbol STRING, n BIGINT, slack BIGINT"
-        return self.table_by_time("counters", schema, utc_midnight("quote_date"))
+        return self.table_by_time("counters", schema, utc_midnight("quote_date"), self.combine)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         quotes = with_symbol(message_records(source, "symbol STRING", ["msg_timestamp"]))

@@ -28,7 +28,7 @@ class PriceBars(UpsertJob):
     def open_table(self) -> UpsertTable:
         place = "STRUCT<msg_timestamp TIMESTAMP, msg_partition INT, msg_offset BIGINT, list_pos INT>"
         schema = f"symbol STRING, bar_start TIMESTAMP, {BAR}, opened_by {place}, closed_by {place}"
-        return self.table_by_time("bars", schema, "bar_start")
+        return self.table_by_time("bars", schema, "bar_start", self.combine)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         quotes = with_price(message_records(source, PRICE, LIVE_ORDER))
@@ -54,7 +54,7 @@ class SlidingPriceStats(UpsertJob):
             "symbol STRING, window_start TIMESTAMP, n_quotes BIGINT, "
             "mean_price DOUBLE, min_price DOUBLE, max_price DOUBLE, variance DOUBLE"
         )
-        return self.table_by_time("windows", schema, "window_start")
+        return self.table_by_time("windows", schema, "window_start", self.combine)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return with_price(message_records(source, PRICE, ["msg_timestamp"]))
@@ -100,7 +100,7 @@ class SymbolSessions(UpsertJob):
     """Each symbol's spells on the lists, separated by silences of more than `gap_seconds`.
 
     Spells are stored cut at shard boundaries and joined when read, so a late quote that bridges two
-    of them rewrites one shard only. Quotes are merged per slot before any are sorted, which leaves
+    of them changes one shard only. Quotes are merged per slot before any are sorted, which leaves
     even the busiest symbol with a few dozen rows per day.
     """
 
@@ -108,7 +108,7 @@ class SymbolSessions(UpsertJob):
 
     def open_table(self) -> UpsertTable:
         schema = "symbol STRING, session_start TIMESTAMP, last_seen TIMESTAMP, n_quotes BIGINT, peak_move DOUBLE"
-        return self.table_by_time("spells", schema, "session_start")
+        return self.table_by_time("spells", schema, "session_start", self.combine)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return with_symbol(message_records(source, "symbol STRING, changesPercentage DOUBLE", ["msg_timestamp"]))
