@@ -7,7 +7,17 @@ from collections import Counter
 from datetime import UTC, datetime, timedelta
 
 from tests.support.compare import grouped
-from tests.support.plain import is_finite, lenient_value, live_quotes, named, priced, quote_fields, records_of, text_of
+from tests.support.plain import (
+    is_finite,
+    is_price,
+    lenient_value,
+    live_quotes,
+    named,
+    priced,
+    quote_fields,
+    records_of,
+    text_of,
+)
 from tests.support.tables import Tables
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -157,3 +167,38 @@ def assert_heavy_hitters(rows: list[tuple], counts: Counter, min_share: float, m
         assert 0 <= estimate - counts[day, symbol] <= max_error * day_total
         assert counts[day, symbol] >= (min_share - max_error) * day_total
     assert {key for key, n in counts.items() if n >= min_share * totals[key[0]]} <= {row[:2] for row in rows}
+
+
+def judged_quotes(tables: Tables):
+    """Each distinct message's quotes as (reason for rejecting it, (symbol, time, price, topic))."""
+    for topic in ("quotes", "quotes_otc", "quotes_partner"):
+        by_message = grouped(live_quotes(tables, topic), lambda quote: quote.place[:2])
+        for m in {(m.msg_key, m.msg_timestamp, m.msg_value): m for m in tables.messages(topic)}.values():
+            if not (quotes := by_message[m.msg_partition, m.msg_offset]):
+                yield "no_quotes", None
+            for quote in quotes:
+                symbol = (quote.symbol or "").strip(" ").encode().upper().decode()
+                time = quote.msg_timestamp if quote.as_of is None else datetime.fromtimestamp(quote.as_of, UTC)
+                reason = "no_symbol" if not symbol else None if is_price(quote.price) else "bad_price"
+                yield reason, (symbol, time, quote.price, topic)
+
+
+def daily_prices(tables: Tables):
+    clean = (quote for reason, quote in judged_quotes(tables) if reason is None)
+    for day, quotes in grouped(clean, lambda quote: (quote[0], quote[1].date())).items():
+        _, times, prices, topics = zip(*quotes)
+        yield *day, len(quotes), len(set(topics)), min(prices), max(prices), *max(zip(times, prices))
+
+
+def guarded_calls(tables: Tables, allowance: int = 250):
+    keys, made, day = {feed.feed_id: feed.api_key for feed in tables["feeds"]}, {}, timedelta(days=1)
+    known = (call for call in tables["api_responses"] if call.feed_id in keys)
+    for call in sorted(known, key=lambda call: (call.requested_at, call.response_id)):
+        key = keys[call.feed_id]
+        recent = made[key] = [time for time in made.get(key, []) if call.requested_at - time < day]
+        if key is not None and len(recent) >= allowance:
+            yield call.response_id, call.feed_id, False, 0, recent[0] + day, None, None
+        else:
+            recent.append(call.requested_at)
+            remaining = None if key is None else allowance - len(recent)
+            yield call.response_id, call.feed_id, True, remaining, None, call.status, call.body

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import count
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,10 +16,21 @@ from tickloom.catalog import expected_sql
 from tickloom.folders import Folder
 from tickloom.schemas import TABLES
 from tickloom.sinks.database import DatabaseTable
+from tickloom.sinks.delivery import every
 from tickloom.sinks.parquet import AppendTable
 from tickloom.sources.brokers import FolderBroker
 from tickloom.sources.tables import read_table, stream_files
-from tickloom.streaming import changes, cleaning, consumer, dashboards, forwarding, matching, monitoring, windows
+from tickloom.streaming import (
+    changes,
+    cleaning,
+    consumer,
+    dashboards,
+    forwarding,
+    layers,
+    matching,
+    monitoring,
+    windows,
+)
 
 ORDER_FREE_JOBS = {
     dashboards.LatestQuotes: live.latest_quotes,
@@ -93,6 +105,41 @@ def test_arrival_order_and_crashes_leave_no_trace(awkward, through_crashes, rest
     assert_same_rows(result, ORDER_FREE_JOBS[kind](awkward))
 
 
+@pytest.mark.parametrize("kind", [*ORDER_FREE_JOBS, changes.PriceChanges, cleaning.ResentFilter])
+def test_one_more_message_writes_only_a_few_rows(small_tables, tmp_path, restarted, kind):
+    def rows_stored():
+        restarted(kind)()
+        return sum(pq.read_metadata(file).num_rows for file in (tmp_path / "job").rglob("*.parquet"))
+
+    write_table(tmp_path / "input" / "backlog.parquet", "topic_messages", *shuffled_waves(small_tables.messages(), 1))
+    before = rows_stored()
+    one_quote = message(2**50, '[{"symbol": "ZQXA", "price": 5, "changesPercentage": 1}]', seconds=15 * 3600)
+    write_table(tmp_path / "input" / "new.parquet", "topic_messages", [one_quote])
+    assert 0 < rows_stored() - before <= 8
+
+
+def test_layers_survive_crashes_and_can_be_rebuilt_from_raw(spark, awkward, tmp_path, broker, through_crashes):
+    def opened():
+        return layers.LayeredTables(spark, str(tmp_path / "layers"))
+
+    waves = shuffled_waves(awkward.messages(*layers.RawMessages.topics))
+    assert_same_rows(through_crashes(waves, lambda: opened().run(broker.subscribe())), live.daily_prices(awkward))
+    assert_same_rows(opened().raw.read(), sum(waves, []))
+    reasons = Counter(reason for reason, _ in live.judged_quotes(awkward) if reason)
+    assert_same_rows(opened().clean.quarantine.read().groupBy("reason").count(), reasons.items())
+    assert_same_rows(opened().rebuild(), live.daily_prices(awkward))
+    assert opened().daily.path.endswith("daily-1")
+
+
+def test_running_layers_feed_one_another(spark, tmp_path, broker):
+    write_table(tmp_path / "input" / "a.parquet", "topic_messages", [message(0, '[{"symbol": " a", "price": 2}]')])
+    tables = layers.LayeredTables(spark, str(tmp_path / "layers"))
+    for stream in tables.start(broker.subscribe(), every()):
+        stream.processAllAvailable()
+        stream.stop()
+    assert rows_of(tables.daily.read()) == [("A", at().date(), 1, 1, 2.0, 2.0, at(), 2.0)]
+
+
 def test_price_changes_continue_from_remembered_prices(awkward, through_crashes, restarted):
     result = through_crashes(ordered_waves(awkward.messages()), restarted(changes.PriceChanges))
     assert_same_rows(result, live.price_changes(awkward))
@@ -151,7 +198,7 @@ def test_heavy_symbols_keep_their_bounds_with_few_counters(spark, tmp_path, thro
     counts = Counter((at().date(), symbol) for wave in symbols for symbol in wave)
     assert len(counts) > 500
     live.assert_heavy_hitters(rows_of(result), counts, min_share=0.05, max_error=1 / 25)
-    assert monitoring.HeavySymbols(spark, str(tmp_path / "job"), shard_hours=7).table.read().count() <= 25
+    assert monitoring.HeavySymbols(spark, str(tmp_path / "job"), counters=25, shard_hours=7).table.read().count() <= 25
 
 
 def test_a_watermark_ignores_only_what_is_later_than_allowed(through_crashes, restarted):

@@ -14,6 +14,7 @@ from tickloom.streaming import (
     consumer,
     dashboards,
     forwarding,
+    layers,
     matching,
     monitoring,
     providers,
@@ -31,6 +32,7 @@ BRUTE_FORCE = {
     changes.price_changes_stream: live.price_changes,
     matching.enrich_quotes_stream: live.enriched,
     matching.partner_price_check_stream: live.partner_pairs,
+    layers.layered_tables_stream: live.daily_prices,
 }
 
 

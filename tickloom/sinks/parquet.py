@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.folders import Folder
 from tickloom.sinks.delivery import DRAIN, Trigger, claim_for_stream
+from tickloom.sources.tables import stream_files
 from tickloom.workspace import scratch_path
 
 
@@ -57,3 +58,8 @@ class AppendTable:
         self.folder.create()
         path = self.folder.path if batch_id is None else self.folder / f"batch_id={batch_id}"
         return self.folder.spark.read.schema(self.schema).parquet(path).drop("batch_id")
+
+    def stream(self) -> DataFrame:
+        """The rows of all present and future batches, as a stream."""
+        self.folder.create()
+        return stream_files(self.folder.spark, self.folder.path, self.schema.toDDL())
