@@ -29,6 +29,17 @@ class QuoteApi(Protocol):
         """
 
 
+@dataclass
+class RecordedCalls:
+    """Answers each `response_id` with that one recorded call."""
+
+    responses: DataFrame
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        answers = self.responses.selectExpr("response_id", "1 AS tries", "requested_at", "status", "body")
+        return requests.drop("api_key").join(never_broadcast(answers), "response_id", "left").fillna({"tries": 0})
+
+
 @dataclass
 class RecordedApi:
     """Answers each (`feed_id`, `run_id`, `poll_no`) from recorded calls, one call per try.
