@@ -200,6 +200,25 @@ def test_inferred_columns_are_judged_on_all_records(spark, tables):
     assert_same_rows(answers.infer_table(spark, tables.path), expected)
 
 
+def test_each_answer_is_a_table_of_its_own(spark, tables):
+    def spelled(value):
+        return json.dumps(json.loads(json.dumps(value), parse_int=float), sort_keys=True)
+
+    expected = []
+    for call in tables["api_responses"]:
+        records = only(list, strict_value(call.body)) or []
+        if call.status == 200 and all(isinstance(record, dict) for record in records):
+            for column_no, name in enumerate(dict.fromkeys(name for record in records for name in record)):
+                for row_no, value in enumerate(record.get(name) for record in records):
+                    kind = kind_of(value).replace("null", "empty")
+                    number = float(value) if kind == "number" else None
+                    text = json.dumps(value) if kind == "boolean" else only(str, value)
+                    nested = spelled(value) if kind in ("object", "array") else None
+                    expected.append((call.response_id, row_no, column_no, name, kind, number, text, nested))
+    cells = rows_of(answers.show_answer_tables(spark, tables.path))
+    assert_same_rows(((*cell[:-1], cell[-1] and spelled(json.loads(cell[-1]))) for cell in cells), expected)
+
+
 def test_paths_take_only_values_of_their_type(spark, tables):
     expected = []
     for call in tables["api_responses"]:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.json_values import is_json
+from tickloom.operators.cells import table_cells, table_rows
 from tickloom.operators.inference import infer_columns, json_records, typed_table
 from tickloom.operators.paths import JsonPath, extract_paths
+from tickloom.sinks.console import format_table
 from tickloom.sources.http import OK
 from tickloom.sources.tables import read_table
 from tickloom.workspace import scratch_path, spread
@@ -32,6 +36,44 @@ def write_inferred_table(answers: DataFrame, path: str) -> DataFrame:
     return columns
 
 
+def answer_cells(answers: DataFrame) -> DataFrame:
+    """The `table_cells` of every successful answer, by `response_id`."""
+    return table_cells(answers.where(F.col("status") == OK), "response_id", "body")
+
+
+def answers_without_table(answers: DataFrame) -> DataFrame:
+    """The `response_id` of every answer that gives no cells, with the `reason`."""
+    has_cells = F.exists(table_rows("body"), lambda record: F.size(record) > 0)
+    reason = (
+        F.when(F.isnull("status"), "no answer")
+        .when(F.col("status") != OK, F.format_string("status %d", "status"))
+        .when(has_cells, None)
+        .when(is_json("body"), "no array of objects with members")
+        .otherwise("not JSON")
+    )
+    return answers.select("response_id", reason.alias("reason")).dropna()
+
+
+def formatted_answers(answers: DataFrame) -> Iterator[str]:
+    """Each answer's table, or why it has none, as text to print. Only one task's answers are held at a time."""
+    shown = F.expr("coalesce(string(number_value), text_value, nested_json, '')")
+    cells = answer_cells(answers).select("response_id", "row_no", "column_no", "column_name", shown.alias("shown"))
+    parts = cells.unionByName(answers_without_table(answers), allowMissingColumns=True)
+    in_order = parts.orderBy("response_id", "row_no", "column_no").toLocalIterator()
+    for response_id, own in groupby(in_order, lambda cell: cell.response_id):
+        rows = [list(row) for _, row in groupby(own, lambda cell: cell.row_no)]
+        if reason := rows[0][0].reason:
+            yield f"Answer {response_id} gives no table: {reason}"
+        else:
+            table = format_table([cell.column_name for cell in rows[0]], ([cell.shown for cell in row] for row in rows))
+            yield f"Answer {response_id}\n{table}"
+
+
+def show_answer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recorded answer as a table of its own, with the rows, columns and values that were sent, cell by cell."""
+    return answer_cells(spread(read_table(spark, data_dir, "api_responses")))
+
+
 def infer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the fetched snapshots turn out to have, with their types and how well they are filled."""
     return write_inferred_table(read_table(spark, data_dir, "api_responses"), scratch_path(spark, "inferred"))
