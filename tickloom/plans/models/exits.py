@@ -62,9 +62,9 @@ def _track_records(labelled: DataFrame) -> DataFrame:
     return days.withColumns({f"earlier_{name}": F.zeroifnull(F.sum(name).over(earlier)) for name in ("polls", "exits")})
 
 
-def train_exit_model(examples: DataFrame) -> PipelineModel | None:
+def train_exit_model(examples: DataFrame, feature_steps: int = FEATURE_STEPS) -> PipelineModel | None:
     """A logistic regression on all examples, if there are any. Alike ones become one weighted row first."""
-    rounded = (F.expr(f"rint({name} * {FEATURE_STEPS}) / {FEATURE_STEPS} AS {name}") for name in FEATURES)
+    rounded = (F.expr(f"rint({name} * {feature_steps:d}) / {feature_steps:d} AS {name}") for name in FEATURES)
     cells = materialize(examples.groupBy(F.expr("double(exited) AS label"), *rounded).count(), "exit-training")
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
@@ -73,13 +73,15 @@ def train_exit_model(examples: DataFrame) -> PipelineModel | None:
     return None if cells.isEmpty() else Pipeline(stages=stages).fit(cells)
 
 
-def predict_exits(history: DataFrame, feeds: DataFrame, training_end: datetime = TRAINING_END) -> DataFrame:
+def predict_exits(
+    history: DataFrame, feeds: DataFrame, training_end: datetime = TRAINING_END, feature_steps: int = FEATURE_STEPS
+) -> DataFrame:
     """Train on the examples settled before `training_end`, and give those from then on an `exit_probability`.
 
     With nothing to learn from, every probability is one half.
     """
     examples = exit_examples(history, feeds)
-    model = train_exit_model(examples.where(F.col("next_ts") < training_end))
+    model = train_exit_model(examples.where(F.col("next_ts") < training_end), feature_steps)
     later, probability = examples.where(F.col("snapshot_ts") >= training_end), F.lit(0.5)
     if model is not None:
         later, probability = model.transform(later), vector_to_array(F.col("probability"))[1]

@@ -24,14 +24,14 @@ PRIOR_DAYS = 2
 MAX_LEARNED_SIZE = 100.0
 
 
-def size_examples(history: DataFrame) -> DataFrame:
+def size_examples(history: DataFrame, max_learned_size: float = MAX_LEARNED_SIZE) -> DataFrame:
     """Each daily move's size and its square `root`, with features from the symbol's earlier days.
 
     On some days everything moves. What lasts is a symbol's excess over that day's market, so the
     features are its usual and its recent excess.
     """
     sizes = daily_moves(history).select("symbol", "quote_date", F.abs("move").alias("actual_size"))
-    sizes = sizes.withColumn("root", F.sqrt(F.least("actual_size", F.lit(MAX_LEARNED_SIZE))))
+    sizes = sizes.withColumn("root", F.sqrt(F.least("actual_size", F.lit(max_learned_size))))
     market = sizes.groupBy("quote_date").agg(F.avg("root").alias("market_root"))
     excess = F.col("root") - F.col("market_root")
     by_day = Window.partitionBy("symbol").orderBy("quote_date")
@@ -45,13 +45,15 @@ def size_examples(history: DataFrame) -> DataFrame:
     return sizes.join(market, "quote_date").withColumns(features).where(F.col("n_earlier") >= MIN_EARLIER_DAYS)
 
 
-def forecast_sizes(history: DataFrame, training_end: date = TRAINING_END) -> DataFrame:
+def forecast_sizes(
+    history: DataFrame, training_end: date = TRAINING_END, max_learned_size: float = MAX_LEARNED_SIZE
+) -> DataFrame:
     """Train on the days before `training_end`, and forecast each later day from the symbol's earlier ones.
 
     A regression finds the mean, but the median has the least absolute error, so forecasts are shifted
     by the median training error. With nothing to learn from, a symbol's own average is the forecast.
     """
-    examples = materialize(size_examples(history), "move-sizes")
+    examples = materialize(size_examples(history, max_learned_size), "move-sizes")
     is_training = F.col("quote_date") < training_end
     training, later = examples.where(is_training), examples.where(~is_training)
     root = F.col("own_root")
