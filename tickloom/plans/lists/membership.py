@@ -10,6 +10,7 @@ from tickloom.operators.picking import top_per
 from tickloom.plans.history import compare_lists, dated, list_members, list_snapshots, poll_order
 from tickloom.schemas import SNAPSHOT_ID
 from tickloom.sources.tables import read_history
+from tickloom.workspace import materialize
 
 
 def find_movements(history: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def find_streaks(history: DataFrame) -> DataFrame:
     def directly_follows(window: WindowSpec) -> Column:
         return F.col("first_no") == F.lag("last_no").over(window) + 1
 
-    snapshots = list_snapshots(history)
+    snapshots = materialize(list_snapshots(history), "snapshots")
     numbered = with_running(snapshots, poll_order(), snapshot_no=Running.count())
     appearances = (
         list_members(history)

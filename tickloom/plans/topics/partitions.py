@@ -13,6 +13,7 @@ from tickloom.operators.pairs import tiled_join
 from tickloom.schemas import MESSAGE_ID, PARTITION_ID
 from tickloom.sources.offsets import latest_commits
 from tickloom.sources.tables import read_table
+from tickloom.workspace import materialize
 
 WAIT_SECONDS = (0, 5, MINUTE, 6 * MINUTE, HOUR, DAY)
 
@@ -63,7 +64,7 @@ def measure_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     Offsets have gaps, so waiting messages are counted. All groups' positions are slotted in among the
     messages and read off one count from the end, instead of joining every group with every message.
     """
-    positions = latest_commits(commits)
+    positions = materialize(latest_commits(commits), "positions")
     marks = positions.selectExpr(*PARTITION_ID, "next_offset AS msg_offset", "true AS is_mark").distinct()
     waiting = messages.selectExpr(*MESSAGE_ID, "msg_timestamp", "false AS is_mark")
     line = waiting.unionByName(marks, allowMissingColumns=True)
@@ -81,7 +82,7 @@ def measure_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         F.expr("min(msg_timestamp) AS oldest"),
     )
     return (
-        tiled_join(commits.select("consumer_group", "topic").distinct(), partitions, ["topic"])
+        tiled_join(positions.select("consumer_group", "topic").distinct(), materialize(partitions, "ends"), ["topic"])
         .join(positions.join(backlogs, [*PARTITION_ID, "next_offset"]), ["consumer_group", *PARTITION_ID], "left")
         .selectExpr(
             "consumer_group",
