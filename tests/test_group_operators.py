@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, grouped
 from tickloom.operators.components import connected_components
 from tickloom.operators.correlation import correlated_pairs
+from tickloom.operators.lookups import lookup_join, salted_join
 from tickloom.operators.ordered import Ordering, Running, as_of_join, merge_runs, with_next, with_previous, with_running
 from tickloom.operators.pairs import frequent_pairs, similar_sets, tiled_join
 from tickloom.operators.quantiles import medians
 from tickloom.operators.smoothing import with_exponential_means
+from tickloom.operators.trailing import trailing_stats
 
 SERIES = "key STRING, step BIGINT, value BIGINT"
 
@@ -72,23 +74,42 @@ def test_runs_are_merged_across_seams_but_not_across_other_runs(spark, series, o
     assert_same_rows(merged, [(*run[0], len(run)) for run in runs])
 
 
-@pytest.mark.parametrize("operator", ["running", "previous", "runs", "as of", "tiled"])
+@pytest.mark.parametrize("operator", ["running", "previous", "runs", "as of", "tiled", "lookup", "trailing"])
 def test_one_key_with_all_the_rows_is_shared_among_tasks(spark, settings, operator):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.adaptive.skewJoin.enabled": "false"})
     rows = spark.range(20_000).selectExpr("'hot' AS key", "timestamp_seconds(id) AS time", "id DIV 2 AS value")
     by_time = Ordering.by_time(["key"], "time")
     versions = rows.toDF("key", "since", "version")
     result = {
-        "running": with_running(rows, by_time, total=Running.sum("value")),
-        "previous": with_previous(rows, by_time, before="value"),
-        "runs": merge_runs(rows, by_time, same_value, {"time": F.min, "value": F.min}),
-        "as of": as_of_join(rows, versions, ["key"], "time", "since"),
-        "tiled": tiled_join(rows.where("value < 2"), versions, ["key"]),
-    }[operator]
+        "running": lambda: with_running(rows, by_time, total=Running.sum("value")),
+        "previous": lambda: with_previous(rows, by_time, before="value"),
+        "runs": lambda: merge_runs(rows, by_time, same_value, {"time": F.min, "value": F.min}),
+        "as of": lambda: as_of_join(rows, versions, ["key"], "time", "since"),
+        "tiled": lambda: tiled_join(rows.where("value < 2"), versions, ["key"]),
+        "lookup": lambda: lookup_join(rows, versions.limit(1), ["key"], salt=["time"]),
+        "trailing": lambda: trailing_stats(rows, ["key"], "time", "value", 20_000, crowded_rows=100),
+    }[operator]()
     tasks = Counter(result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
     assert max(tasks.values()) < tasks.total() / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salting_changes_no_result(spark, how):
+    rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id DIV 6 AS a")
+    lookup = spark.range(200).selectExpr("nullif(id DIV 2, 7) AS key", "id AS b")
+    assert_same_rows(salted_join(rows, lookup, ["key"], ["a"], how), rows.join(lookup, "key", how))
+
+
+@pytest.mark.parametrize("crowded_rows", [0, 100, 1000])
+def test_trailing_statistics_cross_seams(spark, series, crowded_rows):
+    table = spark.createDataFrame(series, SERIES).withColumn("time", F.timestamp_seconds("step"))
+    spans = [(row[:2], [v for k, s, v in series if k == row[0] and 0 <= row[1] - s < 200]) for row in series]
+    expected = [(*moment, len(span), statistics.fmean(span), min(span), max(span)) for moment, span in spans]
+    result = trailing_stats(table, ["key"], "time", "value", 200, crowded_rows)
+    assert_same_rows(result.withColumn("time", F.unix_seconds("time")), expected)
+
+
 def test_medians_are_exact_for_any_sign_and_size(spark):
     random = Random(4)
     values = [-1e300, -2.0, -1e-9, 0.0, 1e-300, 1.0, 1.0000001, 1.0000002, 7.0, 1e300]

@@ -114,6 +114,7 @@ def test_planted_faults_are_found_and_ordinary_snapshots_are_not(spark, tmp_path
     live = [
         (1, 14, snapshot(20), None),
         (1, 14.1, snapshot(5), "partial"),
+        (1, 14.15, [], "partial"),
         (1, 14.2, snapshot(20, price_factor=10), "price"),
         (1, 14.3, snapshot(20, move_factor=8), "move"),
         (1, 14.4, repeated, None),

@@ -2,10 +2,13 @@
 
 import re
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
+from tests.support.compare import assert_same_rows, rows_of
 from tickloom.catalog import reports
+from tickloom.operators import lookups
 from tickloom.producer.polling import poll_feeds
 from tickloom.sources.api import RecordedApi
 from tickloom.sources.brokers import stored_topics
@@ -77,3 +80,25 @@ def test_each_poll_reads_only_its_own_part_of_a_recording(spark, small_tables, p
     runs = api.runs(read_table(spark, small_tables.path, "feeds"))
     poll_feeds(runs, planner, str(tmp_path), polls=2, pause_seconds=0)
     assert re.search(r"PartitionFilters: \[[^]]*>= 2[^]]*<= 2", plans[2])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "returns_after_listing",
+        "price_spikes",
+        "price_alerts_stream",
+        "moving_average",
+        "archive_backfill_merge",
+        "unusual_snapshot_scores",
+        "quota_usage",
+        "publish_reconciliation",
+        "feed_silences",
+    ],
+)
+def test_without_broadcasts_hot_keys_are_salted_and_results_stay(spark, awkward, settings, monkeypatch, name):
+    expected = rows_of(reports()[name](spark, awkward.path))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.enabled": "false"})
+    monkeypatch.setattr(lookups, "salted_join", Mock(wraps=lookups.salted_join))
+    assert_same_rows(reports()[name](spark, awkward.path), expected)
+    assert lookups.salted_join.called

@@ -17,7 +17,7 @@ def test_task_helpers_travel_as_code():
         components._local_roots,
         components._gathered,
         correlation._correlate_block,
-        drift._path_rows,
+        drift._deep_rows,
         salvage.leading_elements,
         HttpApi(),
     ]

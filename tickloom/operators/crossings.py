@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, MINUTE, time_slot
+from tickloom.operators.lookups import lookup_join
+from tickloom.operators.pairs import tiled_join
 from tickloom.operators.picking import first_per, top_per
 from tickloom.schemas import ARCHIVE_ORDER
 from tickloom.workspace import materialize
 
 SEARCH_SECONDS = (DAY, 5 * MINUTE, 1)
+_SLOT = ("symbol", "within")
 
 
 def first_crossings(quotes: DataFrame, rules: DataFrame, slot_seconds: Sequence[int] = SEARCH_SECONDS) -> DataFrame:
@@ -22,7 +25,8 @@ def first_crossings(quotes: DataFrame, rules: DataFrame, slot_seconds: Sequence[
     only at a slot's lowest and highest price. A promising slot can disappoint only if it straddles an
     end of the rule's active period, so the earliest match lies in one of the first two. Each rule thus
     meets a few hundred summaries and the quotes of two of the shortest slots. `quotes` is read twice:
-    after the first step, only those in a slot that some rule still wants are kept.
+    after the first step, only those in a slot that some rule still wants are kept. A symbol with
+    many rules or many quotes is shared among tasks.
     """
     candidates = rules.withColumn("within", F.lit(0))
     within = F.lit(0)
@@ -34,16 +38,16 @@ def first_crossings(quotes: DataFrame, rules: DataFrame, slot_seconds: Sequence[
             F.min("snapshot_ts").alias("first_ts"),
             F.max("snapshot_ts").alias("last_ts"),
         )
-        promising = candidates.join(summaries, ["symbol", "within"]).where(_meets("low", "high", "first_ts", "last_ts"))
-        candidates = top_per(promising, ["rule_id"], ["slot"], 2).selectExpr(*rules.columns, "slot AS within")
-        within = slot
+        promising = tiled_join(summaries, candidates, _SLOT).where(_meets("low", "high", "first_ts", "last_ts"))
+        earliest = top_per(promising, ["rule_id"], ["slot"], 2).selectExpr(*rules.columns, "slot AS within")
+        candidates, within = materialize(earliest, "candidate-slots"), slot
         if seconds == slot_seconds[0]:
-            candidates = materialize(candidates, "candidate-slots")
-            wanted = quotes.withColumn("within", within).join(candidates, ["symbol", "within"], "left_semi")
+            slots = candidates.select(*_SLOT).distinct()
+            wanted = lookup_join(quotes.withColumn("within", within), slots, _SLOT, ARCHIVE_ORDER, "left_semi")
             quotes = materialize(wanted.drop("within"), "candidate-quotes")
 
     ticks = first_per(quotes, ["symbol", "snapshot_ts", "price"], ARCHIVE_ORDER).withColumn("within", within)
-    matches = candidates.join(ticks, ["symbol", "within"]).where(_meets("price", "price", "snapshot_ts", "snapshot_ts"))
+    matches = tiled_join(ticks, candidates, _SLOT).where(_meets("price", "price", "snapshot_ts", "snapshot_ts"))
     return first_per(matches.drop("within"), ["rule_id"], ARCHIVE_ORDER)
 
 

@@ -4,47 +4,73 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MICROS_PER_SECOND, time_slot
+from tickloom.operators.lookups import lookup_join
+from tickloom.operators.ordered import Running
+from tickloom.workspace import materialize
 
-_PARTS = {"n": F.sum, "total": F.sum, "low": F.min, "high": F.max}
+# A key with more rows than this has its blocks cut into slices.
+CROWDED_ROWS = 100_000
+SLICES = 64
+_PARTS = {"n": Running.sum, "total": Running.sum, "low": Running.min, "high": Running.max}
 
 
-def trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, value: str, seconds: int) -> DataFrame:
+def trailing_stats(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, seconds: int, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
     """At each distinct key and time: `n`, `mean`, `low` and `high` of the values in (time - seconds, time].
 
     Spark's sliding frames add up the whole span again for every row, which is quadratic for a busy
     key. Here time is cut into blocks as long as the span, so every span is the end of one block plus
-    the start of the next. Laying the two blocks over each other makes both parts running aggregates,
-    and a task sees only the distinct times of two blocks.
+    the start of the next. Laying the two blocks over each other makes both parts running aggregates.
+    A crowded key's blocks are cut into slices for different tasks, and only the slices' totals meet.
     """
+    span = seconds * MICROS_PER_SECOND
     moments = rows.groupBy(*keys, time).agg(
         F.count(value).alias("n"), F.sum(value).alias("total"), F.min(value).alias("low"), F.max(value).alias("high")
     )
-    overlaid = moments.withColumn("age", F.explode(F.lit([0, 1]))).withColumns(
-        {
-            "block": time_slot(time, seconds) + F.col("age"),
-            "phase": F.pmod(F.unix_micros(time), F.lit(seconds * MICROS_PER_SECOND)),
-        }
+    moments = materialize(moments, "moments")
+    crowded = moments.groupBy(*keys).count().where(F.col("count") > crowded_rows)
+    overlaid = (
+        lookup_join(moments, crowded, keys, salt=[time], how="left")
+        .withColumn("age", F.explode(F.lit([0, 1])))
+        .withColumns({"block": time_slot(time, seconds) + F.col("age"), "phase": F.pmod(F.unix_micros(time), span)})
+        .withColumn("slice", F.when(F.isnotnull("count"), F.floor(F.col("phase") / span * SLICES)).otherwise(0))
     )
-    block = Window.partitionBy(*keys, "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # At equal phase the older moment comes second either way, which leaves it just outside the span.
-    sides = {"head": (0, block.orderBy("phase", "age")), "tail": (1, block.orderBy(F.desc("phase"), "age"))}
-    parts = {
-        f"{side}_{part}": aggregate(F.expr(f"IF(age = {age}, {part}, NULL)")).over(window)
-        for side, (age, window) in sides.items()
-        for part, aggregate in _PARTS.items()
+
+    def running(within: Sequence[str], order: str, ties: Sequence[str], last_row: int) -> dict[str, Column]:
+        """Every part of the head summed up along `order`, and of the tail against it."""
+        frame = Window.partitionBy(*within).rowsBetween(Window.unboundedPreceding, last_row)
+        windows = {"head": frame.orderBy(order, *ties), "tail": frame.orderBy(F.desc(order), *ties)}
+        return {name: spec.aggregate(name).over(windows[name.partition("_")[0]]) for name, spec in specs.items()}
+
+    specs = {
+        f"{side}_{part}": kind(F.expr(f"IF(age = {age}, {part}, NULL)"))
+        for age, side in enumerate(("head", "tail"))
+        for part, kind in _PARTS.items()
     }
+    slice_id = [*keys, "block", "slice"]
+    sided = overlaid.withColumns({name: spec.value for name, spec in specs.items()})
+    totals = sided.where("count IS NOT NULL").groupBy(*slice_id)
+    carries = (
+        totals.agg(*(spec.aggregate(name).alias(name) for name, spec in specs.items()))
+        .withColumns(running([*keys, "block"], "slice", (), last_row=-1))
+        .select(*slice_id, F.struct(*specs).alias("carry"))
+    )
+    # At equal phase the older moment comes second either way, which leaves it just outside the span.
+    in_slices = sided.withColumns(running(slice_id, "phase", ["age"], last_row=Window.currentRow))
     return (
-        overlaid.withColumns(parts)
+        in_slices.join(carries, slice_id, "left")
+        .withColumns({name: spec.merge(F.col("carry")[name], name) for name, spec in specs.items()})
         .where("age = 0")
         .selectExpr(
             *keys,
             time,
-            "head_n + zeroifnull(tail_n) AS n",
-            "(head_total + zeroifnull(tail_total)) / (head_n + zeroifnull(tail_n)) AS mean",
+            "head_n + tail_n AS n",
+            "(head_total + tail_total) / (head_n + tail_n) AS mean",
             "least(head_low, tail_low) AS low",
             "greatest(head_high, tail_high) AS high",
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, shifted, utc_date
 from tickloom.functions.values import only_if
+from tickloom.operators.lookups import lookup_join
 from tickloom.operators.ordered import Ordering, Running, burst_of, merge_runs, with_running
 from tickloom.operators.quantiles import values_at_ranks
 from tickloom.sources.api import CALLS_PER_DAY
@@ -21,11 +22,11 @@ def measure_quota(calls: DataFrame, feeds: DataFrame, calls_per_day: int = CALLS
     its key's load and takes it off a day later, which turns the sliding count into a running sum.
     """
     keys = feeds.where("api_key IS NOT NULL").select("feed_id", F.sha2("api_key", 256).alias("key_hash"))
+    keyed = lookup_join(calls, keys, ["feed_id"], salt=["response_id"])
     made = F.struct(F.col("requested_at").alias("moment"), F.lit(1).alias("step"))
     expired = F.struct(shifted("requested_at", DAY).alias("moment"), F.lit(-1).alias("step"))
     moments = (
-        calls.join(keys, "feed_id")
-        .select("key_hash", F.inline(F.array(made, expired)))
+        keyed.select("key_hash", F.inline(F.array(made, expired)))
         .groupBy("key_hash", "moment")
         .agg(F.sum("step").alias("step"), F.expr("count_if(step > 0) AS n_calls"))
     )
@@ -39,8 +40,8 @@ def measure_quota(calls: DataFrame, feeds: DataFrame, calls_per_day: int = CALLS
             F.sum(F.when(F.col("load") > calls_per_day, F.col("n_calls")).otherwise(0)).alias("calls_over"),
         )
     )
-    called = calls.select("feed_id", utc_date("requested_at").alias("call_date")).distinct()
-    sharing = called.join(keys, "feed_id").groupBy("key_hash", "call_date").agg(F.count("*").alias("n_feeds"))
+    called = keyed.select("key_hash", "feed_id", utc_date("requested_at").alias("call_date")).distinct()
+    sharing = called.groupBy("key_hash", "call_date").agg(F.count("*").alias("n_feeds"))
     pause = (F.col("n_feeds") * (DAY / calls_per_day)).alias("min_pause_seconds")
     return loads.join(sharing, ["key_hash", "call_date"]).select(
         "key_hash", "call_date", "n_calls", "n_feeds", "peak_load", "calls_over", pause

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import is_finite, is_price
+from tickloom.operators.lookups import lookup_join
 from tickloom.operators.quantiles import medians
 from tickloom.plans.history import dated, ticks
 from tickloom.schemas import ARCHIVE_ID, SNAPSHOT_ID
@@ -56,11 +57,11 @@ def find_spikes(history: DataFrame, factor: float = 2.0, min_quotes: int = 5) ->
     day = ["symbol", "quote_date"]
     quotes = dated(ticks(history))
     ranges = quotes.groupBy(*day).agg((F.max("price") > F.min("price") * factor).alias("is_wide"))
-    # Removing replays straight after the join would inherit its partitioning, and keep a hot day in one task.
-    suspects = materialize(quotes.join(ranges.where("is_wide"), day, "left_semi"), "suspect-days").distinct()
+    on_wide_days = lookup_join(quotes, ranges.where("is_wide"), day, salt=ARCHIVE_ID, how="left_semi")
+    suspects = materialize(on_wide_days.distinct(), "suspect-days")
     typical = medians(suspects, day, "price").where(F.col("n_values") >= min_quotes)
     return (
-        suspects.join(typical, day)
+        lookup_join(suspects, typical, day, salt=ARCHIVE_ID)
         .where(~F.col("price").between(F.col("median") / factor, F.col("median") * factor))
         .selectExpr(*ARCHIVE_ID, "symbol", "price", "median AS median_price", "n_values AS n_quotes")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_date
 from tickloom.functions.values import sum_of_prices
+from tickloom.operators.lookups import lookup_join
 from tickloom.operators.picking import last_per
 from tickloom.operators.records import message_quotes
 from tickloom.plans.history import dated
@@ -48,7 +49,8 @@ def compaction_report(history: DataFrame, path: str) -> DataFrame:
 def retained_quotes(messages: DataFrame, feeds: DataFrame) -> DataFrame:
     """The quotes in known feeds' messages, as archive rows. Of messages for one snapshot the last counts."""
     keys = feeds.select("feed_id", F.col("feed_name").cast("binary").alias("msg_key"))
-    snapshots = last_per(messages.join(keys, "msg_key"), ["feed_id", "msg_timestamp"], MESSAGE_ID)
+    known = lookup_join(messages, keys, ["msg_key"], salt=MESSAGE_ID)
+    snapshots = last_per(known, ["feed_id", "msg_timestamp"], MESSAGE_ID)
     quotes = message_quotes(snapshots.withColumnRenamed("msg_timestamp", "snapshot_ts"), ARCHIVE_ID)
     return quotes.withColumnRenamed("changesPercentage", "changes_percentage")
 

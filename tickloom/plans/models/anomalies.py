@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import is_market_open, seconds_between
 from tickloom.functions.values import is_finite, is_price, only_if
+from tickloom.operators.lookups import lookup_join
 from tickloom.operators.ordered import Running, with_previous, with_running
 from tickloom.operators.picking import last_per
 from tickloom.operators.usable import with_price
@@ -64,19 +65,20 @@ def learn_habits(history: DataFrame) -> Habits:
 def score_snapshots(
     messages: DataFrame, feeds: DataFrame, habits: Habits, threshold: float = UNUSUAL_SCORE
 ) -> DataFrame:
-    """One row per live snapshot with quotes: a score per kind of oddity, the greatest, and its `reason` if unusual.
+    """One row per live snapshot: a score per kind of oddity, the greatest, and its `reason` if unusual.
 
     - `frozen`: it has stood unchanged in trading hours for longer than chance explains for this feed.
-    - `partial`: it has too few usable quotes.
+    - `partial`: it has too few usable quotes, or is empty or unreadable.
     - `price`: one price is far from its symbol's level, or all are far from theirs in the archive.
     - `move`: the moves as a whole are too large.
 
     A score is null where the archive has nothing to compare with.
     """
     keys = feeds.select("feed_id", "topic", F.col("feed_name").cast("binary").alias("msg_key"))
-    live = last_per(messages.join(keys, ["topic", "msg_key"]), ["feed_id", "msg_timestamp"], MESSAGE_ID)
+    known = lookup_join(messages, keys, ["topic", "msg_key"], salt=MESSAGE_ID)
+    live = last_per(known, ["feed_id", "msg_timestamp"], MESSAGE_ID)
     as_archived = {"msg_timestamp": "snapshot_ts", "changesPercentage": "changes_percentage"}
-    quotes = provider_quotes(live, keep=["feed_id"]).withColumnsRenamed(as_archived)
+    quotes = provider_quotes(live, keep=["feed_id"], keep_empty=True).withColumnsRenamed(as_archived)
     quotes = materialize(quotes.select(*ARCHIVE_ID, "symbol", "price", "changes_percentage"), "live-quotes")
 
     price_score = F.expr("greatest(max(off_both), min(off_archive)) AS price_score")
@@ -126,7 +128,7 @@ def _snapshots(quotes: DataFrame, *further: Column) -> DataFrame:
 
     All are built from means and the last position, which replays of a snapshot leave as they are.
     """
-    n_quotes = F.max("list_pos").cast("bigint") + 1
+    n_quotes = F.zeroifnull(F.max("list_pos").cast("bigint") + 1)
     usable_share = F.count_if(F.isnotnull("symbol") & is_price("price")) / F.count("*")
     usable_move = only_if(is_finite("changes_percentage"), F.abs("changes_percentage"))
     measures = quotes.groupBy(*SNAPSHOT_ID).agg(
@@ -138,7 +140,7 @@ def _snapshots(quotes: DataFrame, *further: Column) -> DataFrame:
     )
     return with_previous(measures, poll_order(), previous_content="content", previous_ts="snapshot_ts").withColumns(
         {
-            "repeats": only_if(is_market_open("snapshot_ts"), F.expr("content = previous_content")),
+            "repeats": only_if(is_market_open("snapshot_ts"), F.expr("content = previous_content AND n_quotes > 0")),
             "pause": seconds_between("previous_ts", "snapshot_ts"),
         }
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, shifted, slot_start, time_slot, utc_date
+from tickloom.operators.lookups import lookup_join
 from tickloom.operators.picking import first_per, last_per
 from tickloom.operators.smoothing import with_exponential_means
 from tickloom.operators.trailing import trailing_stats
@@ -76,11 +77,8 @@ def returns_after_entry(history: DataFrame, horizons: Sequence[int] = (1, 24)) -
     horizon = F.col("horizon_hours") * HOUR
     searches = entries.withColumns({"opens": shifted("entry_ts", horizon), "closes": shifted("entry_ts", horizon * 2)})
     by_day = searches.withColumn("day", F.explode(F.sequence(utc_date("opens"), utc_date("closes"))))
-    found = (
-        quotes.withColumn("day", utc_date("snapshot_ts"))
-        .join(by_day, ["symbol", "day"])
-        .where("snapshot_ts >= opens AND snapshot_ts < closes")
-    )
+    met = lookup_join(quotes.withColumn("day", utc_date("snapshot_ts")), by_day, ["symbol", "day"], salt=ARCHIVE_ORDER)
+    found = met.where("snapshot_ts >= opens AND snapshot_ts < closes")
     later = first_per(found.select(*entry_id, *ARCHIVE_ORDER, "price"), entry_id, ARCHIVE_ORDER)
     return entries.join(later, entry_id, "left").selectExpr(
         *entries.columns, "snapshot_ts AS later_ts", "price AS later_price", "price / entry_price AS price_ratio"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import seconds_between
 from tickloom.functions.values import digest, utf8_text
+from tickloom.operators.lookups import lookup_join
 from tickloom.operators.ordered import Ordering, burst_of, merge_runs, with_next
 from tickloom.schemas import MESSAGE_ID, MESSAGE_ORDER
 from tickloom.sources.api import PAUSE_SECONDS
@@ -21,7 +22,8 @@ def reconcile(calls: DataFrame, feeds: DataFrame, messages: DataFrame) -> DataFr
     A fetch and its message share topic, feed name and time. Only the time span of the call log is
     audited; a keyed message in it that matches no fetch is `unexplained`.
     """
-    fetches = calls.where(F.col("status") == OK).join(feeds, "feed_id")
+    names = feeds.select("feed_id", "topic", "feed_name")
+    fetches = lookup_join(calls.where(F.col("status") == OK), names, ["feed_id"], salt=["response_id"])
     first_call, last_call = (calls.agg(edge("requested_at")).scalar() for edge in (F.min, F.max))
     arrivals = messages.where(F.isnotnull("msg_key") & F.col("msg_timestamp").between(first_call, last_call))
     both = fetches.selectExpr("topic", "feed_name", "requested_at AS msg_timestamp", "true AS is_fetch").unionByName(
@@ -51,8 +53,9 @@ def find_silences(messages: DataFrame, feeds: DataFrame, missed_polls: int = 3)
         "feed_id", "topic", F.col("feed_name").cast("binary").alias("msg_key"), (pause * missed_polls).alias("patience")
     )
     sender = ["topic", "msg_key"]
-    heard = messages.selectExpr(*sender, "msg_timestamp AS last_seen").join(expected, sender).drop(*sender).distinct()
-    # One outer join would do for both, but Spark cannot split a hot key on an outer join's optional side.
+    known = lookup_join(messages, expected, sender, salt=MESSAGE_ID)
+    heard = known.selectExpr("msg_timestamp AS last_seen", "feed_id", "patience").distinct()
+    # One outer join would do for both, but a hot key cannot be split on an outer join's optional side.
     unheard = expected.join(messages.select(*sender).distinct(), sender, "left_anti").drop(*sender)
     beats = heard.unionByName(unheard, allowMissingColumns=True)
     now = messages.agg(F.max("msg_timestamp")).scalar()
