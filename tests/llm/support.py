@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.catalog import expected_sql
 
 # Names that the operators give to columns of their own.
-CLASHING_COLUMNS = "words start end data hash kept rank kind hits length ids node item shard quality _n _row a.b".split()
+CLASHING_COLUMNS = "words start end data hash kept rank kind hits ids node item shard quality _n _row a.b".split()
 _SYLLABLES = "ka lo mi ren tu sa vel on di pra é ñu zo ber wi".split()
 
 

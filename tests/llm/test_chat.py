@@ -13,7 +13,7 @@ from tickloom.llm.chat import parsed_turns, prefix_examples, trained_text
 from tickloom.llm.corpus import read_table
 from tickloom.llm.reports import chat_round_trip
 
-CONTROL_FRAGMENTS = ["#", "###", "\\", "<", "/", "</turn>", "turn>", "\n", ": ", ":", " ", "assistant", "$1", "\U0001f600"]
+CONTROL_FRAGMENTS = [*"#\\</:\n ", "###", "</turn>", "turn>", ": ", "assistant", "$1", "\U0001f600"]
 
 
 def conversations_of(spark, rows):

@@ -18,7 +18,7 @@ from tickloom.llm.token_automata import Words, compile_template
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 # Markup over one-letter words, each with the regular expression that means the same.
 MARKUP = st.recursive(
-    st.sampled_from([("a ", "a"), ("B, ", "b"), ('<<var;words="0-2">>', ".{0,2}"), ('<<var;match="a b|c">>', "(ab|c)")]),
+    st.sampled_from([("a ", "a"), ("B,", "b"), ('<<var;words="0-2">>', ".{0,2}"), ('<<var;match="a b|c">>', "(ab|c)")]),
     lambda inner: st.lists(inner, min_size=2, max_size=3).map(lambda parts: tuple(map("".join, zip(*parts))))
     | inner.map(lambda part: (f"<<beginOptional>>{part[0]}<<endOptional>>", f"({part[1]})?")),
     max_leaves=5,
@@ -38,7 +38,8 @@ def test_an_automaton_finds_the_widest_matches_of_its_markup(before, after):
     texts = ["".join(random.choices("abcd", k=random.randint(0, 9))) for _ in range(30)]
     automaton, pattern = compile_template(f"{before[0]} c {after[0]}"), re.compile(f"{before[1]}c{after[1]}")
     joined = "\n".join(texts)
-    found = {(a, b) for a in range(len(joined)) for b in range(a, len(joined) + 1)[:11] if pattern.fullmatch(joined, a, b)}
+    stretches = ((a, b) for a in range(len(joined)) for b in range(a, len(joined) + 1)[:11])
+    found = {stretch for stretch in stretches if pattern.fullmatch(joined, *stretch)}
     widest = [span for span in found if not any(a <= span[0] and span[1] <= b for a, b in found - {span})]
     words = Words(pa.array([" ".join(text) for text in texts]), sorted(automaton.vocabulary))
     assert list(zip(*automaton.find(words))) == sorted(widest)

@@ -55,7 +55,8 @@ def test_a_small_sample_follows_the_weights(spark):
 
 def test_held_out_labels_are_predicted(spark):
     folder = sample_folder("sf0.1")
-    result = select_by_labels(read_documents(spark, folder), read_table(spark, folder, "labels").where("doc_id % 2 = 0"))
+    training = read_table(spark, folder, "labels").where("doc_id % 2 = 0")
+    result = select_by_labels(read_documents(spark, folder), training)
     kept = dict(rows_of(result.select("doc_id", "kept")))
     labels = sample_rows("labels", "doc_id", "quality", scale="sf0.1")
     outcomes = Counter((quality, kept[doc_id]) for doc_id, quality in labels if doc_id % 2)
