@@ -24,7 +24,8 @@ def test_the_console_gets_only_new_messages_and_in_order(spark, tmp_path, capsys
         write_table(tmp_path / "topics" / f"{name}.parquet", "topic_messages", [message(n, str(n)) for n in offsets])
         follow_messages(broker, f"{tmp_path}/progress", trigger=DRAIN).awaitTermination()
     lines = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
-    assert [(json.loads(envelope)["msg_offset"], value) for envelope, value in lines] == [(n, str(n)) for n in range(5, 61)]
+    printed = [(json.loads(envelope)["msg_offset"], value) for envelope, value in lines]
+    assert printed == [(offset, str(offset)) for offset in range(5, 61)]
 
 
 def test_any_payload_fits_on_one_line_and_reads_back(spark, tmp_path):
@@ -32,6 +33,7 @@ def test_any_payload_fits_on_one_line_and_reads_back(spark, tmp_path):
     messages = [message(10 * n, payload, key="a\tb\n", seconds=1e-6) for n, payload in enumerate(PRINTED_AS)]
     for half in (0, 3):
         write_table(tmp_path / "topics" / f"{half}.parquet", "topic_messages", messages[half : half + 3][::-1])
-        follow_messages(broker, f"{tmp_path}/progress", sink=printed, start="earliest", trigger=DRAIN).awaitTermination()
+        follower = follow_messages(broker, f"{tmp_path}/progress", sink=printed, start="earliest", trigger=DRAIN)
+        follower.awaitTermination()
     expected = [("quotes", 0, 10 * n, n + 1, at(1e-6), 0, "a\tb\n", *it) for n, it in enumerate(PRINTED_AS.values())]
     assert_same_rows(printed.read(), expected)

@@ -12,6 +12,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain import INVALID, strict_value
 from tests.support.tables import at, message
 from tickloom.functions.json_values import MAX_DECODED_DEPTH, TOO_DEEP, is_json, single_value
+from tickloom.operators.cells import table_cells
 from tickloom.operators.codec import decode_messages, encode_arrays
 from tickloom.operators.inference import infer_columns, json_records, typed_table
 from tickloom.operators.paths import JsonPath, extract_paths
@@ -174,6 +175,18 @@ def test_the_inferred_table_has_typed_columns(spark):
     )
 
 
+def test_cells_tell_numbers_that_are_not_finite_from_their_names(spark):
+    bodies = texts_of(spark, '[{"n": -Infinity, "s": "NaN", "a": [NaN, "NaN", -1]}]', "[{NaN: 1}]", '[{"n":+Infinity}]')
+    assert_same_rows(
+        table_cells(bodies.selectExpr("length(body) AS id", "body"), "id", "body").drop("id", "row_no"),
+        [
+            (0, "n", "number", -math.inf, None, None),
+            (1, "s", "string", None, "NaN", None),
+            (2, "a", "array", None, None, '[NaN,"NaN",-1]'),
+        ],
+    )
+
+
 def test_every_member_gets_a_column_or_none_does(spark):
     record = {f"m{number}": number for number in range(1001)}
     records = json_records(texts_of(spark, json.dumps([record])), "body")

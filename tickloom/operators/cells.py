@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import kind_for_schema, single_value
+from tickloom.functions.json_values import STRING_LITERAL, kind_for_schema, single_value
 from tickloom.functions.values import bind
 from tickloom.operators.codec import allow_repeated_members
 
+# Everything up to the next NaN or infinity that stands as a value outside any string, and that number.
+_NON_FINITE = rf'\G((?:[^"NI-]++|{STRING_LITERAL}|-(?!I))*+)(NaN|-?Infinity)(?!\s*:)'
+
 
 def table_rows(text: Column | str, value_type: str = "STRING") -> Column:
     """The objects of a JSON array that holds nothing else, as maps with their members as written; else null."""
@@ -25,26 +28,21 @@ def table_cells(rows: DataFrame, key: str, text: str) -> DataFrame:
     the last counts. The one shuffle is by `key`, so a task holds no more of a table than one text did.
     """
     allow_repeated_members(rows.sparkSession)
-    # A variant writes NaN as a string, so a nested value's JSON is read from the text itself.
-    both_ways = F.struct(table_rows(text, "VARIANT").alias("decoded"), table_rows(text).alias("written"))
+    # Spark writes NaN and infinities as strings. They are parsed as marked strings instead, and restored.
+    mark = F.sha2(text, 256)
+    protected = F.regexp_replace(text, _NON_FINITE, F.format_string('$1"%s$2"', "mark"))
+    restored = F.regexp_replace(F.to_json("value"), F.format_string('"%s([^"]+)"', "mark"), "$1")
     members = (
-        rows.select(key, F.inline(F.array(both_ways)))
-        .selectExpr(key, "size(decoded) AS n_rows", "posexplode(arrays_zip(decoded, written)) AS (own_row, record)")
-        .selectExpr(
-            *(key, "n_rows", "own_row"),
-            "posexplode(arrays_zip(map_entries(record.decoded), map_values(record.written))) AS (place, member)",
-        )
-        .withColumn("kind", kind_for_schema(F.schema_of_variant("member.0.value")))
-        .selectExpr(
-            *(key, "n_rows", "own_row", "place"),
-            "member.`0`.key AS column_name",
-            """struct(
-                nullif(kind, 'null') AS cell_kind,
-                IF(kind = 'number', double(member.`0`.value), NULL) AS number_value,
-                IF(kind IN ('string', 'boolean'), member.`1`, NULL) AS text_value,
-                IF(kind IN ('object', 'array'), member.`1`, NULL) AS nested_json
-            ) AS cell""",
-        )
+        rows.select(key, text, F.when(F.col(text).rlike("NaN|Infinity"), mark).alias("mark"))
+        .withColumn(text, F.when(F.isnull("mark"), F.col(text)).otherwise(protected))
+        # A generator keeps the optimizer from parsing once for the size and again for the records.
+        .select(key, "mark", F.explode(F.array(table_rows(text, "VARIANT"))).alias("records"))
+        .selectExpr(key, "mark", "size(records) AS n_rows", "posexplode(records) AS (own_row, record)")
+        .selectExpr(key, "mark", "n_rows", "own_row", "posexplode(record) AS (place, column_name, value)")
+        .withColumn("kind", kind_for_schema(F.schema_of_variant("value")))
+        .withColumn("is_marked", F.expr("mark IS NOT NULL AND kind = 'string' AND startswith(string(value), mark)"))
+        .withColumn("cell", _cell(F.when(F.isnull("mark"), F.to_json("value")).otherwise(restored)))
+        .select(key, "n_rows", "own_row", "place", "column_name", "cell")
     )
     down_column = Window.partitionBy(key, "column_name").orderBy("own_row", "place")
     # A member fills its own row, and stands for the empty cells up to its column's next member.
@@ -63,3 +61,13 @@ def table_cells(rows: DataFrame, key: str, text: str) -> DataFrame:
         .select(key, "row_no", "column_no", "column_name", "cell.*")
         .fillna({"cell_kind": "empty"})
     )
+
+
+def _cell(nested_json: Column) -> Column:
+    number = "CASE WHEN is_marked THEN double(replace(string(value), mark)) WHEN kind = 'number' THEN double(value) END"
+    return F.struct(
+        F.expr("IF(is_marked, 'number', nullif(kind, 'null'))").alias("cell_kind"),
+        F.expr(number).alias("number_value"),
+        F.expr("IF(kind IN ('string', 'boolean') AND NOT is_marked, string(value), NULL)").alias("text_value"),
+        F.when(F.col("kind").isin("object", "array"), nested_json).alias("nested_json"),
+    )
