@@ -13,7 +13,7 @@ from tickloom.operators.components import connected_components
 from tickloom.operators.correlation import correlated_pairs
 from tickloom.operators.lookups import lookup_join, salted_join
 from tickloom.operators.ordered import Ordering, Running, as_of_join, merge_runs, with_next, with_previous, with_running
-from tickloom.operators.pairs import frequent_pairs, similar_sets, tiled_join
+from tickloom.operators.pairs import frequent_pairs, similar_sets, tiled_join, tiled_pairs
 from tickloom.operators.quantiles import medians
 from tickloom.operators.smoothing import with_exponential_means
 from tickloom.operators.trailing import trailing_stats
@@ -135,6 +135,11 @@ def test_a_tiled_join_is_an_inner_join(spark):
     assert_same_rows(tiled_join(left, right, ["key"], tile_rows=4), left.join(right, "key"))
 
 
+def test_triangular_tiles_give_each_pair_once(spark):
+    pairs = tiled_pairs(spark.range(50).selectExpr("id DIV 47 AS key", "id"), ["key"], tile_rows=4)
+    assert_same_rows(pairs.selectExpr("a.id AS a", "b.id"), [*combinations(range(47), 2), (47, 48), (47, 49), (48, 49)])
+
+
 @pytest.mark.parametrize("wide_block", [0, 6, 1000])
 def test_frequent_pairs_are_exact_wherever_wide_begins(spark, wide_block):
     random = Random(6)

@@ -32,6 +32,23 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     return visiting.drop("_tiles").repartition(*tile_id).join(placed.drop("_tiles"), tile_id).drop("_tile")
 
 
+def tiled_pairs(rows: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Each pair of a key's distinct rows once, as the structs `a` < `b` of their other columns.
+
+    As in `tiled_join`, a large key is shared among tasks, but a row visits only its own and later tiles.
+    """
+    tiles = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    members = rows.select(*keys, F.struct(*rows.drop(*keys).columns).alias("host")).join(tiles, list(keys))
+    placed = members.withColumn("tile", F.pmod(F.xxhash64("host"), "tiles"))
+    visiting = placed.selectExpr(*keys, "host AS guest", "tile AS home", "explode(sequence(tile, tiles - 1)) AS tile")
+    return (
+        visiting.repartition(*keys, "tile")
+        .join(placed, [*keys, "tile"])
+        .where("home < tile OR guest < host")
+        .selectExpr(*keys, "least(guest, host) AS a", "greatest(guest, host) AS b")
+    )
+
+
 def frequent_pairs(
     presence: DataFrame, block: Sequence[str], min_count: int, wide_block: int = TILE_ROWS
 ) -> DataFrame:
@@ -54,8 +71,9 @@ def frequent_pairs(
     n_both = F.expr("sum(bit_count(bits_a & bits_b)) AS n_both")
     proposers, in_wide = members.where("proposes"), members.where("wide").drop("n")
     proposed = (
-        tiled_join(side(proposers, "a", block), side(proposers, "b", block), block)
-        .where("item_a < item_b AND (bits_a & bits_b) != 0")
+        tiled_pairs(proposers.select(*block, "item", "n", "bits"), block)
+        .selectExpr(*(f"{end}.{name} AS {name}_{end}" for name in ("item", "n", "bits") for end in "ab"))
+        .where("(bits_a & bits_b) != 0")
         .groupBy(*pair)
         .agg(n_both)
     )
