@@ -1,13 +1,18 @@
 """Each subcommand, run as a user would."""
 
 import shlex
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import live
 from tests.support.compare import assert_same_rows
+from tickloom import cli
 from tickloom.catalog import expected_sql, reports
 from tickloom.cli import main
+from tickloom.session import KAFKA_CONNECTOR
+from tickloom.sources.brokers import KafkaBroker
+from tickloom.sources.http import HttpApi
 
 
 @pytest.fixture
@@ -50,7 +55,9 @@ def test_a_consumer_takes_over_from_a_group_and_feeds_every_sink(spark, tickloom
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rows").drop("batch_id"), expected)
 
 
-PRODUCER = "--feeds {data}/feeds.parquet --recording {data}/api_responses.parquet --broker {tmp}/topics --work {tmp}"
+FEEDS = "--feeds {data}/feeds.parquet"
+RECORDING = "--recording {data}/api_responses.parquet"
+PRODUCER = f"{FEEDS} {RECORDING} --broker {{tmp}}/topics --work {{tmp}}"
 TOPICS = "--broker {data}/topic_messages.parquet"
 HISTORY = "--history {data}/quote_history.parquet"
 
@@ -63,6 +70,10 @@ HISTORY = "--history {data}/quote_history.parquet"
         (f"run {PRODUCER} --polls 1", "changesPercentage"),
         (f"store {TOPICS} --out {{tmp}}/out --checkpoint {{tmp}}/progress", ""),
         (f"maintain bars {TOPICS} --out {{tmp}}/out", "open_price"),
+        (f"layers {TOPICS} --out {{tmp}}/out --rebuild", "n_topics"),
+        (f"mirror {TOPICS} --target {{tmp}}/out --checkpoint {{tmp}}/progress", ""),
+        (f"infer {RECORDING} --save {{tmp}}/out", "inferred_type"),
+        (f"guarded-fetch --calls {{data}}/api_responses.parquet {FEEDS} {RECORDING} --out {{tmp}}/out", "remaining"),
         (f"enrich {TOPICS} --listings {{data}}/symbol_listings.parquet --out {{tmp}}/out", "sector"),
         (f"alerts {HISTORY} --rules {{data}}/alert_rules.parquet --out {{tmp}}/out", "fired_at"),
         (f"validate {HISTORY} --out {{tmp}}/out", "bad_price"),
@@ -78,3 +89,37 @@ def test_the_job_runs(tickloom, tmp_path, line, shown):
 def test_an_archive_is_compacted_and_then_caught_up(tickloom):
     assert "rows_out" in tickloom(f"compact {HISTORY} --archive {{tmp}}/archive")
     assert "inserted" in tickloom(f"backfill {TOPICS} --feeds {{data}}/feeds.parquet --archive {{tmp}}/archive")
+
+
+def test_fetched_answers_are_shown_as_tables_without_their_key(tickloom, monkeypatch):
+    def get(url, timeout_seconds):
+        return (200, '[{"b": 1, "a": {"x": NaN}, "b": "é"}, {"c": true}]') if "/ok" in url else (403, url)
+
+    # The key is made up for the test.
+    monkeypatch.setenv("QUOTE_KEY", "made-up-key")
+    monkeypatch.setattr(cli, "HttpApi", lambda: HttpApi(get=get, tasks=1))
+    assert tickloom("show https://api.invalid/ok https://api.invalid/no --key-from QUOTE_KEY").splitlines() == [
+        "Answer 0",
+        "+-+---------+----+",
+        "|b|a        |c   |",
+        "+-+---------+----+",
+        '|é|{"x":NaN}|    |',
+        "| |         |true|",
+        "+-+---------+----+",
+        "Answer 1 gives no table: status 403",
+    ]
+
+
+def test_every_consumed_quote_can_be_printed(tickloom, small_tables):
+    printed = tickloom(f"--rows all consume {TOPICS} --checkpoint {{tmp}}/progress").splitlines()
+    quotes = [line for line in printed if line.startswith("|") and "changesPercentage" not in line]
+    assert len(quotes) == len(list(live.traced_quotes(small_tables)))
+
+
+def test_following_kafka_takes_the_connector_and_its_options(spark, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", Mock(return_value=spark))
+    monkeypatch.setattr(cli, "follow_messages", Mock())
+    main(shlex.split("inspect a --broker kafka://h:1 --follow --option kafka.x=y=z --batch-size 9 --partitions a=4"))
+    assert cli.build_session.call_args.args[-1] == {"spark.jars.packages": KAFKA_CONNECTOR}
+    broker, _, topic = cli.follow_messages.call_args.args
+    assert broker == KafkaBroker(spark, "h:1", {"maxOffsetsPerTrigger": "9", "kafka.x": "y=z"}, {topic: 4})

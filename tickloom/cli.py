@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import reports
+from tickloom.plans.api.answers import formatted_answers, write_inferred_table
 from tickloom.plans.archive import quality, upkeep
 from tickloom.plans.archive.daily_bars import DailyBars
 from tickloom.plans.topics.reading import describe_messages
@@ -18,22 +20,26 @@ from tickloom.producer.end_to_end import run_feeds
 from tickloom.producer.fetching import Publisher
 from tickloom.producer.lines import publish_lines
 from tickloom.producer.polling import POLLS, poll_feeds, quota_pause
+from tickloom.producer.quota import CALL, GuardedFetcher
 from tickloom.producer.replay import replay_archive
 from tickloom.schemas import OTC_TOPIC, QUOTES_TOPIC, TABLES
-from tickloom.session import build_session
-from tickloom.sinks.console import Console
+from tickloom.session import KAFKA_CONNECTOR, build_session
+from tickloom.sinks.console import SHOWN_ROWS, Console
 from tickloom.sinks.database import DatabaseTable
 from tickloom.sinks.delivery import DRAIN, every
 from tickloom.sinks.parquet import AppendTable
-from tickloom.sources.api import PAUSE_SECONDS, QuoteApi, RecordedApi
-from tickloom.sources.brokers import open_broker
+from tickloom.sources.api import CALLS_PER_DAY, PAUSE_SECONDS, QuoteApi, RecordedApi, RecordedCalls
+from tickloom.sources.brokers import KAFKA_SCHEME, Broker, open_broker
 from tickloom.sources.http import HttpApi
 from tickloom.sources.offsets import committed_positions
 from tickloom.sources.tables import read_as, stream_files
 from tickloom.streaming import changes, cleaning, dashboards, matching, monitoring, providers, windows
 from tickloom.streaming.consumer import ORIGIN, TRACED_QUOTE, archive_quotes, consume_quotes
+from tickloom.streaming.following import LineFiles, follow_messages, print_lines
 from tickloom.streaming.forwarding import rekey_by_symbol
 from tickloom.streaming.jobs import StreamJob
+from tickloom.streaming.layers import LayeredTables, RawMessages
+from tickloom.workspace import materialize, scratch_path, short_lived_tables
 
 LIVE_TABLES = {
     "latest": dashboards.LatestQuotes,
@@ -73,7 +79,24 @@ def utc_time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
-BROKER = option("--broker", required=True, help="kafka://host:port, or a folder of messages")
+def setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def together(*options: Option) -> Option:
+    return lambda parser: [add(parser) for add in options]
+
+
+_REPEATED = {"type": setting, "action": "append", "default": []}
+BROKER = together(
+    option("--broker", required=True, help="kafka://host:port, or a folder of messages"),
+    option("--batch-size", type=int, metavar="N", help="the most Kafka messages, or files of a folder, in one batch"),
+    option("--connector", default=KAFKA_CONNECTOR, metavar="PACKAGE", help="Kafka connector to load; '' if installed"),
+    option("--option", **_REPEATED, metavar="NAME=VALUE", help="for the connector, as in kafka.security.protocol=SSL"),
+    option("--partitions", **_REPEATED, metavar="TOPIC=N", help="a Kafka topic's partitions, to seek to positions"),
+)
+TARGET = option("--target", required=True, help="the broker to publish to")
 TOPIC = option("--topic", default=QUOTES_TOPIC)
 START = option("--start", choices=["earliest", "latest"], default="earliest", help="where the first run begins")
 CHECKPOINT = option("--checkpoint", required=True, help="folder for progress; use it again to resume")
@@ -92,11 +115,17 @@ SAVE = option("--save", metavar="PATH", help="write all rows as Parquet instead
 FEEDS = option("--feeds", required=True, help="the feeds table")
 HISTORY = option("--history", required=True, help="the quote_history table")
 ARCHIVE = option("--archive", required=True, help="the archive folder, partitioned by quote date")
+RECORDING = option("--recording", help="an api_responses table to answer from, instead of using the network")
+ANSWERS = (
+    option("urls", nargs="*", metavar="URL"),
+    RECORDING,
+    option("--key-from", metavar="VARIABLE", help="the environment variable that holds the API key for the URLs"),
+)
 PRODUCING = (
     FEEDS,
     BROKER,
     option("--work", required=True, help="folder for this run's answers and progress; use it again to resume"),
-    option("--recording", help="an api_responses table to answer from, instead of calling the feeds' addresses"),
+    RECORDING,
     option("--run-id", type=int, default=1),
 )
 PACING = (
@@ -116,16 +145,44 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch every feed once, publish the valid answers, and list the failures."""
     api, runs = _api_and_runs(spark, args)
-    publisher = Publisher(spark, api, open_broker(spark, args.broker), f"{args.work}/answers")
+    publisher = Publisher(spark, api, _broker(spark, args), f"{args.work}/answers")
     answers = publisher.send(runs.withColumn("poll_no", F.lit(0)))
     return answers.where("outcome != 'published'").select("feed_id", "run_id", "url", "tries", "status", "outcome")
 
 
+@command("show", *ANSWERS)
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Show each answer of some URLs or of a recording as a table of its own, or say why it gives none."""
+    for answer in formatted_answers(_answers(spark, args)):
+        print(answer)
+
+
+@command("infer", *ANSWERS, SAVE)
+def _infer(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn all answers of some URLs or of a recording into one table, and describe its inferred columns."""
+    path = scratch_path(spark, "inferred")
+    Console(max_rows=None).show(write_inferred_table(_answers(spark, args), path))
+    return spark.read.parquet(path)
+
+
+@command(
+    "guarded-fetch",
+    option("--calls", required=True, help="folder where intended calls arrive: response_id, feed_id, requested_at"),
+    option("--allowance", type=int, default=CALLS_PER_DAY, help="calls per API key in any 24 hours"),
+    *(FEEDS, RECORDING, OUT, FOLLOW),
+)
+def _guarded_fetch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make the intended calls that each key's allowance permits, and store the answers and the withheld calls."""
+    api = RecordedCalls(read_as(spark, args.recording, "api_responses")) if args.recording else HttpApi(max_tries=1)
+    job = GuardedFetcher(spark, args.out, read_as(spark, args.feeds, "feeds"), api, args.allowance)
+    return job.run(stream_files(spark, args.calls, CALL), args.trigger)
+
+
 @command("poll", *PRODUCING, *PACING)
 def _poll(spark: SparkSession, args: Namespace) -> DataFrame:
     """Poll every feed at a steady pace and publish each snapshot."""
     api, runs = _api_and_runs(spark, args)
-    publisher = Publisher(spark, api, open_broker(spark, args.broker), f"{args.work}/answers")
+    publisher = Publisher(spark, api, _broker(spark, args), f"{args.work}/answers")
     poll_feeds(runs, publisher, f"{args.work}/poller", args.polls, _pause(runs, args))
     return publisher.log.read().groupBy("topic", "outcome").count()
 
@@ -134,20 +191,21 @@ def _poll(spark: SparkSession, args: Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Fetch, poll and publish, while a consumer prints the quotes that arrive."""
     api, runs = _api_and_runs(spark, args)
-    broker, pause = open_broker(spark, args.broker), _pause(runs, args)
-    run_feeds(runs, api, broker, [Console()], args.work, topic=args.topic, polls=args.polls, pause_seconds=pause)
+    broker, pause = _broker(spark, args), _pause(runs, args)
+    sinks = [Console(args.rows)]
+    run_feeds(runs, api, broker, sinks, args.work, topic=args.topic, polls=args.polls, pause_seconds=pause)
 
 
 @command("publish-lines", option("folder"), BROKER, TOPIC)
 def _publish_lines(spark: SparkSession, args: Namespace) -> None:
     """Publish each line of a folder's text files as a raw message."""
-    publish_lines(spark, args.folder, open_broker(spark, args.broker), args.topic)
+    publish_lines(spark, args.folder, _broker(spark, args), args.topic)
 
 
 @command("replay", HISTORY, BROKER, TOPIC)
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Publish archived quotes again, one message per snapshot."""
-    replay_archive(read_as(spark, args.history, "quote_history"), open_broker(spark, args.broker), args.topic)
+    replay_archive(read_as(spark, args.history, "quote_history"), _broker(spark, args), args.topic)
 
 
 @command(
@@ -176,9 +234,9 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
         group, commits = args.take_over
         start = committed_positions(read_as(spark, commits, "offset_commits"), group)
     consume_quotes(
-        open_broker(spark, args.broker),
+        _broker(spark, args),
         args.checkpoint,
-        [*stored, Console()],
+        [*stored, Console(args.rows)],
         topic=args.topic,
         start=start,
         keep=ORIGIN if stored else (),
@@ -189,7 +247,7 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
 @command("store", BROKER, TOPIC, START, OUT, CHECKPOINT, FOLLOW)
 def _store(spark: SparkSession, args: Namespace) -> None:
     """Append every quote exactly once to a Parquet folder partitioned by date."""
-    broker = open_broker(spark, args.broker)
+    broker = _broker(spark, args)
     query = archive_quotes(broker, args.out, args.checkpoint, topic=args.topic, start=args.start, trigger=args.trigger)
     query.awaitTermination()
 
@@ -206,14 +264,26 @@ def _store(spark: SparkSession, args: Namespace) -> None:
 def _maintain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep one of the live tables up to date from the topics."""
     job = LIVE_TABLES[args.table](spark, args.out, shard_hours=args.shard_hours, buckets=args.buckets)
-    return job.run(open_broker(spark, args.broker).subscribe(*job.topics), args.trigger)
+    return job.run(_broker(spark, args).subscribe(*job.topics), args.trigger)
+
+
+@command("layers", BROKER, OUT, FOLLOW, option("--rebuild", action="store_true", help="first rebuild clean and daily"))
+def _layers(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Stream all providers' topics through raw, clean and daily tables."""
+    tables, messages = LayeredTables(spark, args.out), _broker(spark, args).subscribe(*RawMessages.topics)
+    if args.rebuild:
+        tables.rebuild()
+    if args.trigger == DRAIN:
+        return tables.run(messages)
+    tables.start(messages, args.trigger)
+    spark.streams.awaitAnyTermination()
 
 
 @command("enrich", option("--listings", required=True, help="the symbol_listings table"), BROKER, OUT, FOLLOW)
 def _enrich(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store every live quote with the venue and sector valid at its time."""
     job = matching.EnrichedQuotes(spark, args.out, read_as(spark, args.listings, "symbol_listings"))
-    return job.run(open_broker(spark, args.broker).subscribe(*job.topics), args.trigger)
+    return job.run(_broker(spark, args).subscribe(*job.topics), args.trigger)
 
 
 @command("alerts", option("--rules", required=True, help="the alert_rules table"), HISTORY, OUT, FOLLOW)
@@ -223,10 +293,17 @@ def _alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.run(stream_files(spark, args.history, TABLES["quote_history"]), args.trigger)
 
 
-@command("rekey", BROKER, option("--target", required=True, help="the broker to publish to"), CHECKPOINT, FOLLOW)
+@command("mirror", option("topics", nargs="*", help="default: all"), BROKER, TARGET, CHECKPOINT, FOLLOW)
+def _mirror(spark: SparkSession, args: Namespace) -> None:
+    """Publish topics to a second broker, in their order."""
+    messages, target = _broker(spark, args).subscribe(*args.topics), _broker(spark, args, args.target)
+    target.publish_stream(messages, args.checkpoint, trigger=args.trigger).awaitTermination()
+
+
+@command("rekey", BROKER, TARGET, CHECKPOINT, FOLLOW)
 def _rekey(spark: SparkSession, args: Namespace) -> None:
     """Publish each quote as a message of its own, keyed by symbol."""
-    snapshots, target = open_broker(spark, args.broker).subscribe(QUOTES_TOPIC), open_broker(spark, args.target)
+    snapshots, target = _broker(spark, args).subscribe(QUOTES_TOPIC), _broker(spark, args, args.target)
     rekey_by_symbol(snapshots, target, args.checkpoint, trigger=args.trigger).awaitTermination()
 
 
@@ -237,12 +314,21 @@ def _rekey(spark: SparkSession, args: Namespace) -> None:
     option("--from", dest="start", type=utc_time, metavar="TIME"),
     option("--until", dest="end", type=utc_time, metavar="TIME"),
     option("--strict", action="store_true", help="fail on a message that cannot be decoded"),
+    option("--lines", metavar="PATH", help="when following, print to text files here, and resume from them"),
+    FOLLOW,
     SAVE,
 )
-def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show whole messages up to the topics' current end."""
-    messages = open_broker(spark, args.broker).scan(*args.topics, start=args.start, end=args.end)
-    return describe_messages(messages, args.strict)
+def _inspect(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Show whole messages up to the topics' current end, or follow those that arrive from there on."""
+    broker = _broker(spark, args)
+    if args.trigger == DRAIN:
+        return describe_messages(broker.scan(*args.topics, start=args.start, end=args.end), args.strict)
+    if args.start or args.end or args.save:
+        raise SystemExit("--follow starts at the topics' current end, and takes no --from, --until or --save.")
+    sink = LineFiles(spark, args.lines) if args.lines else print_lines
+    checkpoint = f"{args.lines}/_checkpoint" if args.lines else scratch_path(spark, "follower")
+    query = follow_messages(broker, checkpoint, *args.topics, sink=sink, strict=args.strict, trigger=args.trigger)
+    query.awaitTermination()
 
 
 @command("compact", HISTORY, ARCHIVE)
@@ -256,7 +342,7 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("backfill", BROKER, FEEDS, ARCHIVE, SAVE)
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert the quotes that the topics still retain into a compacted archive."""
-    messages = open_broker(spark, args.broker).scan(QUOTES_TOPIC, OTC_TOPIC)
+    messages = _broker(spark, args).scan(QUOTES_TOPIC, OTC_TOPIC)
     return upkeep.backfill(upkeep.retained_quotes(messages, read_as(spark, args.feeds, "feeds")), args.archive)
 
 
@@ -274,6 +360,23 @@ def _daily_bars(spark: SparkSession, args: Namespace) -> DataFrame:
     return bars.read()
 
 
+def _broker(spark: SparkSession, args: Namespace, address: str | None = None) -> Broker:
+    partition_counts = {topic: int(count) for topic, count in args.partitions}
+    return open_broker(spark, address or args.broker, dict(args.option), partition_counts, args.batch_size)
+
+
+def _answers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The recorded answers, or those of the URLs, numbered from 0. An address may hold a key, so none is kept."""
+    if bool(args.urls) == bool(args.recording):
+        raise SystemExit("Give either URLs or --recording.")
+    if args.recording:
+        return read_as(spark, args.recording, "api_responses")
+    key = os.environ[args.key_from] if args.key_from else None
+    requests = [(number, url, key) for number, url in enumerate(args.urls)]
+    answers = HttpApi().fetch(spark.createDataFrame(requests, "response_id BIGINT, url STRING, api_key STRING"))
+    return materialize(answers.drop("url"), "answers")
+
+
 def _api_and_runs(spark: SparkSession, args: Namespace) -> tuple[QuoteApi, DataFrame]:
     feeds = read_as(spark, args.feeds, "feeds")
     if args.recording is None:
@@ -290,6 +393,13 @@ def _pause(runs: DataFrame, args: Namespace) -> float:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tickloom", description="Fetch, publish, consume and analyse JSON quote feeds.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of on a cluster")
+    parser.add_argument(
+        "--rows",
+        type=lambda rows: None if rows == "all" else int(rows),
+        default=SHOWN_ROWS,
+        metavar="N",
+        help="how many rows of each result or batch to print, or 'all'",
+    )
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     subparsers.add_parser("list", help="List the reports.")
     for name, (run, options) in _COMMANDS.items():
@@ -299,6 +409,12 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def session_settings(args: Namespace) -> dict[str, str]:
+    """Has Spark load the Kafka connector if a command needs it."""
+    uses_kafka = any(getattr(args, name, "").startswith(KAFKA_SCHEME) for name in ("broker", "target"))
+    return {"spark.jars.packages": args.connector} if uses_kafka and args.connector else {}
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.command == "list":
@@ -306,8 +422,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name:28}{inspect.getdoc(report).splitlines()[0]}")
         return
     run, _ = _COMMANDS[args.command]
-    result = run(spark or build_session(f"tickloom {args.command}", args.local), args)
-    if getattr(args, "save", None):
-        result.write.parquet(args.save)
-    elif result is not None:
-        result.show(truncate=80)
+    spark = spark or build_session(f"tickloom {args.command}", args.local, session_settings(args))
+    with short_lived_tables(spark):
+        result = run(spark, args)
+        if getattr(args, "save", None):
+            result.write.parquet(args.save)
+        elif result is not None:
+            Console(args.rows, max_width=80).show(result)
