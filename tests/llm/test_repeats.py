@@ -85,12 +85,12 @@ def test_odd_rows_and_the_edges_of_a_repeat(spark):
     assert_same_rows(remove_repeats(documents_of(spark, rows)), brute_force(rows))
 
 
-@pytest.mark.parametrize(("length", "crowded"), [(8, 3), (50, 3), (21, 10_000)])
-def test_highly_repetitive_text_with_and_without_spreading_anchors(spark, length, crowded):
+@pytest.mark.parametrize(("length", "crowded", "fan_out"), [(8, 3, 1000), (50, 3, 5), (21, 10_000, 1000)])
+def test_spread_anchors_and_further_hops_change_nothing_in_repetitive_text(spark, length, crowded, fan_out):
     random = Random(length)
     pieces = ["".join(random.choices("ab", k=random.randint(1, length))) for _ in range(6)]
     rows = [(doc_id, "".join(random.choices(pieces, k=12))) for doc_id in random.sample(range(1000), 150)]
-    result = remove_repeats(documents_of(spark, rows), length, shard_bytes=20_000, crowded_passages=crowded)
+    result = remove_repeats(documents_of(spark, rows), length, 20_000, crowded, fan_out)
     assert_same_rows(result, brute_force(rows, length))
 
 

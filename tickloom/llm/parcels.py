@@ -1,17 +1,21 @@
 """Shuffling many tiny records as few rows.
 
 A Spark row costs more to move than a record of a dozen bytes is worth. So a task sends all that it
-has for one shard as a parcel: one row holding the records column by column, compressed.
+has for one shard as a parcel: one row holding the records column by column, compressed. With
+millions of shards a parcel would hold a single record, so a task addresses only some thousand ranges
+of shards, and further hops divide each range in turn.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 
 from tickloom.llm.arrays import changes
 from tickloom.shipping import ship_with_tasks
@@ -19,6 +23,9 @@ from tickloom.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 PARCELS = "kind STRING, shard BIGINT, size BIGINT, content BINARY"
+# A task deals out this many bytes of records at once, into at most this many parcels.
+BATCH_BYTES = 16 << 20
+FAN_OUT = 8192
 
 
 @dataclass(frozen=True)
@@ -35,9 +42,14 @@ class Records:
             records[name] = columns[name]
         return records
 
-    def pack(self, records: np.ndarray, hashes: np.ndarray, n_shards: int) -> pa.RecordBatch:
-        """One row of `PARCELS` for each shard that the records' `hashes` point to."""
-        shards = (hashes % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
+    @property
+    def addressed(self) -> Records:
+        """The same records on their way, each with the `shard` that it is bound for."""
+        return Records(self.kind, np.dtype([*self.dtype.descr, ("shard", "<u4")]))
+
+    def pack(self, records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+        """One row of `PARCELS` for each of the records' `shards`."""
+        shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))
         order = np.argsort(shards, kind="stable")
         starts = np.flatnonzero(changes(shards[order]))
         parts = np.split(records.take(order), starts)[1:]
@@ -56,11 +68,15 @@ class Records:
         sizes = own["size"].to_numpy()
         records = np.empty(sizes.sum(), self.dtype)
         for part, content in zip(np.split(records, np.cumsum(sizes)), own["content"]):
-            data = np.frombuffer(pa.decompress(content.as_buffer(), part.nbytes, "zstd"), np.uint8)
-            for plane in self._planes(part):
-                plane[:], data = data[: plane.size].reshape(plane.shape), data[plane.size :]
+            self.decompress(content.as_buffer(), part)
         return records
 
+    def decompress(self, content: pa.Buffer | bytes, into: np.ndarray) -> np.ndarray:
+        data = np.frombuffer(pa.decompress(content, into.nbytes, "zstd"), np.uint8)
+        for plane in self._planes(into):
+            plane[:], data = data[: plane.size].reshape(plane.shape), data[plane.size :]
+        return into
+
     def _compressed(self, records: np.ndarray) -> bytes:
         return pa.compress(b"".join(plane.tobytes() for plane in self._planes(records)), "zstd", asbytes=True)
 
@@ -72,13 +88,61 @@ class Records:
             yield plane if field.shape else plane.T
 
 
-def gathered(parts: Iterable[tuple[np.ndarray, np.ndarray]], n_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Pairs of records and their hashes, joined up to about `n_bytes` so that parcels are worth their wrapping."""
+@dataclass(frozen=True)
+class Routes:
+    """The way to `n_shards` shards, in as many hops as it takes when each divides by `fan_out`."""
+
+    n_shards: int
+    fan_out: int = FAN_OUT
+
+    def send(self, kind: Records, records: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        """Parcels that start each record towards the shard that its hash points to."""
+        return _towards(kind, records, hashes % np.uint64(self.n_shards), self._widths()[0])
+
+    def delivered(self, parcels: DataFrame, *kinds: Records) -> GroupedData:
+        """Sent parcels of the given `kinds`, taken through the remaining hops and grouped by shard."""
+        for width in self._widths()[1:]:
+            # Rebalancing shares one range of shards among many tasks.
+            by_range = parcels.select("kind", "shard", "size", "content").hint("rebalance", "shard")
+            parcels = _forwarded(by_range.sortWithinPartitions("shard", "kind"), kinds, width)
+        return parcels.groupBy("shard")
+
+    def _widths(self) -> list[int]:
+        """How many shards share a parcel on each hop."""
+        widths = [1]
+        while widths[0] * self.fan_out < self.n_shards:
+            widths.insert(0, widths[0] * self.fan_out)
+        return widths
+
+
+def _towards(kind: Records, records: np.ndarray, shards: np.ndarray, width: int) -> pa.RecordBatch:
+    wrapping = kind.addressed if width > 1 else kind
+    if records.dtype != wrapping.dtype:
+        records = wrapping.of(**{name: records[name] for name in kind.dtype.names}, shard=shards)
+    return wrapping.pack(records, shards // width)
+
+
+def _forwarded(parcels: DataFrame, kinds: Iterable[Records], width: int) -> DataFrame:
+    by_name = {kind.kind: kind for kind in kinds}
+
+    def forward(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (_, name), alike in groupby(rows, lambda row: (row["shard"], row["kind"])):
+            wrapping = by_name[name].addressed
+            opened = (wrapping.decompress(row["content"], np.empty(row["size"], wrapping.dtype)) for row in alike)
+            for records, shards in gathered((records, records["shard"]) for records in opened):
+                yield _towards(by_name[name], records, shards, width)
+
+    return parcels.mapInArrow(forward, PARCELS)
+
+
+def gathered(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pairs of records and their hashes, joined up to `BATCH_BYTES` so that parcels are worth their wrapping."""
     held, held_bytes = [], 0
     for records, hashes in parts:
         held.append((records, hashes))
         held_bytes += records.nbytes
-        if held_bytes >= n_bytes:
+        if held_bytes >= BATCH_BYTES:
             whole, held, held_bytes = tuple(map(np.concatenate, zip(*held))), [], 0
             yield whole
     if held:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import by_bytes, changes, lists_of, mixed, text_bytes
 from tickloom.llm.corpus import texts_of
-from tickloom.llm.parcels import PARCELS, gathered
+from tickloom.llm.parcels import FAN_OUT, PARCELS, Records, Routes, gathered
 from tickloom.llm.passages import ANCHORS, RANGES, Windows, distinct_texts, merged
 from tickloom.shipping import ship_with_tasks
 from tickloom.workspace import materialize
@@ -31,7 +31,7 @@ from tickloom.workspace import materialize
 ship_with_tasks(__name__)
 
 MIN_REPEAT_BYTES = 50
-# Bytes of records that a task holds at once, on either side of a shuffle.
+# Bytes of records in one shard, which a task holds at once.
 SHARD_BYTES = 16 << 20
 EXCERPT_BYTES = 64 << 10
 # An anchor with more passages than this is spread. The commonest million are, which bounds their list;
@@ -45,42 +45,43 @@ def remove_repeats(
     min_bytes: int = MIN_REPEAT_BYTES,
     shard_bytes: int = SHARD_BYTES,
     crowded_passages: int = CROWDED_PASSAGES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut every string of `min_bytes` UTF-8 bytes that a document with a smaller id also has.
 
     Returns each `doc_id` with `n_bytes`, the removed `spans` (maximal, as byte offsets `start` and `end`,
     end excluded) and the `kept` bytes, which may begin or end inside a character. Matches never cross
-    documents, repeats within one document stay, and strings are judged on the input. The other two
+    documents, repeats within one document stay, and strings are judged on the input. The other
     parameters only shape the work.
 
     Null, empty and short texts lose nothing, and very long ones are read in overlapping excerpts. Rows
     without an id are left out, of rows with one id the greatest text counts, other columns are ignored,
     and no documents give no rows.
     """
-    if min_bytes < 8:
-        raise ValueError("min_bytes must be at least 8.")
+    if min_bytes < 8 or fan_out < 2:
+        raise ValueError("min_bytes must be at least 8, and fan_out at least 2.")
     windows, context = Windows(min_bytes), documents.sparkSession.sparkContext
     texts = texts_of(documents).select("doc_id", F.col("text").cast("binary").alias("data"))
 
-    def shards_for(n_records: int, dtype: np.dtype) -> int:
-        return max(2 * context.defaultParallelism, n_records * dtype.itemsize // shard_bytes)
+    def routes_for(n_records: int, kind: Records) -> Routes:
+        return Routes(max(2 * context.defaultParallelism, n_records * kind.dtype.itemsize // shard_bytes), fan_out)
 
     n_passages = 2 * (texts.agg(F.sum(F.length("data"))).first()[0] or 0) // windows.per_passage
     whole = texts.withColumn("ranges", F.expr(f"array(struct(0 AS start, length(data) - {min_bytes - 1:d} AS end))"))
-    shared = _shared_anchors(whole, windows, shards_for(n_passages, ANCHORS.dtype), crowded_passages)
-    shared = materialize(shared, "shared-anchors")
+    anchor_routes = routes_for(n_passages, ANCHORS)
+    shared = materialize(_shared_anchors(whole, windows, anchor_routes, crowded_passages), "shared-anchors")
 
     crowded = shared.where("kind = 'crowded'").orderBy(F.desc("size"), "anchor").limit(MAX_CROWDED_ANCHORS)
     anchors, weights = (column.to_numpy() for column in crowded.select("anchor", "size").toArrow().columns)
     n_shared = shared.where("kind = 'total'").agg(F.sum("size")).first()[0] or 0
-    n_shards = shards_for(n_shared + int(weights.sum()) * windows.per_passage // 2, windows.passages.dtype)
-    suspect = texts.join(_by_document(shared, reach=0).hint("shuffle_hash"), "doc_id")
-    repeated = _repeated_windows(suspect, windows, n_shards, np.sort(anchors).astype(np.uint32))
+    routes = routes_for(n_shared + int(weights.sum()) * windows.per_passage // 2, windows.passages)
+    suspect = texts.join(_by_document(shared, anchor_routes, reach=0).hint("shuffle_hash"), "doc_id")
+    repeated = _repeated_windows(suspect, windows, routes, np.sort(anchors).astype(np.uint32))
 
     gaps = "zip_with(concat(array(0), spans.end), concat(spans.start, array(length(data))), (a, b) -> {})"
     kept = gaps.format("string(substring(data, a + 1, b - a))")
     return (
-        texts.join(_by_document(repeated, reach=min_bytes - 1).hint("shuffle_hash"), "doc_id", "left")
+        texts.join(_by_document(repeated, routes, reach=min_bytes - 1).hint("shuffle_hash"), "doc_id", "left")
         .withColumn("spans", F.coalesce("ranges", F.array()))
         .selectExpr("doc_id", "bigint(length(data)) AS n_bytes", "spans", f"binary(array_join({kept}, '')) AS kept")
     )
@@ -97,7 +98,7 @@ def _excerpts(texts: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
-def _shared_anchors(texts: DataFrame, windows: Windows, n_shards: int, crowded_passages: int) -> DataFrame:
+def _shared_anchors(texts: DataFrame, windows: Windows, routes: Routes, crowded_passages: int) -> DataFrame:
     """Parcels of the `RANGES` whose anchor is not unique.
 
     Two other kinds of row count passages in `size`: those of a `crowded` anchor, and a shard's `total`.
@@ -106,27 +107,27 @@ def _shared_anchors(texts: DataFrame, windows: Windows, n_shards: int, crowded_p
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         all_cuts = map(windows.cut, by_bytes(batches, "data", 2 * EXCERPT_BYTES))
         found = ((ANCHORS.of(**cuts._asdict(), weight=1), cuts.anchor) for cuts in all_cuts)
-        for records, anchors in gathered(found, SHARD_BYTES):
+        for records, anchors in gathered(found):
             weights, is_first = _anchor_weights(anchors, records["weight"])
             records["weight"] = weights
-            yield ANCHORS.pack(records.compress(is_first), anchors[is_first] >> np.uint64(32), n_shards)
-            yield _to_documents(records.compress(weights > 1), n_shards)
+            yield routes.send(ANCHORS, records.compress(is_first), anchors[is_first] >> np.uint64(32))
+            yield _to_documents(records.compress(weights > 1), routes)
 
     def receive(parcels: pa.Table) -> pa.Table:
         records = ANCHORS.unpack(parcels)
         weights, is_first = _anchor_weights(records["anchor"], records["weight"])
-        newly_shared = _to_documents(records.compress((weights > 1) & (records["weight"] == 1)), n_shards)
+        newly_shared = _to_documents(records.compress((weights > 1) & (records["weight"] == 1)), routes)
         crowded = np.flatnonzero(is_first & (weights > crowded_passages))
         counts = {
             "kind": ["total"] + ["crowded"] * len(crowded),
             "size": np.append(weights[is_first & (weights > 1)].sum(), weights[crowded]),
             "anchor": np.append(0, records["anchor"][crowded]),
         }
-        ranges = pa.Table.from_batches([newly_shared, _to_documents(RANGES.unpack(parcels), n_shards)])
+        ranges = pa.Table.from_batches([newly_shared, _to_documents(RANGES.unpack(parcels), routes)])
         return pa.concat_tables([ranges, pa.table(counts)], promote_options="default")
 
     sent = _excerpts(texts, windows).mapInArrow(send, PARCELS)
-    return sent.groupBy("shard").applyInArrow(receive, f"{PARCELS}, anchor BIGINT")
+    return routes.delivered(sent, ANCHORS, RANGES).applyInArrow(receive, f"{PARCELS}, anchor BIGINT")
 
 
 def _anchor_weights(anchors: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +140,7 @@ def _anchor_weights(anchors: np.ndarray, weights: np.ndarray) -> tuple[np.ndarra
     return totals, is_first
 
 
-def _repeated_windows(suspect: DataFrame, windows: Windows, n_shards: int, crowded: np.ndarray) -> DataFrame:
+def _repeated_windows(suspect: DataFrame, windows: Windows, routes: Routes, crowded: np.ndarray) -> DataFrame:
     """Parcels of the `RANGES` of windows that an earlier document has."""
 
     def passages_of(excerpts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -148,27 +149,28 @@ def _repeated_windows(suspect: DataFrame, windows: Windows, n_shards: int, crowd
         return windows.passages.of(**cuts._asdict(), text=windows.texts(cuts, data)), cuts.anchor
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for passages, anchors in gathered(map(passages_of, by_bytes(batches, "data", 2 * EXCERPT_BYTES)), SHARD_BYTES):
+        for passages, anchors in gathered(map(passages_of, by_bytes(batches, "data", 2 * EXCERPT_BYTES))):
             text_no, first_rows = distinct_texts(passages)
             earliest = passages["doc_id"][first_rows]
             np.minimum.at(earliest, text_no, passages["doc_id"].copy())
             is_copy = passages["doc_id"] > earliest[text_no]
-            yield windows.passages.pack(passages.compress(~is_copy), anchors[~is_copy] >> np.uint64(32), n_shards)
-            yield _to_documents(passages.compress(is_copy), n_shards)
+            yield routes.send(windows.passages, passages.compress(~is_copy), anchors[~is_copy] >> np.uint64(32))
+            yield _to_documents(passages.compress(is_copy), routes)
 
     def receive(parcels: pa.Table) -> pa.Table:
         ranges = [RANGES.unpack(parcels), *windows.repeated(windows.passages.unpack(parcels))]
-        return pa.Table.from_batches([_to_documents(np.concatenate(ranges), n_shards)])
+        return pa.Table.from_batches([_to_documents(np.concatenate(ranges), routes)])
 
-    return _excerpts(suspect, windows).mapInArrow(send, PARCELS).groupBy("shard").applyInArrow(receive, PARCELS)
+    sent = _excerpts(suspect, windows).mapInArrow(send, PARCELS)
+    return routes.delivered(sent, windows.passages, RANGES).applyInArrow(receive, PARCELS)
 
 
-def _to_documents(places: np.ndarray, n_shards: int) -> pa.RecordBatch:
+def _to_documents(places: np.ndarray, routes: Routes) -> pa.RecordBatch:
     ranges = merged(places)
-    return RANGES.pack(ranges, mixed(ranges["doc_id"]), n_shards)
+    return routes.send(RANGES, ranges, mixed(ranges["doc_id"]))
 
 
-def _by_document(parcels: DataFrame, reach: int) -> DataFrame:
+def _by_document(parcels: DataFrame, routes: Routes, reach: int) -> DataFrame:
     """Each `doc_id` that has any with its `ranges`, lengthened by `reach` and merged."""
 
     def collect(parcels: pa.Table) -> pa.Table:
@@ -177,5 +179,5 @@ def _by_document(parcels: DataFrame, reach: int) -> DataFrame:
         lists = lists_of(sizes, start=ranges["start"].copy(), end=ranges["start"] + ranges["count"])
         return pa.table({"doc_id": doc_ids, "ranges": lists})
 
-    by_shard = parcels.where(F.col("kind") == RANGES.kind).groupBy("shard")
+    by_shard = routes.delivered(parcels.where(F.col("kind") == RANGES.kind), RANGES)
     return by_shard.applyInArrow(collect, "doc_id BIGINT, ranges ARRAY<STRUCT<start INT, end INT>>")
