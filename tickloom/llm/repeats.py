@@ -88,13 +88,18 @@ def remove_repeats(
 
 
 def _excerpts(texts: DataFrame, windows: Windows) -> DataFrame:
-    """The bytes of the windows that start in each document's `ranges`, in rows of bounded size."""
+    """The bytes of the windows that start in each document's `ranges`, in rows of bounded size.
+
+    Where a record goes depends on what shares its batch. The rows are sorted so that a task which is
+    repeated after a lost executor sends each shard just what its first run did.
+    """
     return (
         texts.selectExpr("doc_id", "data", "inline(ranges) AS (first, end)")
         .where("first < end")
         .withColumn("start", F.expr(f"explode(sequence(first, end - 1, {EXCERPT_BYTES}))"))
         .withColumn("size", F.expr(f"least(end - start, {EXCERPT_BYTES}) + {windows.length - 1:d}"))
         .selectExpr("doc_id", "start", "substring(data, start + 1, size) AS data")
+        .sortWithinPartitions("doc_id", "start")
     )
 
 
