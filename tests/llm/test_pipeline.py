@@ -43,7 +43,7 @@ def test_every_decision_reaches_the_packed_sequences(spark, tmp_path, side_table
         for doc_id, own in grouped(pieces, lambda piece: piece[0]).items()
     }
     assert {doc_id: text for doc_id, text in decoded.items() if doc_id not in junk} == clean
-    assert len(decoded.keys() & junk.keys()) < 25
+    assert len(decoded.keys() & junk.keys()) < 10
 
 
 @EVERY_STAGE

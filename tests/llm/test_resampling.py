@@ -24,7 +24,7 @@ def labels_of(spark, rows):
 
 def test_features_tell_words_and_pairs_apart_wherever_they_stand():
     texts = [prose(seed, 200) for seed in range(5)] + ["", "a" * 40 + "b" + "a" * 40, "a" * 81, "a\tb\na b"]
-    rows, (words, pairs, _) = hashed_features(pa.array(texts), 40)
+    rows, (words, pairs, *_) = hashed_features(pa.array(texts), 40)
     assert rows.tolist() == [row for row, text in enumerate(texts) for _ in text.split()]
     expected_pairs = [pair for text in texts for pair in zip([None, *text.split()], text.split())]
     for hashes, values in ((words, [word for _, word in expected_pairs]), (pairs, expected_pairs)):
@@ -61,20 +61,20 @@ def test_held_out_labels_are_predicted(spark):
     labels = sample_rows("labels", "doc_id", "quality", scale="sf0.1")
     outcomes = Counter((quality, kept[doc_id]) for doc_id, quality in labels if doc_id % 2)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
-    assert outcomes[0, True] <= 0.2 * outcomes[0, False]
+    assert outcomes[0, True] <= 0.05 * outcomes[0, False]
 
 
 def test_the_report_is_repeatable_and_keeps_good_documents(spark):
     first, second = (sorted(rows_of(quality_sample(spark, sample_folder()))) for _ in range(2))
     assert first == second and len(first) == len(sample_rows("documents", "doc_id"))
     kept = {row[0]: row[-1] for row in first}
-    assert np.mean([kept[doc_id] == quality for doc_id, quality in sample_rows("labels", "doc_id", "quality")]) > 0.93
+    assert np.mean([kept[doc_id] == quality for doc_id, quality in sample_rows("labels", "doc_id", "quality")]) > 0.98
 
 
-@pytest.mark.parametrize(("labels", "n_kept"), [([], 11), ([(None, 0), (1004, None), (7, 0)], 11), ([(1004, 0)], 0)])
-def test_labels_that_say_nothing_or_nothing_good(spark, labels, n_kept):
+@pytest.mark.parametrize("labels", [[], [(None, 0), (1004, None), (7, 0), (1005, 1)], [(1004, 0), (1004, 1)]])
+def test_labels_that_tell_nothing_apart_keep_everything(spark, labels):
     result = select_by_labels(documents_of(spark, odd_rows()), labels_of(spark, labels))
-    assert Counter(kept for kept, in rows_of(result.select("kept"))) == Counter({True: n_kept, False: 11 - n_kept})
+    assert rows_of(result.select("kept")) == [(True,)] * 11
 
 
 def test_no_documents_and_only_blank_ones(spark):

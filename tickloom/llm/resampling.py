@@ -5,14 +5,13 @@ weighs as much as the ratio of its likelihoods, and adding Gumbel noise to the l
 top k into a weighted sample without replacement (Xie et al., "Data Selection for Language Models via
 Importance Resampling", 2023).
 
-The features are words and word pairs as written, and triples of word shapes. A shape tells which
+The features are words and word pairs as written, and runs of one to three word shapes. A shape tells which
 kinds of character a word has and whether it repeats the word before, so it exposes shouting, symbol
 runs and stuffing in any language, even in words that neither model has seen much.
 """
 
 from __future__ import annotations
 
-import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import by_bytes, eight_bytes, mixed, text_bytes, unrolled, word_bounds
 from tickloom.llm.corpus import texts_of, uniform_draw
 from tickloom.llm.numbering import numbered
+from tickloom.operators.ordered import Ordering, Running, with_running
 from tickloom.shipping import ship_with_tasks
 from tickloom.workspace import materialize
 
@@ -33,10 +33,10 @@ ship_with_tasks(__name__)
 FEATURE_BITS = 17
 MAX_TARGET_DOCUMENTS = 200_000
 # Each bucket counts as if the target had it this many times more, and the corpus as often for its size.
-PRIOR_COUNT = 8.0
+PRIOR_COUNT = 64.0
 BATCH_BYTES = 512 << 10
 
-# The kinds of character that make up a word's shape. All other bytes of a word are one more kind.
+# The kinds of character that make up a word's shape. Any other counts as the first, so that no language stands out.
 CHARACTER_KINDS = (
     string.ascii_lowercase,
     string.ascii_uppercase,
@@ -65,18 +65,17 @@ def select_by_labels(
 ) -> DataFrame:
     """Resample `documents` towards those whose `quality` in `labels` is 1, as `resample` does.
 
-    The sample is as large a share of the corpus as the good documents are of the labelled ones, plus
-    two standard errors, so that doubt keeps a document. Labels that are null or name no document are
-    ignored, and of several for one document the lowest counts. Without labels everything is kept.
+    The sample is the largest that agrees with the most labels. Labels that are null or name no document
+    are ignored, and of several for one document the lowest counts. Without any good document there is
+    nothing to resemble, and everything is kept.
     """
     texts = texts_of(documents)
-    known = labels.join(texts, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("quality").alias("quality")).dropna()
-    known = materialize(known, "labels")
-    n_labelled, n_good = known.agg(F.count("*"), F.count_if(F.col("quality") == 1)).first()
-    share = n_good / n_labelled if n_labelled else 1.0
-    doubt = 2 * math.sqrt(share * (1 - share) / max(n_labelled, 1))
-    models = _fit(texts, known.where("quality = 1"), max_target_documents, FEATURE_BITS)
-    return _resample(texts, models, min(1.0, share + doubt), seed)
+    known = labels.join(texts, "doc_id", "left_semi").groupBy("doc_id").agg(F.expr("min(quality) = 1 AS is_good"))
+    known = materialize(known.dropna(), "labels")
+    models = _fit(texts, known.where("is_good"), max_target_documents, FEATURE_BITS)
+    ranked = _ranked(texts, models, seed)
+    size = _best_size(ranked, known) if models.target.any() else None
+    return ranked.withColumn("kept", F.lit(True) if size is None else F.col("rank") < size)
 
 
 def fit_models(
@@ -102,7 +101,10 @@ def resample(documents: DataFrame, models: NgramModels, share: float, seed: int
     Rows without an id are left out, of rows with one id the greatest text counts, other columns are
     ignored, and no documents give no rows.
     """
-    return _resample(texts_of(documents), models, share, seed)
+    if not 0 <= share <= 1:
+        raise ValueError("share must lie between 0 and 1.")
+    ranked = _ranked(texts_of(documents), models, seed)
+    return ranked.withColumn("kept", F.col("rank") < round(share * ranked.count()))
 
 
 def _fit(texts: DataFrame, target_ids: DataFrame, max_target_documents: int, feature_bits: int) -> NgramModels:
@@ -129,9 +131,7 @@ def _fit(texts: DataFrame, target_ids: DataFrame, max_target_documents: int, fea
     return NgramModels(*counts)
 
 
-def _resample(texts: DataFrame, models: NgramModels, share: float, seed: int) -> DataFrame:
-    if not 0 <= share <= 1:
-        raise ValueError("share must lie between 0 and 1.")
+def _ranked(texts: DataFrame, models: NgramModels, seed: int) -> DataFrame:
     ratios = models.log_ratios()
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,12 +144,20 @@ def _resample(texts: DataFrame, models: NgramModels, share: float, seed: int) ->
     gumbel = -F.log(-F.log(uniform_draw("doc_id", F.lit(seed))))
     weighed = texts.mapInArrow(weigh, "doc_id BIGINT, log_weight DOUBLE")
     keyed = materialize(weighed.withColumn("sample_key", F.col("log_weight") + gumbel), "weights")
-    ranked = numbered(keyed, "rank", [F.desc("sample_key"), "doc_id"])
-    return ranked.withColumn("kept", F.col("rank") < round(share * keyed.count()))
+    return numbered(keyed, "rank", [F.desc("sample_key"), "doc_id"])
+
+
+def _best_size(ranked: DataFrame, known: DataFrame) -> int | None:
+    """The rank of the bad document before which good ones lead by the most; None if they do so at the end."""
+    labelled = ranked.join(known, "doc_id").selectExpr("rank", "IF(is_good, 1, -1) AS gain")
+    labelled = with_running(labelled, Ordering.by_number([], "rank"), lead=Running.sum("gain"))
+    best = F.expr("max(struct(lead - gain AS lead, rank)) FILTER (WHERE gain < 0)")
+    cut, final_lead = labelled.agg(best, F.sum("gain")).first()
+    return cut.rank if cut is not None and cut.lead > final_lead else None
 
 
 def hashed_features(texts: pa.Array, feature_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every word, its text's row and the three features that end in it: word, word pair and shape triple."""
+    """For every word, its text's row and the features that end in it: word, word pair, and one to three shapes."""
     data, offsets = text_bytes(texts)
     starts, ends = word_bounds(data > ord(" "), offsets)
     rows, place = unrolled(np.diff(np.searchsorted(starts, offsets)))
@@ -165,14 +173,15 @@ def hashed_features(texts: pa.Array, feature_bits: int) -> tuple[np.ndarray, np.
     previous = before(words, 1)
 
     shapes = np.bitwise_or.reduceat(_kind_bits().take(data), starts).astype(np.int64) << 1 | (words == previous)
-    triples = before(shapes, 2) << 16 | before(shapes, 1) << 8 | shapes
-    hashes = np.stack([words, mixed(previous * np.uint64(3) + words), mixed(triples)])
+    pairs = (before(shapes, 1) + 1) << 9 | shapes
+    triples = (before(shapes, 2) + 1) << 18 | pairs
+    hashes = np.stack([words, *map(mixed, (previous * np.uint64(3) + words, shapes, pairs, triples))])
     return rows, (hashes >> np.uint64(64 - feature_bits)).astype(np.int64)
 
 
 def _kind_bits() -> np.ndarray:
     bits = np.zeros(256, np.uint8)
-    bits[ord(" ") + 1 :] = 1 << len(CHARACTER_KINDS)
+    bits[ord(" ") + 1 :] = 1
     for bit, characters in enumerate(CHARACTER_KINDS):
         bits[list(characters.encode())] = 1 << bit
     return bits
