@@ -4,7 +4,6 @@ import re
 from hashlib import sha256
 from random import Random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
