@@ -45,10 +45,10 @@ def test_an_upsert_writes_only_its_changes_and_ignores_replays(spark, tmp_path):
     add(table, 2)
     assert_same_rows(before, [(1, 1), (2, 1), (11, 1)])
     assert_same_rows(counts_table(spark, tmp_path).read(), [(1, 2), (2, 1), (11, 1)])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/version=1"), [(1, 1, 0, 0)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/version=1"), [(1, 1, 0, 1)])
 
 
-def test_pieces_are_merged_level_by_level_and_never_count_twice(spark, tmp_path):
+def test_pieces_are_merged_now_and_then_and_never_count_twice(spark, tmp_path):
     expected = Counter()
     for version in range(10):
         keys = [version % 4] + [11] * (version < 2)
@@ -59,12 +59,21 @@ def test_pieces_are_merged_level_by_level_and_never_count_twice(spark, tmp_path)
     assert read == {"version=2", "version=8", "version=9"}
 
 
+def test_small_changes_never_rewrite_a_large_piece(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key BIGINT, n BIGINT", Sharding("all", F.lit(0)), totals, fan_in=3)
+    add(table, 0, *range(20_000))
+    for version in range(1, 6):
+        add(table, version, 0)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/version=5"), [(0, 5, 0, 1)])
+    assert_same_rows(table.read().where("key < 2"), [(0, 6), (1, 1)])
+
+
 def test_a_writer_removes_only_obsolete_versions_of_its_own(spark, tmp_path):
     add(counts_table(spark, tmp_path), 0, 1)
-    table = counts_table(spark, tmp_path, fan_in=2, grace_versions=1)
+    table = counts_table(spark, tmp_path, fan_in=3, grace_versions=1)
     for version, key in enumerate([11, 1, 1, 1, 1], start=1):
         add(table, version, key)
-    assert sorted(folder.name[-1] for folder in tmp_path.glob("version=*")) == list("02345")
+    assert sorted(folder.name[-1] for folder in tmp_path.glob("version=*")) == list("01345")
     assert_same_rows(table.read(), [(1, 5), (11, 1)])
 
 

@@ -27,6 +27,9 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def child(self, name: str) -> Folder:
+        return Folder(self.spark, self / name)
+
     def create(self) -> None:
         if not self._files.exists(self._root):
             self._files.mkdirs(self._root)

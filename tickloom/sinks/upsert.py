@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,15 +43,16 @@ class Sharding:
 class _Piece(NamedTuple):
     version: int
     shard: int
-    level: int
+    since: int
+    size: int
 
 
 class UpsertTable:
-    """A table stored as `version=N/<shard>=S/level=L` pieces, which `combine` reduces to one row per key.
+    """A table stored as `version=N/<shard>=S/since=M` pieces, which `combine` reduces to one row per key.
 
-    A batch adds a piece of level 0 to each shard that it touches. When a shard is about to have
-    `fan_in` pieces of one level, they are merged into one of the next, which replaces them. So over n
-    batches a row is rewritten log n times, and a reader meets fewer than `fan_in` pieces per level.
+    A piece holds a shard's changes from version M to N, and a batch adds one to each shard that it
+    touches. When a shard is about to end in `fan_in` pieces, none far larger than all after it, they are
+    merged into one. So a large piece is rewritten only once the changes since then rival its size.
 
     A version appears atomically, so the table is readable at all times and a crash leaves it as it
     was. Versions must rise; writing one that is not new does nothing, which makes replays harmless.
@@ -67,8 +69,8 @@ class UpsertTable:
         fan_in: int = FAN_IN,
         grace_versions: int = 10,
     ):
-        if fan_in < 2:
-            raise ValueError("fan_in must be at least 2.")
+        if fan_in < 3:
+            raise ValueError("fan_in must be at least 3.")
         self.folder = Folder(spark, path)
         self.schema = schema
         self.sharding = sharding
@@ -105,21 +107,16 @@ class UpsertTable:
         """Merge `rows` into the table, reading them once."""
         if self.has_applied(version):
             return
-        absorbed, levels = [], {}
-        for shard, pieces in _current_pieces(self._versions().values()).items():
-            level, n_due = 0, self.fan_in - 1
-            while len(pieces) >= n_due and pieces[-n_due].level == level:
-                absorbed += pieces[-n_due:]
-                del pieces[-n_due:]
-                levels[shard] = level = level + 1
-        merged = self.combine(rows.unionByName(self._rows_of(absorbed)) if absorbed else rows)
+        tails = map(_similar_tail, _current_pieces(self._versions().values()).values())
+        due = [tail for tail in tails if len(tail) >= self.fan_in - 1]
+        merged = self.combine(rows.unionByName(self._rows_of(chain(*due))) if due else rows)
 
         name = self.sharding.name
-        level_of = F.coalesce(*(F.when(F.col(name) == shard, level) for shard, level in levels.items()), F.lit(0))
-        sharded = merged.withColumn(name, self.sharding.shard).withColumn("level", level_of)
+        since = F.coalesce(*(F.when(F.col(name) == oldest.shard, oldest.since) for oldest, *_ in due), F.lit(version))
+        sharded = merged.withColumn(name, self.sharding.shard).withColumn("since", since)
         if self.sharding.scattered:
             sharded = sharded.hint("rebalance", name)
-        self.folder.add_table(f"version={version}", sharded, partition_by=[name, "level"])
+        self.folder.add_table(f"version={version}", sharded, partition_by=[name, "since"])
         self._written_here.add(version)
         self._discard_obsolete()
 
@@ -140,10 +137,11 @@ class UpsertTable:
         entries = [name.split("=") for name in self.folder.names(f"version={version}")]
         if entries and entries[0][0] != self.sharding.name:
             raise ValueError(f"{self.folder.path} is sharded by {entries[0][0]}, not by {self.sharding.name}.")
+        folders = {int(shard): self.folder.child(f"version={version}/{name}={shard}") for name, shard in entries}
         return [
-            _Piece(version, int(shard), int(level.removeprefix("level=")))
-            for name, shard in entries
-            for level in self.folder.names(f"version={version}/{name}={shard}")
+            _Piece(version, shard, int(since.removeprefix("since=")), folder.size())
+            for shard, folder in folders.items()
+            for since in folder.names()
         ]
 
     def _discard_obsolete(self) -> None:
@@ -157,9 +155,17 @@ class UpsertTable:
 
 
 def _current_pieces(versions: Iterable[list[_Piece]]) -> dict[int, list[_Piece]]:
-    """Each shard's pieces that no later one of a higher level has replaced, oldest first."""
+    """Each shard's pieces that no later one has absorbed, oldest first."""
     current = defaultdict(list)
     for pieces in versions:
         for piece in pieces:
-            current[piece.shard] = [*(older for older in current[piece.shard] if older.level >= piece.level), piece]
+            current[piece.shard] = [*(older for older in current[piece.shard] if older.version < piece.since), piece]
     return current
+
+
+def _similar_tail(pieces: list[_Piece]) -> list[_Piece]:
+    """The newest pieces, back to the first that is more than twice as large as all after it."""
+    start = len(pieces) - 1
+    while start and pieces[start - 1].size <= 2 * sum(piece.size for piece in pieces[start:]):
+        start -= 1
+    return pieces[start:]
