@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.support import frame, least_reachable, sample_folder, sample_rows
 from tests.support.compare import assert_same_rows, grouped, rows_of
+from tickloom.llm import subspace_join
 from tickloom.llm.reports import embedding_classes
 from tickloom.llm.subspace_join import embedding_duplicates
 from tickloom.llm.tiles import in_tiles
@@ -51,6 +52,27 @@ def test_clusters_around_the_threshold_are_linked_exactly(spark, threshold, bloc
     assert_same_rows(embedding_duplicates(embeddings_of(spark, rows), threshold, block_dims, tile_rows), expected)
 
 
+def test_vectors_beyond_the_range_of_a_code_are_linked_exactly(spark):
+    # Along the axes of the join's own rotation, one coordinate holds nearly all of a vector's length.
+    axes, _ = np.linalg.qr(np.random.default_rng(7).standard_normal((64, 64)))
+    noise = np.random.default_rng(1).standard_normal((240, 64)) * math.sqrt((1 / 0.95 - 1) / 64)
+    rows = list(enumerate((np.repeat([*axes[:6], *-axes[:6]], 20, axis=0) + noise).tolist()))
+    expected = brute_force(rows)
+    assert 3 < np.mean([n_links for _, n_links, _, _ in expected]) < 16
+    assert_same_rows(embedding_duplicates(embeddings_of(spark, rows), seed=7), expected)
+
+
+def test_only_vectors_with_a_candidate_are_sent_to_cells_whole(spark, monkeypatch):
+    vectors = np.random.default_rng(2).standard_normal((500, 64))
+    vectors[1] = vectors[0] + 0.01
+    tiled = []
+    monkeypatch.setattr(subspace_join, "in_tiles", lambda rows, *rest: tiled.append(rows) or in_tiles(rows, *rest))
+    embedding_duplicates(embeddings_of(spark, enumerate(vectors.tolist())))
+    codes, whole = tiled
+    assert "vector" not in codes.columns
+    assert_same_rows(whole.select("node"), [(0,), (1,)])
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     vectors = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0], [3e38, 1e-40], [1.0]]
     rows = list(enumerate(vectors * 2, start=-3))

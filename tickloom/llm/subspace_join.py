@@ -6,8 +6,10 @@ budget: two linked vectors cannot exceed it in every block. So one low-dimension
 block proposes every link, and the proposals are verified on the original vectors.
 
 A block's range join runs on a grid. Each vector is an entry of its own cell, and probes that cell and
-the later ones within reach. A pair is verified only in the first block that proposes it, and tasks
-return counts and spanning trees, so a cluster of near copies never becomes a table of all its pairs.
+the later ones within reach. What travels to all those cells is a code of one byte per rotated
+coordinate, and the radii allow for its rounding. The vector itself follows only to the cells where its
+code found a candidate. A pair belongs to the first block that proposes it, and tasks return shortlists,
+counts and spanning trees, so a cluster of near copies never becomes a table of all its pairs.
 """
 
 from __future__ import annotations
@@ -23,13 +25,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import lists_of, mixed
+from tickloom.llm.arrays import cut_at, lists_of, mixed, text_bytes
 from tickloom.llm.corpus import one_per_id
 from tickloom.llm.tiles import in_tiles
 from tickloom.operators.components import connected_components, unite
 from tickloom.operators.lookups import lookup_join
 from tickloom.shipping import ship_with_tasks
-from tickloom.workspace import materialize
+from tickloom.workspace import broadcast_if_small, materialize
 
 ship_with_tasks(__name__)
 
@@ -37,9 +39,10 @@ MIN_COSINE = 0.95
 BLOCK_DIMS = 8
 TILE_ROWS = 16_384
 PROBES_AT_ONCE = 128
-# Rotated coordinates are whole multiples of 1 / _SCALE, so every task gets the very same distances.
-_SCALE = 2.0**20
-_PLACES = "ARRAY<STRUCT<cell STRUCT<dims BIGINT, block BIGINT, box BIGINT>, is_probe BOOLEAN, is_home BOOLEAN>>"
+# A code's byte spans this many standard deviations either way. Clipping the rest only brings codes closer.
+_CODE_DEVIATIONS = 4
+_CODE_MAX = 127
+_PLACE = "cell STRUCT<dims BIGINT, block BIGINT, box BIGINT>, is_probe BOOLEAN, is_home BOOLEAN"
 
 
 def embedding_duplicates(
@@ -70,8 +73,12 @@ def embedding_duplicates(
     grid_dims = math.ceil(math.log2(max(distinct.count() / tile_rows, 2)))
     join = _SubspaceJoin(min_cosine, block_dims, grid_dims, seed)
     nodes = distinct.drop("digest")
-    placed = materialize(nodes.mapInArrow(join.place, f"{nodes.schema.toDDL()}, places {_PLACES}"), "placed-vectors")
-    tiles = in_tiles(placed.selectExpr(*nodes.columns, "inline(places)"), "node", tile_rows)
+    placed = nodes.mapInArrow(join.place, f"node BIGINT, code BINARY, places ARRAY<STRUCT<{_PLACE}>>")
+    codes = in_tiles(materialize(placed, "codes").selectExpr("node", "code", "inline(places)"), "node", tile_rows)
+    shortlist = codes.applyInArrow(lambda tile: join.shortlist(tile), f"node BIGINT, code BINARY, {_PLACE}")
+    shortlist = materialize(shortlist.distinct(), "shortlist")
+    wanted = nodes.join(broadcast_if_small(shortlist.select("node").distinct()), "node")
+    tiles = in_tiles(wanted.join(shortlist, "node"), "node", tile_rows)
     found = materialize(tiles.applyInArrow(lambda tile: join.link(tile), "node BIGINT, n BIGINT, root BIGINT"), "links")
 
     components = connected_components(found.where("node != root").select("node", "root").distinct())
@@ -95,39 +102,39 @@ class _SubspaceJoin:
     seed: int
 
     def place(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add to each vector its `places`: in every block, the cell that it enters and those that it probes."""
+        """Each `node` with its `code` and `places`: in every block, the cell that it enters and those it probes."""
         for batch in batches:
             lengths = pc.list_value_length(batch["vector"]).to_numpy()
             for dims in np.unique(lengths).tolist():
                 alike = batch.filter(lengths == dims)
+                codes = self._codes(_matrix(alike["vector"]))
                 found = [
                     np.broadcast_arrays(rows, block, boxes, is_probe, is_home)
-                    for block, (points, radius) in enumerate(self._blocks(_matrix(alike["vector"])))
+                    for block, (points, radius) in enumerate(self._blocks(codes))
                     for rows, boxes, is_probe, is_home in self._boxes(points, radius)
                 ]
                 rows, *fields = map(np.concatenate, zip(*found))
                 block, box, is_probe, is_home = (field[np.argsort(rows, kind="stable")] for field in fields)
                 cell = pa.StructArray.from_arrays([np.full(len(box), dims), block, box], ["dims", "block", "box"])
                 places = lists_of(np.bincount(rows), cell=cell, is_probe=is_probe, is_home=is_home)
-                yield alike.append_column("places", places)
+                packed = cut_at(codes.ravel(), dims * np.arange(len(codes) + 1)).cast(pa.binary())
+                yield pa.record_batch({"node": alike["node"], "code": packed, "places": places})
+
+    def shortlist(self, tile: pa.Table) -> pa.Table:
+        """The probes and entries of a tile that are part of some candidate pair."""
+        is_paired = np.zeros(len(tile), bool)
+        for probes, entries, i, j in self._candidates(tile):
+            is_paired[probes[i]] = is_paired[entries[j]] = True
+        return tile.select(["node", "code", "cell", "is_probe", "is_home"]).filter(is_paired)
 
     def link(self, tile: pa.Table) -> pa.Table:
         """For each `node` with links in this tile: how many vectors they reach, and a `root` that they lead to."""
-        nodes, copies, is_probe, is_home = (tile[name].to_numpy() for name in ("node", "copies", "is_probe", "is_home"))
-        vectors = _matrix(tile["vector"].combine_chunks())
+        copies, vectors = tile["copies"].to_numpy(), _matrix(tile["vector"].combine_chunks())
         squares = _squares(vectors)
-        *earlier, own = self._blocks(vectors, tile["cell"][0]["block"].as_py() + 1)
-        earlier = [(points, _squares(points), radius) for points, radius in earlier]
-        ids, number = np.unique(nodes, return_inverse=True)
+        ids, number = np.unique(tile["node"].to_numpy(), return_inverse=True)
         n_links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
 
-        for probes, entries, i, j in _range_join(*own, is_probe):
-            # Two vectors of one cell probe each other, and only one of them may count.
-            keep = ~is_home[probes][i] | (nodes[probes][i] < nodes[entries][j])
-            for points, norms, radius in earlier:
-                i, j = i[keep], j[keep]
-                keep = norms[probes[i]] + norms[entries[j]] - 2 * _dots(points, probes, entries, i, j) > radius**2
-            i, j = i[keep], j[keep]
+        for probes, entries, i, j in self._candidates(tile):
             a, b = probes[i], entries[j]
             linked = _dots(vectors, probes, entries, i, j) / np.sqrt(squares[a] * squares[b]) >= self.min_cosine
             a, b = a[linked], b[linked]
@@ -136,14 +143,42 @@ class _SubspaceJoin:
             unite(root, number[a], number[b])
         return pa.table({"node": ids, "n": n_links, "root": ids[root]}).filter(n_links > 0)
 
-    def _blocks(self, vectors: np.ndarray, n_blocks: int | None = None) -> Iterator[tuple[np.ndarray, float]]:
-        """The rotated unit vectors block by block, each with its radius, which allows for their rounding."""
+    def _candidates(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        """The pairs that this tile's block is the first to propose, if their whole codes are close enough too."""
+        nodes, is_probe, is_home = (tile[name].to_numpy() for name in ("node", "is_probe", "is_home"))
+        data, _ = text_bytes(tile["code"].combine_chunks())
+        codes = data.view(np.int8).reshape(len(tile), -1).astype(np.float64)
+        *earlier, own = self._blocks(codes)[: tile["cell"][0]["block"].as_py() + 1]
+        dims = codes.shape[1]
+        tests = [(codes, _squares(codes), np.less_equal, self._radius(dims, dims))]
+        tests += [(points, _squares(points), np.greater, radius) for points, radius in earlier]
+
+        for probes, entries, i, j in _range_join(*own, is_probe):
+            # Two vectors of one cell probe each other, and only one of them may count.
+            keep = ~is_home[probes][i] | (nodes[probes][i] < nodes[entries][j])
+            for points, norms, compare, radius in tests:
+                i, j = i[keep], j[keep]
+                squared_distances = norms[probes[i]] + norms[entries[j]] - 2 * _dots(points, probes, entries, i, j)
+                keep = compare(squared_distances, radius**2)
+            yield probes, entries, i[keep], j[keep]
+
+    def _codes(self, vectors: np.ndarray) -> np.ndarray:
+        """The rotated unit vectors as whole numbers, from which every task gets the very same distances."""
         dims = vectors.shape[1]
         rotation, _ = np.linalg.qr(np.random.default_rng(self.seed).standard_normal((dims, dims)))
-        scales = _SCALE / np.sqrt(_squares(vectors))[:, None]
-        for axes in np.array_split(rotation, math.ceil(dims / self.block_dims))[:n_blocks]:
-            budget = (2 - 2 * self.min_cosine) * len(axes) / dims
-            yield np.rint(vectors @ axes.T * scales), math.sqrt(budget) * _SCALE + math.sqrt(len(axes)) + 1
+        scaled = vectors @ rotation.T * (_code_scale(dims) / np.sqrt(_squares(vectors))[:, None])
+        return np.rint(scaled).clip(-_CODE_MAX, _CODE_MAX).astype(np.int8)
+
+    def _blocks(self, codes: np.ndarray) -> list[tuple[np.ndarray, float]]:
+        """The codes block by block, each with its radius."""
+        dims = codes.shape[1]
+        blocks = np.array_split(codes, math.ceil(dims / self.block_dims), axis=1)
+        return [(points.astype(np.float64), self._radius(points.shape[1], dims)) for points in blocks]
+
+    def _radius(self, n_axes: int, dims: int) -> float:
+        """The share of the distance budget for `n_axes` of a code. Rounding adds at most one step along each."""
+        budget = (2 - 2 * self.min_cosine) * n_axes / dims
+        return math.sqrt(budget) * _code_scale(dims) + math.sqrt(n_axes) + 0.01
 
     def _boxes(self, points: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray, bool, bool]]:
         """Rows, their grid boxes, whether they probe there, and whether it is their own box.
@@ -161,6 +196,11 @@ class _SubspaceJoin:
             yield rows, _box_ids(home[rows] + side[rows] * crossed), True, False
 
 
+def _code_scale(dims: int) -> float:
+    """A code's steps per unit length. A rotated coordinate has the deviation 1 / sqrt(dims), and is at most 1."""
+    return _CODE_MAX / min(_CODE_DEVIATIONS / math.sqrt(dims), 1)
+
+
 def _range_join(points: np.ndarray, radius: float, is_probe: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Sweep along the last axis, giving some probes, the entries near them, and the pairs (i, j) within `radius`."""
     order = np.argsort(points[:, -1])
