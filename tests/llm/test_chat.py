@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import frame, sample_folder, sample_rows
 from tests.support.compare import assert_same_rows, grouped, rows_of
-from tickloom.llm.chat import parsed_turns, prefix_examples, trained_text
+from tickloom.llm.chat import TURNS_PER_TASK, parsed_turns, prefix_examples, trained_text
 from tickloom.llm.corpus import read_table
 from tickloom.llm.reports import chat_round_trip
 
@@ -75,6 +75,13 @@ def test_the_round_trip_keeps_unanswered_turns_too(spark):
     assert_same_rows((row[:5] for row in rows_of(result)), round_trip_digests(hostile_rows()))
 
 
+def test_conversations_on_both_sides_of_a_task_s_share_read_back(spark):
+    lengths = (TURNS_PER_TASK, TURNS_PER_TASK + 1, 3 * TURNS_PER_TASK)
+    rows = [(n, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for n in lengths for turn in range(n)]
+    result = chat_round_trip(conversations_of(spark, rows))
+    assert_same_rows((row[:5] for row in rows_of(result)), round_trip_digests(rows))
+
+
 def test_sample_conversations_are_formatted_natively(spark, assert_native):
     result = assert_native(chat_round_trip(read_table(spark, sample_folder(), "conversations")))
     expected = round_trip_digests(sample_rows("conversations", "conv_id", "turn", "role", "text"))

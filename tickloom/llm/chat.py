@@ -42,15 +42,22 @@ def prefix_examples(
     Null roles and texts are empty. Rows go by `turn`, nulls last, then by role and text; repeated rows
     are repeated turns. Rows without `conv_id` are left out, other columns are ignored, and no rows give none.
     """
+    short, long = short_and_long_examples(conversations, trained_role, keep_unanswered, turns_per_task)
+    return short.union(long)
+
+
+def short_and_long_examples(
+    conversations: DataFrame,
+    trained_role: str = TRAINED_ROLE,
+    keep_unanswered: bool = False,
+    turns_per_task: int = TURNS_PER_TASK,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of `prefix_examples` in two parts: of conversations with up to `turns_per_task` turns, and of longer.
+
+    The first is still partitioned by `conv_id`, which Spark forgets in a union. So to group examples by
+    conversation, group each part: that shuffles only the long ones again.
+    """
     turn = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    rendered = F.transform(
-        "turns",
-        lambda turn: F.struct(
-            F.concat(F.lit(TURN_START), _escape(turn.role, _ESCAPED_IN_ROLE), F.lit(ROLE_END)).alias("head"),
-            F.concat(_escape(turn.text, _ESCAPED_IN_TEXT), F.lit(TURN_END)).alias("body"),
-            (turn.role == trained_role).alias("is_trained"),
-        ),
-    )
     dialogues = (
         conversations.where(F.col("conv_id").isNotNull())
         .select("conv_id", turn.alias("turn"))
@@ -65,9 +72,21 @@ def prefix_examples(
         .repartition("conv_id", "first")
     )
     short = dialogues.where(F.col("total") <= turns_per_task).withColumn("first", F.lit(1))
+    return _expanded(short, trained_role, keep_unanswered), _expanded(shares, trained_role, keep_unanswered)
+
+
+def _expanded(dialogues: DataFrame, trained_role: str, keep_unanswered: bool) -> DataFrame:
+    """The examples that end in each row's `turns`, from number `first` on."""
+    rendered = F.transform(
+        "turns",
+        lambda turn: F.struct(
+            F.concat(F.lit(TURN_START), _escape(turn.role, _ESCAPED_IN_ROLE), F.lit(ROLE_END)).alias("head"),
+            F.concat(_escape(turn.text, _ESCAPED_IN_TEXT), F.lit(TURN_END)).alias("body"),
+            (turn.role == trained_role).alias("is_trained"),
+        ),
+    )
     return (
-        short.unionByName(shares)
-        .withColumn("turns", rendered)
+        dialogues.withColumn("turns", rendered)
         .withColumn("lines", F.expr("transform(turns, turn -> turn.head || turn.body)"))
         .withColumn("n_turns", F.expr("explode(sequence(first, size(turns)))"))
         .withColumns({"reply": F.expr("turns[n_turns - 1]"), "is_whole": F.expr("n_turns = total")})

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.chat import parsed_turns, prefix_examples, trained_text
+from tickloom.llm.chat import parsed_turns, short_and_long_examples, trained_text
 from tickloom.llm.corpus import read_documents, read_table, texts_of
 from tickloom.llm.decontamination import find_contamination
 from tickloom.llm.licenses import find_licenses
@@ -48,7 +48,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Each conversation's turns and trained text as read back from its examples, to prove that nothing is lost."""
-    examples = prefix_examples(conversations, keep_unanswered=True)
+    short, long = short_and_long_examples(conversations, keep_unanswered=True)
+    return _conversation_digests(short).union(_conversation_digests(long))
+
+
+def _conversation_digests(examples: DataFrame) -> DataFrame:
     read_back = examples.select(
         "conv_id",
         F.length("text").alias("n_chars"),
