@@ -12,7 +12,7 @@ from tests.support.compare import assert_same_rows, grouped, rows_of
 from tickloom.llm import subspace_join
 from tickloom.llm.reports import embedding_classes
 from tickloom.llm.subspace_join import embedding_duplicates
-from tickloom.llm.tiles import in_tiles
+from tickloom.llm.tiles import in_tiles, rows_to_fill_tasks
 
 
 def embeddings_of(spark, rows, component=pa.float32()):
@@ -92,3 +92,9 @@ def test_a_crowded_cell_is_cut_into_small_groups_that_cover_each_pair_once(spark
     sizes = rows_of(groups.select("sum(probe)", "count(1)"))
     assert max(size for _, size in sizes) < 300
     assert sum(probes * (size - probes) for probes, size in sizes) == 1000 * 1000 + 500
+
+
+def test_a_lone_dense_cell_becomes_a_group_for_every_task(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "25"})
+    rows = spark.range(1000).selectExpr("id", "0 AS cell", "id % 2 = 0 AS is_probe")
+    assert in_tiles(rows, "id", rows_to_fill_tasks(rows)).count().count() == 25

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import cut_at, lists_of, mixed, text_bytes
 from tickloom.llm.corpus import one_per_id
-from tickloom.llm.tiles import in_tiles
+from tickloom.llm.tiles import in_tiles, rows_to_fill_tasks
 from tickloom.operators.components import connected_components, unite
 from tickloom.operators.lookups import lookup_join
 from tickloom.shipping import ship_with_tasks
@@ -78,7 +78,7 @@ def embedding_duplicates(
     shortlist = codes.applyInArrow(lambda tile: join.shortlist(tile), f"node BIGINT, code BINARY, {_PLACE}")
     shortlist = materialize(shortlist.distinct(), "shortlist")
     wanted = nodes.join(broadcast_if_small(shortlist.select("node").distinct()), "node")
-    tiles = in_tiles(wanted.join(shortlist, "node"), "node", tile_rows)
+    tiles = in_tiles(wanted.join(shortlist, "node"), "node", min(tile_rows, rows_to_fill_tasks(shortlist)))
     found = materialize(tiles.applyInArrow(lambda tile: join.link(tile), "node BIGINT, n BIGINT, root BIGINT"), "links")
 
     components = connected_components(found.where("node != root").select("node", "root").distinct())

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom.workspace import broadcast_if_small
 
 
+def rows_to_fill_tasks(rows: DataFrame) -> int:
+    """The tile size at which a cell with all the stored `rows` becomes one group for each shuffle partition.
+
+    That suits rows which gather in a few dense cells, and copies each about sqrt(partitions) times at most.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(math.ceil(rows.count() / (2 * math.sqrt(n_tasks))), 1)
+
+
 def in_tiles(rows: DataFrame, identity: str, tile_rows: int) -> GroupedData:
     """Group rows with `cell` and `is_probe` so that each probe meets each other row of its cell exactly once.
 
