@@ -73,6 +73,12 @@ def test_leaders_are_picked_before_the_shuffle(spark, small_tables, plan_of, nam
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(reports()[name](spark, small_tables.path)))
 
 
+def test_lists_are_compared_without_grouping_by_symbol(spark, small_tables, plan_of):
+    plan = plan_of(reports()["list_entries_exits"](spark, small_tables.path))
+    keys = re.findall(r"hashpartitioning\(.*|Aggregate\(keys=\[[^]]*", plan)
+    assert keys and "symbol" not in " ".join(keys)
+
+
 def test_each_poll_reads_only_its_own_part_of_a_recording(spark, small_tables, plan_of, tmp_path):
     api = RecordedApi(read_table(spark, small_tables.path, "api_responses"), stored_by_poll=True)
     plans = {}

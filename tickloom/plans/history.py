@@ -10,6 +10,7 @@ from tickloom.operators.ordered import Ordering
 from tickloom.operators.picking import last_per
 from tickloom.operators.usable import with_move, with_price, with_symbol
 from tickloom.schemas import ARCHIVE_ORDER, SNAPSHOT_ID
+from tickloom.workspace import in_bounded_tasks, never_broadcast
 
 
 def dated(history: DataFrame) -> DataFrame:
@@ -51,16 +52,32 @@ def compare_lists(history: DataFrame, steps: DataFrame, earlier: str, later: str
     """For `steps` between a feed's snapshots at the times `earlier` and `later`: every symbol on either list.
 
     `earlier_pos` and `later_pos` are its best positions, and null for a list that lacks it.
+    A step's two lists meet in one row, so nothing is shuffled or grouped by symbol.
     """
-    ends = steps.withColumn("listed_at", F.explode(F.array(earlier, later)))
-    listed = with_symbol(history).selectExpr("feed_id", "snapshot_ts AS listed_at", "symbol", "list_pos")
+    lists = _list_positions(history)
+
+    def listed_at(time: str, name: str) -> DataFrame:
+        return never_broadcast(lists.selectExpr("feed_id", f"snapshot_ts AS {time}", f"positions AS {name}"))
+
+    both = "map_zip_with(earlier_list, later_list, (_, a, b) -> named_struct('earlier_pos', a, 'later_pos', b))"
+    return (
+        steps.join(listed_at(earlier, "earlier_list"), ["feed_id", earlier])
+        .join(listed_at(later, "later_list"), ["feed_id", later])
+        .select(*steps.columns, F.explode(F.expr(both)).alias("symbol", "positions"))
+        .select(*steps.columns, "symbol", "positions.*")
+    )
+
+
+def _list_positions(history: DataFrame) -> DataFrame:
+    """One row per snapshot that lists any symbol, with a map of its symbols to their best `positions`."""
+    listed = in_bounded_tasks(with_symbol(history).select(*SNAPSHOT_ID, "symbol", "list_pos"), *SNAPSHOT_ID)
+    best_first = F.sort_array(F.collect_list(F.struct("symbol", F.isnull("list_pos"), "list_pos")))
+    first_of_each = "filter(entries, (entry, i) -> entry.symbol IS DISTINCT FROM get(entries, i - 1).symbol)"
     return (
-        listed.join(ends, ["feed_id", "listed_at"])
-        .groupBy(*steps.columns, "symbol")
-        .agg(
-            F.expr(f"min(list_pos) FILTER (WHERE listed_at = {earlier}) AS earlier_pos"),
-            F.expr(f"min(list_pos) FILTER (WHERE listed_at = {later}) AS later_pos"),
-        )
+        listed.groupBy(*SNAPSHOT_ID)
+        .agg(best_first.alias("entries"))
+        .withColumn("best", F.expr(first_of_each))
+        .select(*SNAPSHOT_ID, F.map_from_arrays("best.symbol", "best.list_pos").alias("positions"))
     )
 
 

@@ -43,7 +43,8 @@ def exit_examples(history: DataFrame, feeds: DataFrame) -> DataFrame:
         F.expr("bigint(min(list_pos)) AS top_pos"), F.expr("bigint(max(list_pos)) AS bottom_pos")
     )
     steps = with_next(snapshots, poll_order(), next_ts="snapshot_ts").where("next_ts IS NOT NULL")
-    paced = materialize(steps.join(feeds.select("feed_id", "pause_seconds"), "feed_id", "left"), "poll-steps")
+    pauses = feeds.select("feed_id", "pause_seconds").distinct()
+    paced = materialize(steps.join(pauses, "feed_id", "left"), "poll-steps")
     compared = compare_lists(history, paced, "snapshot_ts", "next_ts").where("earlier_pos IS NOT NULL")
     labelled = compared.selectExpr(*paced.columns, "symbol", "earlier_pos AS list_pos", "later_pos IS NULL AS exited")
     labelled = dated(materialize(labelled, "labelled-members"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tickloom.folders import Folder
 
 MAX_BROADCAST_ROWS = 500_000
+ROWS_PER_TASK = 1_000_000
 
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
@@ -88,6 +90,19 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if 0 < splits < cores / 2 else rows
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks must share the narrow `rows` for each to sort its part in memory. The rows are counted."""
+    return max(math.ceil(rows.count() / ROWS_PER_TASK), 1)
+
+
+def in_bounded_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` to all cores, and to more tasks as `rows` grow.
+
+    Spark sizes tasks by compressed bytes, which for repetitive rows says little about the memory that they need.
+    """
+    return rows.repartition(max(tasks_for(rows), rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are recomputed."""
