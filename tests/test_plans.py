@@ -79,6 +79,11 @@ def test_lists_are_compared_without_grouping_by_symbol(spark, small_tables, plan
     assert keys and "symbol" not in " ".join(keys)
 
 
+def test_scoring_exits_reuses_the_track_records_of_training(spark, small_tables, plan_of):
+    plan = plan_of(reports()["list_exit_model"](spark, small_tables.path))
+    assert "earlier_exits" in plan and "Aggregate" not in plan and "Window" not in plan
+
+
 def test_each_poll_reads_only_its_own_part_of_a_recording(spark, small_tables, plan_of, tmp_path):
     api = RecordedApi(read_table(spark, small_tables.path, "api_responses"), stored_by_poll=True)
     plans = {}

@@ -18,9 +18,10 @@ from tickloom.plans.history import compare_lists, dated, poll_order
 from tickloom.schemas import SNAPSHOT_ID
 from tickloom.sources.api import PAUSE_SECONDS
 from tickloom.sources.tables import read_history, read_table
-from tickloom.workspace import materialize, never_broadcast
+from tickloom.workspace import in_bounded_tasks, materialize, never_broadcast
 
 TRAINING_END = datetime(2025, 3, 24, tzinfo=UTC)
+MEMBER_DAY = ("feed_id", "symbol", "quote_date")
 
 # Each feature uses only the feed's settings, the snapshot itself, and days that had ended before it.
 FEATURES = {
@@ -48,16 +49,17 @@ def exit_examples(history: DataFrame, feeds: DataFrame) -> DataFrame:
     compared = compare_lists(history, paced, "snapshot_ts", "next_ts").where("earlier_pos IS NOT NULL")
     labelled = compared.selectExpr(*paced.columns, "symbol", "earlier_pos AS list_pos", "later_pos IS NULL AS exited")
     labelled = dated(materialize(labelled, "labelled-members"))
-    return never_broadcast(labelled).join(_track_records(labelled), ["feed_id", "symbol", "quote_date"]).selectExpr(
+    records = materialize(_track_records(labelled), "track-records")
+    return never_broadcast(in_bounded_tasks(labelled, *MEMBER_DAY)).join(records, list(MEMBER_DAY)).selectExpr(
         *SNAPSHOT_ID, "symbol", "next_ts", "exited", *(f"{formula} AS {name}" for name, formula in FEATURES.items())
     )
 
 
 def _track_records(labelled: DataFrame) -> DataFrame:
     """Per feed, symbol and day: its polls and exits on earlier days, without those settled only overnight."""
-    settled = utc_date("next_ts") == F.col("quote_date")
-    days = labelled.groupBy("feed_id", "symbol", "quote_date").agg(
-        F.count_if(settled).alias("polls"), F.count_if(settled & F.col("exited")).alias("exits")
+    outcomes = labelled.select(*MEMBER_DAY, "exited", (utc_date("next_ts") == F.col("quote_date")).alias("settled"))
+    days = in_bounded_tasks(outcomes, *MEMBER_DAY).groupBy(*MEMBER_DAY).agg(
+        F.expr("count_if(settled) AS polls"), F.expr("count_if(settled AND exited) AS exits")
     )
     earlier = Window.partitionBy("feed_id", "symbol").orderBy("quote_date").rowsBetween(Window.unboundedPreceding, -1)
     return days.withColumns({f"earlier_{name}": F.zeroifnull(F.sum(name).over(earlier)) for name in ("polls", "exits")})
