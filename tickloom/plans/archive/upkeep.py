@@ -15,7 +15,7 @@ from tickloom.schemas import ARCHIVE_FIELDS, ARCHIVE_ID, MESSAGE_ID, OTC_TOPIC,
 from tickloom.sinks.parquet import replace_partitions
 from tickloom.sources.brokers import stored_topics
 from tickloom.sources.tables import read_history, read_table
-from tickloom.workspace import materialize, scratch_path
+from tickloom.workspace import materialize, scratch_path, tasks_for
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -24,7 +24,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def compact(history: DataFrame, path: str) -> None:
     """Write `history` without its replays to the archive at `path`, replacing the dates that it holds."""
-    _replace_dates(dated(history.dropDuplicates(list(ARCHIVE_ID))), path)
+    # Replays land in the same range, so dropping them takes no shuffle of its own.
+    _replace_dates(_in_ranges(dated(history)).dropDuplicates(["quote_date", *ARCHIVE_ID]), path)
 
 
 def compaction_report(history: DataFrame, path: str) -> DataFrame:
@@ -74,7 +75,7 @@ def backfill(quotes: DataFrame, path: str) -> DataFrame:
         "backfill-merged",
     )
     changes = merged.where("action IS NOT NULL")
-    _replace_dates(_on_dates_of(changes, merged).drop("action"), path)
+    _replace_dates(_in_ranges(_on_dates_of(changes, merged).drop("action")), path)
 
     day = ["feed_id", "quote_date"]
     actions = changes.groupBy(*day).agg(
@@ -95,10 +96,14 @@ def _on_dates_of(wanted: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.where(F.col("quote_date").isin(dates))
 
 
-def _replace_dates(rows: DataFrame, path: str) -> None:
-    """Rebalancing gives a quiet day one file and shares a busy one among tasks; sorting helps compression."""
-    laid_out = rows.hint("rebalance", "quote_date").sortWithinPartitions("quote_date", *ARCHIVE_ID)
-    replace_partitions(laid_out, path, "quote_date")
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    """Even ranges of whole snapshots, which give a quiet day a file or two and share a busy one among tasks."""
+    return rows.repartitionByRange(tasks_for(rows), "quote_date", *SNAPSHOT_ID)
+
+
+def _replace_dates(ranges: DataFrame, path: str) -> None:
+    """Each task writes one file per date that it holds; sorting helps compression."""
+    replace_partitions(ranges.sortWithinPartitions("quote_date", *ARCHIVE_ID), path, "quote_date")
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
