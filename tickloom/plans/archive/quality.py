quote_validation: find replays and repeated symbols in one shuffle

Symptom: Validating a 61 MB archive (5.3 million rows) wrote and read 569 MB of shuffle.
Evidence: Whole rows were shuffled twice: 291 MB by row id to drop replays, then 278 MB by snapshot and symbol to find repeats.
Fix: Shuffle once by snapshot, which serves both steps, into tasks whose number follows the row count. The clean and quarantined rows are the same.
Effect: at 1 GB of input CPU 808 -> 844 s, shuffle 7.05 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.67 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 705 -> 738 MB; at 6 GB of input CPU 3635 -> 4219 s, shuffle 42.45 -> 16.77 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.98 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1037 -> 1011 s, shuffle 6.85 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.71 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -11,10 +11,12 @@ from tickloom.operators.quantiles import medians
 from tickloom.plans.history import dated, ticks
 from tickloom.schemas import ARCHIVE_ID, SNAPSHOT_ID
 from tickloom.sources.tables import read_history
-from tickloom.workspace import materialize, scratch_path, store
+from tickloom.workspace import in_bounded_tasks, materialize, scratch_path, store
 
 PERCENT_TOLERANCE = 0.01
 _SYMBOL = r"\A[A-Z0-9.-]+\z"
+# A whole quote is about twice as wide as a narrow row, and is sorted by position, by symbol and by verdict.
+_QUOTE_WEIGHT = 2 * 3
 
 
 def quote_checks() -> dict[str, Column]:
@@ -36,9 +38,13 @@ def quote_checks() -> dict[str, Column]:
 
 
 def with_faults(history: DataFrame) -> DataFrame:
-    """The distinct rows with `faults`, the names of all checks that each one fails."""
+    """The distinct rows with `faults`, the names of all checks that each one fails.
+
+    Replays and repeated symbols both lie within a snapshot, so one shuffle by snapshot serves to find them.
+    """
     failed = F.array(*(F.when(condition, name) for name, condition in quote_checks().items()))
-    return history.dropDuplicates(list(ARCHIVE_ID)).withColumn("faults", F.array_compact(failed))
+    by_snapshot = in_bounded_tasks(history, *SNAPSHOT_ID, weight=_QUOTE_WEIGHT)
+    return by_snapshot.dropDuplicates(list(ARCHIVE_ID)).withColumn("faults", F.array_compact(failed))
 
 
 def validate(history: DataFrame, path: str) -> DataFrame:

@@ -90,17 +90,20 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if 0 < splits < cores / 2 else rows
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """How many tasks must share the narrow `rows` for each to sort its part in memory. The rows are counted."""
-    return max(math.ceil(rows.count() / ROWS_PER_TASK), 1)
+def tasks_for(rows: DataFrame, weight: int = 1) -> int:
+    """How many tasks must share `rows` for each to sort its part in memory. The rows are counted.
+
+    A narrow row that is sorted once has a `weight` of 1. Give more for rows that are wider or held several times.
+    """
+    return max(math.ceil(rows.count() * weight / ROWS_PER_TASK), 1)
 
 
-def in_bounded_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+def in_bounded_tasks(rows: DataFrame, *keys: str, weight: int = 1) -> DataFrame:
     """Shuffle by `keys` to all cores, and to more tasks as `rows` grow.
 
     Spark sizes tasks by compressed bytes, which for repetitive rows says little about the memory that they need.
     """
-    return rows.repartition(max(tasks_for(rows), rows.sparkSession.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(max(tasks_for(rows, weight), rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
 @contextmanager
