market_breadth: pick and summarise each snapshot's moves in one shuffle

Symptom: Summarising a 61 MB archive (5.3 million rows) wrote and read 271 MB of shuffle.
Evidence: Grouping by snapshot and symbol shuffled 121 MB and scattered each snapshot over the tasks, so its partial medians took 116 MB more to bring together.
Fix: Pick each symbol's first usable entry with a window over the snapshot, whose shuffle also serves the counts and the median. The results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 637 -> 486 s, shuffle 3.04 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 3262 -> 1740 s, shuffle 18.59 -> 9.00 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 643 -> 473 s, shuffle 2.79 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import is_finite, only_if
@@ -18,12 +18,14 @@ def measure_breadth(history: DataFrame) -> DataFrame:
 
     A symbol counts once, at its first usable entry. A snapshot with nothing usable still has its row.
     """
-    usable = F.isnotnull("symbol") & is_finite("changes_percentage")
-    # `min_by` skips rows whose position is null, so an unusable entry never stands for its symbol.
-    first_move = F.min_by("changes_percentage", only_if(usable, "list_pos"))
+    usable = F.isnotnull("list_pos") & is_finite("changes_percentage")
+    # An unusable entry loses its symbol, so it never stands for it, but still gives its snapshot a row.
+    entries = history.withColumn("symbol", only_if(usable, "symbol"))
+    # The window and the summaries have the same keys, and so share one shuffle.
+    by_symbol = Window.partitionBy(*SNAPSHOT_ID).orderBy("symbol", "list_pos")
+    is_first = F.isnotnull("symbol") & ~F.col("symbol").eqNullSafe(F.lag("symbol").over(by_symbol))
     snapshots = (
-        history.groupBy(*SNAPSHOT_ID, "symbol")
-        .agg(first_move.alias("move"))
+        entries.withColumn("move", only_if(is_first, "changes_percentage"))
         .groupBy(*SNAPSHOT_ID)
         .agg(
             F.expr("int(count(move)) AS n_symbols"),
