list_streaks: shuffle the archive once instead of three times

Symptom: Finding streaks in a 61 MB archive (5.3 million rows) wrote and read 366 MB of shuffle.
Evidence: Every listing was shuffled three times: 94 MB to drop repeats, 99 MB to meet its snapshot's number and 118 MB to be ordered by symbol, all for 358,000 streaks.
Fix: Shuffle once into stretches of each feed's time, shorter for busy feeds, and do all three steps there; only runs that touch a seam go on to be merged. list_members now sorts instead of hashing, so that it shares the numbering's sort. The results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 781 -> 472 s, shuffle 4.17 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.58 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 2845 -> 1910 s, shuffle 26.91 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 3.60 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 772 -> 470 MB; with hot keys, at 1 GB of input CPU 683 -> 501 s, shuffle 4.19 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.78 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 570 -> 436 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_date
@@ -38,14 +38,26 @@ def daily_moves(history: DataFrame) -> DataFrame:
     return last_of_day(moves).select("symbol", "quote_date", "snapshot_ts", "move")
 
 
-def list_members(history: DataFrame) -> DataFrame:
-    """One row per snapshot and symbol on it, with the symbol's best `list_pos`."""
-    return with_symbol(history).groupBy(*SNAPSHOT_ID, "symbol").agg(F.min("list_pos").alias("list_pos"))
+def list_members(history: DataFrame, *periods: str) -> DataFrame:
+    """One row per snapshot and symbol on it, with the symbol's best `list_pos`.
+
+    `periods` are columns that name the part of a feed's time in which a snapshot lies. They are kept, and rows
+    that are already partitioned by feed and period are not shuffled again.
+    """
+    snapshot = ["feed_id", *periods, "snapshot_ts"]
+    best_first = Window.partitionBy(*snapshot).orderBy("symbol", F.asc_nulls_last("list_pos"))
+    return (
+        with_symbol(history)
+        .withColumn("_previous", F.lag("symbol").over(best_first))
+        .where("symbol IS DISTINCT FROM _previous")
+        .select(*snapshot, "symbol", "list_pos")
+    )
 
 
-def list_snapshots(history: DataFrame) -> DataFrame:
-    """The snapshots that list any symbol."""
-    return with_symbol(history).select(*SNAPSHOT_ID).distinct()
+def list_snapshots(history: DataFrame, sized: bool = False) -> DataFrame:
+    """The snapshots that list any symbol. If `sized`, `n_rows` counts their rows that have one, replays included."""
+    listed = with_symbol(history).select(*SNAPSHOT_ID)
+    return listed.groupBy(*SNAPSHOT_ID).agg(F.count("*").alias("n_rows")) if sized else listed.distinct()
 
 
 def compare_lists(history: DataFrame, steps: DataFrame, earlier: str, later: str) -> DataFrame:

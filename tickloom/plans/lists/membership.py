@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.operators.ordered import Ordering, Running, merge_runs, with_previous, with_running
+from tickloom.operators.ordered import Ordering, Running, merge_adjacent, merge_runs, with_previous, with_running
 from tickloom.operators.picking import top_per
 from tickloom.plans.history import compare_lists, dated, list_members, list_snapshots, poll_order
+from tickloom.plans.lists.stretches import STRETCH_ID, Stretches
 from tickloom.schemas import SNAPSHOT_ID
 from tickloom.sources.tables import read_history
 from tickloom.workspace import materialize
@@ -27,37 +30,62 @@ def find_movements(history: DataFrame) -> DataFrame:
 
 
 def find_streaks(history: DataFrame) -> DataFrame:
-    """Each longest run of a feed's consecutive snapshots that all hold a symbol, however much time lies between."""
+    """Each longest run of a feed's consecutive snapshots that all hold a symbol, however much time lies between.
+
+    The archive is shuffled once, into stretches of each feed's time. Runs are found within a stretch, and only
+    those that touch a seam are shuffled again, to be merged with the runs on its other side.
+    """
 
     def directly_follows(window: WindowSpec) -> Column:
         return F.col("first_no") == F.lag("last_no").over(window) + 1
 
-    snapshots = materialize(list_snapshots(history), "snapshots")
-    numbered = with_running(snapshots, poll_order(), snapshot_no=Running.count())
+    snapshots = materialize(list_snapshots(history, sized=True), "snapshots")
+    stretches = Stretches(snapshots)
     appearances = (
-        list_members(history)
-        .join(numbered, list(SNAPSHOT_ID))
+        list_members(stretches.shuffle(history), "stretch")
+        .withColumn("no_in_stretch", F.dense_rank().over(Window.partitionBy(*STRETCH_ID).orderBy("snapshot_ts")))
         .selectExpr(
-            "feed_id",
+            *STRETCH_ID,
             "symbol",
-            "snapshot_no AS first_no",
-            "snapshot_no AS last_no",
+            "no_in_stretch AS first_no",
+            "no_in_stretch AS last_no",
             "snapshot_ts AS first_ts",
             "snapshot_ts AS last_ts",
             "list_pos AS best_pos",
         )
     )
     merge = {"first_no": F.min, "last_no": F.max, "first_ts": F.min, "last_ts": F.max, "best_pos": F.min}
-    streaks = merge_runs(appearances, Ordering.by_number(["feed_id", "symbol"], "first_no"), directly_follows, merge)
-    feed_ends = snapshots.groupBy("feed_id").agg(F.max("snapshot_ts").alias("feed_end"))
-    return streaks.join(feed_ends, "feed_id").selectExpr(
+    at_seam = F.expr("(first_no = 1 AND n_before > 0) OR (last_ts = stretch_end AND stretch_end < feed_end)")
+    found = (
+        merge_adjacent(appearances, [*STRETCH_ID, "symbol"], ["first_no"], directly_follows, merge)
+        .join(_places_in_feed(stretches.label(snapshots)).hint("shuffle_hash"), list(STRETCH_ID))
+        .withColumn("at_seam", at_seam)
+        .withColumns({"first_no": F.expr("n_before + first_no"), "last_no": F.expr("n_before + last_no")})
+        .withColumn("ongoing", F.expr("last_ts = feed_end"))
+        .select("feed_id", "symbol", *merge, "ongoing", "at_seam")
+    )
+    runs = materialize(found, "runs")
+    in_feed = Ordering.by_number(["feed_id", "symbol"], "first_no")
+    merged = merge_runs(runs.where("at_seam"), in_feed, directly_follows, merge | {"ongoing": F.max})
+    return merged.unionByName(runs.where("NOT at_seam").drop("at_seam")).selectExpr(
         "feed_id",
         "symbol",
         "first_ts",
         "last_ts",
         "last_no - first_no + 1 AS n_snapshots",
         "best_pos",
-        "last_ts = feed_end AS ongoing",
+        "ongoing",
+    )
+
+
+def _places_in_feed(snapshots: DataFrame) -> DataFrame:
+    """Per stretch: its feed's `n_before` earlier snapshots, its last time `stretch_end`, and the feed's, `feed_end`."""
+    by_stretch = replace(poll_order(), slice=F.col("stretch"))
+    return (
+        with_running(snapshots, by_stretch, snapshot_no=Running.count())
+        .groupBy(*STRETCH_ID)
+        .agg(F.expr("min(snapshot_no) - 1 AS n_before"), F.max("snapshot_ts").alias("stretch_end"))
+        .withColumn("feed_end", F.max("stretch_end").over(Window.partitionBy("feed_id")))
     )
 
 
